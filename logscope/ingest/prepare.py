@@ -1,0 +1,51 @@
+"""Turn a raw log's text into timestamps and integers: the step that every analysis starts with."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from logscope.errors import require_columns
+from logscope.functions.fields import as_utc, parse_int, parse_timestamp
+from logscope.operators.reuse import computed_once
+
+PARSERS = {"timestamp": parse_timestamp, "status_code": parse_int, "response_time_ms": parse_int}
+
+
+def type_logs(raw: DataFrame, *, strict: bool = False, count_unreadable: bool = False) -> DataFrame:
+    """Type timestamp, status_code and response_time_ms of a web or request log, batch or stream.
+
+    Other columns, and fields that are typed already, pass through. Unreadable text becomes null,
+    or with strict fails the job with the field and the text. count_unreadable adds
+    unreadable_fields, the number of the row's fields that held text and became null.
+    """
+    require_columns(raw, *PARSERS)
+    types = dict(raw.dtypes)
+    typed = {name: _typed(name, types[name]) for name in PARSERS}
+    if strict:
+        # A filter, unlike a check inside the column, also runs when the column is not selected.
+        for name, value in typed.items():
+            message = F.format_string(f"unreadable {name}: '%s'", name)
+            raw = raw.where(F.assert_true(~_is_unreadable(name, value), message).isNull())
+    if count_unreadable:
+        lost = [_is_unreadable(name, value).cast("int") for name, value in typed.items()]
+        typed["unreadable_fields"] = sum(lost)
+    return raw.withColumns(typed)
+
+
+def rows_with(logs: DataFrame, *names: str) -> DataFrame:
+    """The requests that have a value in every named column, without parsing any field twice."""
+    require_columns(logs, *names)
+    for name in names:
+        if name in PARSERS:
+            logs = computed_once(logs, name)
+        logs = logs.where(F.col(name).isNotNull())
+    return logs
+
+
+def _typed(name: str, current_type: str) -> Column:
+    if current_type == "string":
+        return PARSERS[name](F.col(name))
+    return as_utc(F.col(name)) if current_type == "timestamp_ntz" else F.col(name)
+
+
+def _is_unreadable(name: str, typed: Column) -> Column:
+    return typed.isNull() & F.col(name).isNotNull()

@@ -1,0 +1,60 @@
+"""Read and type a log from CSV files with headers."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from logscope.ingest.prepare import type_logs
+from logscope.operators.numbering import numbered
+from logscope.operators.reuse import materialize
+from logscope.schemas import REQUEST_LOG_FIELDS, WEB_LOG_FIELDS
+from logscope.sources.csv_files import CsvFiles, has_all_columns
+from logscope.sources.request_log import RequestLog
+
+
+def read_web_logs(
+    spark: SparkSession, path: str, needed: Sequence[str] = WEB_LOG_FIELDS, strict: bool = False
+) -> DataFrame:
+    """The typed web log from a CSV file, folder or pattern.
+
+    The job fails, naming the file, if a header lacks a needed column; other absent columns are
+    null. With strict, it also fails on any unreadable value.
+    """
+    return type_logs(_read_fields(spark, path, WEB_LOG_FIELDS, needed), strict=strict)
+
+
+def read_numbered_web_logs(
+    spark: SparkSession, path: str, needed: Sequence[str] = WEB_LOG_FIELDS, strict: bool = False
+) -> DataFrame:
+    """Like read_web_logs, with log_id, and stored as Parquet for jobs that make several passes.
+
+    Unless every line has its own log_id, the lines are numbered in order of time and then of their
+    other fields. That numbering does not depend on how they are spread over files or tasks.
+    """
+    raw = _read_fields(spark, path, ("log_id", *WEB_LOG_FIELDS), needed)
+    log_id = F.col("log_id")
+    logs = materialize(type_logs(raw, strict=strict).withColumn("log_id", log_id.try_cast("long")))
+    if logs.where(log_id.isNull()).isEmpty():
+        return logs
+    # Equal lines are interchangeable; the last sort key only spreads a mass of them over tasks.
+    lines = logs.withColumn("log_id", F.col("_metadata.row_index"))
+    return numbered(lines, "log_id", [*WEB_LOG_FIELDS, "log_id"])
+
+
+def read_request_logs(
+    spark: SparkSession, path: str, needed: Sequence[str] = REQUEST_LOG_FIELDS, strict: bool = False
+) -> DataFrame:
+    """The typed request log, from delivered CSV files or from the folder of a RequestLog."""
+    appended = RequestLog(spark, path)
+    if appended.exists():
+        return type_logs(appended.read(), strict=strict)
+    return type_logs(_read_fields(spark, path, REQUEST_LOG_FIELDS, needed), strict=strict)
+
+
+def _read_fields(
+    spark: SparkSession, path: str, columns: Sequence[str], needed: Sequence[str]
+) -> DataFrame:
+    message = F.format_string("missing needed column(s) in %s: %s", "file_name", "missing_columns")
+    lines = CsvFiles.from_paths(spark, path).lines(columns, needed)
+    return lines.where(F.assert_true(has_all_columns(), message).isNull()).select(*columns)

@@ -1,0 +1,69 @@
+"""Folders on whatever file system Spark is set up for, and scratch space that executors share."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+from logscope.errors import InputError
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names of a folder's entries; none if it does not exist."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+
+
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file. Fails if it exists."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def new_work_folder(spark: SparkSession, purpose: str) -> str:
+    """Make an empty folder under spark.checkpoint.dir that lasts until the application exits."""
+    folder = f"{_shared_root(spark).rstrip('/')}/logscope-{purpose}-{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if root:
+        return root
+    if context.master.split("[")[0] != "local":
+        raise InputError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="logscope-"))
+    return context.getCheckpointDir()

@@ -1,0 +1,16 @@
+"""DataFrames for the few rows of figures that a job has worked out."""
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+from logscope.functions.constants import array_constant
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Like createDataFrame, but as a constant of the plan: reading it starts no Python workers."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.range(0, 1, 1, 1).select(F.inline(array_constant(records, ArrayType(struct))))
