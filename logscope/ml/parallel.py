@@ -1,0 +1,22 @@
+"""Run independent fits side by side."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+FITS_AT_ONCE = 8
+
+Setting = TypeVar("Setting")
+Fit = TypeVar("Fit")
+
+
+def fit_each(
+    spark: SparkSession, fit: Callable[[Setting], Fit], settings: Iterable[Setting]
+) -> list[Fit]:
+    """fit(setting) for every setting. One fit is a chain of short jobs that leaves cores idle."""
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(fit), each) for each in settings]
+        return [future.result() for future in running]
