@@ -1,29 +1,31 @@
-"""Group requests by path, status and response time with k-means."""
+"""Group requests by path, status and response time."""
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.functions.constants import array_constant
 from logscope.functions.grades import STANDARD_SCALE
-from logscope.ml.features import Points, Scaling, scaled_name, usable_rows, with_features
-from logscope.ml.holdout import SAMPLE_SIZE
+from logscope.ml.features import Points, Scaling, usable_rows, with_features
+from logscope.ml.kmeans import (
+    MAX_ITERATIONS,
+    Centres,
+    KMeans,
+    request_mean,
+    squared_distances,
+    with_nearest,
+)
 from logscope.ml.labels import SEED
-from logscope.ml.parallel import fit_each
 from logscope.ml.path_index import PathIndex
 from logscope.ml.saving import load_model, save_model
-from logscope.ml.selection import position_of_best
+from logscope.ml.trials import position_of_best, run_each
 from logscope.sources.small_tables import small_table
 
 FEATURES = ("path_index", "status_code", "response_time_ms")
-ASSIGNMENT_COLUMNS = ("path", "status_code", "response_time_ms", "cluster")
 OUTLIER_DISTANCE = 3.0
 
-Centres = list[list[float]]
-
 
 @dataclass(frozen=True)
 class ClusterModel:
@@ -36,7 +38,7 @@ class ClusterModel:
     def assign(self, logs: DataFrame) -> DataFrame:
         """The usable requests with their nearest cluster and their distance from its centre."""
         rows = with_features(usable_rows(logs, FEATURES), self.paths, FEATURES)
-        nearest = _with_nearest(self.scaling.with_scaled(rows, FEATURES), self.centres)
+        nearest = with_nearest(self.scaling.with_scaled(rows, FEATURES), FEATURES, self.centres)
         return nearest.select(*logs.columns, "cluster", "distance")
 
     def flag_outliers(self, logs: DataFrame, max_distance: float = OUTLIER_DISTANCE) -> DataFrame:
@@ -63,28 +65,31 @@ class Clustering:
     """One k-means fit of a typed log, and the views of it. Cluster 0 is the fastest."""
 
     def __init__(self, logs: DataFrame, k: int = 3, seed: int = SEED):
+        points = _points(logs)
         self._logs = logs
-        self._points = _points(logs)
-        centres = _fit_centres(self._points, k, seed)
-        self.model = ClusterModel(self._points.paths, self._points.scaling, centres)
+        self._kmeans = KMeans(points, FEATURES)
+        (start,) = self._kmeans.starting_centres([k], seed)
+        centres = _fastest_first(self._kmeans.refine(start))
+        self.model = ClusterModel(points.paths, points.scaling, centres)
 
     def assignments(self) -> DataFrame:
         """Every usable request with its cluster."""
-        return self.model.assign(self._logs).select("log_id", *ASSIGNMENT_COLUMNS)
+        assigned = self.model.assign(self._logs)
+        return assigned.select("log_id", "path", "status_code", "response_time_ms", "cluster")
 
-    def samples(self, size: int = SAMPLE_SIZE) -> DataFrame:
+    def samples(self, size: int = 10) -> DataFrame:
         """The first requests of the lowest cluster."""
         return self.assignments().orderBy("cluster", "log_id").limit(size).drop("log_id")
 
     def summary(self) -> DataFrame:
         """Size, response times and centre of each non-empty cluster, in order."""
-        count, time = F.col("count"), F.col("response_time_ms")
+        time = F.col("response_time_ms")
         return (
-            _with_nearest(_scaled(self._points), self.model.centres)
+            with_nearest(self._kmeans.scaled, FEATURES, self.model.centres)
             .groupBy("cluster")
             .agg(
-                F.sum(count).alias("count"),
-                _request_mean(time).alias("avg_response_time_ms"),
+                F.sum("count").alias("count"),
+                request_mean(time).alias("avg_response_time_ms"),
                 F.max(time).alias("max_response_time_ms"),
                 F.min(time).alias("min_response_time_ms"),
             )
@@ -101,20 +106,21 @@ def compare_cluster_counts(
     With a and b as a request's squared distances to its nearest and second-nearest centre, cost is
     the sum of a and separation the mean of 1 - a / b: a silhouette that needs no pairs of requests.
     """
-    points = _points(logs)
-    fits = fit_each(logs.sparkSession, lambda k: _fit_centres(points, k, seed), counts)
+    kmeans = KMeans(_points(logs), FEATURES)
 
-    def judge(centres: Centres) -> tuple:
+    def fit_and_judge(start: Centres) -> tuple:
+        centres = _fastest_first(kmeans.refine(start))
+        nearest_first = F.sort_array(squared_distances(FEATURES, centres))
         a, b = F.col("distances")[0], F.col("distances")[1]
-        rows = _scaled(points).withColumn("distances", F.sort_array(_squared_distances(centres)))
-        size, cost, separation = rows.agg(
+        figures = kmeans.scaled.withColumn("distances", nearest_first).agg(
             F.sum("count"),
             F.sum(a * F.col("count")),
-            _request_mean(F.when(b > 0, 1 - a / b).otherwise(0.0)),
-        ).first()
+            request_mean(F.when(b > 0, 1 - a / b).otherwise(0.0)),
+        )
+        size, cost, separation = figures.first()
         return len(centres), size or 0, centres, cost or 0.0, separation
 
-    results = fit_each(logs.sparkSession, judge, fits)
+    results = run_each(logs.sparkSession, fit_and_judge, kmeans.starting_centres(counts, seed))
     best = position_of_best([separation for *_, separation in results])
     return small_table(
         logs.sparkSession,
@@ -124,29 +130,14 @@ def compare_cluster_counts(
     )
 
 
-def clusters_from_grades(logs: DataFrame, max_iterations: int = 20) -> DataFrame:
+def clusters_from_grades(logs: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """k-means started from the three speed grades, so that cluster numbers keep their meaning.
 
-    Returns each non-empty cluster's size and unstandardized means. MLlib's KMeans cannot start from
-    given groups, so each iteration here is one aggregation over the points.
+    Returns the size and unstandardized means of each cluster that has not run empty.
     """
-    points = _points(logs)
-    scaled = _scaled(points)
-    figures = [F.sum("count"), F.array([_request_mean(F.col(name)) for name in FEATURES])]
-
-    def describe(rows: DataFrame, cluster: Column) -> list[tuple[int, int, list[float]]]:
-        return sorted(map(tuple, rows.groupBy(cluster).agg(*figures).collect()))
-
-    clusters = describe(scaled, STANDARD_SCALE.level(F.col("response_time_ms")))
-    for _ in range(max_iterations if clusters else 0):
-        numbers = [number for number, _, _ in clusters]
-        centres = [list(map(points.scaling.standardize, FEATURES, means)) for *_, means in clusters]
-        by_place = describe(_with_nearest(scaled, centres), F.col("cluster"))
-        moved = [(numbers[place], size, means) for place, size, means in by_place]
-        if moved == clusters:
-            break
-        clusters = moved
-
+    kmeans = KMeans(_points(logs), FEATURES)
+    grades = kmeans.group(kmeans.scaled, STANDARD_SCALE.level(F.col("response_time_ms")))
+    clusters = kmeans.iterate(kmeans.centres_by_number(grades), max_iterations, tolerance=0.0)
     schema = ", ".join(["cluster int, count bigint", *(f"avg_{name} double" for name in FEATURES)])
     rows = [(number, size, *means) for number, size, means in clusters]
     return small_table(logs.sparkSession, rows, schema)
@@ -156,41 +147,5 @@ def _points(logs: DataFrame) -> Points:
     return Points.of(usable_rows(logs, FEATURES), FEATURES)
 
 
-def _scaled(points: Points) -> DataFrame:
-    return points.scaling.with_scaled(points.table, FEATURES)
-
-
-def _fit_centres(points: Points, k: int, seed: int) -> Centres:
-    """k centres by rising response time. With too few distinct points, the last is repeated."""
-    if points.paths.size == 0:
-        return [[0.0] * len(FEATURES)] * k
-    model = KMeans(k=k, seed=seed, weightCol="count").fit(points.vectors(FEATURES))
-    centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda c: c[::-1])
-    return centres + centres[-1:] * (k - len(centres))
-
-
-def _squared_distances(centres: Centres) -> Column:
-    """An array of a scaled row's squared distance to each centre.
-
-    Written as SQL because building the many terms one JVM call at a time outlasts an iteration.
-    """
-
-    def distance(centre: list[float]) -> str:
-        gaps = (f"({scaled_name(name)} - {value!r}D)" for name, value in zip(FEATURES, centre))
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
-    return F.expr(f"array({', '.join(map(distance, centres))})")
-
-
-def _with_nearest(scaled: DataFrame, centres: Centres) -> DataFrame:
-    """Add the position of the nearest centre, the lowest on a tie, and the distance to it."""
-    return scaled.withColumn("distances", _squared_distances(centres)).selectExpr(
-        "*",
-        "int(array_position(distances, array_min(distances))) - 1 AS cluster",
-        "sqrt(array_min(distances)) AS distance",
-    )
-
-
-def _request_mean(value: Column) -> Column:
-    """Aggregate over points: the mean over the requests that they stand for."""
-    return F.sum(value.cast("double") * F.col("count")) / F.sum("count")
+def _fastest_first(centres: Centres) -> Centres:
+    return sorted(centres, key=lambda centre: centre[::-1])

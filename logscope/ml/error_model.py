@@ -27,7 +27,7 @@ class ErrorModel:
     features: tuple[str, ...]
     scaling: Scaling
     fit: LogisticFit | TreesFit
-    threshold: float
+    threshold: float = 0.5
 
     def score(self, logs: DataFrame) -> DataFrame:
         """Add the features, probability and prediction; the last two are null if a feature is."""
@@ -72,13 +72,14 @@ class Recipe:
 
     def train(self, logs: DataFrame) -> ErrorModel:
         """Train on all usable requests of a typed log."""
-        points = labelled_points(logs, self.features)
-        return self.fit(points, ClassCounts.of(points.table))
-
-    def fit(self, points: Points, classes: ClassCounts) -> ErrorModel:
-        """Train on labelled points. Class weights, if any, come from the given counts."""
-        classes.require_both()
-        weight = F.col("count") * (classes.balancing_weight() if self.balanced else 1.0)
+        return self.fit(labelled_points(logs, self.features))
+
+    def fit(self, points: Points, weigh_by: ClassCounts | None = None) -> ErrorModel:
+        """Train on labelled points. Class weights come from their counts, or from weigh_by."""
+        points.classes().require_both()
+        weight = F.col("count")
+        if self.balanced:
+            weight *= (weigh_by or points.classes()).balancing_weight()
         fit = self.learner.fit(points, self.features, weight)
         return ErrorModel(points.paths, self.features, points.scaling, fit, self.threshold)
 

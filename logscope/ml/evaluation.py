@@ -14,7 +14,7 @@ from logscope.functions.constants import array_constant
 from logscope.functions.requests import is_error
 from logscope.operators.buckets import with_bucket
 from logscope.operators.reuse import materialize
-from logscope.operators.windows import BlockWindow
+from logscope.operators.windows import BLOCK, BlockWindow
 
 BY_SCORER = ("scorer",)
 CLASSES = ("positives", "negatives")
@@ -53,7 +53,8 @@ def confusion(
 
 def roc_curve(outcomes: DataFrame, by: Sequence[str] = BY_SCORER) -> DataFrame:
     """Errors caught and false alarms at or above every distinct score."""
-    return _from_the_top(outcomes, by).select(
+    sums = _from_the_top(outcomes, by).cumulative_sums(outcomes, "score", CLASSES)
+    return sums.select(
         *by,
         "score",
         F.col("running_positives").alias("true_positives"),
@@ -64,8 +65,22 @@ def roc_curve(outcomes: DataFrame, by: Sequence[str] = BY_SCORER) -> DataFrame:
 
 
 def area_under_roc(outcomes: DataFrame, by: Sequence[str] = BY_SCORER) -> DataFrame:
-    """The exact chance that an error outscores a normal request, a tie counting half."""
-    return _from_the_top(outcomes, by).groupBy(*by).agg(*_class_sums(), _area().alias("auc"))
+    """The exact chance that an error outscores a normal request, a tie counting half.
+
+    Pairs are counted inside each block of scores, and between blocks from the blocks' totals.
+    """
+    blocks = (
+        _from_the_top(outcomes, by)
+        .block_sums(outcomes, "score", CLASSES)
+        .groupBy(*by, BLOCK)
+        .agg(*_class_sums(), _pairs_won().alias("won"))
+    )
+    higher = F.sum("positives").over(Window.partitionBy(*by).orderBy(BLOCK)) - F.col("positives")
+    return (
+        blocks.withColumn("won", F.col("won") + higher.cast("double") * F.col("negatives"))
+        .groupBy(*by)
+        .agg(*_class_sums(), _share_of_pairs(F.sum("won")).alias("auc"))
+    )
 
 
 def coarse_roc_curve(outcomes: DataFrame, by: Sequence[str] = BY_SCORER) -> DataFrame:
@@ -91,7 +106,7 @@ def coarse_roc_curve(outcomes: DataFrame, by: Sequence[str] = BY_SCORER) -> Data
     )
     curves = steps.groupBy(*by).agg(
         *_class_sums(),
-        _area().alias("auc"),
+        _share_of_pairs(_pairs_won()).alias("auc"),
         *(F.sort_array(F.collect_list(f"running_{name}")).alias(f"all_{name}") for name in CLASSES),
     )
 
@@ -180,17 +195,18 @@ def _with_score(scored: DataFrame) -> DataFrame:
     return scored.where(F.col("score").isNotNull() & ~F.isnan("score"))
 
 
-def _from_the_top(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
-    window = BlockWindow(outcomes, partition_by=by, order_by=[-F.col("score")])
-    return window.cumulative_sums(outcomes, "score", CLASSES)
+def _from_the_top(outcomes: DataFrame, by: Sequence[str]) -> BlockWindow:
+    return BlockWindow(outcomes, partition_by=by, order_by=[-F.col("score")])
 
 
 def _class_sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in CLASSES]
 
 
-def _area() -> Column:
+def _pairs_won() -> Column:
     """Aggregate over a curve's steps: each normal request is beaten by the errors above it."""
-    beaten_by = F.col("running_positives") - F.col("positives") / 2
-    pairs = F.sum("positives").cast("double") * F.sum("negatives")
-    return F.try_divide(F.sum(F.col("negatives") * beaten_by), pairs)
+    return F.sum(F.col("negatives") * (F.col("running_positives") - F.col("positives") / 2))
+
+
+def _share_of_pairs(pairs: Column) -> Column:
+    return F.try_divide(pairs, F.sum("positives").cast("double") * F.sum("negatives"))

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from logscope.functions.clock import utc_hour
 from logscope.ingest.prepare import rows_with
+from logscope.ml.labels import ClassCounts
 from logscope.ml.path_index import PathIndex
 from logscope.operators.reuse import materialize
 
@@ -39,23 +40,31 @@ class Scaling:
         )
 
     @classmethod
-    def of_points(cls, points: DataFrame, features: Sequence[str]) -> "Scaling":
-        """From a table whose rows stand for count requests each.
-
-        Spark has no weighted variance, and sums of squares are only safe in exact arithmetic.
-        """
-        count = F.col("count")
-        exact = [F.col(name).cast("decimal(18, 0)") for name in features]
-        moments = (F.struct(F.sum(x * count), F.sum(x * x * count)) for x in exact)
-        n, *sums = points.agg(F.sum(count), *moments).first()
-        n = n or 0
+    def of_sums(cls, parts: Sequence[Row], features: Sequence[str]) -> "Scaling":
+        """From the rows of exact_sums for the parts of a table."""
+        n = sum(part["count"] for part in parts)
         means, deviations = {}, {}
-        for name, pair in zip(features, sums):
-            total, squares = (int(value or 0) for value in pair)
+        for name in features:
+            total = sum(int(part[f"{name}_sum"]) for part in parts)
+            squares = sum(int(part[f"{name}_squares"]) for part in parts)
             means[name] = total / max(n, 1)
             deviations[name] = math.sqrt((n * squares - total**2) / max(n * (n - 1), 1))
         return cls(means, deviations)
 
+    @staticmethod
+    def exact_sums(features: Sequence[str]) -> list[Column]:
+        """Aggregates over rows that stand for count requests each.
+
+        Spark has no weighted variance, and sums of squares are only safe in exact arithmetic.
+        """
+        count = F.col("count")
+        sums = [F.sum(count).alias("count")]
+        for name in features:
+            value = F.col(name).cast("long").cast("decimal(18, 0)")
+            sums.append(F.sum(value * count).alias(f"{name}_sum"))
+            sums.append(F.sum(value * count * value).alias(f"{name}_squares"))
+        return sums
+
     def standardize(self, name: str, value: float) -> float:
         """A feature's value in deviations from its mean; 0 for a constant feature."""
         deviation = self.deviations[name]
@@ -83,28 +92,30 @@ class Points:
     table: DataFrame
     paths: PathIndex
     scaling: Scaling
+    parts: list[Row]
 
     @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        features: Sequence[str],
-        apart_by: Sequence[str] = (),
-        learn_from: Column | None = None,
-    ) -> "Points":
-        """Reduce usable rows to points, keeping rows that differ in the apart_by columns apart.
-
-        Path index and scaling are learned from all rows or, given learn_from, a condition on the
-        apart_by columns, from those that meet it.
+    def of(cls, rows: DataFrame, features: Sequence[str], parts_by: Sequence[str] = ()) -> "Points":
+        """Reduce usable rows to points, kept apart by columns of few values such as label or fold.
+
+        If split is one of them, path index and scaling are learned from the training rows only.
         """
-        learning = F.lit(True) if learn_from is None else learn_from
-        paths = PathIndex.learn(rows.where(learning))
-        table = count_points(with_features(rows, paths, features), [*features, *apart_by])
-        return cls(table, paths, Scaling.of_points(table.where(learning), features))
-
-    def where(self, condition: Column) -> "Points":
-        """Some of the points, under the same path index and scaling."""
-        return replace(self, table=self.table.where(condition))
+        is_split = "split" in parts_by
+        paths = PathIndex.learn(rows.where(F.col("split") == "train") if is_split else rows)
+        table = count_points(with_features(rows, paths, features), [*features, *parts_by])
+        sums = table.groupBy(*parts_by).agg(*Scaling.exact_sums(features))
+        parts = sums.where(F.col("count") > 0).collect()
+        learning = [part for part in parts if not is_split or part["split"] == "train"]
+        return cls(table, paths, Scaling.of_sums(learning, features), parts)
+
+    def having(self, name: str, *values: object) -> "Points":
+        """The parts with one of these values, under the same path index and scaling."""
+        parts = [part for part in self.parts if part[name] in values]
+        return replace(self, table=self.table.where(F.col(name).isin(*values)), parts=parts)
+
+    def classes(self) -> ClassCounts:
+        """The requests per class, for points that are kept apart by label."""
+        return ClassCounts.of(self.parts)
 
     def vectors(self, features: Sequence[str]) -> DataFrame:
         """The table with the standardized features as the vector column that MLlib expects."""

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from logscope.ml.error_model import RECIPES, ErrorModel, Recipe, labelled_points
 from logscope.ml.evaluation import area_under_roc, confusion
 from logscope.ml.features import Points, count_points, usable_rows, with_features
-from logscope.ml.labels import SEED, ClassCounts, with_label, with_split
-from logscope.ml.parallel import fit_each
+from logscope.ml.labels import SEED, with_label, with_split
+from logscope.ml.trials import run_each
 from logscope.operators.joins import unseen
 from logscope.sources.small_tables import small_table
 
@@ -65,25 +65,36 @@ class ModelReport:
         return self.model.predict(first).select(*SAMPLE_COLUMNS)
 
 
-def train_and_test(logs: DataFrame, *recipes: Recipe, seed: int = SEED) -> list[ModelReport]:
-    """Split a typed log 80/20, train each recipe on the larger part and measure it on the other.
+class Holdout:
+    """A typed log split 80/20 into training and test requests, among those with all the features.
 
-    All recipes share the split and the requests, which are those that any of them could use. Path
-    index and scaling come from the training part; class weights from both parts.
+    Path index and scaling come from the training part; class weights from both parts.
     """
-    features = _all_features(recipes)
-    is_training = F.col("split") == "train"
-    rows = with_split(with_label(usable_rows(logs, features)), seed=seed)
-    points = Points.of(rows, features, ["label", "split"], learn_from=is_training)
-    training = points.where(is_training)
-    ClassCounts.of(training.table).require_both()
-    classes = ClassCounts.of(points.table)
 
-    models = fit_each(logs.sparkSession, lambda recipe: recipe.fit(training, classes), recipes)
-    results = measure(models, points.table.where(~is_training))
-    requests = with_features(rows, points.paths, features)
-    requests = requests.withColumn("weight", classes.balancing_weight())
-    return [ModelReport(model, metrics, requests) for model, metrics in zip(models, results)]
+    def __init__(self, logs: DataFrame, features: Sequence[str], seed: int = SEED):
+        self._spark = logs.sparkSession
+        rows = with_split(with_label(usable_rows(logs, features)), seed=seed)
+        points = Points.of(rows, features, ["label", "split"])
+        self.training, self._tests = (points.having("split", side) for side in ("train", "test"))
+        self.training.classes().require_both()
+        self._classes = points.classes()
+        requests = with_features(rows, points.paths, features)
+        self._requests = requests.withColumn("weight", self._classes.balancing_weight())
+
+    def train(self, recipes: Sequence[Recipe]) -> list[ErrorModel]:
+        """Fit each recipe to the training requests."""
+        return run_each(self._spark, lambda each: each.fit(self.training, self._classes), recipes)
+
+    def test(self, models: Sequence[ErrorModel]) -> list[ModelReport]:
+        """Measure each model on the test requests."""
+        results = measure(models, self._tests.table)
+        return [ModelReport(*pair, self._requests) for pair in zip(models, results)]
+
+
+def train_and_test(logs: DataFrame, *recipes: Recipe, seed: int = SEED) -> list[ModelReport]:
+    """Train and measure the recipes on one shared holdout, so that their results compare."""
+    holdout = Holdout(logs, _all_features(recipes), seed)
+    return holdout.test(holdout.train(recipes))
 
 
 def backtest(
@@ -93,8 +104,7 @@ def backtest(
     spark = history.sparkSession
     features = _all_features(list(recipes.values()))
     points = labelled_points(history, features)
-    classes = ClassCounts.of(points.table)
-    models = fit_each(spark, lambda recipe: recipe.fit(points, classes), recipes.values())
+    models = run_each(spark, lambda recipe: recipe.fit(points), recipes.values())
 
     fresh = with_label(usable_rows(unseen(later, history, "log_id"), features))
     tests = count_points(with_features(fresh, points.paths, features), [*features, "label"])

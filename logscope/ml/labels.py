@@ -1,8 +1,9 @@
 """Error labels, class weights and repeatable random splits."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from logscope.errors import MissingClassError, require_columns
@@ -20,10 +21,9 @@ class ClassCounts:
     errors: int
 
     @classmethod
-    def of(cls, counted: DataFrame) -> "ClassCounts":
-        """Add up a table that has label and count."""
-        totals = dict(counted.groupBy("label").sum("count").collect())
-        return cls(normal=totals.get(0.0, 0), errors=totals.get(1.0, 0))
+    def of(cls, counted: Sequence[Row]) -> "ClassCounts":
+        """Add up rows that have label and count."""
+        return cls(*(sum(row["count"] for row in counted if row.label == each) for each in (0, 1)))
 
     @property
     def total(self) -> int:
@@ -60,7 +60,7 @@ def count_classes(logs: DataFrame) -> DataFrame:
 
 def with_class_weight(logs: DataFrame) -> DataFrame:
     """Add label, class_count and the weight that makes both classes weigh the same."""
-    counts = ClassCounts.of(count_classes(logs))
+    counts = ClassCounts.of(count_classes(logs).collect())
     return with_label(logs).withColumns(
         {"class_count": counts.own_count(), "weight": counts.balancing_weight()}
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logscope.ml.features import Points, Scaling
 
 # Tighter than MLlib's default, so that the coefficients themselves converge and not just the loss.
-TOLERANCE = 1e-8
+TOLERANCE = 1e-7
 
 
 @dataclass(frozen=True)

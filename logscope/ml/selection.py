@@ -8,14 +8,14 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logscope.ml.error_model import BASE_FEATURES, HOUR_FEATURES, RECIPES, Recipe
+from logscope.ml.error_model import BASE_FEATURES, HOUR_FEATURES, RECIPES, ErrorModel, Recipe
 from logscope.ml.evaluation import area_under_roc
 from logscope.ml.features import Points, usable_rows
-from logscope.ml.holdout import Metrics, train_and_test, with_outcome_counts
-from logscope.ml.labels import SEED, ClassCounts, with_fold, with_label
+from logscope.ml.holdout import Holdout, Metrics, train_and_test, with_outcome_counts
+from logscope.ml.labels import SEED, with_fold, with_label
 from logscope.ml.logistic import Logistic
-from logscope.ml.parallel import fit_each
-from logscope.ml.trees import BoostedTrees
+from logscope.ml.trees import BoostedTrees, Cells
+from logscope.ml.trials import position_of_best, run_each
 from logscope.sources.small_tables import small_table
 
 
@@ -37,9 +37,10 @@ def cross_validate_logistic(
     spark = logs.sparkSession
     rows = with_fold(with_label(usable_rows(logs, HOUR_FEATURES)), folds, seed)
     points = Points.of(rows, HOUR_FEATURES, ["label", "fold"])
-    classes = ClassCounts.of(points.table)
-    training = [points.where(F.col("fold") != fold) for fold in range(folds)]
-    fit_each(spark, lambda part: ClassCounts.of(part.table).require_both(), training)
+    classes = points.classes()
+    training = [points.having("fold", *set(range(folds)) - {fold}) for fold in range(folds)]
+    for part in training:
+        part.classes().require_both()
 
     def fit(trial: tuple[bool, float, int]) -> tuple:
         with_hour, penalty, fold = trial
@@ -49,7 +50,7 @@ def cross_validate_logistic(
 
     settings = list(product((False, True), penalties))
     trials = [(*setting, fold) for setting in settings for fold in range(folds)]
-    areas = _held_out_areas(points, fit_each(spark, fit, trials))
+    areas = _held_out_areas(points, run_each(spark, fit, trials))
 
     means = []
     for setting in settings:
@@ -79,17 +80,23 @@ def tune_boosted_trees(
     logs: DataFrame,
     model_folder: str,
     depths: Sequence[int] = (3, 5, 7),
-    tree_counts: Sequence[int] = (10, 20, 30),
+    tree_counts: Sequence[int] = (5, 10, 20, 30),
 ) -> DataFrame:
     """Measure each depth and number of trees on held-out requests; save the best by auc."""
-    settings = list(product(depths, tree_counts))
-    recipes = [Recipe(learner=BoostedTrees(trees=trees, depth=depth)) for depth, trees in settings]
-    reports = train_and_test(logs, *recipes)
+    holdout = Holdout(logs, BASE_FEATURES)
+    training = holdout.training
+    cells = Cells(training, BASE_FEATURES, F.col("count"))
+    learners = [BoostedTrees(trees=max(tree_counts), depth=depth) for depth in depths]
+    by_depth = run_each(logs.sparkSession, lambda learner: learner.fit_in_stages(cells), learners)
+    fits = [stages[trees - 1] for stages in by_depth for trees in tree_counts]
+    reports = holdout.test(
+        [ErrorModel(training.paths, BASE_FEATURES, training.scaling, fit) for fit in fits]
+    )
     best = position_of_best([report.metrics.auc for report in reports])
     reports[best].model.save(model_folder)
     rows = [
         (*setting, *astuple(report.metrics), place == best)
-        for place, (setting, report) in enumerate(zip(settings, reports))
+        for place, (setting, report) in enumerate(zip(product(depths, tree_counts), reports))
     ]
     schema = f"depth int, trees int, {Metrics.SCHEMA}, chosen boolean"
     return small_table(logs.sparkSession, rows, schema)
@@ -114,11 +121,6 @@ def tree_feature_importance(logs: DataFrame, recipe: Recipe = RECIPES["trees"])
     return small_table(logs.sparkSession, rows, schema)
 
 
-def position_of_best(scores: Sequence[float | None]) -> int:
-    """The first position of the highest score, where None is lowest."""
-    return max(range(len(scores)), key=lambda at: (scores[at] is not None, scores[at] or 0.0))
-
-
 def _held_out_areas(points: Points, fits: Sequence[tuple]) -> dict[tuple, float | None]:
     """Score every point by each fit that did not see its fold, and measure all fits at once."""
     trial = ["with_hour", "penalty", "fold"]

@@ -9,7 +9,8 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier
+import numpy as np
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,7 @@ from logscope.ml.features import Points, Scaling
 from logscope.ml.labels import SEED
 from logscope.operators.reuse import materialize
 
+BINS = 32
 QUANTILE_DRAWS = 100_000
 
 
@@ -30,15 +32,15 @@ class BinGrid:
     cuts: dict[str, list[float]]
 
     @classmethod
-    def at_quantiles(cls, points: DataFrame, features: Sequence[str], bins: int) -> "BinGrid":
+    def at_quantiles(cls, points: Points, features: Sequence[str], bins: int) -> "BinGrid":
         """Cut each feature into bins with about equally many requests.
 
         Spark's quantile sketch takes no weights, so each point is drawn in proportion to its count.
         """
-        rate = min(1.0, QUANTILE_DRAWS / points.agg(F.sum("count")).first()[0])
-        dither = F.pmod(F.xxhash64(*points.columns), 2**32) / 2**32
+        rate = min(1.0, QUANTILE_DRAWS / points.classes().total)
+        dither = F.pmod(F.xxhash64(*points.table.columns), 2**32) / 2**32
         draws = (F.col("count") * rate + dither).cast("int")
-        drawn = points.select(*features, F.explode(F.array_repeat(F.lit(0), draws)))
+        drawn = points.table.select(*features, F.explode(F.array_repeat(F.lit(0), draws)))
         shares = [step / bins for step in range(1, bins)]
         quantiles = drawn.agg(*(F.percentile(name, shares) for name in features)).first()
         # Features are whole numbers; cutting just above a quantile gives a hot value its own bin.
@@ -81,7 +83,7 @@ class TreesFit:
 
     cuts: dict[str, list[float]]
     probabilities: list[float]
-    importances: dict[str, float]
+    importances: dict[str, float] | None = None
 
     def with_probability(self, rows: DataFrame, scaling: Scaling, name: str) -> DataFrame:
         """Add the probability of an error. Scaling keeps the order of values, so trees need none."""
@@ -90,6 +92,20 @@ class TreesFit:
         return grid.with_bins(rows).withColumn(name, probability).drop(*grid.bin_counts)
 
 
+class Cells:
+    """The weight of each class in each cell of a grid: all that trees need to know of a log."""
+
+    def __init__(self, points: Points, features: Sequence[str], weight: Column, bins: int = BINS):
+        self.grid = BinGrid.at_quantiles(points, features, bins)
+        keys = [*self.grid.bin_counts, "label"]
+        totals = self.grid.with_bins(points.table).groupBy(*keys).agg(F.sum(weight).alias("weight"))
+        # At most two rows per cell, whatever the size of the log.
+        stored = materialize(totals.repartition(1).sortWithinPartitions(*keys))
+        assembler = VectorAssembler(inputCols=list(self.grid.bin_counts), outputCol="features")
+        self.training = assembler.transform(stored)
+        self.everywhere = assembler.transform(self.grid.all_cells(stored.sparkSession))
+
+
 @dataclass(frozen=True)
 class BoostedTrees:
     """Settings of the ensemble."""
@@ -97,26 +113,34 @@ class BoostedTrees:
     trees: int = 20
     depth: int = 5
     step: float = 0.1
-    bins: int = 32
 
     def fit(self, points: Points, features: Sequence[str], weight: Column) -> TreesFit:
         """Fit to labelled points, each of which counts as much as its weight."""
-        grid = BinGrid.at_quantiles(points.table, features, self.bins)
-        assembler = VectorAssembler(inputCols=list(grid.bin_counts), outputCol="features")
-        by_cell = grid.with_bins(points.table).groupBy(*grid.bin_counts, "label")
-        # At most two rows per cell, whatever the size of the log.
-        cells = by_cell.agg(F.sum(weight).alias("weight")).repartition(1)
-        cells = materialize(cells.sortWithinPartitions(*grid.bin_counts, "label"))
-        estimator = GBTClassifier(
+        cells = Cells(points, features, weight)
+        model = self._boost(cells)
+        probability = vector_to_array(F.col("probability"))[1]
+        by_cell = sorted(model.transform(cells.everywhere).select("id", probability).collect())
+        importances = dict(zip(features, model.featureImportances.toArray().tolist()))
+        return TreesFit(cells.grid.cuts, [value for _, value in by_cell], importances)
+
+    def fit_in_stages(self, cells: Cells) -> list[TreesFit]:
+        """The ensemble after each tree. Boosting never revises a tree, so one fit gives them all."""
+        model = self._boost(cells)
+        votes, names = cells.everywhere, [f"tree{number}" for number in range(model.getNumTrees)]
+        for tree, name in zip(model.trees, names):
+            votes = tree.setPredictionCol(name).transform(votes)
+        by_cell = np.array(sorted(votes.select("id", *names).collect()))[:, 1:]
+        # MLlib's margin is half the log odds.
+        log_odds = 2 * np.cumsum(by_cell * model.treeWeights, axis=1)
+        stages = (1 / (1 + np.exp(-log_odds))).T.tolist()
+        return [TreesFit(cells.grid.cuts, probabilities) for probabilities in stages]
+
+    def _boost(self, cells: Cells) -> GBTClassificationModel:
+        return GBTClassifier(
             weightCol="weight",
             maxIter=self.trees,
             maxDepth=self.depth,
             stepSize=self.step,
-            maxBins=self.bins,
+            maxBins=max(cells.grid.bin_counts.values()),
             seed=SEED,
-        )
-        model = estimator.fit(assembler.transform(cells))
-        scored = model.transform(assembler.transform(grid.all_cells(cells.sparkSession)))
-        by_number = sorted(scored.select("id", vector_to_array(F.col("probability"))[1]).collect())
-        importances = dict(zip(features, model.featureImportances.toArray().tolist()))
-        return TreesFit(grid.cuts, [probability for _, probability in by_number], importances)
+        ).fit(cells.training)

@@ -89,30 +89,35 @@ class BlockWindow:
         ranked = local.select(*rows.columns, (rank + F.col("_ahead")).alias(name))
         return ranked if top is None else ranked.where(rank <= top)
 
-    def cumulative_sums(self, rows: DataFrame, value: str, measures: Sequence[str]) -> DataFrame:
+    def block_sums(self, rows: DataFrame, value: str, measures: Sequence[str]) -> DataFrame:
         """One row per group and distinct value of the column that the order is made from.
 
-        Each integer measure gives three columns: its sum at the value, running_<measure> through
-        the value, and total_<measure> over the group.
+        It has the value's BLOCK, each integer measure's sum at the value, and running_<measure>,
+        its sum through the value from the start of the block.
         """
-        blocked = self._with_block(rows)
-        wanted = {
-            f"_{label}_{name}": _Beyond(side, self._group_length, F.col(name))
-            for name in measures
-            for label, side in (("before", LOWER), ("after", UPPER))
-        }
-        beyond = dict(zip(wanted, self._sums_beyond(blocked, list(wanted.values()))))
-        histogram = blocked.groupBy(BLOCK, *self._partition_by, value).agg(
-            *(F.sum(name).alias(name) for name in measures)
+        histogram = (
+            self._with_block(rows)
+            .groupBy(BLOCK, *self._partition_by, value)
+            .agg(*(F.sum(name).alias(name) for name in measures))
         )
         so_far = self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        running = {f"running_{name}": F.sum(name).over(so_far) for name in measures}
+        return self._spread(histogram).withColumns(running)
+
+    def cumulative_sums(self, rows: DataFrame, value: str, measures: Sequence[str]) -> DataFrame:
+        """Like block_sums, but running from the start of the group, and with total_<measure>."""
+        wanted = [
+            _Beyond(side, self._group_length, F.col(name))
+            for name in measures
+            for side in (LOWER, UPPER)
+        ]
+        beyond = self._sums_beyond(self._with_block(rows), wanted)
         sums = []
-        for name in measures:
-            before, after = F.col(f"_before_{name}"), F.col(f"_after_{name}")
-            sums.append((before + F.sum(name).over(so_far)).alias(f"running_{name}"))
+        for name, before, after in zip(measures, beyond[::2], beyond[1::2]):
+            sums.append((before + F.col(f"running_{name}")).alias(f"running_{name}"))
             sums.append((before + F.sum(name).over(self._partition) + after).alias(f"total_{name}"))
-        spread = self._with_key(self._spread(histogram)).withColumns(beyond)
-        return spread.select(*self._partition_by, value, *measures, *sums)
+        local = self._with_key(self.block_sums(rows, value, measures))
+        return local.select(*self._partition_by, value, *measures, *sums)
 
     def trailing(
         self, rows: DataFrame, columns: Callable[[WindowSpec], Mapping[str, Column]]
