@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from logscope.functions.clock import slot_start, time_slot
 from logscope.functions.requests import is_error
-from logscope.ingest.prepare import rows_with
 from logscope.operators.numbering import numbered
+from logscope.sources.prepare import rows_with
 
 
 def find_incidents(

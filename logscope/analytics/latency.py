@@ -2,33 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logscope.errors import require_columns
 from logscope.functions.grades import STANDARD_SCALE
 from logscope.functions.requests import error_count, error_share
-from logscope.ingest.prepare import rows_with
 from logscope.operators.reuse import materialize
 from logscope.operators.windows import BlockWindow
+from logscope.sources.prepare import rows_with
 
 MOVING_AVERAGE = "moving_avg_response_time_ms"
 MOVING_AVERAGE_SPAN = 3
 PERCENTILES = (50, 95, 99)
 
 
-def with_latency_rank(logs: DataFrame, top: int | None = None) -> DataFrame:
+def with_latency_rank(logs: DataFrame) -> DataFrame:
     """Add each request's rank within its path, slowest first and unknown times last.
 
-    Ties share a rank and gaps follow. With top, only requests up to that rank are kept.
+    Ties share a rank and gaps follow.
     """
-    require_columns(logs, "log_id", "path", "response_time_ms")
-    after_all_known = F.lit(2**32)
-    slowest_first = F.coalesce(-F.col("response_time_ms").cast("long"), after_all_known)
-    window = BlockWindow(
-        logs, partition_by=["path"], order_by=[slowest_first], spread_ties_by=[F.col("log_id")]
-    )
-    return window.rank(logs, "rank", top)
+    return _slowest_first(logs).rank(logs, "rank")
 
 
 def with_moving_average(logs: DataFrame, span: int = MOVING_AVERAGE_SPAN) -> DataFrame:
@@ -55,7 +49,7 @@ def moving_average_series(logs: DataFrame, span: int = MOVING_AVERAGE_SPAN) -> D
 
 def slowest_requests(logs: DataFrame, top: int = 10) -> DataFrame:
     """The requests of each path that rank among its slowest; ties all stay."""
-    ranked = with_latency_rank(rows_with(logs, "response_time_ms"), top)
+    ranked = _slowest_first(logs).rank(rows_with(logs, "response_time_ms"), "rank", top)
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
@@ -69,19 +63,24 @@ def latency_spikes(
 
     The baseline is the mean of the span requests directly before it on the same path.
     """
-    usable = rows_with(logs, "path", "timestamp", "response_time_ms").select(
-        "log_id", "timestamp", "path", "response_time_ms"
+    columns = ("log_id", "timestamp", "path", "response_time_ms")
+
+    def usable(rows: DataFrame) -> DataFrame:
+        return rows_with(rows, *columns).select(*columns)
+
+    order = BlockWindow(
+        logs, partition_by=["path"], order_by=_by_time(), lookback=span, among=usable
     )
     time, earlier = F.col("response_time_ms").cast("long"), F.col("earlier_total")
     # A missing predecessor makes the total null, which rules the request out.
-    compared = _time_order(usable, span, ["path"]).trailing(
-        usable,
+    compared = order.trailing(
+        usable(logs),
         lambda window: {
             "earlier_total": sum(F.lag(time, back + 1).over(window) for back in range(span))
         },
     )
     spikes = compared.where((time > floor_ms) & (time * span > earlier * factor))
-    return spikes.select(*usable.columns, (earlier / span).alias("baseline_ms"))
+    return spikes.select(*columns, (earlier / span).alias("baseline_ms"))
 
 
 def latency_percentiles(logs: DataFrame, percents: Sequence[int] = PERCENTILES) -> DataFrame:
@@ -124,10 +123,21 @@ def path_figures(logs: DataFrame) -> DataFrame:
     return ranked.withColumn("slowness_rank", F.when(mean.isNotNull(), F.col("slowness_rank")))
 
 
-def _time_order(logs: DataFrame, lookback: int, partition_by: Sequence[str] = ()) -> BlockWindow:
+def _slowest_first(logs: DataFrame) -> BlockWindow:
+    require_columns(logs, "log_id", "path", "response_time_ms")
+    after_all_known = F.lit(2**32)
+    order = F.coalesce(-F.col("response_time_ms").cast("long"), after_all_known)
+    ties = F.col("log_id")
+    return BlockWindow(logs, partition_by=["path"], order_by=[order], spread_ties_by=[ties])
+
+
+def _by_time() -> list[Column]:
+    return [F.unix_micros("timestamp"), F.col("log_id")]
+
+
+def _time_order(logs: DataFrame, lookback: int) -> BlockWindow:
     require_columns(logs, "log_id", "timestamp", "response_time_ms")
-    order = [F.unix_micros("timestamp"), F.col("log_id")]
-    return BlockWindow(logs, partition_by=partition_by, order_by=order, lookback=lookback)
+    return BlockWindow(logs, order_by=_by_time(), lookback=lookback)
 
 
 def _average_over(order: BlockWindow, logs: DataFrame, span: int) -> DataFrame:

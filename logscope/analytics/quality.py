@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logscope.errors import require_columns
-from logscope.ingest.prepare import PARSERS
-from logscope.sources.small_tables import small_table
+from logscope.operators.small_tables import small_table
+from logscope.sources.prepare import PARSERS
 
 
 def field_profile(raw: DataFrame, log_name: str, fields: Sequence[str]) -> DataFrame:
@@ -21,7 +21,7 @@ def field_profile(raw: DataFrame, log_name: str, fields: Sequence[str]) -> DataF
     # Rows that count as none keep every field listed when the log is empty.
     zeros = [(name, 0) for name in fields]
     every_field = small_table(raw.sparkSession, zeros, "field string, count bigint")
-    checks = (F.when(field == name, parse(text).isNull()) for name, parse in PARSERS.items())
+    checks = (F.when(field == name, parse("text").isNull()) for name, parse in PARSERS.items())
     is_unreadable = text.isNotNull() & F.coalesce(*checks)
     return (
         texts.unionByName(every_field, allowMissingColumns=True)

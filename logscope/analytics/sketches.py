@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from logscope.analytics.latency import PERCENTILES
 from logscope.functions.clock import utc_day
 from logscope.functions.requests import is_error
-from logscope.ingest.prepare import rows_with
+from logscope.sources.prepare import rows_with
 
 TASKS_PER_SHARD = 1000
 # A KLL sketch of this size has a rank error of about 0.04%.

@@ -7,17 +7,23 @@ from pyspark.sql import functions as F
 
 from logscope.errors import require_columns
 from logscope.functions.requests import error_share, is_error
-from logscope.sources.small_tables import small_table
+from logscope.operators.small_tables import small_table
 
 SITE_SECTIONS = ("path", "status_code")
 SERVICE_SECTIONS = ("method", "path", "status_code")
 TOTAL = "total"
+RATES = ("average_response_time", "error_rate")
 
 
 def count_requests(logs: DataFrame, by: str) -> DataFrame:
     """Requests per value of a column, most frequent first. Null is a value of its own."""
     require_columns(logs, by)
-    return logs.groupBy(by).count().orderBy(F.desc("count"), by)
+    return busiest_first(logs.groupBy(by).count())
+
+
+def busiest_first(counts: DataFrame) -> DataFrame:
+    """A table of values and counts by descending count, ties by value."""
+    return counts.orderBy(F.desc("count"), counts.columns[0])
 
 
 def mean_response_time(logs: DataFrame) -> DataFrame:
@@ -51,10 +57,9 @@ def traffic_report(logs: DataFrame, sections: Sequence[str] = SITE_SECTIONS) ->
     All of it comes from one scan, so nothing has to be cached.
     """
     is_total = F.col("section") == TOTAL
-    rates = ("average_response_time", "error_rate")
     return (
         section_figures(logs, sections)
-        .withColumns({name: F.when(is_total, F.col(name)) for name in rates})
+        .withColumns({name: F.when(is_total, F.col(name)) for name in RATES})
         .orderBy("section", F.desc("count"), *sections)
     )
 

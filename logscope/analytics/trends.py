@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from logscope.functions.clock import utc_day, utc_hour, utc_weekday
 from logscope.functions.requests import error_share
-from logscope.ingest.prepare import rows_with
 from logscope.operators.joins import join_null_safe
+from logscope.sources.prepare import rows_with
 
 
 def weekly_profile(logs: DataFrame) -> DataFrame:

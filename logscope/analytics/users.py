@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from logscope.functions.clock import time_slot, utc_day
 from logscope.functions.requests import error_count, error_share, is_error
-from logscope.ingest.prepare import rows_with
+from logscope.sources.prepare import rows_with
 
 FUNNEL_SALTS = 256
 

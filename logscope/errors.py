@@ -1,6 +1,13 @@
 """Errors that tell the caller what is wrong with the input."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MISSING_COLUMNS = "missing needed column(s)"
 
 
 class InputError(ValueError):
@@ -8,7 +15,7 @@ class InputError(ValueError):
 
 
 class MissingColumnError(InputError):
-    """A table lacks a column that the job needs."""
+    """A table or file lacks a column that the job needs."""
 
 
 class MissingClassError(InputError):
@@ -21,5 +28,26 @@ def require_columns(table: DataFrame, *names: str) -> None:
     missing = [name for name in names if name not in present]
     if missing:
         raise MissingColumnError(
-            f"missing needed column(s): {', '.join(missing)}; the input has: {', '.join(present)}"
+            f"{MISSING_COLUMNS}: {', '.join(missing)}; the input has: {', '.join(present)}"
         )
+
+
+def require_of_rows(rows: DataFrame, condition: Column, message: Column) -> DataFrame:
+    """The same rows, except that a job which meets one that breaks the condition fails.
+
+    The check is a filter because, unlike a column, that runs whatever the job selects.
+    """
+    return rows.where(F.assert_true(condition, message).isNull())
+
+
+@contextmanager
+def plain_input_errors() -> Iterator[None]:
+    """Turn a job that require_of_rows has failed into an InputError with just the message."""
+    try:
+        yield
+    except SparkRuntimeException as failure:
+        if failure.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        message = failure.getMessageParameters()["errorMessage"]
+        kind = MissingColumnError if message.startswith(MISSING_COLUMNS) else InputError
+        raise kind(message) from None

@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with scheme and authority, in the form that DataFrame.inputFiles uses."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toString().rstrip("/")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of a folder's entries; none if it does not exist."""
     system, location = _locate(spark, folder)
@@ -63,7 +69,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.split("[")[0] != "local":
+    if context.master.split("[")[0] not in ("local", "local-cluster"):
         raise InputError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="logscope-"))
     return context.getCheckpointDir()

@@ -1,39 +1,37 @@
-"""Take CSV text apart with built-in string functions.
+"""Take CSV text apart with built-in string functions. Each takes and returns a SQL expression.
 
 Spark's CSV reader applies one column order to all files, while each delivered file has its own.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Possessive quantifiers keep the regex engine off the call stack on very long fields.
 FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 FIRST_LINE = r"\A(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)"
 
 
-def split_lines(content: Column) -> Column:
+def split_lines(content: str) -> str:
     """The non-empty lines of a file whose lines end in LF or CRLF."""
-    return F.array_remove(F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    return rf"array_remove(split(replace({content}, '\r\n', '\n'), '\n'), '')"
 
 
-def first_line(content: Column) -> Column:
+def first_line(content: str) -> str:
     """The first of split_lines, or null, without splitting the rest of the file."""
-    return F.nullif(F.regexp_extract(content, FIRST_LINE, 1), F.lit(""))
+    return f"nullif(regexp_extract({content}, r'{FIRST_LINE}', 1), '')"
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: str) -> str:
     """The fields of a line, still in their quotes. Only lines with a quote pay for the regex."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    with_quotes = f"regexp_extract_all({line} || ',', r'{FIELD_AND_COMMA}', 1)"
+    return f"""if(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
 
 
-def field_value(field: Column) -> Column:
+def field_value(field: str) -> str:
     """The text that a field stands for, null if it is empty."""
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    unquoted = F.nullif(F.replace(inner, F.lit('""'), F.lit('"')), F.lit(""))
-    return F.when(field.like('"%"'), unquoted).when(field != "", field)
+    unquoted = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""CASE WHEN {field} IN ('', '""') THEN NULL
+                    WHEN startswith({field}, '"') AND {field} LIKE '"%"' THEN {unquoted}
+                    ELSE {field} END"""
 
 
-def column_names(header: Column) -> Column:
+def column_names(header: str) -> str:
     """The names in a header line."""
-    return F.transform(split_fields(header), field_value)
+    return f"transform({split_fields(header)}, name -> {field_value('name')})"

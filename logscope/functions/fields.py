@@ -1,21 +1,42 @@
-"""Read numbers and timestamps from log text. Text that cannot be read becomes null."""
+"""Read numbers and timestamps from log text. Text that cannot be read becomes null.
+
+Spark's casts do the reading, but accept more than a log may hold, so each stands behind a guard.
+The guards compare bytes where they can: a pattern costs several times as much as the cast itself,
+and every analysis pays that price on every row.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's casts alone are too lenient: they skip control characters and accept partial dates.
-INTEGER_TEXT = r"\A\s*[+-]?\d+\s*\z"
-TIMESTAMP_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"
+INTEGER_TEXT = r"\A\s*+[+-]?+\d++\s*+\z"
+
+
+def parse_int(name: str) -> Column:
+    """Optionally signed ASCII digits that fit 32 bits; outer ASCII whitespace is ignored.
+
+    The cast would also skip outer control characters, which text with a digit at both ends lacks.
+    Decimals go to the pattern as well, because the cast refuses them by way of a slow exception.
+    """
+    digit_at_both_ends = f"{_starts_with_digit(name)} AND {_starts_with_digit(f'reverse({name})')}"
+    guard = f"{digit_at_both_ends} AND NOT contains({name}, '.') OR {name} RLIKE r'{INTEGER_TEXT}'"
+    return F.expr(f"CASE WHEN {guard} THEN try_cast({name} AS INT) END")
 
 
-def parse_int(text: Column) -> Column:
-    """Optionally signed ASCII digits that fit 32 bits; outer ASCII whitespace is ignored."""
-    return F.when(text.rlike(INTEGER_TEXT), text.try_cast("int"))
+def parse_timestamp(name: str) -> Column:
+    """A real date and time written exactly as yyyy-MM-ddTHH:mm:ss, taken as UTC.
 
+    The cast checks digits and calendar, but also takes padding, signs, short fields, fractions and
+    zones. With the length, both ends and three separators fixed, there is no room for any of them.
+    """
 
-def parse_timestamp(text: Column) -> Column:
-    """A real date and time written exactly as yyyy-MM-ddTHH:mm:ss, taken as UTC."""
-    return as_utc(F.when(text.rlike(TIMESTAMP_TEXT), text.try_cast("timestamp_ntz")))
+    def byte(position: int) -> str:
+        return f"string(substr(binary({name}), {position}, 1))"
+
+    guard = (
+        f"octet_length({name}) = 19 AND {name} >= '0001' AND {name} < ':' AND {byte(5)} = '-' "
+        f"AND {byte(11)} = 'T' AND {byte(17)} = ':' AND {_starts_with_digit(byte(19))}"
+    )
+    return as_utc(F.expr(f"CASE WHEN {guard} THEN try_cast({name} AS TIMESTAMP_NTZ) END"))
 
 
 def as_utc(wall_clock: Column) -> Column:
@@ -30,3 +51,8 @@ def format_timestamp(instant: Column) -> Column:
     hour, minute = F.pmod(F.floor(seconds / 3600), 24), F.pmod(F.floor(seconds / 60), 60)
     text = F.format_string("%sT%02d:%02d:%02d", day, hour, minute, F.pmod(seconds, 60))
     return F.when(instant.isNotNull(), text)
+
+
+def _starts_with_digit(text: str) -> str:
+    """In code-point order, the colon comes right after the digits."""
+    return f"{text} >= '0' AND {text} < ':'"

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from logscope.functions.clock import utc_day
 from logscope.functions.requests import error_count
-from logscope.ingest.prepare import type_logs
 from logscope.schemas import REQUEST_LOG_FIELDS, REQUEST_LOG_SCHEMA
 from logscope.sources.csv_files import CsvFiles
 from logscope.sources.partitioned import append_partitioned, read_dataset, read_if_present
+from logscope.sources.prepare import type_logs
 
 SCHEMA = f"file_id bigint, {REQUEST_LOG_SCHEMA}, day date"
 
@@ -25,7 +25,7 @@ def compact_request_logs(files: CsvFiles, folder: str) -> None:
     stored = read_if_present(spark, folder, SCHEMA)
     if stored is not None:
         lines = lines.exceptAll(stored.join(files.ids(), "file_id", "left_semi"))
-    append_partitioned(lines, folder, "day")
+    append_partitioned(lines, folder, "day", salts=1)
 
 
 def compacted_days(spark: SparkSession, folder: str) -> DataFrame:

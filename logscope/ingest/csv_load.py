@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logscope.ingest.prepare import type_logs
 from logscope.schemas import WEB_LOG_FIELDS
 from logscope.sources.csv_files import FILE_KEYS, CsvFiles, has_all_columns
+from logscope.sources.prepare import type_logs
 
 LINES_SCHEMA = (
     "file_id bigint, file_name string, timestamp timestamp, user_id string, path string, "

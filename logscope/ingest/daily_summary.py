@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from logscope.errors import InputError, require_columns
 from logscope.functions.clock import utc_day
 from logscope.functions.requests import error_count
-from logscope.operators.joins import covering_filter, unseen
-from logscope.operators.reuse import cached
+from logscope.operators.joins import among_values, join_null_safe, unseen
+from logscope.operators.reuse import materialize
 from logscope.sources.batches import KeyedTable
 
 KEYS = ("day", "path")
@@ -30,29 +30,28 @@ class DailySummary:
         self._table = KeyedTable(spark, folder, SCHEMA, KEYS)
         self._batches = self._table.batches
 
+    def exists(self) -> bool:
+        """Whether a log or a delivery has been counted."""
+        return bool(self._batches.committed())
+
     def create(self, logs: DataFrame) -> None:
         """Store the summary of an existing typed log, whose ids must be unique."""
-        require_columns(logs, *COLUMNS)
-        if self._batches.committed():
+        if self.exists():
             raise InputError(f"there is a summary in {self._batches.root} already")
-        self._commit(_summarize(logs).withColumn("delivered", F.lit(0).cast("long")), logs)
+        requests = _by_day(logs)
+        self._commit(_summarize(requests).withColumn("delivered", F.lit(0).cast("long")), requests)
 
     def apply(self, delivery: DataFrame) -> None:
         """Count the delivery's new requests, writing only the groups that they belong to."""
-        require_columns(delivery, *COLUMNS)
         counted = self._batches.read("ids", "log_id bigint")
-        with cached(unseen(delivery.select(*COLUMNS), counted, "log_id")) as fresh:
-            if fresh.isEmpty():
-                return
-            near_delivery = covering_filter(fresh.select(utc_day().alias("day")), "day")
-            stored = self._table.read().where(near_delivery).withColumn("touched", F.lit(False))
-            added = _summarize(fresh).withColumns(
-                {"delivered": F.col("count"), "touched": F.lit(True)}
-            )
-            totals = (F.sum(name).alias(name) for name in TALLIES)
-            merged = stored.unionByName(added).groupBy(*KEYS)
-            changes = merged.agg(*totals, F.bool_or("touched").alias("touched")).where("touched")
-            self._commit(changes.drop("touched"), fresh)
+        fresh = materialize(unseen(_by_day(delivery), counted, "log_id"))
+        if fresh.isEmpty():
+            return
+        added = _summarize(fresh).withColumn("delivered", F.col("count"))
+        same_days = self._table.read().where(among_values(fresh, "day"))
+        touched = join_null_safe(same_days, added.select(*KEYS), KEYS, "left_semi")
+        totals = (F.sum(name).alias(name) for name in TALLIES)
+        self._commit(touched.unionByName(added).groupBy(*KEYS).agg(*totals), fresh)
 
     def read(self) -> DataFrame:
         """The summary. change tells what deliveries have done to a group since it was created."""
@@ -73,8 +72,13 @@ class DailySummary:
             requests.select("log_id").sortWithinPartitions("log_id").write.parquet(f"{folder}/ids")
 
 
-def _summarize(logs: DataFrame) -> DataFrame:
-    return logs.groupBy(utc_day().alias("day"), "path").agg(
+def _by_day(logs: DataFrame) -> DataFrame:
+    require_columns(logs, *COLUMNS)
+    return logs.select(*COLUMNS, utc_day().alias("day")).drop("timestamp")
+
+
+def _summarize(requests: DataFrame) -> DataFrame:
+    return requests.groupBy(*KEYS).agg(
         F.count("*").alias("count"),
         error_count().alias("error_count"),
         F.sum(F.col("response_time_ms").cast("double")).alias("time_total"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logscope.errors import require_columns
 from logscope.operators.joins import unseen
+from logscope.operators.small_tables import small_table
 from logscope.schemas import WEB_LOG_FIELDS, WEB_LOG_SCHEMA
 from logscope.sources.partitioned import (
     append_partitioned,
@@ -12,7 +13,6 @@ from logscope.sources.partitioned import (
     read_partition,
     replace_partitioned,
 )
-from logscope.sources.small_tables import small_table
 from logscope.timing import Stopwatch
 
 PARTITION_COLUMN = "status_code"

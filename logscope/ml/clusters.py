@@ -21,7 +21,7 @@ from logscope.ml.labels import SEED
 from logscope.ml.path_index import PathIndex
 from logscope.ml.saving import load_model, save_model
 from logscope.ml.trials import position_of_best, run_each
-from logscope.sources.small_tables import small_table
+from logscope.operators.small_tables import small_table
 
 FEATURES = ("path_index", "status_code", "response_time_ms")
 OUTLIER_DISTANCE = 3.0

@@ -12,7 +12,7 @@ from logscope.ml.logistic import Logistic, LogisticFit
 from logscope.ml.path_index import PathIndex
 from logscope.ml.saving import load_model, save_model
 from logscope.ml.trees import BoostedTrees, TreesFit
-from logscope.sources.small_tables import small_table
+from logscope.operators.small_tables import small_table
 
 BASE_FEATURES = ("path_index", "response_time_ms")
 HOUR_FEATURES = (*BASE_FEATURES, "hour")

@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 from logscope.errors import require_columns
 from logscope.functions.constants import array_constant
 from logscope.functions.requests import is_error
-from logscope.operators.buckets import with_bucket
+from logscope.operators.buckets import with_own_bucket
+from logscope.operators.joins import sized_for_join
 from logscope.operators.reuse import materialize
 from logscope.operators.windows import BLOCK, BlockWindow
 
 BY_SCORER = ("scorer",)
 CLASSES = ("positives", "negatives")
 CURVE_QUANTILES = 1000
-# The thresholds of one group take about 8 KB.
-BROADCAST_GROUPS = 2000
 
 
 def scorer_outcomes(scored: DataFrame) -> DataFrame:
@@ -92,14 +91,15 @@ def coarse_roc_curve(outcomes: DataFrame, by: Sequence[str] = BY_SCORER) -> Data
     shares = [step / CURVE_QUANTILES for step in range(1, CURVE_QUANTILES)]
     quantiles = F.percentile_approx("score", array_constant(shares, "array<double>"))
     thresholds = materialize(outcomes.groupBy(*by).agg(F.array_distinct(quantiles).alias("cuts")))
-    is_small = thresholds.count() <= BROADCAST_GROUPS
-    with_cuts = outcomes.join(thresholds.hint("broadcast" if is_small else "merge"), list(by))
+    row_bytes = F.octet_length(F.concat_ws("", *by)) + 8 * CURVE_QUANTILES
+    (size_in_bytes,) = thresholds.agg(F.sum(row_bytes)).first()
+    with_cuts = outcomes.join(sized_for_join(thresholds, size_in_bytes or 0), list(by))
 
     bucket = F.col("bucket")
     is_on_cut = F.get("cuts", bucket - 1).eqNullSafe(F.col("score"))
     top_down = Window.partitionBy(*by).orderBy(F.desc("step"))
     steps = (
-        with_bucket(with_cuts, "bucket", "score", F.col("cuts"), len(shares))
+        with_own_bucket(with_cuts, "bucket", "score", "cuts", len(shares))
         .groupBy(*by, (2 * bucket - is_on_cut.cast("int")).alias("step"))
         .agg(*_class_sums())
         .withColumns({f"running_{name}": F.sum(name).over(top_down) for name in CLASSES})

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from logscope.functions.clock import utc_hour
-from logscope.ingest.prepare import rows_with
 from logscope.ml.labels import ClassCounts
-from logscope.ml.path_index import PathIndex
+from logscope.ml.path_index import PathIndex, number_paths
 from logscope.operators.reuse import materialize
+from logscope.sources.prepare import rows_with
 
 # Each feature, always a whole number, and the log column that it is made from.
 FEATURE_SOURCES = {
@@ -31,39 +31,22 @@ class Scaling:
     deviations: dict[str, float]
 
     @classmethod
-    def of_requests(cls, rows: DataFrame, features: Sequence[str]) -> "Scaling":
-        """From a table with one row per request."""
-        pairs = rows.agg(*(F.struct(F.avg(name), F.stddev_samp(name)) for name in features)).first()
-        return cls(
-            {name: mean or 0.0 for name, (mean, _) in zip(features, pairs)},
-            {name: deviation or 0.0 for name, (_, deviation) in zip(features, pairs)},
-        )
+    def learn(cls, groups: DataFrame, features: Sequence[str], totals: Sequence[Row]) -> "Scaling":
+        """From rows that stand for count requests each, given their feature_totals.
 
-    @classmethod
-    def of_sums(cls, parts: Sequence[Row], features: Sequence[str]) -> "Scaling":
-        """From the rows of exact_sums for the parts of a table."""
-        n = sum(part["count"] for part in parts)
-        means, deviations = {}, {}
-        for name in features:
-            total = sum(int(part[f"{name}_sum"]) for part in parts)
-            squares = sum(int(part[f"{name}_squares"]) for part in parts)
-            means[name] = total / max(n, 1)
-            deviations[name] = math.sqrt((n * squares - total**2) / max(n * (n - 1), 1))
-        return cls(means, deviations)
-
-    @staticmethod
-    def exact_sums(features: Sequence[str]) -> list[Column]:
-        """Aggregates over rows that stand for count requests each.
-
-        Spark has no weighted variance, and sums of squares are only safe in exact arithmetic.
+        Where a row's requests differ in a feature, it has their mean and <feature>_variance. The
+        squares are taken around the mean, as raw squares of large numbers would drown the variance.
         """
-        count = F.col("count")
-        sums = [F.sum(count).alias("count")]
-        for name in features:
-            value = F.col(name).cast("long").cast("decimal(18, 0)")
-            sums.append(F.sum(value * count).alias(f"{name}_sum"))
-            sums.append(F.sum(value * count * value).alias(f"{name}_squares"))
-        return sums
+        size = sum(part["count"] for part in totals)
+        means = {name: sum(part[name] for part in totals) / max(size, 1) for name in features}
+
+        def squares(name: str) -> str:
+            within = f"{name}_variance" if f"{name}_variance" in groups.columns else "0"
+            return f"sum(count * (pow({name} - {means[name]!r}D, 2) + {within})) AS {name}"
+
+        spread = groups.selectExpr(*map(squares, features)).first()
+        variances = {name: (spread[name] or 0.0) / max(size - 1, 1) for name in features}
+        return cls(means, {name: math.sqrt(variance) for name, variance in variances.items()})
 
     def standardize(self, name: str, value: float) -> float:
         """A feature's value in deviations from its mean; 0 for a constant feature."""
@@ -72,9 +55,9 @@ class Scaling:
 
     def scaled(self, name: str) -> Column:
         """The feature's column, standardized in the same way. Null stays null."""
-        centred = F.col(name) - self.means[name]
-        deviation = self.deviations[name]
-        return centred / deviation if deviation else F.when(centred.isNotNull(), 0.0)
+        if not self.deviations[name]:
+            return F.when(F.col(name).isNotNull(), 0.0)
+        return (F.col(name) - self.means[name]) / self.deviations[name]
 
     def with_scaled(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
         """Add a standardized copy of each feature, named by scaled_name."""
@@ -101,12 +84,13 @@ class Points:
         If split is one of them, path index and scaling are learned from the training rows only.
         """
         is_split = "split" in parts_by
-        paths = PathIndex.learn(rows.where(F.col("split") == "train") if is_split else rows)
+        for_learning = F.col("split") == "train" if is_split else F.lit(True)
+        paths = PathIndex.learn(rows.where(for_learning))
         table = count_points(with_features(rows, paths, features), [*features, *parts_by])
-        sums = table.groupBy(*parts_by).agg(*Scaling.exact_sums(features))
-        parts = sums.where(F.col("count") > 0).collect()
+        parts = feature_totals(table, features, parts_by)
         learning = [part for part in parts if not is_split or part["split"] == "train"]
-        return cls(table, paths, Scaling.of_sums(learning, features), parts)
+        scaling = Scaling.learn(table.where(for_learning), features, learning)
+        return cls(table, paths, scaling, parts)
 
     def having(self, name: str, *values: object) -> "Points":
         """The parts with one of these values, under the same path index and scaling."""
@@ -136,7 +120,7 @@ def usable_rows(logs: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def with_features(logs: DataFrame, paths: PathIndex, features: Sequence[str]) -> DataFrame:
     """Add path_index and, if it is among the features, hour."""
-    return paths.attach(logs.withColumn("hour", utc_hour()) if "hour" in features else logs)
+    return paths.attach(_with_hour(logs, features))
 
 
 def count_points(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -144,11 +128,31 @@ def count_points(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return materialize(rows.groupBy(*columns).count())
 
 
+def feature_totals(groups: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> list[Row]:
+    """Requests and each feature's sum over them, per value of a few small columns."""
+    sums = (F.expr(f"sum(double({name}) * count) AS {name}") for name in features)
+    totals = groups.groupBy(*by).agg(F.sum("count").alias("count"), *sums)
+    return totals.where("count > 0").collect()
+
+
 def standardized_features(
     logs: DataFrame, features: Sequence[str] = tuple(FEATURE_SOURCES)
 ) -> DataFrame:
-    """log_id and the standardized features of every request that has them all."""
-    usable = usable_rows(logs, features)
-    rows = with_features(usable, PathIndex.learn(usable), features)
-    scaled = Scaling.of_requests(rows, features).with_scaled(rows, features)
+    """log_id and the standardized features of every request that has them all.
+
+    The pass that counts the paths also takes the moments of the other features.
+    """
+    usable = _with_hour(usable_rows(logs, features), features)
+    others = [name for name in features if name != "path_index"]
+    by_path = number_paths(
+        usable,
+        *(F.avg(name).alias(name) for name in others),
+        *(F.var_pop(name).alias(f"{name}_variance") for name in others),
+    )
+    scaling = Scaling.learn(by_path, features, feature_totals(by_path, features))
+    scaled = scaling.with_scaled(PathIndex.of(by_path).attach(usable), features)
     return scaled.select("log_id", *map(scaled_name, features))
+
+
+def _with_hour(logs: DataFrame, features: Sequence[str]) -> DataFrame:
+    return logs.withColumn("hour", utc_hour()) if "hour" in features else logs

@@ -12,7 +12,7 @@ from logscope.ml.features import Points, count_points, usable_rows, with_feature
 from logscope.ml.labels import SEED, with_label, with_split
 from logscope.ml.trials import run_each
 from logscope.operators.joins import unseen
-from logscope.sources.small_tables import small_table
+from logscope.operators.small_tables import small_table
 
 SAMPLE_SIZE = 10
 SAMPLE_COLUMNS = ("path", "status_code", "response_time_ms", "label", "prediction")

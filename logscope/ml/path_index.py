@@ -6,20 +6,23 @@ grows with the log, so here the index stays a table.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logscope.ingest.prepare import rows_with
+from logscope.operators.joins import BROADCAST_BYTES
 from logscope.operators.numbering import numbered
+from logscope.sources.prepare import rows_with
 
-BROADCAST_BYTES = 32 * 2**20
 ENTRY_OVERHEAD_BYTES = 64
 POPULAR_PATH_BYTES = 256
 
 
-def number_paths(logs: DataFrame) -> DataFrame:
-    """path, count and path_index: the position from 0 by descending count, then by code points."""
-    counts = rows_with(logs, "path").groupBy("path").count()
+def number_paths(logs: DataFrame, *aggregates: Column) -> DataFrame:
+    """path, count and path_index: the position from 0 by descending count, then by code points.
+
+    Any further aggregates over a path's requests are computed in the same pass.
+    """
+    counts = rows_with(logs, "path").groupBy("path").agg(F.count("*").alias("count"), *aggregates)
     positions = numbered(counts, "path_index", [F.desc("count"), "path"])
     return positions.withColumn("path_index", F.col("path_index").cast("double"))
 

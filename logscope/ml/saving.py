@@ -4,9 +4,9 @@ import json
 
 from pyspark.sql import SparkSession
 
+from logscope import folders
 from logscope.errors import InputError
 from logscope.ml.path_index import PathIndex
-from logscope.sources import folders
 from logscope.sources.batches import BatchFolder
 
 

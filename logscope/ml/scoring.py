@@ -7,7 +7,7 @@ from logscope.errors import require_columns
 from logscope.ml.error_model import ErrorModel
 from logscope.ml.labels import with_label
 from logscope.operators.joins import unseen
-from logscope.sources.partitioned import read_dataset, read_if_present
+from logscope.sources.partitioned import appending, read_dataset, read_if_present
 
 SCHEMA = "log_id bigint, label double, path_index double, probability double, prediction double"
 
@@ -17,7 +17,7 @@ def store_scores(model: ErrorModel, logs: DataFrame, folder: str) -> None:
     require_columns(logs, "log_id")
     fresh = unseen(logs, read_if_present(logs.sparkSession, folder, SCHEMA), "log_id")
     scored = model.score(with_label(fresh)).select(StructType.fromDDL(SCHEMA).names)
-    scored.sortWithinPartitions("log_id").write.mode("append").parquet(folder)
+    appending(scored.sortWithinPartitions("log_id").write).parquet(folder)
 
 
 def read_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from logscope.ml.labels import SEED, with_fold, with_label
 from logscope.ml.logistic import Logistic
 from logscope.ml.trees import BoostedTrees, Cells
 from logscope.ml.trials import position_of_best, run_each
-from logscope.sources.small_tables import small_table
+from logscope.operators.small_tables import small_table
 
 
 @dataclass(frozen=True)

@@ -86,7 +86,7 @@ class TreesFit:
     importances: dict[str, float] | None = None
 
     def with_probability(self, rows: DataFrame, scaling: Scaling, name: str) -> DataFrame:
-        """Add the probability of an error. Scaling keeps the order of values, so trees need none."""
+        """Add the probability of an error. Trees go by the order of values and need no scaling."""
         grid = BinGrid(self.cuts)
         probability = F.get(array_constant(self.probabilities, "array<double>"), grid.cell())
         return grid.with_bins(rows).withColumn(name, probability).drop(*grid.bin_counts)
@@ -124,7 +124,7 @@ class BoostedTrees:
         return TreesFit(cells.grid.cuts, [value for _, value in by_cell], importances)
 
     def fit_in_stages(self, cells: Cells) -> list[TreesFit]:
-        """The ensemble after each tree. Boosting never revises a tree, so one fit gives them all."""
+        """The ensemble after each tree. No tree is ever revised, so one fit gives them all."""
         model = self._boost(cells)
         votes, names = cells.everywhere, [f"tree{number}" for number in range(model.getNumTrees)]
         for tree, name in zip(model.trees, names):

@@ -1,21 +1,46 @@
-"""Place values between sorted cut points."""
+"""Place values between sorted cut points of any ordered type.
+
+The binary search is unrolled into one projection per step, which keeps it inside generated code.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from logscope.functions.constants import array_constant
 from logscope.operators.reuse import computed_once
 
 
-def with_bucket(rows: DataFrame, name: str, value: str, cuts: Column, most_cuts: int) -> DataFrame:
-    """Add the number of cuts at or below the value column.
+def with_bucket(rows: DataFrame, name: str, value: str, cuts: Sequence) -> DataFrame:
+    """Add the number of constant cuts at or below the value column.
 
-    cuts is a sorted array of at most most_cuts elements of any ordered type. The binary search is
-    unrolled into one projection per step, which keeps it inside generated code.
+    Each step is given only the cuts that it can meet, so the plan holds every cut just once.
     """
-    bucket = F.col(name)
+    array_type = ArrayType(rows.schema[value].dataType)
+
+    def pivot(stride: int) -> Column:
+        return F.get(array_constant(cuts[stride - 1 :: 2 * stride], array_type), F.col(name))
+
+    return _search(rows, name, value, len(cuts), pivot)
+
+
+def with_own_bucket(rows: DataFrame, name: str, value: str, cuts: str, most_cuts: int) -> DataFrame:
+    """The same for cuts that each row brings along in an array column of at most most_cuts."""
+
+    def pivot(stride: int) -> Column:
+        return F.expr(f"get({cuts}, (2 * {name} + 1) * {stride} - 1)")
+
+    return _search(rows, name, value, most_cuts, pivot)
+
+
+def _search(
+    rows: DataFrame, name: str, value: str, most_cuts: int, pivot: Callable[[int], Column]
+) -> DataFrame:
+    """Each step appends a bit to the bucket's number: whether the value reaches the pivot."""
+    compared, lower, upper = F.col(value), F.expr(f"2 * {name}"), F.expr(f"2 * {name} + 1")
     rows = rows.withColumn(name, F.lit(0))
     for power in reversed(range(most_cuts.bit_length())):
-        further = bucket + 2**power
-        reached = F.try_element_at(cuts, further) <= F.col(value)
-        rows = rows.withColumn(name, F.when(reached, further).otherwise(bucket))
+        rows = rows.withColumn(name, F.when(pivot(2**power) <= compared, upper).otherwise(lower))
     return computed_once(rows, name)

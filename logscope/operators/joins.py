@@ -1,42 +1,53 @@
 """Joins on keys that may be null, and against stored tables far larger than the new rows."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
+BROADCAST_BYTES = 64 * 2**20
 RANGE_SLICES = 64
+MAX_LISTED_VALUES = 1000
+
+
+def sized_for_join(table: DataFrame, size_in_bytes: int) -> DataFrame:
+    """The table marked for a broadcast if its measured size allows one, or else for a shuffle."""
+    return table.hint("broadcast" if size_in_bytes <= BROADCAST_BYTES else "merge")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner or left equi-join in which null matches null. The left side's keys are kept."""
+    """An equi-join in which null matches null. The left side's keys are kept."""
     renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    matches = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def covering_filter(rows: DataFrame, name: str) -> Column:
-    """A few ranges that together hold every value of an integer or date column of the rows.
+def among_values(rows: DataFrame, name: str) -> Column:
+    """A filter that passes at least the values which the rows have in a column of few values.
+
+    Applied to a Parquet table, it skips the row groups that cannot match any of the rows.
+    """
+    values = [value for (value,) in rows.select(name).distinct().take(MAX_LISTED_VALUES + 1)]
+    if len(values) > MAX_LISTED_VALUES:
+        return F.lit(True)
+    return F.col(name).isin([value for value in values if value is not None]) | F.col(name).isNull()
+
+
+def among_ranges(rows: DataFrame, name: str) -> Column:
+    """Like among_values, for an integer column of many values, none of them null.
 
-    Applied to a Parquet table, the filter skips the row groups that cannot match any of the rows.
     Several ranges are used so that one stray old value does not drag in everything since.
     """
-    column = F.col(name)
-    is_date = isinstance(rows.schema[name].dataType, DateType)
-    position = (F.unix_date(column) if is_date else column).cast("double")
-    low, high = rows.agg(F.min(position), F.max(position)).first()
+    low, high = rows.agg(F.min(name), F.max(name)).first()
     if low is None:
-        return column.isNull()
-    slice_number = F.floor((position - low) / max((high - low) / RANGE_SLICES, 1.0))
-    slices = rows.where(column.isNotNull()).groupBy(slice_number).agg(F.min(name), F.max(name))
+        return F.lit(False)
+    width = max((high - low) / RANGE_SLICES, 1.0)
+    slices = rows.groupBy(F.floor((F.col(name) - float(low)) / width)).agg(F.min(name), F.max(name))
     ranges, following = [], None
     for number, first, last in sorted(slices.collect()):
         ranges.append((ranges.pop()[0] if number == following else first, last))
         following = number + 1
-    return reduce(operator.or_, (column.between(*ends) for ends in ranges), column.isNull())
+    return F.expr(" OR ".join(f"{name} >= {first} AND {name} <= {last}" for first, last in ranges))
 
 
 def unseen(
@@ -50,6 +61,6 @@ def unseen(
     distinct = rows.dropDuplicates([key]) if has_repeats else rows
     if stored is None:
         return distinct
-    nearby = stored.select(key).where(covering_filter(rows, key))
+    nearby = stored.select(key).where(among_ranges(rows, key))
     known = nearby.join(rows.select(key).distinct(), key, "left_semi")
     return distinct.join(known, key, "left_anti")

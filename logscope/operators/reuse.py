@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logscope.sources.folders import new_work_folder
+from logscope.folders import new_work_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -36,4 +36,4 @@ def computed_once(rows: DataFrame, name: str) -> DataFrame:
     Filter pushdown substitutes a column's definition wherever the filter names it, so the work
     would be repeated for each mention. It never looks through a generator.
     """
-    return rows.withColumn(name, F.explode(F.array(name)))
+    return rows.withColumn(name, F.expr(f"explode(array({name}))"))

@@ -4,6 +4,12 @@ Spark sends each window partition to a single task, so one hot key, or a window
 runs on one core. BlockWindow cuts the sorted rows into blocks of about equal size, also in the
 middle of a group, evaluates the window per block and adds what lies beyond the block's cuts.
 
+    sorted rows   a a b b b b b b b b b b b c c d
+    blocks        [  0  ] [  1  ] [  2  ] [  3  ]
+    cuts                 0       1       2
+
+Only a group that a cut runs through, here b, needs anything from another block, and then only sums.
+
 The cuts come from a sample and are then constants. A row's block thus depends on nothing but the
 row, retried tasks agree with each other, and the sample affects the balance but never the result.
 """
@@ -13,9 +19,9 @@ from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate, groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from logscope.functions.constants import array_constant
 from logscope.operators.buckets import with_bucket
@@ -26,7 +32,7 @@ SAMPLES_PER_BLOCK = 400
 MAX_SAMPLES = 1_000_000
 
 KEY, BLOCK = "_key", "_block"
-# Cut c lies between blocks c and c + 1, so these lead from a block to its two cuts.
+# Added to a block's number, these give the numbers of its two cuts.
 LOWER, UPPER = -1, 0
 
 
@@ -43,7 +49,9 @@ class BlockWindow:
 
     order_by takes numeric columns, ascending with nulls first. spread_ties_by lets rows that tie
     in that order fall into different blocks. lookback is how many earlier rows trailing can see.
-    blocks overrides the number of blocks, which otherwise follows the row and core counts.
+    If the window will be applied to a filtered table, pass the unfiltered one and the filter as
+    among: it is then evaluated on the sample alone. blocks overrides the number of blocks, which
+    otherwise follows the row and core counts.
     """
 
     def __init__(
@@ -54,21 +62,23 @@ class BlockWindow:
         partition_by: Sequence[str] = (),
         spread_ties_by: Sequence[Column] = (),
         lookback: int = 0,
+        among: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         blocks: int | None = None,
     ):
         group = _fingerprint(partition_by)
         parts = [*group, *order_by, *spread_ties_by]
-        self._key_parts = [part.alias(f"part{place}") for place, part in enumerate(parts)]
+        self._key = F.struct(*(part.alias(f"part{place}") for place, part in enumerate(parts)))
         self._group_length, self._tie_length = len(group), len(group) + len(order_by)
         self._partition_by = list(partition_by)
-        # Leading with a hash lets the sort decide most comparisons without reading the strings.
+        # A task's sort is quick when its first column decides, so a hash leads and not a string.
         self._partition = Window.partitionBy(*group[:1], *partition_by, BLOCK)
         self._window = self._partition.orderBy(*order_by)
 
-        keys = rows.select(*self._key_parts)
-        self._key_array = ArrayType(keys.schema)
-        sample, step = _sample_keys(keys, blocks)
-        step = max(step, lookback)
+        sampled, blocks = _sample(rows, blocks)
+        keys = among(sampled).select(self._key.alias(KEY))
+        self._key_type = keys.schema[KEY].dataType
+        sample = sorted((key.asDict() for (key,) in keys.collect()), key=_sort_place)
+        step = max(math.ceil(len(sample) / blocks), lookback, 1)
         self._cuts = sample[step::step]
         self._lead_ins = sample[step - lookback :: step][: len(self._cuts)]
 
@@ -85,7 +95,8 @@ class BlockWindow:
             local = self._spread(blocked).withColumn(name, local_rank)
         else:
             # Left to shuffle by itself, Spark applies the limit before the shuffle as well.
-            local = blocked.withColumn(name, local_rank).where(rank <= top)
+            candidates = blocked.where(f"_ahead < {top}")
+            local = candidates.withColumn(name, local_rank).where(rank <= top)
         ranked = local.select(*rows.columns, (rank + F.col("_ahead")).alias(name))
         return ranked if top is None else ranked.where(rank <= top)
 
@@ -95,14 +106,11 @@ class BlockWindow:
         It has the value's BLOCK, each integer measure's sum at the value, and running_<measure>,
         its sum through the value from the start of the block.
         """
-        histogram = (
-            self._with_block(rows)
-            .groupBy(BLOCK, *self._partition_by, value)
-            .agg(*(F.sum(name).alias(name) for name in measures))
-        )
+        sums = (F.sum(name).alias(name) for name in measures)
+        histogram = self._with_block(rows.groupBy(*self._partition_by, value).agg(*sums))
         so_far = self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         running = {f"running_{name}": F.sum(name).over(so_far) for name in measures}
-        return self._spread(histogram).withColumns(running)
+        return self._spread(histogram.drop(KEY)).withColumns(running)
 
     def cumulative_sums(self, rows: DataFrame, value: str, measures: Sequence[str]) -> DataFrame:
         """Like block_sums, but running from the start of the group, and with total_<measure>."""
@@ -113,10 +121,10 @@ class BlockWindow:
         ]
         beyond = self._sums_beyond(self._with_block(rows), wanted)
         sums = []
-        for name, before, after in zip(measures, beyond[::2], beyond[1::2]):
+        for name, before, after in zip(measures, beyond[::2], beyond[1::2], strict=True):
             sums.append((before + F.col(f"running_{name}")).alias(f"running_{name}"))
             sums.append((before + F.sum(name).over(self._partition) + after).alias(f"total_{name}"))
-        local = self._with_key(self.block_sums(rows, value, measures))
+        local = self.block_sums(rows, value, measures).withColumn(KEY, self._key)
         return local.select(*self._partition_by, value, *measures, *sums)
 
     def trailing(
@@ -127,43 +135,42 @@ class BlockWindow:
         Each block borrows the end of the block before it, starting lookback sampled rows before
         the cut. So the order must be unique, and the rows must be those that the cuts came from.
         """
-        borrowed = F.col("_borrowed")
-        is_lent = F.col(KEY) >= F.get(self._constant(self._lead_ins), F.col(BLOCK))
-        copies = F.when(is_lent, F.lit([False, True])).otherwise(F.lit([False]))
+        lead_ins = array_constant(self._lead_ins, ArrayType(self._key_type))
+        is_lent = F.col(KEY) >= F.get(lead_ins, F.col(BLOCK))
+        copies = F.when(is_lent, F.expr("array(false, true)")).otherwise(F.expr("array(false)"))
         overlapping = (
             self._with_block(rows)
             .withColumn("_borrowed", F.explode(copies))
-            .withColumn(BLOCK, F.col(BLOCK) + borrowed.cast("int"))
+            .withColumn(BLOCK, F.expr(f"{BLOCK} + int(_borrowed)"))
         )
         windowed = self._spread(overlapping).withColumns(dict(columns(self._window)))
-        return windowed.where(~borrowed).drop(KEY, BLOCK, "_borrowed")
-
-    def _with_key(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(KEY, F.struct(*self._key_parts))
+        return windowed.where("NOT _borrowed").drop(KEY, BLOCK, "_borrowed")
 
     def _with_block(self, rows: DataFrame) -> DataFrame:
-        cuts = self._constant(self._cuts)
-        return with_bucket(self._with_key(rows), BLOCK, KEY, cuts, len(self._cuts))
+        return with_bucket(rows.withColumn(KEY, self._key), BLOCK, KEY, self._cuts)
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionById(len(self._cuts) + 1, F.col(BLOCK))
 
-    def _constant(self, keys: Sequence[Row]) -> Column:
-        return array_constant([key.asDict() for key in keys], self._key_array)
-
     def _shares_prefix(self, side: int, length: int) -> Column:
         """Whether the row's block has a cut on that side which starts like the row's key."""
-        cut = F.get(self._constant(self._cuts), F.col(BLOCK) + side)
-        shares = cut.isNotNull()
-        for place in range(length):
-            shares &= cut[f"part{place}"].eqNullSafe(F.col(f"{KEY}.part{place}"))
-        return shares
+        if length == 0:
+            return F.expr(f"{BLOCK} + {side} NOT IN (-1, {len(self._cuts)})")
+        prefix = StructType(self._key_type.fields[:length])
+        starts = [{name: cut[name] for name in prefix.names} for cut in self._cuts]
+        at_cut = F.get(array_constant(starts, ArrayType(prefix)), F.expr(f"{BLOCK} + {side}"))
+        return at_cut.eqNullSafe(F.struct(*(f"{KEY}.{name}" for name in prefix.names)))
 
     def _sums_beyond(self, blocked: DataFrame, wanted: Sequence[_Beyond]) -> list[Column]:
         """Work out the wanted sums in one pass that collects one row per block."""
         facing = {LOWER: UPPER, UPPER: LOWER}
+        shares = {
+            (side, length): self._shares_prefix(side, length)
+            for side in facing
+            for length in {each.prefix_length for each in wanted}
+        }
         at_cut = (
-            F.sum(F.when(self._shares_prefix(facing[side], length), measure).otherwise(0))
+            F.sum(F.when(shares[facing[side], length], measure).otherwise(0))
             for side, length, measure in wanted
         )
         by_block = {block: sums for block, *sums in blocked.groupBy(BLOCK).agg(*at_cut).collect()}
@@ -171,41 +178,41 @@ class BlockWindow:
         columns = []
         for place, (side, length, _) in enumerate(wanted):
             across = [
-                (cut[:length], by_block.get(number - facing[side], empty_block)[place])
+                (_sort_place(cut)[:length], by_block.get(number - facing[side], empty_block)[place])
                 for number, cut in enumerate(self._cuts)
             ]
             direction = 1 if side == LOWER else -1
             carried = array_constant(_sum_runs(across[::direction])[::direction], "array<bigint>")
-            amount = F.get(carried, F.col(BLOCK) + side)
-            columns.append(F.when(self._shares_prefix(side, length), amount).otherwise(0))
+            amount = F.get(carried, F.expr(f"{BLOCK} + {side}"))
+            columns.append(F.when(shares[side, length], amount).otherwise(0))
         return columns
 
 
 def _fingerprint(names: Sequence[str]) -> list[Column]:
     """128 hash bits that stand for a group in the cuts, which keeps every cut a fixed size."""
-    parts = [part for name in names for part in (F.isnull(name), F.col(name))]
-    return [F.xxhash64(F.lit(seed), *parts) for seed in (1, 2)] if names else []
+    parts = ", ".join(f"isnull({name}), {name}" for name in names)
+    return [F.expr(f"xxhash64({seed}, {parts})") for seed in (1, 2)] if names else []
 
 
-def _sample_keys(keys: DataFrame, blocks: int | None) -> tuple[list[Row], int]:
-    """A sample of bounded size in Spark's sort order, and how many of its keys make a block."""
-    row_count = keys.count()
+def _sample(rows: DataFrame, blocks: int | None) -> tuple[DataFrame, int]:
+    """A sample of bounded size, and the number of blocks that it is to be cut into."""
+    row_count = rows.count()
     if blocks is None:
-        cores = keys.sparkSession.sparkContext.defaultParallelism
+        cores = rows.sparkSession.sparkContext.defaultParallelism
         blocks = min(max(cores, row_count // ROWS_PER_BLOCK), MAX_BLOCKS)
-    fraction = min(1.0, min(blocks * SAMPLES_PER_BLOCK, MAX_SAMPLES) / max(row_count, 1))
-    sample = keys.sample(fraction, seed=0).collect()
-    sample.sort(key=lambda key: [_sort_place(part) for part in key])
-    return sample, max(1, math.ceil(len(sample) / blocks))
+    fraction = min(blocks * SAMPLES_PER_BLOCK, MAX_SAMPLES) / max(row_count, 1)
+    return rows.sample(min(fraction, 1.0), seed=0), blocks
 
 
-def _sort_place(value: float | None) -> tuple[int, float]:
-    if value is None:
-        return -1, 0
-    return (1, 0) if math.isnan(value) else (0, value)
+def _sort_place(key: Mapping[str, float | None]) -> list[tuple[int, float]]:
+    """Spark's order: null first and NaN last."""
+    return [
+        (-1, 0) if part is None else (1, 0) if math.isnan(part) else (0, part)
+        for part in key.values()
+    ]
 
 
-def _sum_runs(entries: Sequence[tuple[tuple, int]]) -> list[int]:
+def _sum_runs(entries: Sequence[tuple[list, int]]) -> list[int]:
     """Running sums of the amounts that start again wherever the prefix changes."""
     runs = groupby(entries, key=lambda entry: entry[0])
     return [total for _, run in runs for total in accumulate(amount for _, amount in run)]

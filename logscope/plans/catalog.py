@@ -18,7 +18,18 @@ from logscope.plans import (
     users,
 )
 
-MODULES = (traffic, latency, trends, users, loading, streams, features, clusters, error_models, scorers)
+MODULES = (
+    traffic,
+    latency,
+    trends,
+    users,
+    loading,
+    streams,
+    features,
+    clusters,
+    error_models,
+    scorers,
+)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logscope.folders import new_work_folder
 from logscope.ml.clusters import (
     Clustering,
     ClusterModel,
     clusters_from_grades,
     compare_cluster_counts,
 )
-from logscope.sources.folders import new_work_folder
 from logscope.sources.tables import read_logs
 
 

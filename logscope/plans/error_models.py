@@ -5,11 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logscope.folders import new_work_folder
 from logscope.ml import selection
 from logscope.ml.error_model import RECIPES, ErrorModel, coefficient_table
 from logscope.ml.holdout import backtest, metrics_table, train_and_test
 from logscope.ml.scoring import read_scores, store_scores
-from logscope.sources.folders import new_work_folder
 from logscope.sources.tables import read_logs
 
 REQUEST = ("log_id", "path", "status_code", "response_time_ms")

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.analytics.quality import field_profile
+from logscope.folders import new_work_folder
 from logscope.ingest import compaction, csv_load, status_store
 from logscope.ingest.daily_summary import DailySummary
-from logscope.ingest.prepare import type_logs
 from logscope.plans.shared_sql import (
     ERROR_COUNT,
     MERGED_LOGS,
@@ -22,7 +22,7 @@ from logscope.plans.shared_sql import (
 )
 from logscope.schemas import REQUEST_LOG_FIELDS, WEB_LOG_FIELDS, WEB_LOG_SCHEMA
 from logscope.sources.csv_files import CsvFiles
-from logscope.sources.folders import new_work_folder
+from logscope.sources.prepare import type_logs
 from logscope.sources.request_log import RequestLog
 from logscope.sources.tables import read_logs, read_table
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logscope.folders import new_work_folder
 from logscope.ingest.status_store import read_store
 from logscope.ml.error_model import RECIPES
 from logscope.ml.scoring import read_scores
@@ -14,7 +15,6 @@ from logscope.plans.shared_sql import (
     REQUEST_LOGS,
     WEB_LOGS,
 )
-from logscope.sources.folders import new_work_folder
 from logscope.sources.tables import read_logs, stream_logs, stream_table
 from logscope.streaming import feeds, monitors, moving_average
 from logscope.streaming.capture import RequestCapture

@@ -6,7 +6,6 @@ from logscope.analytics import grading, traffic
 from logscope.analytics.sql_view import LogView
 from logscope.functions.clock import utc_hour
 from logscope.functions.grades import STANDARD_SCALE
-from logscope.ingest.prepare import type_logs
 from logscope.plans.shared_sql import (
     ERROR_COUNT,
     ERROR_RATE,
@@ -18,6 +17,7 @@ from logscope.plans.shared_sql import (
 )
 from logscope.schemas import WEB_LOG_FIELDS
 from logscope.sources.csv_files import CsvFiles
+from logscope.sources.prepare import type_logs
 from logscope.sources.tables import read_logs, read_table
 
 GRADED_COLUMNS = ["log_id", "path", "response_time_ms", "grade"]

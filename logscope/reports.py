@@ -1,0 +1,159 @@
+"""The standard reports. Each reads and types a log itself and returns its results by name.
+
+A result is a number, a nested report or a DataFrame. Tables stay DataFrames because some have a row
+for every request: write them out, or take as many rows as a page shows.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from logscope.analytics import grading, latency, traffic
+from logscope.analytics.sql_view import DEFAULT_VIEW, LogView
+from logscope.errors import plain_input_errors
+from logscope.functions.grades import STANDARD_SCALE, GradeRule, GradeScale
+from logscope.ingest.status_store import PARTITION_COLUMN, compare_partition_reads
+from logscope.ml.clusters import Clustering
+from logscope.ml.error_model import RECIPES
+from logscope.ml.holdout import ModelReport, train_and_test
+from logscope.operators.reuse import cached, materialize
+from logscope.schemas import WEB_LOG_FIELDS
+from logscope.sources.log_files import LogFiles
+from logscope.sources.prepare import type_logs
+from logscope.timing import Stopwatch
+
+type Report = dict[str, DataFrame | Report | int | float | str | None]
+
+OUTCOME_FIELDS = ("path", "status_code", "response_time_ms")
+# The names under which the reports' readers expect each table of counts.
+SECTION_NAMES = {
+    "method": "request_by_method",
+    "path": "requests_by_path",
+    "status_code": "requests_by_status_code",
+}
+
+
+@plain_input_errors()
+def site_traffic(log: LogFiles) -> Report:
+    """Requests by path and by status, average response time and error rate, from one scan."""
+    with Stopwatch() as watch:
+        report = _traffic(log.web_logs(OUTCOME_FIELDS), traffic.SITE_SECTIONS)
+    return {"elapsed_ms": watch.elapsed_ms, **report}
+
+
+@plain_input_errors()
+def delivered_traffic(log: LogFiles) -> Report:
+    """The site traffic in a folder of delivered CSV files, skipping those that lack a column.
+
+    Each file is read and typed once for all four results, so there is no cache to hold or release.
+    """
+    with Stopwatch() as watch:
+        logs = type_logs(log.csv_files().records(WEB_LOG_FIELDS), strict=log.strict)
+        report = _traffic(logs, traffic.SITE_SECTIONS)
+    return {"elapsed_ms": watch.elapsed_ms, **report}
+
+
+@plain_input_errors()
+def service_traffic(log: LogFiles) -> Report:
+    """The service's calls by method, path and status, with average time and error rate."""
+    return _traffic(log.request_logs(("method", *OUTCOME_FIELDS)), traffic.SERVICE_SECTIONS)
+
+
+@plain_input_errors()
+def site_traffic_sql(log: LogFiles, view: str = DEFAULT_VIEW) -> Report:
+    """The site traffic from four SQL statements over a view of the log, which stays registered.
+
+    The view is cached while they run, so that CSV files are parsed once and not four times.
+    """
+    logs = log.web_logs(OUTCOME_FIELDS)
+    answer = LogView(logs, view).answer
+    with cached(logs):
+        counts = {
+            name: traffic.busiest_first(materialize(answer(name)))
+            for name in ("requests_by_path", "requests_by_status_code")
+        }
+        rates = {name: answer(name).first()[0] for name in traffic.RATES}
+    return counts | rates
+
+
+@plain_input_errors()
+def latency_windows(log: LogFiles) -> Report:
+    """Every request ranked within its path, and the three-request moving average over the log."""
+    logs = log.numbered_web_logs(("timestamp", "path", "response_time_ms"))
+    return {
+        "path_response_time_rank": latency.latency_ranking(logs),
+        "moving_average_response_time": latency.moving_average_series(logs),
+    }
+
+
+@plain_input_errors()
+def speed_grades(log: LogFiles, rule: GradeScale | GradeRule = STANDARD_SCALE) -> Report:
+    """Requests per speed grade, most frequent first."""
+    counts = grading.grade_counts(log.web_logs(("response_time_ms",)), rule)
+    return {"requests_by_grade": traffic.busiest_first(materialize(counts))}
+
+
+@plain_input_errors()
+def partition_reads(
+    log: LogFiles, folder: str, column: str = PARTITION_COLUMN, value: object = 200
+) -> Report:
+    """Store the log partitioned by a column, then time a full count and one of a single value."""
+    logs = log.web_logs()
+    full, pruned = compare_partition_reads(logs, folder, column, value).collect()
+    return {
+        "full_read": {name: full[name] for name in ("count", "elapsed_ms")},
+        "partition_read": {name: pruned[name] for name in (column, "count", "elapsed_ms")},
+    }
+
+
+@plain_input_errors()
+def request_clusters(log: LogFiles, k: int = 3) -> Report:
+    """k clusters of requests by path, status and response time, with ten sample requests."""
+    clustering = Clustering(log.numbered_web_logs(OUTCOME_FIELDS), k)
+    return {"cluster_summary": clustering.summary(), "samples": clustering.samples()}
+
+
+@plain_input_errors()
+def logistic(log: LogFiles) -> Report:
+    """How well logistic regression on path and response time predicts held-out errors."""
+    return _one_model(log, "plain")
+
+
+@plain_input_errors()
+def logistic_before_after(log: LogFiles) -> Report:
+    """The plain logistic model beside one that adds the hour and lowers the threshold to 0.3."""
+    logs = log.numbered_web_logs(("timestamp", *OUTCOME_FIELDS))
+    before, after = train_and_test(logs, RECIPES["plain"], RECIPES["hour"])
+    return {"before": _metrics_and_samples(before), "after": _metrics_and_samples(after)}
+
+
+@plain_input_errors()
+def logistic_weighted(log: LogFiles) -> Report:
+    """The logistic model with balanced classes, which misses fewer of the rare errors."""
+    return _one_model(log, "weighted")
+
+
+@plain_input_errors()
+def boosted_trees(log: LogFiles) -> Report:
+    """How well gradient-boosted trees on path and response time predict held-out errors."""
+    return _one_model(log, "trees")
+
+
+def _traffic(logs: DataFrame, sections: Sequence[str]) -> Report:
+    figures = materialize(traffic.section_figures(logs, sections))
+    section = F.col("section")
+    counts = {
+        SECTION_NAMES[by]: traffic.busiest_first(figures.where(section == by).select(by, "count"))
+        for by in sections
+    }
+    return counts | figures.where(section == traffic.TOTAL).select(*traffic.RATES).first().asDict()
+
+
+def _one_model(log: LogFiles, recipe: str) -> Report:
+    (tested,) = train_and_test(log.numbered_web_logs(OUTCOME_FIELDS), RECIPES[recipe])
+    return _metrics_and_samples(tested)
+
+
+def _metrics_and_samples(tested: ModelReport) -> Report:
+    return {**tested.metrics.reported(), "samples": tested.samples()}

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Typing log text is CPU-bound, so even a few megabytes are worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # Iterative jobs and streams repeat their plans; the default of 100 classes forgets them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site costs about a millisecond per column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

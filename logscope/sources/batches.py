@@ -1,15 +1,16 @@
 """Stored results that grow by whole batches, so that a job stopped midway leaves no trace."""
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logscope.sources import folders
+from logscope import folders
+from logscope.operators.joins import join_null_safe
 
-SNAPSHOT_EVERY = 16
+BATCHES_PER_MERGE = 8
 
 
 class BatchFolder:
@@ -39,9 +40,10 @@ class BatchFolder:
         yield f"{self.root}/{name}"
         folders.write_text(self.spark, f"{self.root}/_commits/{name}")
 
-    def read(self, part: str, schema: str, since: int = 0) -> DataFrame:
-        """The Parquet subfolder called part of all finished batches from that number on."""
-        paths = [f"{path}/{part}" for number, path in self.committed().items() if number >= since]
+    def read(self, part: str, schema: str, batches: Iterable[str] | None = None) -> DataFrame:
+        """The Parquet subfolder called part of these batches, by default all finished ones."""
+        batches = self.committed().values() if batches is None else batches
+        paths = [f"{batch}/{part}" for batch in batches]
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -50,8 +52,8 @@ class BatchFolder:
 class KeyedTable:
     """A table with one current row per key, changed by batches numbered 0, 1, 2 and so on.
 
-    A batch writes only the rows that changed, and a read takes each key's latest. Every
-    SNAPSHOT_EVERY-th batch writes the whole table, after which the earlier rows are never read.
+    A batch writes only the rows that changed, and a read takes each key's latest. So that a read
+    needs few folders, every 8th batch stands for the last 8, every 64th for the last 64, and so on.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str]):
@@ -61,7 +63,14 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._current(changes=None).drop("removed", "batch")
+        needed = self._needed_folders()
+        rows = self._rows(needed[:1])
+        if needed[1:]:
+            # The oldest folder holds the bulk, which is not shuffled as long as the rest is small.
+            newer = self._rows(needed[1:])
+            unchanged = join_null_safe(rows, newer.select(self.keys), self.keys, "left_anti")
+            rows = unchanged.unionByName(self._latest(newer) if needed[2:] else newer)
+        return rows.where("NOT removed").drop("removed", "batch")
 
     def upsert(self, changes: DataFrame, number: int) -> None:
         """Store a batch of changed rows, unless a batch of this number is stored already.
@@ -77,18 +86,37 @@ class KeyedTable:
         if "removed" not in changes.columns:
             changes = changes.withColumn("removed", F.lit(False))
         rows = changes.withColumn("batch", F.lit(number).cast("long"))
-        if number > 0 and number % SNAPSHOT_EVERY == 0:
-            rows = self._current(rows)
-        rows.write.parquet(f"{folder}/rows")
-
-    def _current(self, changes: DataFrame | None) -> DataFrame:
-        last = max(self.batches.committed(), default=0)
-        snapshot = last - last % SNAPSHOT_EVERY
-        rows = self.batches.read("rows", self._stored_schema, since=snapshot)
-        if changes is not None:
-            rows = rows.unionByName(changes)
-        if changes is not None or last > snapshot:
-            values = [name for name in rows.columns if name not in self.keys]
-            latest = (F.max_by(name, "batch").alias(name) for name in values)
-            rows = rows.groupBy(*self.keys).agg(*latest).select(*rows.columns)
-        return rows.where(~F.col("removed"))
+        first = _first_covered(number)
+        if first < number:
+            rows = self._latest(self._rows(self._needed_folders(since=first)).unionByName(rows))
+        (rows if first else rows.where("NOT removed")).write.parquet(f"{folder}/rows")
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that no new read will open, for the owner's own housekeeping."""
+        outdated = set(self.batches.committed().values()) - set(self._needed_folders())
+        return sorted(f"{batch}/rows" for batch in outdated)
+
+    def _needed_folders(self, since: int = 0) -> list[str]:
+        """The fewest batches that together stand for all from that number on, oldest first."""
+        committed = self.batches.committed()
+        needed, number = [], max(committed, default=-1)
+        while number >= since:
+            needed.append(committed[number])
+            number = _first_covered(number) - 1
+        return needed[::-1]
+
+    def _rows(self, batches: Sequence[str]) -> DataFrame:
+        return self.batches.read("rows", self._stored_schema, batches)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        values = [name for name in rows.columns if name not in self.keys]
+        latest = (F.max_by(name, "batch").alias(name) for name in values)
+        return rows.groupBy(*self.keys).agg(*latest).select(*rows.columns)
+
+
+def _first_covered(number: int) -> int:
+    """The earliest batch whose changes the batch of this number includes."""
+    span = 1
+    while (number + 1) % (span * BATCHES_PER_MERGE) == 0:
+        span *= BATCHES_PER_MERGE
+    return number + 1 - span

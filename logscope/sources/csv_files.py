@@ -7,6 +7,7 @@ spans lines; request_log reads the one kind of log where fields may.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +20,18 @@ from logscope.functions.csv_text import (
     split_fields,
     split_lines,
 )
+from logscope.operators.joins import sized_for_join
 from logscope.operators.reuse import computed_once, materialize
 from logscope.session import session_settings
 
 FILE_KEYS = ("file_id", "file_name")
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 WHOLE_FILE_BYTES = 8 * 2**20
+# A file's id, a few column positions and at most the names of the needed columns.
+LAYOUT_BYTES = 128
 LINES_PER_CHUNK = 5000
+# With more than this per core, there are so many tasks that one long file holds up nobody.
+UNEVEN_BYTES_PER_CORE = 256 * 2**20
 ONE_FILE_PER_TASK = {
     "spark.sql.files.maxPartitionBytes": "1t",
     "spark.sql.files.openCostInBytes": "1t",
@@ -39,6 +45,7 @@ class CsvFiles:
 
     contents has one row per file that is small enough to be a single value. Larger files are
     described by large_headers, with one row each, and large_lines, which many tasks read at once.
+    With spread_lines, the lines of contents are dealt out in chunks before they are parsed.
     """
 
     contents: DataFrame
@@ -47,14 +54,16 @@ class CsvFiles:
     spread_lines: bool = False
 
     @classmethod
-    def from_table(cls, files: DataFrame, spread_lines: bool = True) -> "CsvFiles":
+    def from_table(cls, files: DataFrame) -> "CsvFiles":
         """Files given as rows with file_id, file_name and content.
 
-        Nothing limits the size of such a row, so the lines are dealt out over the cluster in
-        chunks before they are parsed. Turn spread_lines off if all files are known to be small.
+        Their lines are shuffled only if the table is small enough for one file to dominate it.
         """
         require_columns(files, *FILE_KEYS, "content")
-        return cls(files.select(*FILE_KEYS, "content"), spread_lines=spread_lines)
+        size_in_bytes = files._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        is_uneven = size_in_bytes <= cores * UNEVEN_BYTES_PER_CORE
+        return cls(files.select(*FILE_KEYS, "content"), spread_lines=is_uneven)
 
     @classmethod
     def from_paths(
@@ -69,10 +78,13 @@ class CsvFiles:
         large = spark.read.text(paths, lineSep="\n").where(is_large)
         if large.isEmpty():
             return cls(contents)
-        # The CSV reader is used only to drop each file's header; it returns whole lines.
-        reader = spark.read.schema("value string")
-        lines = reader.csv(paths, header=True, sep="\n", lineSep="\n", quote="").where(is_large)
-        return cls(contents, _first_lines(large), _non_blank_lines(lines))
+        line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+        lines = large.where(~text.isin("", "\r")).select(
+            *_file_keys(),
+            line.alias("line"),
+            (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
+        )
+        return cls(contents, _first_lines(lines), _later_lines(lines))
 
     def ids(self) -> DataFrame:
         """The file_id of every file."""
@@ -83,7 +95,7 @@ class CsvFiles:
 
     def files(self, needed: Sequence[str]) -> DataFrame:
         """One row per file: its header, null if it has no line, and the needed columns it lacks."""
-        headers = self.contents.select(*FILE_KEYS, first_line(F.col("content")).alias("header"))
+        headers = self.contents.selectExpr(*FILE_KEYS, f"{first_line('content')} AS header")
         if self.large_headers is not None:
             headers = headers.unionByName(self.large_headers)
         return _with_layout(headers, (), needed).select(*FILE_KEYS, "header", "missing_columns")
@@ -96,22 +108,22 @@ class CsvFiles:
         another number of fields than the header.
         """
         needed = columns if needed is None else needed
-        split = self.contents.select(*FILE_KEYS, split_lines(F.col("content")).alias("lines"))
-        files = _with_layout(split.withColumn("header", F.get("lines", 0)), columns, needed)
+        split = self.contents.selectExpr(*FILE_KEYS, f"{split_lines('content')} AS lines")
+        files = _with_layout(split.selectExpr("*", "get(lines, 0) AS header"), columns, needed)
         layout = files.drop("lines", "header").columns
         lines = self._data_lines(files, layout)
         if self.large_headers is not None:
-            headers = _with_layout(self.large_headers, columns, needed).select(*layout)
-            lines = lines.unionByName(self.large_lines.join(headers, list(FILE_KEYS)))
+            layouts = _with_layout(self.large_headers, columns, needed).drop("file_name", "header")
+            layouts = sized_for_join(layouts, self.large_headers.count() * LAYOUT_BYTES)
+            lines = lines.unionByName(self.large_lines.join(layouts, "file_id"))
 
-        fields = lines.withColumn("fields", split_fields(F.col("line")))
-        picked = fields.select(
+        picked = lines.selectExpr("*", f"{split_fields('line')} AS fields").selectExpr(
             *FILE_KEYS,
             "missing_columns",
-            (F.size("fields") != F.col("width")).alias("is_ragged"),
-            *(F.get("fields", F.col(f"{name}_place")).alias(name) for name in columns),
+            "size(fields) != width AS is_ragged",
+            *(f"get(fields, {name}_place) AS {name}" for name in columns),
         )
-        return picked.withColumns({name: field_value(F.col(name)) for name in columns})
+        return picked.withColumns({name: F.expr(field_value(name)) for name in columns})
 
     def records(self, columns: Sequence[str]) -> DataFrame:
         """The data lines of those files whose header has all the columns."""
@@ -119,13 +131,12 @@ class CsvFiles:
         return usable.select(*FILE_KEYS, *columns)
 
     def _data_lines(self, files: DataFrame, layout: Sequence[str]) -> DataFrame:
-        line_count = F.size("lines")
-        starts = F.when(line_count > 1, F.sequence(F.lit(2), line_count, F.lit(LINES_PER_CHUNK)))
-        pieces = F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_CHUNK))
-        chunks = files.select(*layout, F.explode(pieces).alias("chunk"))
+        starts = f"CASE WHEN size(lines) > 1 THEN sequence(2, size(lines), {LINES_PER_CHUNK}) END"
+        pieces = f"transform({starts}, start -> slice(lines, start, {LINES_PER_CHUNK}))"
+        chunks = files.selectExpr(*layout, f"explode({pieces}) AS chunk")
         if self.spread_lines:
             chunks = chunks.hint("rebalance")
-        return chunks.select(*layout, F.explode("chunk").alias("line"))
+        return chunks.selectExpr(*layout, "explode(chunk) AS line")
 
 
 def has_all_columns() -> Column:
@@ -135,11 +146,14 @@ def has_all_columns() -> Column:
 
 def _with_layout(files: DataFrame, columns: Sequence[str], needed: Sequence[str]) -> DataFrame:
     """Work out from each header, once per file, where the columns are and which are missing."""
-    names = F.coalesce(column_names(F.col("header")), F.array())
-    missing = F.array_except(F.lit(list(needed)).cast("array<string>"), "names")
-    places = {f"{name}_place": F.array_position("names", name).cast("int") - 1 for name in columns}
-    layout = {"width": F.size("names"), "missing_columns": F.array_join(missing, ", "), **places}
-    described = files.withColumn("names", names).withColumns(layout).drop("names")
+    needed_names = f"array({', '.join(map(repr, needed))})"
+    named = files.selectExpr("*", f"coalesce({column_names('header')}, array()) AS names")
+    described = named.selectExpr(
+        *files.columns,
+        "size(names) AS width",
+        f"array_join(array_except({needed_names}, names), ', ') AS missing_columns",
+        *(f"int(array_position(names, '{name}')) - 1 AS {name}_place" for name in columns),
+    )
     return computed_once(described, "missing_columns")
 
 
@@ -148,13 +162,7 @@ def _file_keys() -> list[Column]:
     return [F.xxhash64(path).alias("file_id"), F.col("_metadata.file_name").alias("file_name")]
 
 
-def _non_blank_lines(text: DataFrame) -> DataFrame:
-    value = F.col("value")
-    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    return text.where(value.rlike(r"[^\x00-\x20]")).select(*_file_keys(), line.alias("line"))
-
-
-def _first_lines(text: DataFrame) -> DataFrame:
+def _first_lines(lines: DataFrame) -> DataFrame:
     """Read just the start of each file, by giving it a task that stops after one line."""
 
     def stop_after_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,6 +170,22 @@ def _first_lines(text: DataFrame) -> DataFrame:
             yield batch.slice(0, 1)
             return
 
-    lines = _non_blank_lines(text).withColumnRenamed("line", "header")
-    with session_settings(text.sparkSession, ONE_FILE_PER_TASK):
-        return materialize(lines.mapInArrow(stop_after_one, lines.schema))
+    headers = lines.selectExpr(*FILE_KEYS, "line AS header")
+    with session_settings(lines.sparkSession, ONE_FILE_PER_TASK):
+        return materialize(headers.mapInArrow(stop_after_one, headers.schema))
+
+
+def _later_lines(lines: DataFrame) -> DataFrame:
+    """Drop each file's first line. Spark's CSV reader would drop lines of spaces along with it."""
+
+    def skip_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begun = set()
+        for batch in batches:
+            candidates = np.flatnonzero(batch["in_first_split"].to_numpy(zero_copy_only=False))
+            file_ids, firsts = np.unique(batch["file_id"].to_numpy()[candidates], return_index=True)
+            keep = np.ones(batch.num_rows, dtype=bool)
+            keep[candidates[firsts]] = [file_id in begun for file_id in file_ids]
+            begun.update(file_ids)
+            yield batch if keep.all() else batch.filter(keep)
+
+    return lines.mapInArrow(skip_headers, lines.schema).drop("in_first_split")

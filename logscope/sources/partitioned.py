@@ -1,29 +1,50 @@
-"""Parquet datasets with one column=value folder per value of a column."""
+"""Parquet datasets with one column=value folder per value of a column, for one writer at a time."""
+
+import secrets
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logscope import folders
 from logscope.errors import InputError, require_columns
-from logscope.sources import folders
+
+SALTS = 16
+
+
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """The writer in append mode, with a staging folder of its own.
+
+    By default all jobs stage their files in the same place, and each publishes whatever it finds
+    there. The finished tasks of a killed job would come back with its repetition, doubling rows.
+    """
+    attempt = 1 + secrets.randbelow(2**31 - 1)
+    return writer.mode("append").option("mapreduce.job.application.attempt.id", attempt)
 
 
-def append_partitioned(rows: DataFrame, folder: str, column: str) -> None:
-    """Add the rows to the dataset in the folder, creating it if need be."""
-    _writer(rows, column).mode("append").parquet(folder)
+def append_partitioned(rows: DataFrame, folder: str, column: str, salts: int = SALTS) -> None:
+    """Add the rows to the dataset in the folder, creating it if need be.
+
+    Each value's rows are dealt into salts groups. Fewer groups make fewer files of a rare value.
+    """
+    appending(_writer(rows, column, salts)).parquet(folder)
 
 
 def replace_partitioned(rows: DataFrame, folder: str, column: str) -> None:
     """Make the rows the whole content of the dataset in the folder.
 
-    A folder that holds anything but a dataset is refused, so a mistyped path destroys nothing.
+    A folder that holds anything but a partitioned dataset is refused, and so is the one that the
+    rows are read from. A mistyped path therefore destroys nothing.
     """
     names = folders.list_names(rows.sparkSession, folder)
     foreign = [name for name in names if not _belongs_to_dataset(name)]
     if foreign:
         raise InputError(f"will not replace {folder}: {foreign[0]} is not part of a dataset")
+    inside = f"{folders.full_uri(rows.sparkSession, folder)}/"
+    if names and any(path.startswith(inside) for path in rows.inputFiles()):
+        raise InputError(f"will not replace {folder}: the new rows are read from it")
     # Static mode also drops the partitions that the new rows do not have.
-    writer = _writer(rows, column).option("partitionOverwriteMode", "static")
+    writer = _writer(rows, column, SALTS).option("partitionOverwriteMode", "static")
     writer.mode("overwrite").parquet(folder)
 
 
@@ -35,8 +56,9 @@ def read_dataset(
 
 
 def read_if_present(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame | None:
-    """The whole dataset, or None before its first write."""
-    return read_dataset(spark, folder, schema) if folders.exists(spark, folder) else None
+    """The whole dataset, or None as long as no rows have been written to it."""
+    has_data = any(not name.startswith(("_", ".")) for name in folders.list_names(spark, folder))
+    return read_dataset(spark, folder, schema) if has_data else None
 
 
 def read_partition(
@@ -50,18 +72,12 @@ def read_partition(
     return read_dataset(spark, folder, schema).where(F.col(column).eqNullSafe(value))
 
 
-def _writer(rows: DataFrame, column: str) -> DataFrameWriter:
-    """Arrange the rows so that rare values make few files and a hot value is split over tasks."""
+def _writer(rows: DataFrame, column: str, salts: int) -> DataFrameWriter:
+    """Gather the rows by value and salt. Rebalancing splits large groups and merges small ones."""
     require_columns(rows, column)
-    if "log_id" in rows.columns:
-        # Narrow id ranges per file also let later merges skip most of the dataset.
-        arranged = rows.orderBy(column, "log_id")
-    else:
-        arranged = rows.hint("rebalance", column)
-    return arranged.write.partitionBy(column)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    return salted.hint("rebalance", column, "_salt").drop("_salt").write.partitionBy(column)
 
 
 def _belongs_to_dataset(name: str) -> bool:
-    bookkeeping = ("_SUCCESS", "_temporary", ".spark-staging-")
-    is_data_file = name.startswith("part-") and name.endswith(".parquet")
-    return "=" in name or is_data_file or name.startswith(bookkeeping)
+    return "=" in name or name.startswith(("_SUCCESS", "_temporary", ".spark-staging-"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logscope.errors import require_columns
+from logscope.errors import require_columns, require_of_rows
 from logscope.functions.fields import as_utc, parse_int, parse_timestamp
 from logscope.operators.reuse import computed_once
 
@@ -21,14 +21,15 @@ def type_logs(raw: DataFrame, *, strict: bool = False, count_unreadable: bool =
     types = dict(raw.dtypes)
     typed = {name: _typed(name, types[name]) for name in PARSERS}
     if strict:
-        # A filter, unlike a check inside the column, also runs when the column is not selected.
         for name, value in typed.items():
             message = F.format_string(f"unreadable {name}: '%s'", name)
-            raw = raw.where(F.assert_true(~_is_unreadable(name, value), message).isNull())
-    if count_unreadable:
-        lost = [_is_unreadable(name, value).cast("int") for name, value in typed.items()]
-        typed["unreadable_fields"] = sum(lost)
-    return raw.withColumns(typed)
+            raw = require_of_rows(raw, F.col(name).isNull() | value.isNotNull(), message)
+    if not count_unreadable:
+        return raw.withColumns(typed)
+    filled = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in PARSERS))
+    logs = raw.withColumns({**typed, "_filled_as_text": filled})
+    lost = F.col("_filled_as_text") - filled
+    return logs.withColumn("unreadable_fields", lost).drop("_filled_as_text")
 
 
 def rows_with(logs: DataFrame, *names: str) -> DataFrame:
@@ -37,15 +38,11 @@ def rows_with(logs: DataFrame, *names: str) -> DataFrame:
     for name in names:
         if name in PARSERS:
             logs = computed_once(logs, name)
-        logs = logs.where(F.col(name).isNotNull())
+        logs = logs.where(f"{name} IS NOT NULL")
     return logs
 
 
 def _typed(name: str, current_type: str) -> Column:
     if current_type == "string":
-        return PARSERS[name](F.col(name))
+        return PARSERS[name](name)
     return as_utc(F.col(name)) if current_type == "timestamp_ntz" else F.col(name)
-
-
-def _is_unreadable(name: str, typed: Column) -> Column:
-    return typed.isNull() & F.col(name).isNotNull()

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logscope import folders
 from logscope.errors import require_columns
 from logscope.functions.fields import format_timestamp
 from logscope.schemas import REQUEST_LOG_FIELDS
-from logscope.sources import folders
+from logscope.sources.partitioned import appending
 
 # Tells readers that quoted fields in this folder may span lines.
 MARKER = "_REQUEST_LOG"
@@ -34,7 +35,7 @@ class RequestLog:
         if not self.exists():
             folders.write_text(self._spark, f"{self.folder}/{MARKER}")
         text = calls.select([F.col(name).cast("string") for name in REQUEST_LOG_FIELDS])
-        text.write.mode("append").options(
+        appending(text.write).options(
             **DIALECT,
             quoteAll=True,
             ignoreLeadingWhiteSpace=False,

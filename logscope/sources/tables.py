@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logscope.ingest.prepare import type_logs
+from logscope.sources.prepare import type_logs
 
 FILES_PER_BATCH = 10_000
 
@@ -17,16 +17,22 @@ def read_logs(spark: SparkSession, data_dir: str, name: str = "web_logs") -> Dat
     return type_logs(read_table(spark, data_dir, name))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
+def stream_parquet(
+    spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """A table as a stream of its files, including those that are added later."""
+    """A Parquet file, or a folder that has at least one and may gain more, as a stream."""
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    pattern = f"{data_dir}/{{{name}}}.parquet"
-    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    pattern = f"{parent}{slash}{{{name}}}"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as a stream of its files, including those that are added later."""
+    return stream_parquet(spark, f"{data_dir}/{name}.parquet")
+
+
 def stream_logs(spark: SparkSession, data_dir: str, name: str = "web_logs") -> DataFrame:
     """A log table as a stream, typed."""
     return type_logs(stream_table(spark, data_dir, name))

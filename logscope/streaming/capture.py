@@ -5,11 +5,12 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from logscope.ingest.prepare import type_logs
 from logscope.operators.joins import unseen
+from logscope.operators.reuse import cached
 from logscope.schemas import REQUEST_LOG_FIELDS, REQUEST_LOG_SCHEMA
 from logscope.sources.batches import BatchFolder
 from logscope.sources.csv_files import CsvFiles, has_all_columns
+from logscope.sources.prepare import type_logs
 from logscope.sources.tables import FILES_PER_BATCH
 from logscope.streaming.running import start_stream
 
@@ -61,7 +62,8 @@ class RequestCapture:
             committed = self._batches.committed()
             if number not in committed:
                 fresh = unseen(batch, self.files() if committed else None, "file_id")
-                self._store(CsvFiles.from_table(fresh), number)
+                with cached(fresh):
+                    self._store(CsvFiles.from_table(fresh), number)
 
         return start_stream(files, load, self._batches.root, interval)
 

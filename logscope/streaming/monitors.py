@@ -15,8 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from logscope.analytics.traffic import SERVICE_SECTIONS, section_figures
 from logscope.functions.grades import STANDARD_SCALE
 from logscope.functions.requests import error_count, error_share
-from logscope.ingest.prepare import rows_with
 from logscope.sources.batches import KeyedTable
+from logscope.sources.prepare import rows_with
 from logscope.streaming.running import start_upserts
 
 WINDOW_KEYS = ["window_start", "path"]

@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logscope.analytics.latency import MOVING_AVERAGE, MOVING_AVERAGE_SPAN
-from logscope.ingest.prepare import rows_with
+from logscope.operators.joins import join_null_safe
+from logscope.operators.reuse import cached
 from logscope.sources.batches import KeyedTable
+from logscope.sources.prepare import rows_with
 from logscope.streaming.running import start_stream
 
+REQUEST = ("timestamp", "log_id", "response_time_ms")
 SCHEMA = (
     "path string, count bigint, last_log_id bigint, last_timestamp timestamp, "
     f"{MOVING_AVERAGE} double, "
@@ -33,9 +36,18 @@ def start_moving_averages(
     table = _table(logs.sparkSession, folder)
 
     def publish(batch: DataFrame, number: int) -> None:
-        table.upsert(_changed_paths(batch, table.read()), number)
+        arrived = _by_path(batch)
+        if number == 0:
+            table.upsert(_with_figures(arrived), number)
+            return
+        with cached(arrived):
+            # Counting fills the cache, so that Spark knows its size when it plans the join.
+            arrived.count()
+            stored = table.read().select(arrived.columns)
+            touched = join_null_safe(stored, arrived.select("path"), ["path"], "left_semi")
+            table.upsert(_with_figures(_merged(touched.unionByName(arrived))), number)
 
-    timed = rows_with(logs, "timestamp").select("path", "timestamp", "log_id", "response_time_ms")
+    timed = rows_with(logs, "timestamp").select("path", *REQUEST)
     return start_stream(timed, publish, folder, interval)
 
 
@@ -43,32 +55,31 @@ def _table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, SCHEMA, ["path"])
 
 
-def _changed_paths(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    newest_first = Window.partitionBy(F.xxhash64("path"), "path").orderBy(
-        F.desc("timestamp"), F.desc("log_id")
-    )
+def _by_path(batch: DataFrame) -> DataFrame:
+    # A sort is quick when its first column decides, so a hash leads and not a string.
+    of_path = Window.partitionBy(F.xxhash64("path"), "path")
+    recency = F.row_number().over(of_path.orderBy(F.desc("timestamp"), F.desc("log_id")))
     newest = (
-        batch.withColumn("recency", F.row_number().over(newest_first))
+        batch.withColumn("recency", recency)
         .where(F.col("recency") <= MOVING_AVERAGE_SPAN)
-        .select("path", F.array(F.struct("timestamp", "log_id", "response_time_ms")).alias("latest"))
+        .select("path", F.array(F.struct(*REQUEST)).alias("latest"))
     )
-    arrivals = batch.groupBy("path").count().withColumn("touched", F.lit(True))
+    return _merged(newest.unionByName(batch.groupBy("path").count(), allowMissingColumns=True))
+
+
+def _merged(parts: DataFrame) -> DataFrame:
+    """Combine each path's few rows of count and latest."""
     candidates = F.sort_array(F.flatten(F.collect_list("latest")), asc=False)
-    merged = (
-        stored.select("path", "count", "latest")
-        .unionByName(newest, allowMissingColumns=True)
-        .unionByName(arrivals, allowMissingColumns=True)
-        .groupBy("path")
-        .agg(
-            F.sum("count").alias("count"),
-            F.slice(candidates, 1, MOVING_AVERAGE_SPAN).alias("latest"),
-            F.bool_or("touched").alias("touched"),
-        )
+    return parts.groupBy("path").agg(
+        F.sum("count").alias("count"), F.slice(candidates, 1, MOVING_AVERAGE_SPAN).alias("latest")
     )
+
+
+def _with_figures(paths: DataFrame) -> DataFrame:
     times = F.array_compact("latest.response_time_ms")
     time_total = F.aggregate(times, F.lit(0.0), lambda total, time: total + time)
     last = F.get("latest", 0)
-    return merged.where("touched").select(
+    return paths.select(
         "path",
         "count",
         last["log_id"].alias("last_log_id"),

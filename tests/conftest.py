@@ -8,12 +8,16 @@ from tests import odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            # The tables are tiny, so buffers of the usual size would take most of the time.
+            "spark.buffer.pageSize": "1m",
+            "spark.broadcast.blockSize": "128k",
             # Far from UTC, off the full hour and with daylight saving: no result may notice.
             "spark.sql.session.timeZone": "America/St_Johns",
         }

@@ -1,4 +1,4 @@
-"""Small tables full of awkward rows. All values, the corrupt ones too, are made up for the tests."""
+"""Small tables full of awkward rows. All values, corrupt ones too, are made up for the tests."""
 
 import csv
 import io
