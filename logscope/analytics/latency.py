@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logscope.errors import require_columns
 from logscope.functions.grades import STANDARD_SCALE
 from logscope.functions.requests import error_count, error_share
+from logscope.operators.blocks import Blocks, Order, cut_into_blocks
 from logscope.operators.reuse import materialize
-from logscope.operators.windows import BlockWindow
+from logscope.operators.windows import with_rank, with_trailing
 from logscope.sources.prepare import rows_with
 
 MOVING_AVERAGE = "moving_avg_response_time_ms"
@@ -22,17 +23,20 @@ def with_latency_rank(logs: DataFrame) -> DataFrame:
 
     Ties share a rank and gaps follow.
     """
-    return _slowest_first(logs).rank(logs, "rank")
+    (by_speed,) = cut_into_blocks(logs, _slowest_first(logs))
+    return with_rank(logs, by_speed, "rank")
 
 
 def with_moving_average(logs: DataFrame, span: int = MOVING_AVERAGE_SPAN) -> DataFrame:
     """Add the mean known response time of each request and the span - 1 before it in the log."""
-    return _average_over(_time_order(logs, span - 1), logs, span)
+    (by_time,) = cut_into_blocks(logs, _oldest_first(logs))
+    return _with_average(logs, by_time, span)
 
 
 def with_rank_and_moving_average(logs: DataFrame, span: int = MOVING_AVERAGE_SPAN) -> DataFrame:
-    """Add both. The time order is cut on the plain log, so the ranking is computed only once."""
-    return _average_over(_time_order(logs, span - 1), with_latency_rank(logs), span)
+    """Add both, with one shuffle of the requests for each and no join of the two."""
+    by_speed, by_time = cut_into_blocks(logs, _slowest_first(logs), _oldest_first(logs))
+    return _with_average(with_rank(logs, by_speed, "rank"), by_time, span)
 
 
 def latency_ranking(logs: DataFrame) -> DataFrame:
@@ -49,7 +53,8 @@ def moving_average_series(logs: DataFrame, span: int = MOVING_AVERAGE_SPAN) -> D
 
 def slowest_requests(logs: DataFrame, top: int = 10) -> DataFrame:
     """The requests of each path that rank among its slowest; ties all stay."""
-    ranked = _slowest_first(logs).rank(rows_with(logs, "response_time_ms"), "rank", top)
+    (by_speed,) = cut_into_blocks(logs, _slowest_first(logs))
+    ranked = with_rank(rows_with(logs, "response_time_ms"), by_speed, "rank", top)
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
@@ -68,13 +73,13 @@ def latency_spikes(
     def usable(rows: DataFrame) -> DataFrame:
         return rows_with(rows, *columns).select(*columns)
 
-    order = BlockWindow(
-        logs, partition_by=["path"], order_by=_by_time(), lookback=span, among=usable
-    )
+    (by_time,) = cut_into_blocks(logs, _oldest_first(logs, "path"), among=usable)
     time, earlier = F.col("response_time_ms").cast("long"), F.col("earlier_total")
     # A missing predecessor makes the total null, which rules the request out.
-    compared = order.trailing(
+    compared = with_trailing(
         usable(logs),
+        by_time,
+        span,
         lambda window: {
             "earlier_total": sum(F.lag(time, back + 1).over(window) for back in range(span))
         },
@@ -117,31 +122,26 @@ def path_figures(logs: DataFrame) -> DataFrame:
         )
     )
     mean = F.col("avg_response_time_ms")
-    slowest_first = [mean.isNull(), -mean]
-    window = BlockWindow(paths, order_by=slowest_first, spread_ties_by=[F.xxhash64("path")])
-    ranked = window.rank(paths, "slowness_rank")
+    slowest_first = Order([mean.isNull(), -mean], spread_ties_by=[F.xxhash64("path")])
+    (by_mean,) = cut_into_blocks(paths, slowest_first)
+    ranked = with_rank(paths, by_mean, "slowness_rank")
     return ranked.withColumn("slowness_rank", F.when(mean.isNotNull(), F.col("slowness_rank")))
 
 
-def _slowest_first(logs: DataFrame) -> BlockWindow:
+def _slowest_first(logs: DataFrame) -> Order:
     require_columns(logs, "log_id", "path", "response_time_ms")
     after_all_known = F.lit(2**32)
-    order = F.coalesce(-F.col("response_time_ms").cast("long"), after_all_known)
-    ties = F.col("log_id")
-    return BlockWindow(logs, partition_by=["path"], order_by=[order], spread_ties_by=[ties])
-
-
-def _by_time() -> list[Column]:
-    return [F.unix_micros("timestamp"), F.col("log_id")]
+    speed = F.coalesce(-F.col("response_time_ms").cast("long"), after_all_known)
+    return Order([speed], partition_by=["path"], spread_ties_by=[F.col("log_id")])
 
 
-def _time_order(logs: DataFrame, lookback: int) -> BlockWindow:
+def _oldest_first(logs: DataFrame, *partition_by: str) -> Order:
     require_columns(logs, "log_id", "timestamp", "response_time_ms")
-    return BlockWindow(logs, order_by=_by_time(), lookback=lookback)
+    return Order([F.unix_micros("timestamp"), F.col("log_id")], partition_by)
 
 
-def _average_over(order: BlockWindow, logs: DataFrame, span: int) -> DataFrame:
-    mean = F.avg("response_time_ms")
-    return order.trailing(
-        logs, lambda window: {MOVING_AVERAGE: mean.over(window.rowsBetween(1 - span, 0))}
-    )
+def _with_average(logs: DataFrame, by_time: Blocks, span: int) -> DataFrame:
+    def average(window: WindowSpec) -> dict[str, Column]:
+        return {MOVING_AVERAGE: F.avg("response_time_ms").over(window.rowsBetween(1 - span, 0))}
+
+    return with_trailing(logs, by_time, span - 1, average)

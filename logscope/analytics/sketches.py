@@ -1,8 +1,4 @@
-"""One-pass estimates from fixed-size sketches, for logs where exact answers cost too much.
-
-Every scan task builds its own sketches. With hundreds of thousands of tasks, merging them all in
-one place would be the bottleneck, so they are first merged in shards.
-"""
+"""One-pass estimates from fixed-size sketches, for logs where exact answers cost too much."""
 
 from collections.abc import Sequence
 
@@ -12,9 +8,9 @@ from pyspark.sql import functions as F
 from logscope.analytics.latency import PERCENTILES
 from logscope.functions.clock import utc_day
 from logscope.functions.requests import is_error
+from logscope.operators.shards import group_in_shards
 from logscope.sources.prepare import rows_with
 
-TASKS_PER_SHARD = 1000
 # A KLL sketch of this size has a rank error of about 0.04%.
 QUANTILE_SKETCH_SIZE = 8000
 # A theta sketch of 2^15 hashes is exact up to that many users, with 0.6% standard error beyond.
@@ -63,8 +59,7 @@ def estimate_heavy_paths(logs: DataFrame, min_share: float = 0.005) -> DataFrame
         f"approx_top_k_estimate(approx_top_k_combine(paths, {TRACKED_PATHS}), {TRACKED_PATHS})"
     )
     return (
-        _with_shard(rows_with(logs, "path"))
-        .groupBy("shard")
+        group_in_shards(rows_with(logs, "path"))
         .agg(sketch.alias("paths"), F.count("*").alias("count"))
         .groupBy(F.lit("all").alias("scope"))
         .agg(leaders.alias("leaders"), F.sum(count).alias("total"))
@@ -79,14 +74,9 @@ def _per_day_and_overall(
 ) -> DataFrame:
     scope = F.when(F.grouping("day") == 1, "all").otherwise("day")
     groups = (
-        _with_shard(rows_with(logs, "timestamp"))
-        .groupBy(utc_day().alias("day"), "shard")
+        group_in_shards(rows_with(logs, "timestamp"), utc_day().alias("day"))
         .agg(F.count("*").alias("count"), *sketches)
         .rollup("day")
         .agg(scope.alias("scope"), F.sum("count").alias("count"), *merges)
     )
     return groups.select("scope", *groups.drop("scope").columns)
-
-
-def _with_shard(logs: DataFrame) -> DataFrame:
-    return logs.withColumn("shard", F.floor(F.spark_partition_id() / TASKS_PER_SHARD))

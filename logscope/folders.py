@@ -21,18 +21,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def full_uri(spark: SparkSession, path: str) -> str:
-    """The path with scheme and authority, in the form that DataFrame.inputFiles uses."""
-    system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().toString().rstrip("/")
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of a folder's entries; none if it does not exist."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    # Joined on the JVM's side, as fetching a long listing entry by entry takes seconds.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:

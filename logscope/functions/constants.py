@@ -1,12 +1,20 @@
 """Turn small Python values into column constants."""
 
 import json
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 
-def array_constant(values: list | tuple, array_type: DataType | str) -> Column:
+def array_constant(values: Sequence, array_type: DataType | str) -> Column:
     """An array literal, possibly nested. Unlike F.lit it needs no JVM call per element."""
     return F.from_json(F.lit(json.dumps(values, default=str)), array_type)
+
+
+def records_constant(rows: Iterable[Sequence], schema: StructType | str) -> Column:
+    """An array literal with one struct per row."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return array_constant(records, ArrayType(struct))

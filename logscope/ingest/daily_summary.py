@@ -66,10 +66,8 @@ class DailySummary:
         return self._table.read().select(*KEYS, *figures)
 
     def _commit(self, changes: DataFrame, requests: DataFrame) -> None:
-        number = self._batches.next_number()
-        with self._batches.new_batch(number) as folder:
-            self._table.write_changes(changes.sortWithinPartitions("day"), number, folder)
-            requests.select("log_id").sortWithinPartitions("log_id").write.parquet(f"{folder}/ids")
+        ids = requests.select("log_id").sortWithinPartitions("log_id")
+        self._table.upsert(changes.sortWithinPartitions("day"), ids=ids)
 
 
 def _by_day(logs: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The typed web log, stored with one partition per status code."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logscope.errors import require_columns
 from logscope.operators.joins import unseen
@@ -48,9 +49,10 @@ def compare_partition_reads(
         stored = read_dataset(spark, folder, logs.schema).count()
     with Stopwatch() as pruned:
         matching = read_partition(spark, folder, column, value, logs.schema).count()
-    reads = [
-        ("full_read", None, stored, full.elapsed_ms),
-        ("partition_read", value, matching, pruned.elapsed_ms),
-    ]
-    key = f"`{column}` {logs.schema[column].dataType.simpleString()}"
-    return small_table(spark, reads, f"read_kind string, {key}, count bigint, elapsed_ms bigint")
+    reads = small_table(
+        spark,
+        [("full_read", stored, full.elapsed_ms), ("partition_read", matching, pruned.elapsed_ms)],
+        "read_kind string, count bigint, elapsed_ms bigint",
+    )
+    key = F.when(F.col("read_kind") == "partition_read", value).cast(logs.schema[column].dataType)
+    return reads.select("read_kind", key.alias(column), "count", "elapsed_ms")

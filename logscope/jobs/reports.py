@@ -1,8 +1,4 @@
-"""The standard reports. Each reads and types a log itself and returns its results by name.
-
-A result is a number, a nested report or a DataFrame. Tables stay DataFrames because some have a row
-for every request: write them out, or take as many rows as a page shows.
-"""
+"""The standard reports. Each reads and types a log itself."""
 
 from collections.abc import Sequence
 
@@ -14,18 +10,17 @@ from logscope.analytics.sql_view import DEFAULT_VIEW, LogView
 from logscope.errors import plain_input_errors
 from logscope.functions.grades import STANDARD_SCALE, GradeRule, GradeScale
 from logscope.ingest.status_store import PARTITION_COLUMN, compare_partition_reads
+from logscope.jobs import Report
 from logscope.ml.clusters import Clustering
 from logscope.ml.error_model import RECIPES
 from logscope.ml.holdout import ModelReport, train_and_test
 from logscope.operators.reuse import cached, materialize
-from logscope.schemas import WEB_LOG_FIELDS
+from logscope.schemas import OUTCOME_FIELDS, TIMED_OUTCOME_FIELDS, WEB_LOG_FIELDS
 from logscope.sources.log_files import LogFiles
+from logscope.sources.partitioned import current_folder
 from logscope.sources.prepare import type_logs
 from logscope.timing import Stopwatch
 
-type Report = dict[str, DataFrame | Report | int | float | str | None]
-
-OUTCOME_FIELDS = ("path", "status_code", "response_time_ms")
 # The names under which the reports' readers expect each table of counts.
 SECTION_NAMES = {
     "method": "request_by_method",
@@ -104,6 +99,7 @@ def partition_reads(
     return {
         "full_read": {name: full[name] for name in ("count", "elapsed_ms")},
         "partition_read": {name: pruned[name] for name in (column, "count", "elapsed_ms")},
+        "stored_in": current_folder(log.spark, folder),
     }
 
 
@@ -123,7 +119,7 @@ def logistic(log: LogFiles) -> Report:
 @plain_input_errors()
 def logistic_before_after(log: LogFiles) -> Report:
     """The plain logistic model beside one that adds the hour and lowers the threshold to 0.3."""
-    logs = log.numbered_web_logs(("timestamp", *OUTCOME_FIELDS))
+    logs = log.numbered_web_logs(TIMED_OUTCOME_FIELDS)
     before, after = train_and_test(logs, RECIPES["plain"], RECIPES["hour"])
     return {"before": _metrics_and_samples(before), "after": _metrics_and_samples(after)}
 

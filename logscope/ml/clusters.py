@@ -6,6 +6,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logscope.errors import InputError
 from logscope.functions.constants import array_constant
 from logscope.functions.grades import STANDARD_SCALE
 from logscope.ml.features import Points, Scaling, usable_rows, with_features
@@ -13,14 +14,14 @@ from logscope.ml.kmeans import (
     MAX_ITERATIONS,
     Centres,
     KMeans,
+    centres_of,
     request_mean,
-    squared_distances,
     with_nearest,
 )
 from logscope.ml.labels import SEED
 from logscope.ml.path_index import PathIndex
 from logscope.ml.saving import load_model, save_model
-from logscope.ml.trials import position_of_best, run_each
+from logscope.ml.trials import position_of_best
 from logscope.operators.small_tables import small_table
 
 FEATURES = ("path_index", "status_code", "response_time_ms")
@@ -38,8 +39,9 @@ class ClusterModel:
     def assign(self, logs: DataFrame) -> DataFrame:
         """The usable requests with their nearest cluster and their distance from its centre."""
         rows = with_features(usable_rows(logs, FEATURES), self.paths, FEATURES)
-        nearest = with_nearest(self.scaling.with_scaled(rows, FEATURES), FEATURES, self.centres)
-        return nearest.select(*logs.columns, "cluster", "distance")
+        rows = self.scaling.with_scaled(rows, FEATURES).withColumn("centres", self.centres_column())
+        nearest = with_nearest(rows, FEATURES, len(self.centres))
+        return nearest.select(*logs.columns, "cluster", F.sqrt("gap").alias("distance"))
 
     def flag_outliers(self, logs: DataFrame, max_distance: float = OUTLIER_DISTANCE) -> DataFrame:
         """Like assign, with is_outlier for the requests that are far from every centre."""
@@ -65,12 +67,13 @@ class Clustering:
     """One k-means fit of a typed log, and the views of it. Cluster 0 is the fastest."""
 
     def __init__(self, logs: DataFrame, k: int = 3, seed: int = SEED):
+        if k < 1:
+            raise InputError(f"cannot make {k} clusters")
         points = _points(logs)
         self._logs = logs
-        self._kmeans = KMeans(points, FEATURES)
-        (start,) = self._kmeans.starting_centres([k], seed)
-        centres = _fastest_first(self._kmeans.refine(start))
-        self.model = ClusterModel(points.paths, points.scaling, centres)
+        self._kmeans = KMeans(points)
+        (centres,) = self._kmeans.fit([k], seed)
+        self.model = ClusterModel(points.paths, points.scaling, _fastest_first(centres))
 
     def assignments(self) -> DataFrame:
         """Every usable request with its cluster."""
@@ -83,9 +86,9 @@ class Clustering:
 
     def summary(self) -> DataFrame:
         """Size, response times and centre of each non-empty cluster, in order."""
-        time = F.col("response_time_ms")
+        time = "response_time_ms"
         return (
-            with_nearest(self._kmeans.scaled, FEATURES, self.model.centres)
+            self._kmeans.nearest({0: self.model.centres})
             .groupBy("cluster")
             .agg(
                 F.sum("count").alias("count"),
@@ -106,21 +109,22 @@ def compare_cluster_counts(
     With a and b as a request's squared distances to its nearest and second-nearest centre, cost is
     the sum of a and separation the mean of 1 - a / b: a silhouette that needs no pairs of requests.
     """
-    kmeans = KMeans(_points(logs), FEATURES)
-
-    def fit_and_judge(start: Centres) -> tuple:
-        centres = _fastest_first(kmeans.refine(start))
-        nearest_first = F.sort_array(squared_distances(FEATURES, centres))
-        a, b = F.col("distances")[0], F.col("distances")[1]
-        figures = kmeans.scaled.withColumn("distances", nearest_first).agg(
+    kmeans = KMeans(_points(logs))
+    fits = {len(centres): _fastest_first(centres) for centres in kmeans.fit(counts, seed)}
+    judged = (
+        kmeans.nearest(fits)
+        .groupBy("fit")
+        .agg(
             F.sum("count"),
-            F.sum(a * F.col("count")),
-            request_mean(F.when(b > 0, 1 - a / b).otherwise(0.0)),
+            F.sum(F.col("gap") * F.col("count")),
+            request_mean("if(next_gap > 0, 1 - gap / next_gap, 0)"),
         )
-        size, cost, separation = figures.first()
-        return len(centres), size or 0, centres, cost or 0.0, separation
-
-    results = run_each(logs.sparkSession, fit_and_judge, kmeans.starting_centres(counts, seed))
+    )
+    figures = {k: rest for k, *rest in judged.collect()}
+    results = []
+    for k, centres in sorted(fits.items()):
+        size, cost, separation = figures.get(k, (0, 0.0, None))
+        results.append((k, size, centres, cost, separation))
     best = position_of_best([separation for *_, separation in results])
     return small_table(
         logs.sparkSession,
@@ -135,11 +139,12 @@ def clusters_from_grades(logs: DataFrame, max_iterations: int = MAX_ITERATIONS)
 
     Returns the size and unstandardized means of each cluster that has not run empty.
     """
-    kmeans = KMeans(_points(logs), FEATURES)
-    grades = kmeans.group(kmeans.scaled, STANDARD_SCALE.level(F.col("response_time_ms")))
-    clusters = kmeans.iterate(kmeans.centres_by_number(grades), max_iterations, tolerance=0.0)
+    kmeans = KMeans(_points(logs))
+    grades = kmeans.group(STANDARD_SCALE.level(F.col("response_time_ms")))
+    start = centres_of(grades, len(STANDARD_SCALE.names))
+    (clusters,) = kmeans.iterate([start], max_iterations, tolerance=0.0)
     schema = ", ".join(["cluster int, count bigint", *(f"avg_{name} double" for name in FEATURES)])
-    rows = [(number, size, *means) for number, size, means in clusters]
+    rows = [(cluster.number, cluster.size, *cluster.means) for cluster in clusters]
     return small_table(logs.sparkSession, rows, schema)
 
 

@@ -1,5 +1,6 @@
 """Models that predict whether a request fails, and the four standard recipes for them."""
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 from logscope.errors import require_columns
 from logscope.ml.features import FEATURE_SOURCES, Points, Scaling, usable_rows, with_features
 from logscope.ml.labels import ClassCounts, with_label
-from logscope.ml.logistic import Logistic, LogisticFit
+from logscope.ml.logistic import LogisticFit, LogisticProblem, fit_logistic
 from logscope.ml.path_index import PathIndex
 from logscope.ml.saving import load_model, save_model
-from logscope.ml.trees import BoostedTrees, TreesFit
+from logscope.ml.trees import BoostedTrees, Cells, TreesFit
+from logscope.ml.trials import run_each
 from logscope.operators.small_tables import small_table
 
 BASE_FEATURES = ("path_index", "response_time_ms")
@@ -63,35 +65,55 @@ class ErrorModel:
 
 @dataclass(frozen=True)
 class Recipe:
-    """How to train an error model. With balanced, errors and normal requests weigh the same."""
+    """How to train an error model: as boosted trees if given, or else as a logistic regression.
+
+    penalty shrinks a regression's coefficients. With balanced, both classes weigh the same.
+    """
 
     features: tuple[str, ...] = BASE_FEATURES
-    learner: Logistic | BoostedTrees = Logistic()
+    trees: BoostedTrees | None = None
+    penalty: float = 0.0
     threshold: float = 0.5
     balanced: bool = False
 
     def train(self, logs: DataFrame) -> ErrorModel:
         """Train on all usable requests of a typed log."""
-        return self.fit(labelled_points(logs, self.features))
-
-    def fit(self, points: Points, weigh_by: ClassCounts | None = None) -> ErrorModel:
-        """Train on labelled points. Class weights come from their counts, or from weigh_by."""
-        points.classes().require_both()
-        weight = F.col("count")
-        if self.balanced:
-            weight *= (weigh_by or points.classes()).balancing_weight()
-        fit = self.learner.fit(points, self.features, weight)
-        return ErrorModel(points.paths, self.features, points.scaling, fit, self.threshold)
+        (model,) = fit_recipes([self], labelled_points(logs, self.features))
+        return model
 
 
 RECIPES = {
     "plain": Recipe(),
     "hour": Recipe(features=HOUR_FEATURES, threshold=0.3),
     "weighted": Recipe(balanced=True),
-    "trees": Recipe(learner=BoostedTrees()),
+    "trees": Recipe(trees=BoostedTrees()),
 }
 
 
+def fit_recipes(
+    recipes: Sequence[Recipe], points: Points, weigh_by: ClassCounts | None = None
+) -> list[ErrorModel]:
+    """Train on labelled points. Class weights come from their counts, or from weigh_by."""
+    points.classes().require_both()
+    classes = weigh_by or points.classes()
+
+    def error_weight(recipe: Recipe) -> float:
+        return classes.normal / classes.errors if recipe.balanced else 1.0
+
+    def boost(recipe: Recipe) -> TreesFit:
+        return recipe.trees.fit(Cells(points, recipe.features, error_weight(recipe)))
+
+    linear = [recipe for recipe in recipes if recipe.trees is None]
+    boosted = [recipe for recipe in recipes if recipe.trees is not None]
+    problems = [LogisticProblem(each.features, each.penalty, error_weight(each)) for each in linear]
+    fits = dict(zip(linear, fit_logistic(points, problems)))
+    fits.update(zip(boosted, run_each(points.table.sparkSession, boost, boosted)))
+    return [
+        ErrorModel(points.paths, recipe.features, points.scaling, fits[recipe], recipe.threshold)
+        for recipe in recipes
+    ]
+
+
 def labelled_points(logs: DataFrame, features: tuple[str, ...]) -> Points:
     """The training points of all usable requests of a typed log."""
     return Points.of(with_label(usable_rows(logs, features)), features, ["label"])

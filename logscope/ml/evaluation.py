@@ -12,14 +12,18 @@ from pyspark.sql import functions as F
 from logscope.errors import require_columns
 from logscope.functions.constants import array_constant
 from logscope.functions.requests import is_error
+from logscope.operators.blocks import BLOCK, Blocks, Order, cut_into_blocks
 from logscope.operators.buckets import with_own_bucket
 from logscope.operators.joins import sized_for_join
 from logscope.operators.reuse import materialize
-from logscope.operators.windows import BLOCK, BlockWindow
+from logscope.operators.shards import group_in_shards
+from logscope.operators.windows import block_sums, running_sums
 
 BY_SCORER = ("scorer",)
 CLASSES = ("positives", "negatives")
 CURVE_QUANTILES = 1000
+# A KLL sketch of this size has a rank error of about 0.02%.
+CURVE_SKETCH_SIZE = 16_000
 
 
 def scorer_outcomes(scored: DataFrame) -> DataFrame:
@@ -52,7 +56,7 @@ def confusion(
 
 def roc_curve(outcomes: DataFrame, by: Sequence[str] = BY_SCORER) -> DataFrame:
     """Errors caught and false alarms at or above every distinct score."""
-    sums = _from_the_top(outcomes, by).cumulative_sums(outcomes, "score", CLASSES)
+    sums = running_sums(outcomes, _from_the_top(outcomes, by), "score", CLASSES)
     return sums.select(
         *by,
         "score",
@@ -69,8 +73,7 @@ def area_under_roc(outcomes: DataFrame, by: Sequence[str] = BY_SCORER) -> DataFr
     Pairs are counted inside each block of scores, and between blocks from the blocks' totals.
     """
     blocks = (
-        _from_the_top(outcomes, by)
-        .block_sums(outcomes, "score", CLASSES)
+        block_sums(outcomes, _from_the_top(outcomes, by), "score", CLASSES)
         .groupBy(*by, BLOCK)
         .agg(*_class_sums(), _pairs_won().alias("won"))
     )
@@ -88,9 +91,7 @@ def coarse_roc_curve(outcomes: DataFrame, by: Sequence[str] = BY_SCORER) -> Data
     Each row of outcomes must be one request. The curve has a point on either side of each of 999
     score quantiles, so even a heavily tied score is drawn exactly and the area is within 0.002.
     """
-    shares = [step / CURVE_QUANTILES for step in range(1, CURVE_QUANTILES)]
-    quantiles = F.percentile_approx("score", array_constant(shares, "array<double>"))
-    thresholds = materialize(outcomes.groupBy(*by).agg(F.array_distinct(quantiles).alias("cuts")))
+    thresholds = materialize(_score_quantiles(outcomes, by))
     row_bytes = F.octet_length(F.concat_ws("", *by)) + 8 * CURVE_QUANTILES
     (size_in_bytes,) = thresholds.agg(F.sum(row_bytes)).first()
     with_cuts = outcomes.join(sized_for_join(thresholds, size_in_bytes or 0), list(by))
@@ -99,7 +100,7 @@ def coarse_roc_curve(outcomes: DataFrame, by: Sequence[str] = BY_SCORER) -> Data
     is_on_cut = F.get("cuts", bucket - 1).eqNullSafe(F.col("score"))
     top_down = Window.partitionBy(*by).orderBy(F.desc("step"))
     steps = (
-        with_own_bucket(with_cuts, "bucket", "score", "cuts", len(shares))
+        with_own_bucket(with_cuts, "bucket", "score", "cuts", CURVE_QUANTILES)
         .groupBy(*by, (2 * bucket - is_on_cut.cast("int")).alias("step"))
         .agg(*_class_sums())
         .withColumns({f"running_{name}": F.sum(name).over(top_down) for name in CLASSES})
@@ -195,8 +196,22 @@ def _with_score(scored: DataFrame) -> DataFrame:
     return scored.where(F.col("score").isNotNull() & ~F.isnan("score"))
 
 
-def _from_the_top(outcomes: DataFrame, by: Sequence[str]) -> BlockWindow:
-    return BlockWindow(outcomes, partition_by=by, order_by=[-F.col("score")])
+def _from_the_top(outcomes: DataFrame, by: Sequence[str]) -> Blocks:
+    (by_score,) = cut_into_blocks(outcomes, Order([-F.col("score")], partition_by=by))
+    return by_score
+
+
+def _score_quantiles(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's distinct approximate score quantiles, as an ascending array called cuts."""
+    shares = [step / CURVE_QUANTILES for step in range(1, CURVE_QUANTILES)]
+    merged = F.kll_merge_agg_double("scores", CURVE_SKETCH_SIZE)
+    quantiles = F.kll_sketch_get_quantile_double(merged, array_constant(shares, "array<double>"))
+    return (
+        group_in_shards(outcomes, *by)
+        .agg(F.kll_sketch_agg_double("score", CURVE_SKETCH_SIZE).alias("scores"))
+        .groupBy(*by)
+        .agg(F.array_distinct(quantiles).alias("cuts"))
+    )
 
 
 def _class_sums() -> list[Column]:

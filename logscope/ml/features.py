@@ -4,13 +4,12 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from logscope.functions.clock import utc_hour
 from logscope.ml.labels import ClassCounts
-from logscope.ml.path_index import PathIndex, number_paths
+from logscope.ml.path_index import PathIndex, count_paths, number_paths
 from logscope.operators.reuse import materialize
 from logscope.sources.prepare import rows_with
 
@@ -69,10 +68,11 @@ class Points:
     """The distinct combinations of feature values in a log, each with its count of requests.
 
     Training on them with count as the weight is the same problem as training on the requests. The
-    log is then read a fixed number of times, and iterations run over a far smaller stored table.
+    log is then read just once, and all further passes run over a far smaller stored table.
     """
 
     table: DataFrame
+    features: Sequence[str]
     paths: PathIndex
     scaling: Scaling
     parts: list[Row]
@@ -85,12 +85,15 @@ class Points:
         """
         is_split = "split" in parts_by
         for_learning = F.col("split") == "train" if is_split else F.lit(True)
-        paths = PathIndex.learn(rows.where(for_learning))
-        table = count_points(with_features(rows, paths, features), [*features, *parts_by])
+        by_path = materialize(count_points(rows, features, parts_by))
+        path_counts = by_path.where(for_learning).groupBy("path").agg(F.sum("count").alias("count"))
+        paths = PathIndex.of(number_paths(path_counts))
+        table = materialize(paths.attach(by_path).drop("path"))
+
         parts = feature_totals(table, features, parts_by)
         learning = [part for part in parts if not is_split or part["split"] == "train"]
         scaling = Scaling.learn(table.where(for_learning), features, learning)
-        return cls(table, paths, scaling, parts)
+        return cls(table, features, paths, scaling, parts)
 
     def having(self, name: str, *values: object) -> "Points":
         """The parts with one of these values, under the same path index and scaling."""
@@ -101,11 +104,9 @@ class Points:
         """The requests per class, for points that are kept apart by label."""
         return ClassCounts.of(self.parts)
 
-    def vectors(self, features: Sequence[str]) -> DataFrame:
-        """The table with the standardized features as the vector column that MLlib expects."""
-        names = [scaled_name(name) for name in features]
-        assembler = VectorAssembler(inputCols=names, outputCol="features")
-        return assembler.transform(self.scaling.with_scaled(self.table, features))
+    def scaled(self) -> DataFrame:
+        """The table with a standardized copy of each feature."""
+        return self.scaling.with_scaled(self.table, self.features)
 
 
 def scaled_name(feature: str) -> str:
@@ -123,9 +124,10 @@ def with_features(logs: DataFrame, paths: PathIndex, features: Sequence[str]) ->
     return paths.attach(_with_hour(logs, features))
 
 
-def count_points(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Store the distinct combinations of the columns with their counts."""
-    return materialize(rows.groupBy(*columns).count())
+def count_points(rows: DataFrame, features: Sequence[str], parts_by: Sequence[str]) -> DataFrame:
+    """The requests per combination of features and parts, with path for path_index."""
+    keys = ["path", *_other_than_path(features), *parts_by]
+    return _with_hour(rows, features).groupBy(*keys).count()
 
 
 def feature_totals(groups: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> list[Row]:
@@ -143,12 +145,10 @@ def standardized_features(
     The pass that counts the paths also takes the moments of the other features.
     """
     usable = _with_hour(usable_rows(logs, features), features)
-    others = [name for name in features if name != "path_index"]
-    by_path = number_paths(
-        usable,
-        *(F.avg(name).alias(name) for name in others),
-        *(F.var_pop(name).alias(f"{name}_variance") for name in others),
-    )
+    others = _other_than_path(features)
+    means = (F.avg(name).alias(name) for name in others)
+    variances = (F.var_pop(name).alias(f"{name}_variance") for name in others)
+    by_path = number_paths(count_paths(usable, *means, *variances))
     scaling = Scaling.learn(by_path, features, feature_totals(by_path, features))
     scaled = scaling.with_scaled(PathIndex.of(by_path).attach(usable), features)
     return scaled.select("log_id", *map(scaled_name, features))
@@ -156,3 +156,7 @@ def standardized_features(
 
 def _with_hour(logs: DataFrame, features: Sequence[str]) -> DataFrame:
     return logs.withColumn("hour", utc_hour()) if "hour" in features else logs
+
+
+def _other_than_path(features: Sequence[str]) -> list[str]:
+    return [name for name in features if name != "path_index"]

@@ -6,12 +6,12 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logscope.ml.error_model import RECIPES, ErrorModel, Recipe, labelled_points
+from logscope.ml.error_model import RECIPES, ErrorModel, Recipe, fit_recipes, labelled_points
 from logscope.ml.evaluation import area_under_roc, confusion
 from logscope.ml.features import Points, count_points, usable_rows, with_features
 from logscope.ml.labels import SEED, with_label, with_split
-from logscope.ml.trials import run_each
 from logscope.operators.joins import unseen
+from logscope.operators.reuse import materialize
 from logscope.operators.small_tables import small_table
 
 SAMPLE_SIZE = 10
@@ -72,7 +72,6 @@ class Holdout:
     """
 
     def __init__(self, logs: DataFrame, features: Sequence[str], seed: int = SEED):
-        self._spark = logs.sparkSession
         rows = with_split(with_label(usable_rows(logs, features)), seed=seed)
         points = Points.of(rows, features, ["label", "split"])
         self.training, self._tests = (points.having("split", side) for side in ("train", "test"))
@@ -83,7 +82,7 @@ class Holdout:
 
     def train(self, recipes: Sequence[Recipe]) -> list[ErrorModel]:
         """Fit each recipe to the training requests."""
-        return run_each(self._spark, lambda each: each.fit(self.training, self._classes), recipes)
+        return fit_recipes(recipes, self.training, self._classes)
 
     def test(self, models: Sequence[ErrorModel]) -> list[ModelReport]:
         """Measure each model on the test requests."""
@@ -101,14 +100,13 @@ def backtest(
     history: DataFrame, later: DataFrame, recipes: Mapping[str, Recipe] = RECIPES
 ) -> DataFrame:
     """Train each recipe on all of history and measure it on the later requests that are new."""
-    spark = history.sparkSession
     features = _all_features(list(recipes.values()))
     points = labelled_points(history, features)
-    models = run_each(spark, lambda recipe: recipe.fit(points), recipes.values())
+    models = fit_recipes(list(recipes.values()), points)
 
     fresh = with_label(usable_rows(unseen(later, history, "log_id"), features))
-    tests = count_points(with_features(fresh, points.paths, features), [*features, "label"])
-    return metrics_table(spark, dict(zip(recipes, measure(models, tests))))
+    tests = materialize(points.paths.attach(count_points(fresh, features, ["label"])).drop("path"))
+    return metrics_table(history.sparkSession, dict(zip(recipes, measure(models, tests))))
 
 
 def metrics_table(spark: SparkSession, by_model: Mapping[str, Metrics]) -> DataFrame:

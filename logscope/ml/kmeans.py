@@ -1,10 +1,10 @@
-"""k-means over weighted points, with one Spark aggregation per iteration.
+"""k-means over weighted points, with one Spark aggregation per iteration for any number of fits.
 
 MLlib's KMeans cannot start from given centres, and it picks its own without regard to weights.
 When one point stands for a third of the log, that can end at several times the attainable cost.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -12,131 +12,168 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logscope.ml.features import Points, scaled_name
+from logscope.operators.small_tables import under_each
 
 MAX_ITERATIONS = 20
 TOLERANCE = 1e-3
 RESTARTS = 8
+CANDIDATES = 4
 # Cells are a quarter of a deviation wide at the mean and widen outwards, 33 to a feature.
 CELLS_PER_DEVIATION = 4
 OUTERMOST_CELL = 16
 
-Centres = list[list[float]]
+# Standardized centres by cluster number; None for a cluster that has run empty.
+type Centres = list[list[float] | None]
 
 
 class Cluster(NamedTuple):
-    """A non-empty cluster: its requests and their unstandardized mean features."""
+    """A non-empty cluster: its requests, their mean features, and those standardized."""
 
     number: int
     size: int
     means: list[float]
+    centre: list[float]
 
 
 class KMeans:
     """Clusters the requests behind some points by Euclidean distance in standardized features."""
 
-    def __init__(self, points: Points, features: Sequence[str]):
-        self._scaling, self._features = points.scaling, features
-        self.scaled = points.scaling.with_scaled(points.table, features)
+    def __init__(self, points: Points):
+        self._scaling, self._features = points.scaling, points.features
+        self._scaled = points.scaled()
 
-    def starting_centres(self, counts: Sequence[int], seed: int) -> list[Centres]:
-        """For each number of clusters, the best of several k-means++ runs on a coarse grid.
+    def fit(self, counts: Sequence[int], seed: int) -> list[Centres]:
+        """Settled centres for each number of clusters.
 
-        The grid has a fixed number of cells, and does not depend on the points' partitioning.
+        Each fit starts from the best of several k-means++ runs on a coarse grid, which has a fixed
+        number of cells and does not depend on how the points are partitioned.
         """
-        edge, cell_number = F.lit(OUTERMOST_CELL), F.lit(0)
-        for name in self._features:
-            step = F.rint(F.asinh(scaled_name(name)) * CELLS_PER_DEVIATION).cast("int")
-            cell_number = cell_number * (2 * edge + 1) + F.least(F.greatest(step, -edge), edge)
-        cells = self.group(self.scaled, cell_number)
+        cells = self.group(self._grid_cell())
         if not cells:
             return [np.zeros((k, len(self._features))).tolist() for k in counts]
-        places = np.array(list(self.centres_by_number(cells).values()))
-        weights = np.array([cell.size for cell in cells], dtype=float)
-        return [_seed(places, weights, k, np.random.default_rng(seed)).tolist() for k in counts]
-
-    def refine(self, centres: Centres) -> Centres:
-        """Move the centres until they settle. One that attracts no request stays where it is."""
-        clusters = self.iterate(dict(enumerate(centres)), MAX_ITERATIONS, TOLERANCE)
-        moved = self.centres_by_number(clusters)
-        return [moved.get(number, centre) for number, centre in enumerate(centres)]
+        starts = [self._filled(_seed(cells, k, np.random.default_rng(seed))) for k in counts]
+        settled = self.iterate(starts, MAX_ITERATIONS, TOLERANCE)
+        return [self._filled(centres_of(clusters, k)) for clusters, k in zip(settled, counts)]
 
     def iterate(
-        self, centres: dict[int, list[float]], max_iterations: int, tolerance: float
-    ) -> list[Cluster]:
-        """Assign the requests to the nearest centre, move the centres, and repeat.
+        self, starts: Sequence[Centres], max_iterations: int, tolerance: float
+    ) -> list[list[Cluster]]:
+        """From each start: assign the requests to the nearest centre, move the centres, repeat.
 
-        Stops early once moving the centres lowers the cost per request by no more than tolerance.
+        A fit stops once moving its centres lowers the cost per request by no more than tolerance.
         """
-        clusters = []
-        for _ in range(max_iterations if centres else 0):
-            numbers = list(centres)
-            nearest = with_nearest(self.scaled, self._features, list(centres.values()))
-            by_place = self.group(nearest, F.col("cluster"))
-            clusters = [cluster._replace(number=numbers[cluster.number]) for cluster in by_place]
-            moved = self.centres_by_number(clusters)
-            shifts = (np.subtract(moved[number], centres[number]) for number in moved)
-            gain = sum(cluster.size * (shift @ shift) for cluster, shift in zip(clusters, shifts))
-            if gain <= tolerance * sum(cluster.size for cluster in clusters):
+        moving, results = dict(enumerate(starts)), {}
+        for _ in range(max_iterations):
+            if not moving:
                 break
-            centres = moved
-        return clusters
+            assigned = self._clusters_by_fit(self.nearest(moving))
+            results.update(assigned)
+            moving = {
+                fit: centres_of(clusters, len(moving[fit]))
+                for fit, clusters in assigned.items()
+                if _gain_per_request(clusters, moving[fit]) > tolerance
+            }
+        return [results.get(fit, []) for fit in range(len(starts))]
+
+    def nearest(self, fits: Mapping[int, Centres]) -> DataFrame:
+        """Every point once per fit, with the columns of with_nearest."""
+        rows = under_each(self._scaled, fits.items(), "fit int, centres array<array<double>>")
+        return with_nearest(rows, self._features, max(map(len, fits.values())))
+
+    def group(self, number: Column) -> list[Cluster]:
+        """The clusters that a column of few values divides the points into."""
+        numbered = self._scaled.withColumns({"fit": F.lit(0), "cluster": number})
+        return self._clusters_by_fit(numbered).get(0, [])
+
+    def _clusters_by_fit(self, assigned: DataFrame) -> dict[int, list[Cluster]]:
+        all_means = F.array([request_mean(name) for name in self._features])
+        groups = assigned.groupBy("fit", "cluster").agg(F.sum("count"), all_means)
+        by_fit = {}
+        for fit, number, size, means in sorted(groups.collect()):
+            centre = list(map(self._scaling.standardize, self._features, means))
+            by_fit.setdefault(fit, []).append(Cluster(number, size, means, centre))
+        return by_fit
+
+    def _grid_cell(self) -> Column:
+        edge, cell = F.lit(OUTERMOST_CELL), F.lit(0)
+        for name in self._features:
+            step = F.rint(F.asinh(scaled_name(name)) * CELLS_PER_DEVIATION).cast("int")
+            cell = cell * (2 * edge + 1) + F.least(F.greatest(step, -edge), edge)
+        return cell
+
+    def _filled(self, centres: Centres) -> Centres:
+        """Put each missing centre on the point that is farthest from all others."""
+        centres = list(centres)
+        while None in centres:
+            farthest = F.max(F.struct("gap", *map(scaled_name, self._features)))
+            _, *place = self.nearest({0: centres}).agg(farthest).first()[0]
+            centres[centres.index(None)] = place
+        return centres
 
-    def group(self, rows: DataFrame, number: Column) -> list[Cluster]:
-        """The clusters that a column divides the points into, by ascending number."""
-        means = F.array([request_mean(F.col(name)) for name in self._features])
-        groups = rows.groupBy(number.alias("number")).agg(F.sum("count"), means)
-        return sorted(Cluster(*row) for row in groups.collect())
 
-    def centres_by_number(self, clusters: Sequence[Cluster]) -> dict[int, list[float]]:
-        """The clusters' standardized means."""
-        return {
-            number: list(map(self._scaling.standardize, self._features, means))
-            for number, _, means in clusters
-        }
+def with_nearest(rows: DataFrame, features: Sequence[str], most_centres: int) -> DataFrame:
+    """Place scaled rows among the centres in their centres column.
 
+    Adds cluster, the number of the nearest centre or the lowest on a tie, as well as gap and
+    next_gap, the squared distances to the nearest and second-nearest.
+    """
 
-def squared_distances(features: Sequence[str], centres: Centres) -> Column:
-    """An array of a scaled row's squared distance to each centre.
+    def gap_to(number: int) -> str:
+        return " + ".join(
+            f"pow({scaled_name(name)} - get(centres, {number})[{place}], 2)"
+            for place, name in enumerate(features)
+        )
+
+    gaps = {number: f"_gap{number}" for number in range(most_centres)}
+    choices = " ".join(f"WHEN {gap} THEN {number}" for number, gap in gaps.items())
+    others = ", ".join(f"if(cluster = {number}, NULL, {gap})" for number, gap in gaps.items())
+    return (
+        rows.selectExpr("*", *(f"{gap_to(number)} AS {gap}" for number, gap in gaps.items()))
+        .selectExpr("*", f"least(NULL, {', '.join(gaps.values())}) AS gap")
+        .selectExpr("*", f"CASE gap {choices} END AS cluster")
+        .selectExpr(*rows.columns, "cluster", "gap", f"least(NULL, {others}) AS next_gap")
+    )
 
-    Written as SQL because building the many terms one JVM call at a time outlasts an iteration.
-    """
 
-    def distance(centre: list[float]) -> str:
-        gaps = (f"({scaled_name(name)} - {value!r}D)" for name, value in zip(features, centre))
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+def request_mean(value: str) -> Column:
+    """Aggregate over points: an expression's mean over the requests that they stand for."""
+    return F.expr(f"sum(double({value}) * count) / sum(count)")
 
-    return F.expr(f"array({', '.join(map(distance, centres))})")
 
+def centres_of(clusters: Sequence[Cluster], k: int) -> Centres:
+    """The centres of clusters 0 to k - 1."""
+    found = {cluster.number: cluster.centre for cluster in clusters}
+    return [found.get(number) for number in range(k)]
 
-def with_nearest(scaled: DataFrame, features: Sequence[str], centres: Centres) -> DataFrame:
-    """Add cluster, the position of the nearest centre or the lowest on a tie, and distance."""
-    return scaled.withColumn("distances", squared_distances(features, centres)).selectExpr(
-        "*",
-        "int(array_position(distances, array_min(distances))) - 1 AS cluster",
-        "sqrt(array_min(distances)) AS distance",
-    )
 
+def _gain_per_request(clusters: Sequence[Cluster], before: Centres) -> float:
+    shifts = np.array([np.subtract(each.centre, before[each.number]) for each in clusters])
+    return np.average((shifts**2).sum(axis=1), weights=[each.size for each in clusters])
 
-def request_mean(value: Column) -> Column:
-    """Aggregate over points: the mean over the requests that they stand for."""
-    return F.sum(value.cast("double") * F.col("count")) / F.sum("count")
 
+def _seed(cells: Sequence[Cluster], k: int, rng: np.random.Generator) -> Centres:
+    """The best of several runs of greedy k-means++ and Lloyd's iterations on the grid's cells."""
+    if len(cells) <= k:
+        return [cell.centre for cell in cells] + [None] * (k - len(cells))
+    places = np.array([cell.centre for cell in cells])
+    weights = np.array([cell.size for cell in cells], dtype=float)
 
-def _seed(places: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    def gaps(centres: np.ndarray) -> np.ndarray:
-        return ((places[:, np.newaxis] - centres) ** 2).sum(axis=2)
+    def costs(centres: np.ndarray) -> np.ndarray:
+        """What each cell would cost at each centre, with one row per centre."""
+        return weights * sum(np.subtract.outer(*axis) ** 2 for axis in zip(centres.T, places.T))
 
     def attempt() -> np.ndarray:
-        centres, chances = places[:0], weights
-        for _ in range(k):
-            centres = np.vstack([centres, rng.choice(places, p=chances / chances.sum())])
-            costs = weights * gaps(centres).min(axis=1)
-            chances = costs if costs.any() else weights
+        centres = rng.choice(places, 1, p=weights / weights.sum())
+        while len(centres) < k:
+            so_far = costs(centres).min(axis=0)
+            candidates = rng.choice(places, CANDIDATES, p=so_far / so_far.sum())
+            best = np.minimum(costs(candidates), so_far).sum(axis=1).argmin()
+            centres = np.vstack([centres, candidates[best]])
         for _ in range(MAX_ITERATIONS):
-            shares = np.eye(k)[gaps(centres).argmin(axis=1)].T * weights
+            shares = np.eye(k)[costs(centres).argmin(axis=0)].T * weights
             sizes = shares.sum(axis=1, keepdims=True)
             np.divide(shares @ places, sizes, out=centres, where=sizes > 0)
         return centres
 
     attempts = (attempt() for _ in range(RESTARTS))
-    return min(attempts, key=lambda centres: weights @ gaps(centres).min(axis=1))
+    return min(attempts, key=lambda centres: costs(centres).min(axis=0).sum()).tolist()

@@ -1,16 +1,27 @@
-"""Logistic regression: fitted by MLlib, applied as a plain column expression."""
+"""Logistic regression by Newton's method, with one Spark aggregation per step.
 
-from collections.abc import Sequence
+With a handful of features a step needs only a few sums, and about six steps converge. Any number of
+models share these passes and nothing is cached, whereas MLlib converts and caches the points anew
+for every model. That decides the cost of comparing models; the coefficients are the same.
+"""
+
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from logscope.ml.features import Points, Scaling
+from logscope.ml.features import Points, Scaling, scaled_name
+from logscope.operators.small_tables import under_each
 
-# Tighter than MLlib's default, so that the coefficients themselves converge and not just the loss.
-TOLERANCE = 1e-7
+MAX_STEPS = 100
+# Once a step moves no request's log odds by more than this, what remains is about its square.
+LAST_STEP_LOG_ODDS = 0.05
+# Mean losses that differ by less are equal but for the order in which they were summed.
+LOSS_NOISE = 1e-13
 
 
 @dataclass(frozen=True)
@@ -31,15 +42,121 @@ class LogisticFit:
 
 
 @dataclass(frozen=True)
-class Logistic:
-    """Minimizes the mean log loss plus penalty / 2 times the summed squared coefficients."""
+class LogisticProblem:
+    """Minimize the mean log loss plus penalty / 2 times the summed squared coefficients.
+
+    An error counts error_weight times as much as a normal request; a held-out fold not at all.
+    """
 
+    features: tuple[str, ...]
     penalty: float = 0.0
+    error_weight: float = 1.0
+    held_out_fold: int | None = None
+
+
+def fit_logistic(
+    points: Points,
+    problems: Sequence[LogisticProblem],
+    starts: Sequence[LogisticFit] | None = None,
+) -> list[LogisticFit]:
+    """Solve the problems on labelled points. Good starts save passes but change no result."""
+    if starts is None:
+        odds = points.classes().errors / points.classes().normal
+        starts = [LogisticFit(math.log(odds * each.error_weight), {}) for each in problems]
+    searches = [_Search(problem, points.features, at) for problem, at in zip(problems, starts)]
+    for _ in range(MAX_STEPS):
+        unfinished = {number: each for number, each in enumerate(searches) if not each.finished}
+        if not unfinished:
+            break
+        for slopes in _slopes(points, unfinished):
+            unfinished[slopes.search].advance(slopes)
+    return [search.fit() for search in searches]
+
+
+class _Search:
+    """The state of one problem. Its position is the intercept followed by all features' terms."""
+
+    def __init__(self, problem: LogisticProblem, features: Sequence[str], start: LogisticFit):
+        self.problem = problem
+        coefficients = (start.coefficients.get(name, 0.0) for name in features)
+        self.position = np.array([start.intercept, *coefficients])
+        self.finished = False
+        self._free = [0, *(1 + features.index(name) for name in problem.features)]
+        self._penalties = np.array([0.0] + [problem.penalty] * len(features))
+        self._step = np.zeros_like(self.position)
+        self._best_loss = math.inf
+
+    def advance(self, slopes: Row) -> None:
+        """Take a Newton step from the position, or half of the last one back if that overshot."""
+        loss = slopes.loss + self._penalties @ self.position**2 / 2
+        if loss > self._best_loss + LOSS_NOISE:
+            self._step /= 2
+            self.position -= self._step
+            return
+
+        free = self._free
+        gradient = slopes.gradient + self._penalties * self.position
+        curvature = _symmetric(slopes.curvature, len(gradient)) + np.diag(self._penalties)
+        self._step[free] = _solve(curvature[np.ix_(free, free)], -gradient[free])
+        self.position += self._step
+        self._best_loss = loss
+        is_last_step = np.abs(self._step) @ slopes.reach < LAST_STEP_LOG_ODDS
+        self.finished = is_last_step or abs(gradient @ self._step) < LOSS_NOISE
 
-    def fit(self, points: Points, features: Sequence[str], weight: Column) -> LogisticFit:
-        """Fit to labelled points, each of which counts as much as its weight."""
-        estimator = LogisticRegression(
-            weightCol="weight", regParam=self.penalty, standardization=False, tol=TOLERANCE
+    def fit(self) -> LogisticFit:
+        """The model at the position."""
+        intercept, *coefficients = self.position[self._free].tolist()
+        return LogisticFit(intercept, dict(zip(self.problem.features, coefficients)))
+
+
+def _slopes(points: Points, searches: Mapping[int, _Search]) -> list[Row]:
+    """One pass for each search's mean loss, its derivatives and each term's largest value."""
+    rows = under_each(
+        points.scaled(),
+        [
+            (number, each.position.tolist(), each.problem.error_weight, each.problem.held_out_fold)
+            for number, each in searches.items()
+        ],
+        "search int, position array<double>, error_weight double, held_out_fold int",
+    )
+    if "fold" in rows.columns:
+        rows = rows.where("fold IS DISTINCT FROM held_out_fold")
+
+    def means(values: Sequence[str]) -> str:
+        return f"array({', '.join(f'sum(weight * {value}) / sum(weight)' for value in values)})"
+
+    # SQL text, because building these terms one JVM call at a time would outlast a small pass.
+    terms = ["1D", *map(scaled_name, points.features)]
+    pairs = combinations_with_replacement(terms, 2)
+    log_odds = " + ".join(f"position[{place}] * {term}" for place, term in enumerate(terms))
+    figures = {
+        "loss": "sum(weight * (log1p(tail) + greatest(z, 0) - label * z)) / sum(weight)",
+        "gradient": means([f"residual * {term}" for term in terms]),
+        "curvature": means([f"spread * {one} * {other}" for one, other in pairs]),
+        "reach": f"array({', '.join(f'max(abs({term}))' for term in terms)})",
+    }
+    return (
+        rows.selectExpr("*", f"{log_odds} AS z", "count * if(label = 1, error_weight, 1) AS weight")
+        .selectExpr("*", "exp(-abs(z)) AS tail")
+        .selectExpr(
+            "*",
+            "if(z > 0, 1, tail) / (1 + tail) - label AS residual",
+            "tail / pow(1 + tail, 2) AS spread",
         )
-        model = estimator.fit(points.vectors(features).withColumn("weight", weight))
-        return LogisticFit(model.intercept, dict(zip(features, model.coefficients.tolist())))
+        .groupBy("search")
+        .agg(*(F.expr(f"{figure} AS {name}") for name, figure in figures.items()))
+        .collect()
+    )
+
+
+def _symmetric(upper_triangle: Sequence[float], size: int) -> np.ndarray:
+    matrix = np.zeros((size, size))
+    matrix[np.triu_indices(size)] = upper_triangle
+    return matrix + np.triu(matrix, 1).T
+
+
+def _solve(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """The shortest solution, so that a constant feature gets 0 and copies share their effect."""
+    scale = np.sqrt(np.diag(matrix))
+    scale[scale == 0] = 1
+    return np.linalg.lstsq(matrix / np.outer(scale, scale), vector / scale, rcond=1e-13)[0] / scale

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logscope.errors import require_columns
 from logscope.operators.joins import BROADCAST_BYTES
 from logscope.operators.numbering import numbered
 from logscope.sources.prepare import rows_with
@@ -17,13 +18,15 @@ ENTRY_OVERHEAD_BYTES = 64
 POPULAR_PATH_BYTES = 256
 
 
-def number_paths(logs: DataFrame, *aggregates: Column) -> DataFrame:
-    """path, count and path_index: the position from 0 by descending count, then by code points.
+def count_paths(logs: DataFrame, *aggregates: Column) -> DataFrame:
+    """path, count and any further aggregates over a path's requests."""
+    require_columns(logs, "path")
+    return logs.groupBy("path").agg(F.count("*").alias("count"), *aggregates)
 
-    Any further aggregates over a path's requests are computed in the same pass.
-    """
-    counts = rows_with(logs, "path").groupBy("path").agg(F.count("*").alias("count"), *aggregates)
-    positions = numbered(counts, "path_index", [F.desc("count"), "path"])
+
+def number_paths(counts: DataFrame) -> DataFrame:
+    """Add path_index to the known paths: the position from 0 by descending count, then by text."""
+    positions = numbered(rows_with(counts, "path"), "path_index", [F.desc("count"), "path"])
     return positions.withColumn("path_index", F.col("path_index").cast("double"))
 
 
@@ -35,11 +38,6 @@ class PathIndex:
     size: int
     size_in_bytes: int
 
-    @classmethod
-    def learn(cls, logs: DataFrame) -> "PathIndex":
-        """Index the paths of these requests."""
-        return cls.of(number_paths(logs))
-
     @classmethod
     def of(cls, table: DataFrame) -> "PathIndex":
         """Measure a table that number_paths made."""

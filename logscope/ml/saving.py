@@ -13,17 +13,16 @@ from logscope.sources.batches import BatchFolder
 def save_model(folder: str, kind: str, paths: PathIndex, parameters: dict) -> None:
     """Add a version to the folder. It becomes the current one only once it is complete."""
     spark = paths.table.sparkSession
-    versions = BatchFolder(spark, folder)
-    with versions.new_batch(versions.next_number()) as version:
+    with BatchFolder(spark, folder).new_batch() as version:
         paths.table.write.parquet(f"{version}/path_index")
         folders.write_text(spark, f"{version}/{kind}.json", json.dumps(parameters))
 
 
 def load_model(spark: SparkSession, folder: str, kind: str) -> tuple[PathIndex, dict]:
     """Path index and parameters of the folder's current version."""
-    versions = list(BatchFolder(spark, folder).committed().values())
-    if not versions or not folders.exists(spark, f"{versions[-1]}/{kind}.json"):
+    version = BatchFolder(spark, folder).latest()
+    if version is None or not folders.exists(spark, f"{version}/{kind}.json"):
         raise InputError(f"there is no saved {kind} in {folder}")
     reader = spark.read.schema("path string, path_index double")
-    paths = PathIndex.of(reader.parquet(f"{versions[-1]}/path_index"))
-    return paths, json.loads(folders.read_text(spark, f"{versions[-1]}/{kind}.json"))
+    paths = PathIndex.of(reader.parquet(f"{version}/path_index"))
+    return paths, json.loads(folders.read_text(spark, f"{version}/{kind}.json"))

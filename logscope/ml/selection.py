@@ -1,6 +1,6 @@
 """Choose between settings of the error models, and see what the chosen ones rely on."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass, replace
 from itertools import product
 from statistics import fmean
@@ -13,11 +13,14 @@ from logscope.ml.evaluation import area_under_roc
 from logscope.ml.features import Points, usable_rows
 from logscope.ml.holdout import Holdout, Metrics, train_and_test, with_outcome_counts
 from logscope.ml.labels import SEED, with_fold, with_label
-from logscope.ml.logistic import Logistic
+from logscope.ml.logistic import LogisticFit, LogisticProblem, fit_logistic
 from logscope.ml.trees import BoostedTrees, Cells
 from logscope.ml.trials import position_of_best, run_each
 from logscope.operators.small_tables import small_table
 
+# Whether the hour is a feature, the penalty, and the fold that is held out.
+type Trial = tuple[bool, float, int]
+
 
 @dataclass(frozen=True)
 class CrossValidation:
@@ -38,19 +41,16 @@ def cross_validate_logistic(
     rows = with_fold(with_label(usable_rows(logs, HOUR_FEATURES)), folds, seed)
     points = Points.of(rows, HOUR_FEATURES, ["label", "fold"])
     classes = points.classes()
-    training = [points.having("fold", *set(range(folds)) - {fold}) for fold in range(folds)]
-    for part in training:
-        part.classes().require_both()
-
-    def fit(trial: tuple[bool, float, int]) -> tuple:
-        with_hour, penalty, fold = trial
-        features = HOUR_FEATURES if with_hour else BASE_FEATURES
-        found = Logistic(penalty).fit(training[fold], features, F.col("count")).coefficients
-        return (*trial, [found.get(name, 0.0) for name in HOUR_FEATURES])
+    for fold in range(folds):
+        points.having("fold", *set(range(folds)) - {fold}).classes().require_both()
 
     settings = list(product((False, True), penalties))
     trials = [(*setting, fold) for setting in settings for fold in range(folds)]
-    areas = _held_out_areas(points, run_each(spark, fit, trials))
+    # A fold's optimum lies a step or two from that of all rows, which is cheaper to reach.
+    overall = fit_logistic(points, [_problem(*setting) for setting in settings])
+    starts = [fit for fit in overall for _ in range(folds)]
+    fits = fit_logistic(points, [_problem(*trial) for trial in trials], starts)
+    areas = _held_out_areas(points, dict(zip(trials, fits)))
 
     means = []
     for setting in settings:
@@ -85,8 +85,8 @@ def tune_boosted_trees(
     """Measure each depth and number of trees on held-out requests; save the best by auc."""
     holdout = Holdout(logs, BASE_FEATURES)
     training = holdout.training
-    cells = Cells(training, BASE_FEATURES, F.col("count"))
-    learners = [BoostedTrees(trees=max(tree_counts), depth=depth) for depth in depths]
+    cells = Cells(training, BASE_FEATURES)
+    learners = [BoostedTrees(size=max(tree_counts), depth=depth) for depth in depths]
     by_depth = run_each(logs.sparkSession, lambda learner: learner.fit_in_stages(cells), learners)
     fits = [stages[trees - 1] for stages in by_depth for trees in tree_counts]
     reports = holdout.test(
@@ -121,16 +121,25 @@ def tree_feature_importance(logs: DataFrame, recipe: Recipe = RECIPES["trees"])
     return small_table(logs.sparkSession, rows, schema)
 
 
-def _held_out_areas(points: Points, fits: Sequence[tuple]) -> dict[tuple, float | None]:
+def _problem(with_hour: bool, penalty: float, fold: int | None = None) -> LogisticProblem:
+    features = HOUR_FEATURES if with_hour else BASE_FEATURES
+    return LogisticProblem(features, penalty, held_out_fold=fold)
+
+
+def _held_out_areas(points: Points, fits: Mapping[Trial, LogisticFit]) -> dict[Trial, float | None]:
     """Score every point by each fit that did not see its fold, and measure all fits at once."""
-    trial = ["with_hour", "penalty", "fold"]
+    keys = ["with_hour", "penalty", "fold"]
+    rows = [
+        (*trial, [fit.coefficients.get(name, 0.0) for name in HOUR_FEATURES])
+        for trial, fit in fits.items()
+    ]
     schema = "with_hour boolean, penalty double, fold int, coefficients array<double>"
-    one_row_per_fit = F.broadcast(small_table(points.table.sparkSession, fits, schema))
+    one_row_per_fit = F.broadcast(small_table(points.table.sparkSession, rows, schema))
     # The area depends only on the order of the scores, so the intercept is left out.
     score = sum(
         points.scaling.scaled(name) * F.col("coefficients")[place]
         for place, name in enumerate(HOUR_FEATURES)
     )
     outcomes = with_outcome_counts(points.table).join(one_row_per_fit, "fold")
-    areas = area_under_roc(outcomes.withColumn("score", score), trial).select(*trial, "auc")
-    return {tuple(key): area for *key, area in areas.collect()}
+    areas = area_under_roc(outcomes.withColumn("score", score), keys).select(*keys, "auc")
+    return {tuple(trial): area for *trial, area in areas.collect()}

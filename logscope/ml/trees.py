@@ -54,11 +54,13 @@ class BinGrid:
 
     def with_bins(self, rows: DataFrame) -> DataFrame:
         """Add the bin columns."""
-        return Bucketizer(
+        binned = Bucketizer(
             splitsArray=[[-math.inf, *cuts, math.inf] for cuts in self.cuts.values()],
             inputCols=list(self.cuts),
             outputCols=list(self.bin_counts),
         ).transform(rows)
+        # The cast drops Bucketizer's mark, which would make trees treat the bins as unordered.
+        return binned.withColumns({name: F.col(name).cast("int") for name in self.bin_counts})
 
     def cell(self) -> Column:
         """The cell's number, from the bin columns."""
@@ -95,8 +97,9 @@ class TreesFit:
 class Cells:
     """The weight of each class in each cell of a grid: all that trees need to know of a log."""
 
-    def __init__(self, points: Points, features: Sequence[str], weight: Column, bins: int = BINS):
-        self.grid = BinGrid.at_quantiles(points, features, bins)
+    def __init__(self, points: Points, features: Sequence[str], error_weight: float = 1.0):
+        self.grid = BinGrid.at_quantiles(points, features, BINS)
+        weight = F.col("count") * F.when(F.col("label") == 1, error_weight).otherwise(1.0)
         keys = [*self.grid.bin_counts, "label"]
         totals = self.grid.with_bins(points.table).groupBy(*keys).agg(F.sum(weight).alias("weight"))
         # At most two rows per cell, whatever the size of the log.
@@ -108,19 +111,18 @@ class Cells:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Settings of the ensemble."""
+    """The number of trees, their depth, and how much of each tree's correction is applied."""
 
-    trees: int = 20
+    size: int = 20
     depth: int = 5
     step: float = 0.1
 
-    def fit(self, points: Points, features: Sequence[str], weight: Column) -> TreesFit:
-        """Fit to labelled points, each of which counts as much as its weight."""
-        cells = Cells(points, features, weight)
+    def fit(self, cells: Cells) -> TreesFit:
+        """The whole ensemble."""
         model = self._boost(cells)
         probability = vector_to_array(F.col("probability"))[1]
         by_cell = sorted(model.transform(cells.everywhere).select("id", probability).collect())
-        importances = dict(zip(features, model.featureImportances.toArray().tolist()))
+        importances = dict(zip(cells.grid.cuts, model.featureImportances.toArray().tolist()))
         return TreesFit(cells.grid.cuts, [value for _, value in by_cell], importances)
 
     def fit_in_stages(self, cells: Cells) -> list[TreesFit]:
@@ -138,7 +140,7 @@ class BoostedTrees:
     def _boost(self, cells: Cells) -> GBTClassificationModel:
         return GBTClassifier(
             weightCol="weight",
-            maxIter=self.trees,
+            maxIter=self.size,
             maxDepth=self.depth,
             stepSize=self.step,
             maxBins=max(cells.grid.bin_counts.values()),

@@ -1,16 +1,22 @@
-"""DataFrames for the few rows of figures that a job has worked out."""
+"""A few rows of figures or settings that a job holds in Python, as part of a plan."""
 
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
-from logscope.functions.constants import array_constant
+from logscope.functions.constants import records_constant
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Like createDataFrame, but as a constant of the plan: reading it starts no Python workers."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.range(0, 1, 1, 1).select(F.inline(array_constant(records, ArrayType(struct))))
+    return spark.range(0, 1, 1, 1).select(F.inline(records_constant(rows, schema)))
+
+
+def under_each(rows: DataFrame, settings: Iterable[Sequence], schema: str) -> DataFrame:
+    """Every row once with the columns of each setting, so that one aggregation serves them all.
+
+    The values reach Spark's generated code as data. An iterative job therefore compiles its pass
+    once, whereas numbers written into the expressions would make new code for every iteration.
+    """
+    return rows.select("*", F.inline(records_constant(settings, schema)))

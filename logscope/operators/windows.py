@@ -1,218 +1,109 @@
 """Exact window functions for groups that are too large for one task.
 
 Spark sends each window partition to a single task, so one hot key, or a window over a whole table,
-runs on one core. BlockWindow cuts the sorted rows into blocks of about equal size, also in the
-middle of a group, evaluates the window per block and adds what lies beyond the block's cuts.
-
-    sorted rows   a a b b b b b b b b b b b c c d
-    blocks        [  0  ] [  1  ] [  2  ] [  3  ]
-    cuts                 0       1       2
-
-Only a group that a cut runs through, here b, needs anything from another block, and then only sums.
-
-The cuts come from a sample and are then constants. A row's block thus depends on nothing but the
-row, retried tasks agree with each other, and the sample affects the balance but never the result.
+runs on one core. These functions evaluate the window inside each block and add what lies beyond
+it. Only a group that a cut runs through needs anything from another block.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
-from itertools import accumulate, groupby
-from typing import NamedTuple
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
-from logscope.functions.constants import array_constant
-from logscope.operators.buckets import with_bucket
+from logscope.operators.blocks import BLOCK, KEY, UNCUT, Blocks
+
+GROUP, TIE = "_group", "_tie"
 
-ROWS_PER_BLOCK = 4_000_000
-MAX_BLOCKS = 30_000
-SAMPLES_PER_BLOCK = 400
-MAX_SAMPLES = 1_000_000
 
-KEY, BLOCK = "_key", "_block"
-# Added to a block's number, these give the numbers of its two cuts.
-LOWER, UPPER = -1, 0
+def with_rank(rows: DataFrame, blocks: Blocks, name: str, top: int | None = None) -> DataFrame:
+    """Add the SQL rank as a bigint; with top, keep only the rows up to that rank."""
+    marked = blocks.assign(rows).withColumns({GROUP: blocks.cut_group(), TIE: blocks.cut_tie()})
+    size = F.count("*")
+    tied = F.when(F.col(TIE) != UNCUT, _in_earlier_blocks(size, TIE)).otherwise(0)
+    carried = _with_carry(marked, [GROUP, TIE], {"_ahead": _in_earlier_blocks(size, GROUP) - tied})
 
+    rank, rank_in_block = F.col(name), F.rank().over(blocks.window())
+    if top is None:
+        local = blocks.one_per_task(carried).withColumn(name, rank_in_block)
+    else:
+        # Left to shuffle by itself, Spark applies the limit before the shuffle as well.
+        local = carried.where(f"_ahead < {top}").withColumn(name, rank_in_block).where(rank <= top)
+    ranked = local.select(*rows.columns, (rank + F.col("_ahead")).alias(name))
+    return ranked if top is None else ranked.where(rank <= top)
 
-class _Beyond(NamedTuple):
-    """A measure's sum beyond one cut of a row's block, over the rows that share its key prefix."""
 
-    side: int
-    prefix_length: int
-    measure: Column
+def with_trailing(
+    rows: DataFrame,
+    blocks: Blocks,
+    lookback: int,
+    columns: Callable[[WindowSpec], Mapping[str, Column]],
+) -> DataFrame:
+    """Add columns(window), whose frames reach back at most lookback rows and never ahead.
+
+    Each block borrows the end of the block before it, starting lookback sampled rows before the
+    cut. So the order must be unique, and the rows must be those that the blocks were cut from.
+    """
+    blocks = replace(blocks, step=max(blocks.step, lookback))
+    kept_and_lent, kept = F.expr("array(false, true)"), F.expr("array(false)")
+    copies = F.when(blocks.is_near_end(lookback), kept_and_lent).otherwise(kept)
+    overlapping = (
+        blocks.assign(rows)
+        .withColumn("_borrowed", F.explode(copies))
+        .withColumn(BLOCK, F.expr(f"{BLOCK} + int(_borrowed)"))
+    )
+    windowed = blocks.one_per_task(overlapping).withColumns(dict(columns(blocks.window())))
+    return windowed.where("NOT _borrowed").drop(KEY, BLOCK, "_borrowed")
+
+
+def block_sums(rows: DataFrame, blocks: Blocks, value: str, measures: Sequence[str]) -> DataFrame:
+    """One row per group and distinct value of the column that the order is made from.
+
+    It has the value's BLOCK, each integer measure's sum at the value, and running_<measure>, its
+    sum through the value from the start of the block.
+    """
+    return _run_through_blocks(_histogram(rows, blocks, value, measures), blocks, measures)
+
 
+def running_sums(rows: DataFrame, blocks: Blocks, value: str, measures: Sequence[str]) -> DataFrame:
+    """Like block_sums, but running from the start of the group, and with total_<measure>."""
+    whole_block = blocks.window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carry, results = {}, []
+    for name in measures:
+        own, before, outside = F.sum(name), f"_{name}_before", f"_{name}_outside"
+        carry[before] = _in_earlier_blocks(own, GROUP)
+        carry[outside] = F.sum(own).over(Window.partitionBy(GROUP)) - own
+        results.append((F.col(before) + F.col(f"running_{name}")).alias(f"running_{name}"))
+        results.append((F.col(outside) + own.over(whole_block)).alias(f"total_{name}"))
 
-class BlockWindow:
-    """A window specification together with the cuts that balance it over a table.
+    marked = _histogram(rows, blocks, value, measures).withColumn(GROUP, blocks.cut_group())
+    local = _run_through_blocks(_with_carry(marked, [GROUP], carry), blocks, measures)
+    return local.select(*blocks.order.partition_by, value, *measures, *results)
 
-    order_by takes numeric columns, ascending with nulls first. spread_ties_by lets rows that tie
-    in that order fall into different blocks. lookback is how many earlier rows trailing can see.
-    If the window will be applied to a filtered table, pass the unfiltered one and the filter as
-    among: it is then evaluated on the sample alone. blocks overrides the number of blocks, which
-    otherwise follows the row and core counts.
+
+def _histogram(rows: DataFrame, blocks: Blocks, value: str, measures: Sequence[str]) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in measures)
+    return blocks.assign(rows.groupBy(*blocks.order.partition_by, value).agg(*sums))
+
+
+def _run_through_blocks(histogram: DataFrame, blocks: Blocks, measures: Sequence[str]) -> DataFrame:
+    so_far = blocks.window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {f"running_{name}": F.sum(name).over(so_far) for name in measures}
+    return blocks.one_per_task(histogram.drop(KEY)).withColumns(running)
+
+
+def _with_carry(marked: DataFrame, marks: Sequence[str], carry: Mapping[str, Column]) -> DataFrame:
+    """Add figures that are aggregated per block and marks of the cut groups; 0 for other rows.
+
+    A block has two cuts, so the broadcast holds a few rows for each of at most MAX_BLOCKS blocks.
     """
+    keys = [BLOCK, *marks]
+    figures = (figure.alias(name) for name, figure in carry.items())
+    per_block = marked.where(F.col(GROUP) != UNCUT).groupBy(*keys).agg(*figures)
+    return marked.join(F.broadcast(per_block), keys, "left").fillna(0, list(carry))
+
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        *,
-        order_by: Sequence[Column],
-        partition_by: Sequence[str] = (),
-        spread_ties_by: Sequence[Column] = (),
-        lookback: int = 0,
-        among: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        blocks: int | None = None,
-    ):
-        group = _fingerprint(partition_by)
-        parts = [*group, *order_by, *spread_ties_by]
-        self._key = F.struct(*(part.alias(f"part{place}") for place, part in enumerate(parts)))
-        self._group_length, self._tie_length = len(group), len(group) + len(order_by)
-        self._partition_by = list(partition_by)
-        # A task's sort is quick when its first column decides, so a hash leads and not a string.
-        self._partition = Window.partitionBy(*group[:1], *partition_by, BLOCK)
-        self._window = self._partition.orderBy(*order_by)
-
-        sampled, blocks = _sample(rows, blocks)
-        keys = among(sampled).select(self._key.alias(KEY))
-        self._key_type = keys.schema[KEY].dataType
-        sample = sorted((key.asDict() for (key,) in keys.collect()), key=_sort_place)
-        step = max(math.ceil(len(sample) / blocks), lookback, 1)
-        self._cuts = sample[step::step]
-        self._lead_ins = sample[step - lookback :: step][: len(self._cuts)]
-
-    def rank(self, rows: DataFrame, name: str, top: int | None = None) -> DataFrame:
-        """Add the SQL rank as a bigint; with top, keep only the rows up to that rank."""
-        blocked = self._with_block(rows)
-        earlier, tied = self._sums_beyond(
-            blocked,
-            [_Beyond(LOWER, length, F.lit(1)) for length in (self._group_length, self._tie_length)],
-        )
-        blocked = blocked.withColumn("_ahead", earlier - tied)
-        rank, local_rank = F.col(name), F.rank().over(self._window)
-        if top is None:
-            local = self._spread(blocked).withColumn(name, local_rank)
-        else:
-            # Left to shuffle by itself, Spark applies the limit before the shuffle as well.
-            candidates = blocked.where(f"_ahead < {top}")
-            local = candidates.withColumn(name, local_rank).where(rank <= top)
-        ranked = local.select(*rows.columns, (rank + F.col("_ahead")).alias(name))
-        return ranked if top is None else ranked.where(rank <= top)
-
-    def block_sums(self, rows: DataFrame, value: str, measures: Sequence[str]) -> DataFrame:
-        """One row per group and distinct value of the column that the order is made from.
-
-        It has the value's BLOCK, each integer measure's sum at the value, and running_<measure>,
-        its sum through the value from the start of the block.
-        """
-        sums = (F.sum(name).alias(name) for name in measures)
-        histogram = self._with_block(rows.groupBy(*self._partition_by, value).agg(*sums))
-        so_far = self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        running = {f"running_{name}": F.sum(name).over(so_far) for name in measures}
-        return self._spread(histogram.drop(KEY)).withColumns(running)
-
-    def cumulative_sums(self, rows: DataFrame, value: str, measures: Sequence[str]) -> DataFrame:
-        """Like block_sums, but running from the start of the group, and with total_<measure>."""
-        wanted = [
-            _Beyond(side, self._group_length, F.col(name))
-            for name in measures
-            for side in (LOWER, UPPER)
-        ]
-        beyond = self._sums_beyond(self._with_block(rows), wanted)
-        sums = []
-        for name, before, after in zip(measures, beyond[::2], beyond[1::2], strict=True):
-            sums.append((before + F.col(f"running_{name}")).alias(f"running_{name}"))
-            sums.append((before + F.sum(name).over(self._partition) + after).alias(f"total_{name}"))
-        local = self.block_sums(rows, value, measures).withColumn(KEY, self._key)
-        return local.select(*self._partition_by, value, *measures, *sums)
-
-    def trailing(
-        self, rows: DataFrame, columns: Callable[[WindowSpec], Mapping[str, Column]]
-    ) -> DataFrame:
-        """Add columns(window), whose frames reach back at most lookback rows and never ahead.
-
-        Each block borrows the end of the block before it, starting lookback sampled rows before
-        the cut. So the order must be unique, and the rows must be those that the cuts came from.
-        """
-        lead_ins = array_constant(self._lead_ins, ArrayType(self._key_type))
-        is_lent = F.col(KEY) >= F.get(lead_ins, F.col(BLOCK))
-        copies = F.when(is_lent, F.expr("array(false, true)")).otherwise(F.expr("array(false)"))
-        overlapping = (
-            self._with_block(rows)
-            .withColumn("_borrowed", F.explode(copies))
-            .withColumn(BLOCK, F.expr(f"{BLOCK} + int(_borrowed)"))
-        )
-        windowed = self._spread(overlapping).withColumns(dict(columns(self._window)))
-        return windowed.where("NOT _borrowed").drop(KEY, BLOCK, "_borrowed")
-
-    def _with_block(self, rows: DataFrame) -> DataFrame:
-        return with_bucket(rows.withColumn(KEY, self._key), BLOCK, KEY, self._cuts)
-
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionById(len(self._cuts) + 1, F.col(BLOCK))
-
-    def _shares_prefix(self, side: int, length: int) -> Column:
-        """Whether the row's block has a cut on that side which starts like the row's key."""
-        if length == 0:
-            return F.expr(f"{BLOCK} + {side} NOT IN (-1, {len(self._cuts)})")
-        prefix = StructType(self._key_type.fields[:length])
-        starts = [{name: cut[name] for name in prefix.names} for cut in self._cuts]
-        at_cut = F.get(array_constant(starts, ArrayType(prefix)), F.expr(f"{BLOCK} + {side}"))
-        return at_cut.eqNullSafe(F.struct(*(f"{KEY}.{name}" for name in prefix.names)))
-
-    def _sums_beyond(self, blocked: DataFrame, wanted: Sequence[_Beyond]) -> list[Column]:
-        """Work out the wanted sums in one pass that collects one row per block."""
-        facing = {LOWER: UPPER, UPPER: LOWER}
-        shares = {
-            (side, length): self._shares_prefix(side, length)
-            for side in facing
-            for length in {each.prefix_length for each in wanted}
-        }
-        at_cut = (
-            F.sum(F.when(shares[facing[side], length], measure).otherwise(0))
-            for side, length, measure in wanted
-        )
-        by_block = {block: sums for block, *sums in blocked.groupBy(BLOCK).agg(*at_cut).collect()}
-        empty_block = [0] * len(wanted)
-        columns = []
-        for place, (side, length, _) in enumerate(wanted):
-            across = [
-                (_sort_place(cut)[:length], by_block.get(number - facing[side], empty_block)[place])
-                for number, cut in enumerate(self._cuts)
-            ]
-            direction = 1 if side == LOWER else -1
-            carried = array_constant(_sum_runs(across[::direction])[::direction], "array<bigint>")
-            amount = F.get(carried, F.expr(f"{BLOCK} + {side}"))
-            columns.append(F.when(shares[side, length], amount).otherwise(0))
-        return columns
-
-
-def _fingerprint(names: Sequence[str]) -> list[Column]:
-    """128 hash bits that stand for a group in the cuts, which keeps every cut a fixed size."""
-    parts = ", ".join(f"isnull({name}), {name}" for name in names)
-    return [F.expr(f"xxhash64({seed}, {parts})") for seed in (1, 2)] if names else []
-
-
-def _sample(rows: DataFrame, blocks: int | None) -> tuple[DataFrame, int]:
-    """A sample of bounded size, and the number of blocks that it is to be cut into."""
-    row_count = rows.count()
-    if blocks is None:
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        blocks = min(max(cores, row_count // ROWS_PER_BLOCK), MAX_BLOCKS)
-    fraction = min(blocks * SAMPLES_PER_BLOCK, MAX_SAMPLES) / max(row_count, 1)
-    return rows.sample(min(fraction, 1.0), seed=0), blocks
-
-
-def _sort_place(key: Mapping[str, float | None]) -> list[tuple[int, float]]:
-    """Spark's order: null first and NaN last."""
-    return [
-        (-1, 0) if part is None else (1, 0) if math.isnan(part) else (0, part)
-        for part in key.values()
-    ]
-
-
-def _sum_runs(entries: Sequence[tuple[list, int]]) -> list[int]:
-    """Running sums of the amounts that start again wherever the prefix changes."""
-    runs = groupby(entries, key=lambda entry: entry[0])
-    return [total for _, run in runs for total in accumulate(amount for _, amount in run)]
+def _in_earlier_blocks(per_block: Column, mark: str) -> Column:
+    """The sum of an aggregate over the blocks before this one, among rows with the same mark."""
+    earlier = Window.partitionBy(mark).orderBy(BLOCK).rangeBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(per_block).over(earlier), F.lit(0))

@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logscope.discovery import public_functions
 from logscope.plans import (
     clusters,
     error_models,
@@ -18,7 +19,7 @@ from logscope.plans import (
     users,
 )
 
-MODULES = (
+QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = public_functions(
     traffic,
     latency,
     trends,
@@ -31,14 +32,8 @@ MODULES = (
     scorers,
 )
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: function
-    for module in MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
-}
-
 
 def statement(name: str) -> str | None:
-    """The DuckDB statement of a query's result, if it has one."""
-    return getattr(inspect.getmodule(QUERIES[name]), f"{name.upper()}_SQL", None)
+    """The DuckDB statement of a query's result, if it has one. NAME_sql shares that of NAME."""
+    constant = f"{name.removesuffix('_sql').upper()}_SQL"
+    return getattr(inspect.getmodule(QUERIES[name]), constant, None)

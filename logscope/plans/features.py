@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logscope.ml import labels
 from logscope.ml.features import standardized_features
-from logscope.ml.path_index import number_paths
+from logscope.ml.path_index import count_paths, number_paths
 from logscope.plans.shared_sql import IS_ERROR, WEB_LOGS
 from logscope.sources.tables import read_logs
 
 
 def path_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """All paths numbered by popularity."""
-    return number_paths(read_logs(spark, data_dir))
+    return number_paths(count_paths(read_logs(spark, data_dir)))
 
 
 PATH_INDEX_SQL = """

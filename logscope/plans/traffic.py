@@ -123,6 +123,26 @@ def error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 ERROR_RATE_SQL = f"SELECT {ERROR_RATE} AS error_rate FROM {WEB_LOGS}"
 
 
+def requests_by_path_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site requests per path, answered in SQL over the view web_logs."""
+    return LogView(read_logs(spark, data_dir)).answer("requests_by_path")
+
+
+def requests_by_status_code_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site requests per status code, answered in SQL over the view web_logs."""
+    return LogView(read_logs(spark, data_dir)).answer("requests_by_status_code")
+
+
+def average_response_time_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The site's mean response time, answered in SQL over the view web_logs."""
+    return LogView(read_logs(spark, data_dir)).answer("average_response_time")
+
+
+def error_rate_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The site's error rate, answered in SQL over the view web_logs."""
+    return LogView(read_logs(spark, data_dir)).answer("error_rate")
+
+
 def graded_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request with its speed grade."""
     return grading.with_grade(read_logs(spark, data_dir)).select(GRADED_COLUMNS)

@@ -2,6 +2,9 @@
 
 WEB_LOG_FIELDS = ("timestamp", "user_id", "path", "status_code", "response_time_ms")
 REQUEST_LOG_FIELDS = ("timestamp", "method", "path", "status_code", "response_time_ms")
+# What most analyses need of either log.
+OUTCOME_FIELDS = ("path", "status_code", "response_time_ms")
+TIMED_OUTCOME_FIELDS = ("timestamp", *OUTCOME_FIELDS)
 
 WEB_LOG_SCHEMA = (
     "log_id bigint, timestamp timestamp, user_id string, path string, "

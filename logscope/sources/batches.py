@@ -29,13 +29,18 @@ class BatchFolder:
         names = folders.list_names(self.spark, f"{self.root}/_commits")
         return {int(name.split("-")[0]): f"{self.root}/{name}" for name in names}
 
+    def latest(self) -> str | None:
+        """The folder of the last finished batch, if there is one."""
+        return next(reversed(self.committed().values()), None)
+
     def next_number(self) -> int:
         """The number after that of the last finished batch."""
         return max(self.committed(), default=-1) + 1
 
     @contextmanager
-    def new_batch(self, number: int) -> Iterator[str]:
+    def new_batch(self, number: int | None = None) -> Iterator[str]:
         """Yield a folder to write to, which becomes visible if the with block succeeds."""
+        number = self.next_number() if number is None else number
         name = f"{number:012d}-{uuid.uuid4().hex[:12]}"
         yield f"{self.root}/{name}"
         folders.write_text(self.spark, f"{self.root}/_commits/{name}")
@@ -72,29 +77,31 @@ class KeyedTable:
             rows = unchanged.unionByName(self._latest(newer) if needed[2:] else newer)
         return rows.where("NOT removed").drop("removed", "batch")
 
-    def upsert(self, changes: DataFrame, number: int) -> None:
-        """Store a batch of changed rows, unless a batch of this number is stored already.
+    def upsert(self, changes: DataFrame, **companions: DataFrame) -> None:
+        """Store the next batch of changed rows. A true in their optional removed column deletes.
 
-        A row whose optional removed column is true deletes its key.
+        Companions are further tables to commit in the same step; batches.read finds them by name.
         """
-        if number not in self.batches.committed():
-            with self.batches.new_batch(number) as folder:
-                self.write_changes(changes, number, folder)
+        number = self.batches.next_number()
+        with self.batches.new_batch(number) as folder:
+            self._rows_to_store(changes, number).write.parquet(f"{folder}/rows")
+            for name, table in companions.items():
+                table.write.parquet(f"{folder}/{name}")
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that no new read will open, for the owner's own housekeeping."""
+        outdated = set(self.batches.committed().values()) - set(self._needed_folders())
+        return sorted(f"{batch}/rows" for batch in outdated)
 
-    def write_changes(self, changes: DataFrame, number: int, folder: str) -> None:
-        """Write into an open batch, for callers who commit other files along with the changes."""
+    def _rows_to_store(self, changes: DataFrame, number: int) -> DataFrame:
         if "removed" not in changes.columns:
             changes = changes.withColumn("removed", F.lit(False))
         rows = changes.withColumn("batch", F.lit(number).cast("long"))
         first = _first_covered(number)
         if first < number:
             rows = self._latest(self._rows(self._needed_folders(since=first)).unionByName(rows))
-        (rows if first else rows.where("NOT removed")).write.parquet(f"{folder}/rows")
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that no new read will open, for the owner's own housekeeping."""
-        outdated = set(self.batches.committed().values()) - set(self._needed_folders())
-        return sorted(f"{batch}/rows" for batch in outdated)
+        # A deletion has to be kept as long as an older folder may still hold its key.
+        return rows if first else rows.where("NOT removed")
 
     def _needed_folders(self, since: int = 0) -> list[str]:
         """The fewest batches that together stand for all from that number on, oldest first."""

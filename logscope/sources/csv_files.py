@@ -30,8 +30,8 @@ WHOLE_FILE_BYTES = 8 * 2**20
 # A file's id, a few column positions and at most the names of the needed columns.
 LAYOUT_BYTES = 128
 LINES_PER_CHUNK = 5000
-# With more than this per core, there are so many tasks that one long file holds up nobody.
-UNEVEN_BYTES_PER_CORE = 256 * 2**20
+# A table of more parts per core has so many tasks that one long file holds up nobody.
+UNEVEN_PARTS_PER_CORE = 4
 ONE_FILE_PER_TASK = {
     "spark.sql.files.maxPartitionBytes": "1t",
     "spark.sql.files.openCostInBytes": "1t",
@@ -46,12 +46,14 @@ class CsvFiles:
     contents has one row per file that is small enough to be a single value. Larger files are
     described by large_headers, with one row each, and large_lines, which many tasks read at once.
     With spread_lines, the lines of contents are dealt out in chunks before they are parsed.
+    on_disk tells that contents is a scan of the CSV files themselves.
     """
 
     contents: DataFrame
     large_headers: DataFrame | None = None
     large_lines: DataFrame | None = None
     spread_lines: bool = False
+    on_disk: bool = False
 
     @classmethod
     def from_table(cls, files: DataFrame) -> "CsvFiles":
@@ -60,9 +62,8 @@ class CsvFiles:
         Their lines are shuffled only if the table is small enough for one file to dominate it.
         """
         require_columns(files, *FILE_KEYS, "content")
-        size_in_bytes = files._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
         cores = files.sparkSession.sparkContext.defaultParallelism
-        is_uneven = size_in_bytes <= cores * UNEVEN_BYTES_PER_CORE
+        is_uneven = len(files.inputFiles()) <= cores * UNEVEN_PARTS_PER_CORE
         return cls(files.select(*FILE_KEYS, "content"), spread_lines=is_uneven)
 
     @classmethod
@@ -74,17 +75,17 @@ class CsvFiles:
         text = F.col("value")
         content = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
         small = spark.read.text(paths, wholetext=True).where(~is_large)
-        contents = small.select(*_file_keys(), content.alias("content"))
+        contents = small.select(*file_keys(), content.alias("content"))
         large = spark.read.text(paths, lineSep="\n").where(is_large)
         if large.isEmpty():
-            return cls(contents)
+            return cls(contents, on_disk=True)
         line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
         lines = large.where(~text.isin("", "\r")).select(
-            *_file_keys(),
+            *file_keys(),
             line.alias("line"),
             (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
         )
-        return cls(contents, _first_lines(lines), _later_lines(lines))
+        return cls(contents, _first_lines(lines), _later_lines(lines), on_disk=True)
 
     def ids(self) -> DataFrame:
         """The file_id of every file."""
@@ -98,6 +99,8 @@ class CsvFiles:
         headers = self.contents.selectExpr(*FILE_KEYS, f"{first_line('content')} AS header")
         if self.large_headers is not None:
             headers = headers.unionByName(self.large_headers)
+        if self.on_disk:
+            headers = _with_zero_byte_files(headers, self.contents.inputFiles())
         return _with_layout(headers, (), needed).select(*FILE_KEYS, "header", "missing_columns")
 
     def lines(self, columns: Sequence[str], needed: Sequence[str] | None = None) -> DataFrame:
@@ -139,6 +142,12 @@ class CsvFiles:
         return chunks.selectExpr(*layout, "explode(chunk) AS line")
 
 
+def file_keys() -> list[Column]:
+    """For rows of a file source: the file_id and file_name of the file that they come from."""
+    path = F.col("_metadata.file_path")
+    return [F.xxhash64(path).alias("file_id"), F.col("_metadata.file_name").alias("file_name")]
+
+
 def has_all_columns() -> Column:
     """For rows of CsvFiles.files and CsvFiles.lines: whether the header lacks nothing."""
     return F.col("missing_columns") == ""
@@ -157,9 +166,12 @@ def _with_layout(files: DataFrame, columns: Sequence[str], needed: Sequence[str]
     return computed_once(described, "missing_columns")
 
 
-def _file_keys() -> list[Column]:
-    path = F.col("_metadata.file_path")
-    return [F.xxhash64(path).alias("file_id"), F.col("_metadata.file_name").alias("file_name")]
+def _with_zero_byte_files(headers: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """Spark's readers give no row for a file without bytes, so add those from the listing."""
+    by_name = {path.rpartition("/")[2]: path for path in paths}
+    listed = headers.sparkSession.createDataFrame(by_name.items(), "file_name string, path string")
+    file_id = F.coalesce("file_id", F.xxhash64("path")).alias("file_id")
+    return headers.join(listed, "file_name", "full").select(file_id, "file_name", "header")
 
 
 def _first_lines(lines: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from logscope.operators.numbering import numbered
 from logscope.operators.reuse import materialize
 from logscope.schemas import REQUEST_LOG_FIELDS, WEB_LOG_FIELDS
 from logscope.sources.csv_files import CsvFiles, has_all_columns
+from logscope.sources.partitioned import read_dataset
 from logscope.sources.prepare import type_logs
 from logscope.sources.request_log import RequestLog
 
@@ -68,13 +69,11 @@ class LogFiles:
         """The files one by one, for jobs that set the unusable ones aside instead of failing."""
         return CsvFiles.from_paths(self.spark, self.path)
 
-    def _is_parquet(self) -> bool:
-        suffix = self.path.rstrip("/").rpartition(".")[2]
-        return (self.file_format or suffix) == "parquet"
-
-    def _typed(self, columns: Sequence[str], needed: Sequence[str]) -> DataFrame:
+    def untyped(self, columns: Sequence[str], needed: Sequence[str] | None = None) -> DataFrame:
+        """The columns as the files have them. By default all of them are needed."""
+        needed = columns if needed is None else needed
         if self._is_parquet():
-            stored = self.spark.read.parquet(self.path)
+            stored = read_dataset(self.spark, self.path)
             require_columns(stored, *needed)
             absent = set(columns) - set(stored.columns)
             raw = stored.withColumns({name: F.lit(None).cast("string") for name in absent})
@@ -82,4 +81,11 @@ class LogFiles:
             lines = self.csv_files().lines(columns, needed)
             lack = F.format_string(f"{MISSING_COLUMNS} in %s: %s", "file_name", "missing_columns")
             raw = require_of_rows(lines, has_all_columns(), lack)
-        return type_logs(raw.select(*columns), strict=self.strict)
+        return raw.select(*columns)
+
+    def _typed(self, columns: Sequence[str], needed: Sequence[str]) -> DataFrame:
+        return type_logs(self.untyped(columns, needed), strict=self.strict)
+
+    def _is_parquet(self) -> bool:
+        suffix = self.path.rstrip("/").rpartition(".")[2]
+        return (self.file_format or suffix) == "parquet"

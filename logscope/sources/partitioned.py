@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logscope import folders
-from logscope.errors import InputError, require_columns
+from logscope.errors import require_columns
+from logscope.sources.batches import BatchFolder
 
 SALTS = 16
 
@@ -27,37 +28,37 @@ def append_partitioned(rows: DataFrame, folder: str, column: str, salts: int = S
 
     Each value's rows are dealt into salts groups. Fewer groups make fewer files of a rare value.
     """
-    appending(_writer(rows, column, salts)).parquet(folder)
+    appending(_writer(rows, column, salts)).parquet(current_folder(rows.sparkSession, folder))
 
 
 def replace_partitioned(rows: DataFrame, folder: str, column: str) -> None:
-    """Make the rows the whole content of the dataset in the folder.
+    """Make the rows the whole content of the dataset in the folder, whatever it held before.
 
-    A folder that holds anything but a partitioned dataset is refused, and so is the one that the
-    rows are read from. A mistyped path therefore destroys nothing.
+    They are written as a new numbered version, which takes over once it is complete. A failed run
+    therefore leaves the earlier dataset readable, and a mistyped path destroys nothing.
     """
-    names = folders.list_names(rows.sparkSession, folder)
-    foreign = [name for name in names if not _belongs_to_dataset(name)]
-    if foreign:
-        raise InputError(f"will not replace {folder}: {foreign[0]} is not part of a dataset")
-    inside = f"{folders.full_uri(rows.sparkSession, folder)}/"
-    if names and any(path.startswith(inside) for path in rows.inputFiles()):
-        raise InputError(f"will not replace {folder}: the new rows are read from it")
-    # Static mode also drops the partitions that the new rows do not have.
-    writer = _writer(rows, column, SALTS).option("partitionOverwriteMode", "static")
-    writer.mode("overwrite").parquet(folder)
+    writer = _writer(rows, column, SALTS)
+    with BatchFolder(rows.sparkSession, folder).new_batch() as version:
+        writer.parquet(version)
+
+
+def current_folder(spark: SparkSession, folder: str) -> str:
+    """Where the partitions are: in the latest version, or in the folder if it has no versions."""
+    return BatchFolder(spark, folder).latest() or folder
 
 
 def read_dataset(
     spark: SparkSession, folder: str, schema: StructType | str | None = None
 ) -> DataFrame:
     """The whole dataset. A schema is needed if it may be empty, and saves inferring one."""
-    return (spark.read if schema is None else spark.read.schema(schema)).parquet(folder)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(current_folder(spark, folder))
 
 
 def read_if_present(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame | None:
     """The whole dataset, or None as long as no rows have been written to it."""
-    has_data = any(not name.startswith(("_", ".")) for name in folders.list_names(spark, folder))
+    names = folders.list_names(spark, current_folder(spark, folder))
+    has_data = any(not name.startswith(("_", ".")) for name in names)
     return read_dataset(spark, folder, schema) if has_data else None
 
 
@@ -77,7 +78,3 @@ def _writer(rows: DataFrame, column: str, salts: int) -> DataFrameWriter:
     require_columns(rows, column)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     return salted.hint("rebalance", column, "_salt").drop("_salt").write.partitionBy(column)
-
-
-def _belongs_to_dataset(name: str) -> bool:
-    return "=" in name or name.startswith(("_SUCCESS", "_temporary", ".spark-staging-"))

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from logscope.operators.joins import unseen
 from logscope.operators.reuse import cached
 from logscope.schemas import REQUEST_LOG_FIELDS, REQUEST_LOG_SCHEMA
-from logscope.sources.batches import BatchFolder
-from logscope.sources.csv_files import CsvFiles, has_all_columns
+from logscope.sources.batches import KeyedTable
+from logscope.sources.csv_files import CsvFiles, file_keys, has_all_columns
 from logscope.sources.prepare import type_logs
 from logscope.sources.tables import FILES_PER_BATCH
 from logscope.streaming.running import start_stream
@@ -20,19 +20,23 @@ LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, conten
 
 
 class RequestCapture:
-    """The captured calls and the list of files seen so far, which each batch commits together."""
+    """The captured calls and the list of files seen so far, which each batch commits together.
+
+    A batch loads only files that the list lacks, so repeating one after a stop adds nothing.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._batches = BatchFolder(spark, folder)
+        self._folder = folder
+        self._files = KeyedTable(spark, folder, FILES_SCHEMA, ["file_id"])
 
     def calls(self) -> DataFrame:
         """One typed row per data line, with its file_id."""
-        return self._batches.read("calls", CALLS_SCHEMA)
+        return self._files.batches.read("calls", CALLS_SCHEMA)
 
     def files(self) -> DataFrame:
         """Every file that has arrived, with its header."""
-        return self._batches.read("files", FILES_SCHEMA)
+        return self._files.read()
 
     def set_aside(self) -> DataFrame:
         """The files that added nothing because their header lacks a column."""
@@ -46,32 +50,30 @@ class RequestCapture:
         Only the names are streamed, so that a large file can be read by many tasks.
         """
         reader = self._spark.readStream.format("binaryFile").schema(LISTING_SCHEMA)
-        names = reader.option("maxFilesPerTrigger", files_per_batch).load(landing).select("path")
+        listing = reader.option("maxFilesPerTrigger", files_per_batch).load(landing)
 
-        def load(batch: DataFrame, number: int) -> None:
-            paths = [_literal_pattern(row.path) for row in batch.collect()]
-            if paths and number not in self._batches.committed():
-                self._store(CsvFiles.from_paths(batch.sparkSession, paths), number)
+        def load(batch: DataFrame, _number: int) -> None:
+            paths = [_literal_pattern(row.path) for row in self._new_among(batch).collect()]
+            if paths:
+                self._store(CsvFiles.from_paths(batch.sparkSession, paths))
 
-        return start_stream(names, load, self._batches.root, interval)
+        return start_stream(listing.select(*file_keys(), "path"), load, self._folder, interval)
 
     def start_from_rows(self, files: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of file_id, file_name and content in which a file may come again."""
 
-        def load(batch: DataFrame, number: int) -> None:
-            committed = self._batches.committed()
-            if number not in committed:
-                fresh = unseen(batch, self.files() if committed else None, "file_id")
-                with cached(fresh):
-                    self._store(CsvFiles.from_table(fresh), number)
+        def load(batch: DataFrame, _number: int) -> None:
+            with cached(self._new_among(batch)) as fresh:
+                self._store(CsvFiles.from_table(fresh))
+
+        return start_stream(files, load, self._folder, interval)
 
-        return start_stream(files, load, self._batches.root, interval)
+    def _new_among(self, files: DataFrame) -> DataFrame:
+        return unseen(files, self.files() if self._files.batches.latest() else None, "file_id")
 
-    def _store(self, files: CsvFiles, number: int) -> None:
+    def _store(self, files: CsvFiles) -> None:
         calls = type_logs(files.records(REQUEST_LOG_FIELDS)).drop("file_name")
-        with self._batches.new_batch(number) as folder:
-            calls.write.parquet(f"{folder}/calls")
-            files.files(REQUEST_LOG_FIELDS).write.parquet(f"{folder}/files")
+        self._files.upsert(files.files(REQUEST_LOG_FIELDS), calls=calls)
 
 
 def _literal_pattern(path: str) -> str:

@@ -36,16 +36,11 @@ def start_moving_averages(
     table = _table(logs.sparkSession, folder)
 
     def publish(batch: DataFrame, number: int) -> None:
-        arrived = _by_path(batch)
-        if number == 0:
-            table.upsert(_with_figures(arrived), number)
-            return
-        with cached(arrived):
-            # Counting fills the cache, so that Spark knows its size when it plans the join.
-            arrived.count()
-            stored = table.read().select(arrived.columns)
-            touched = join_null_safe(stored, arrived.select("path"), ["path"], "left_semi")
-            table.upsert(_with_figures(_merged(touched.unionByName(arrived))), number)
+        committed = table.batches.committed()
+        if not committed:
+            table.upsert(_with_figures(_by_path(batch)))
+        elif number not in committed:
+            _merge_into(table, _by_path(batch))
 
     timed = rows_with(logs, "timestamp").select("path", *REQUEST)
     return start_stream(timed, publish, folder, interval)
@@ -55,6 +50,15 @@ def _table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, SCHEMA, ["path"])
 
 
+def _merge_into(table: KeyedTable, arrived: DataFrame) -> None:
+    with cached(arrived):
+        # Counting fills the cache, so that Spark knows its size when it plans the join.
+        arrived.count()
+        stored = table.read().select(arrived.columns)
+        touched = join_null_safe(stored, arrived.select("path"), ["path"], "left_semi")
+        table.upsert(_with_figures(_merged(touched.unionByName(arrived))))
+
+
 def _by_path(batch: DataFrame) -> DataFrame:
     # A sort is quick when its first column decides, so a hash leads and not a string.
     of_path = Window.partitionBy(F.xxhash64("path"), "path")

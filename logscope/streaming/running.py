@@ -51,6 +51,6 @@ def start_upserts(
             # The batch is stored, but Spark rebuilds its state only if every row is read.
             batch.write.format("noop").mode("append").save()
         else:
-            table.upsert(to_changes(batch), number)
+            table.upsert(to_changes(batch))
 
     return start_stream(updates, publish, table.batches.root, interval)

@@ -6,16 +6,22 @@ import pytest
 from logscope.session import build_session
 from tests import odd_tables
 
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # All cores, and a second attempt for a failed task, as a cluster would give it.
+            "spark.master": "local[*,2]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            # The tables are tiny, so buffers of the usual size would take most of the time.
+            # The tables are tiny, so thorough compiling and large buffers would take most time.
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.buffer.pageSize": "1m",
             "spark.broadcast.blockSize": "128k",
             # Far from UTC, off the full hour and with daylight saving: no result may notice.
@@ -50,3 +56,9 @@ def odd_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return odd_tables.write(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["small_dir", "odd_dir"])
+def data_dir(request) -> str:
+    """Runs a test on realistic tables and on awkward ones."""
+    return request.getfixturevalue(request.param)

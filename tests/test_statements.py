@@ -1,13 +1,31 @@
-"""Every query that SQL can state returns what its statement returns."""
+"""Every query that SQL can state returns what its statement returns, by a plan that scales."""
+
+import re
 
 import pytest
 
 from logscope.plans.catalog import QUERIES, statement
-from tests.compare import assert_same_table, duck
+from tests.compare import assert_same_table, duck, physical_plan, rows
+
+ALL_PAIRS = "CartesianProduct|NestedLoopJoin"
+ROW_BY_ROW_PYTHON = "BatchEvalPython"
+ONE_TASK_FOR_ALL_ROWS = r"Exchange SinglePartition.*\n(?!.*Aggregate\(keys=\[\])"
 
 
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement(name)])
 def test_query_matches_its_statement(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
-    assert_same_table(QUERIES[name](spark, data_dir), duck(data_dir, statement(name)))
+    result = QUERIES[name](spark, data_dir)
+    plan = physical_plan(result)
+    assert not re.findall(f"{ALL_PAIRS}|{ROW_BY_ROW_PYTHON}|{ONE_TASK_FOR_ALL_ROWS}", plan)
+    assert_same_table(result, duck(data_dir, statement(name)))
+
+
+@pytest.mark.parametrize(
+    "name", ["web_log_report", "web_log_sql_report", "web_log_cached_report", "request_log_report"]
+)
+def test_each_section_of_a_report_comes_busiest_first(spark, small_dir, name):
+    result = QUERIES[name](spark, small_dir)
+    order = [(row[0], -row[result.columns.index("count")]) for row in rows(result)]
+    assert order == sorted(order)
