@@ -25,7 +25,8 @@ def compact_request_logs(files: CsvFiles, folder: str) -> None:
     stored = read_if_present(spark, folder, SCHEMA)
     if stored is not None:
         lines = lines.exceptAll(stored.join(files.ids(), "file_id", "left_semi"))
-    append_partitioned(lines, folder, "day", salts=1)
+    # Rebalancing gathers a small day into one file and splits a large one over several tasks.
+    append_partitioned(lines.hint("rebalance", "day"), folder, "day")
 
 
 def compacted_days(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Models that predict whether a request fails, and the four standard recipes for them."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,7 +91,7 @@ RECIPES = {
 
 
 def fit_recipes(
-    recipes: Sequence[Recipe], points: Points, weigh_by: ClassCounts | None = None
+    recipes: Collection[Recipe], points: Points, weigh_by: ClassCounts | None = None
 ) -> list[ErrorModel]:
     """Train on labelled points. Class weights come from their counts, or from weigh_by."""
     points.classes().require_both()

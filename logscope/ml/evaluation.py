@@ -161,6 +161,20 @@ def threshold_sweep(outcomes: DataFrame, by: Sequence[str] = BY_SCORER) -> DataF
     return sweep.withColumn("is_best", F.row_number().over(best_first) == 1)
 
 
+def calibration(outcomes: DataFrame, by: Sequence[str] = BY_SCORER, bands: int = 10) -> DataFrame:
+    """Per band of scores between 0 and 1: the mean score beside the share that really failed.
+
+    Scores can be read as chances only where the two agree.
+    """
+    requests = F.col("positives") + F.col("negatives")
+    band = F.floor(F.least(F.greatest("score", F.lit(0)) * bands, F.lit(bands - 1)))
+    return outcomes.groupBy(*by, (band / bands).alias("band_start")).agg(
+        F.sum(requests).alias("count"),
+        (F.sum(F.col("score") * requests) / F.sum(requests)).alias("mean_score"),
+        (F.sum("positives") / F.sum(requests)).alias("error_rate"),
+    )
+
+
 def missed_errors(
     scored: DataFrame, logs: DataFrame, threshold: float = 0.5, lower_threshold: float = 0.3
 ) -> DataFrame:

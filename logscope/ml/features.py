@@ -87,7 +87,7 @@ class Points:
         for_learning = F.col("split") == "train" if is_split else F.lit(True)
         by_path = materialize(count_points(rows, features, parts_by))
         path_counts = by_path.where(for_learning).groupBy("path").agg(F.sum("count").alias("count"))
-        paths = PathIndex.of(number_paths(path_counts))
+        paths = PathIndex(number_paths(path_counts))
         table = materialize(paths.attach(by_path).drop("path"))
 
         parts = feature_totals(table, features, parts_by)
@@ -150,7 +150,7 @@ def standardized_features(
     variances = (F.var_pop(name).alias(f"{name}_variance") for name in others)
     by_path = number_paths(count_paths(usable, *means, *variances))
     scaling = Scaling.learn(by_path, features, feature_totals(by_path, features))
-    scaled = scaling.with_scaled(PathIndex.of(by_path).attach(usable), features)
+    scaled = scaling.with_scaled(PathIndex(by_path).attach(usable), features)
     return scaled.select("log_id", *map(scaled_name, features))
 
 

@@ -1,13 +1,13 @@
 """Train error models on some requests and measure them on others."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.ml.error_model import RECIPES, ErrorModel, Recipe, fit_recipes, labelled_points
-from logscope.ml.evaluation import area_under_roc, confusion
+from logscope.ml.evaluation import area_under_roc, calibration, confusion
 from logscope.ml.features import Points, count_points, usable_rows, with_features
 from logscope.ml.labels import SEED, with_label, with_split
 from logscope.operators.joins import unseen
@@ -74,19 +74,19 @@ class Holdout:
     def __init__(self, logs: DataFrame, features: Sequence[str], seed: int = SEED):
         rows = with_split(with_label(usable_rows(logs, features)), seed=seed)
         points = Points.of(rows, features, ["label", "split"])
-        self.training, self._tests = (points.having("split", side) for side in ("train", "test"))
+        self.training, self.tests = (points.having("split", side) for side in ("train", "test"))
         self.training.classes().require_both()
         self._classes = points.classes()
         requests = with_features(rows, points.paths, features)
         self._requests = requests.withColumn("weight", self._classes.balancing_weight())
 
-    def train(self, recipes: Sequence[Recipe]) -> list[ErrorModel]:
+    def train(self, recipes: Collection[Recipe]) -> list[ErrorModel]:
         """Fit each recipe to the training requests."""
         return fit_recipes(recipes, self.training, self._classes)
 
     def test(self, models: Sequence[ErrorModel]) -> list[ModelReport]:
         """Measure each model on the test requests."""
-        results = measure(models, self._tests.table)
+        results = measure(models, self.tests.table)
         return [ModelReport(*pair, self._requests) for pair in zip(models, results)]
 
 
@@ -96,13 +96,20 @@ def train_and_test(logs: DataFrame, *recipes: Recipe, seed: int = SEED) -> list[
     return holdout.test(holdout.train(recipes))
 
 
+def held_out_calibration(logs: DataFrame, recipes: Mapping[str, Recipe] = RECIPES) -> DataFrame:
+    """Per recipe and band of probabilities, how many held-out requests really failed."""
+    holdout = Holdout(logs, _all_features(recipes.values()))
+    models = dict(zip(recipes, holdout.train(recipes.values())))
+    return calibration(model_outcomes(models, holdout.tests.table), ["model"])
+
+
 def backtest(
     history: DataFrame, later: DataFrame, recipes: Mapping[str, Recipe] = RECIPES
 ) -> DataFrame:
     """Train each recipe on all of history and measure it on the later requests that are new."""
-    features = _all_features(list(recipes.values()))
+    features = _all_features(recipes.values())
     points = labelled_points(history, features)
-    models = fit_recipes(list(recipes.values()), points)
+    models = fit_recipes(recipes.values(), points)
 
     fresh = with_label(usable_rows(unseen(later, history, "log_id"), features))
     tests = materialize(points.paths.attach(count_points(fresh, features, ["label"])).drop("path"))
@@ -117,16 +124,7 @@ def metrics_table(spark: SparkSession, by_model: Mapping[str, Metrics]) -> DataF
 
 def measure(models: Sequence[ErrorModel], points: DataFrame) -> list[Metrics]:
     """The exact metrics of several models on a table of labelled points, in shared passes."""
-    verdicts = []
-    for number, model in enumerate(models):
-        points = model.predict(points, f"model{number}_")
-        score, threshold = F.col(f"model{number}_probability"), F.lit(model.threshold)
-        verdicts.append(F.struct(score.alias("score"), threshold.alias("threshold")))
-    outcomes = (
-        with_outcome_counts(points)
-        .select("positives", "negatives", F.posexplode(F.array(verdicts)).alias("model", "verdict"))
-        .select("model", "verdict.*", "positives", "negatives")
-    )
+    outcomes = model_outcomes(dict(enumerate(models)), points)
     matrices = confusion(outcomes, ["model"], F.col("threshold"))
     results = {
         row.model: Metrics(row.total, row.positives, row.auc, row.accuracy, row.false_negatives)
@@ -135,11 +133,22 @@ def measure(models: Sequence[ErrorModel], points: DataFrame) -> list[Metrics]:
     return [results.get(number, Metrics()) for number in range(len(models))]
 
 
+def model_outcomes(models: Mapping[str | int, ErrorModel], points: DataFrame) -> DataFrame:
+    """Each labelled point once per model: model, score, threshold, positives and negatives."""
+    verdicts = []
+    for number, (name, model) in enumerate(models.items()):
+        points = model.predict(points, f"model{number}_")
+        score = F.col(f"model{number}_probability")
+        verdicts.append(F.struct(F.lit(name), score.alias("score"), F.lit(model.threshold)))
+    by_model = F.inline(F.array(verdicts)).alias("model", "score", "threshold")
+    return with_outcome_counts(points).select(by_model, "positives", "negatives")
+
+
 def with_outcome_counts(points: DataFrame) -> DataFrame:
     """Turn label and count into the positives and negatives that the evaluation measures take."""
     errors = F.col("count") * F.col("label").cast("long")
     return points.withColumns({"positives": errors, "negatives": F.col("count") - errors})
 
 
-def _all_features(recipes: Sequence[Recipe]) -> tuple[str, ...]:
+def _all_features(recipes: Collection[Recipe]) -> tuple[str, ...]:
     return tuple(dict.fromkeys(name for recipe in recipes for name in recipe.features))

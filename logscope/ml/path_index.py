@@ -4,19 +4,14 @@ MLlib's StringIndexer gives the same numbers, but keeps all labels in one JVM. T
 grows with the log, so here the index stays a table.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logscope.errors import require_columns
-from logscope.operators.joins import BROADCAST_BYTES
+from logscope.operators.lookup import Lookup
 from logscope.operators.numbering import numbered
 from logscope.sources.prepare import rows_with
 
-ENTRY_OVERHEAD_BYTES = 64
-POPULAR_PATH_BYTES = 256
-
 
 def count_paths(logs: DataFrame, *aggregates: Column) -> DataFrame:
     """path, count and any further aggregates over a path's requests."""
@@ -30,36 +25,18 @@ def number_paths(counts: DataFrame) -> DataFrame:
     return positions.withColumn("path_index", F.col("path_index").cast("double"))
 
 
-@dataclass(frozen=True)
 class PathIndex:
-    """A table of path and path_index with its measured size."""
+    """A table that number_paths made, ready to be applied to requests."""
 
-    table: DataFrame
-    size: int
-    size_in_bytes: int
+    SCHEMA = "path string, count bigint, path_index double"
 
-    @classmethod
-    def of(cls, table: DataFrame) -> "PathIndex":
-        """Measure a table that number_paths made."""
-        entry_bytes = F.octet_length("path") + ENTRY_OVERHEAD_BYTES
-        size, size_in_bytes = table.agg(F.count("*"), F.sum(entry_bytes)).first()
-        return cls(table.select("path", "path_index"), size, size_in_bytes or 0)
+    def __init__(self, table: DataFrame):
+        self.table = table.select("path", "count", "path_index")
+        self._lookup = Lookup(self.table, "path", "path_index")
+        self.size = self._lookup.entries
 
-    def attach(self, logs: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    def attach(self, logs: DataFrame) -> DataFrame:
         """Add path_index. Unknown paths share the next free number; a null path gets null."""
-        if self.size_in_bytes <= broadcast_bytes:
-            joined = logs.join(F.broadcast(self.table), "path", "left")
-        else:
-            joined = self._join_in_two_parts(logs, broadcast_bytes)
         next_free = F.when(F.col("path").isNotNull(), float(self.size))
-        return joined.select(*logs.columns, F.coalesce("path_index", next_free).alias("path_index"))
-
-    def _join_in_two_parts(self, logs: DataFrame, broadcast_bytes: int) -> DataFrame:
-        """Broadcast as many popular paths as surely fit; shuffle only the requests for the rest."""
-        room = broadcast_bytes // (POPULAR_PATH_BYTES + ENTRY_OVERHEAD_BYTES)
-        is_popular = (F.col("path_index") < room) & (F.octet_length("path") <= POPULAR_PATH_BYTES)
-        looked_up = logs.join(F.broadcast(self.table.where(is_popular)), "path", "left")
-        is_settled = F.col("path_index").isNotNull() | F.col("path").isNull()
-        rest = looked_up.where(~is_settled).drop("path_index")
-        rare = self.table.where(~is_popular).hint("merge")
-        return looked_up.where(is_settled).unionByName(rest.join(rare, "path", "left"))
+        indexed = self._lookup.attach(logs)
+        return indexed.withColumn("path_index", F.coalesce("path_index", next_free))

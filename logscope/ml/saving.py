@@ -23,6 +23,5 @@ def load_model(spark: SparkSession, folder: str, kind: str) -> tuple[PathIndex,
     version = BatchFolder(spark, folder).latest()
     if version is None or not folders.exists(spark, f"{version}/{kind}.json"):
         raise InputError(f"there is no saved {kind} in {folder}")
-    reader = spark.read.schema("path string, path_index double")
-    paths = PathIndex.of(reader.parquet(f"{version}/path_index"))
+    paths = PathIndex(spark.read.schema(PathIndex.SCHEMA).parquet(f"{version}/path_index"))
     return paths, json.loads(folders.read_text(spark, f"{version}/{kind}.json"))

@@ -98,8 +98,6 @@ class Blocks:
 
         If there is one, then one of the two cuts around the row's block starts that way as well.
         """
-        if parts == 0:
-            return F.lit(0)
         prefix_type = StructType(self.key_type.fields[:parts])
         prefixes = [cut[:parts] for cut in self.cuts]
         seen = {}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logscope.folders import new_work_folder
 from logscope.ml import selection
 from logscope.ml.error_model import RECIPES, ErrorModel, coefficient_table
-from logscope.ml.holdout import backtest, metrics_table, train_and_test
+from logscope.ml.holdout import backtest, held_out_calibration, metrics_table, train_and_test
 from logscope.ml.scoring import read_scores, store_scores
 from logscope.sources.tables import read_logs
 
@@ -60,6 +60,11 @@ def error_model_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, samples)
 
 
+def error_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each error model's probabilities match how often held-out requests really fail."""
+    return held_out_calibration(read_logs(spark, data_dir))
+
+
 def error_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four error models measured on requests that arrived after their training data."""
     return backtest(read_logs(spark, data_dir), read_logs(spark, data_dir, "new_web_logs"))

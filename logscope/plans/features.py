@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logscope.ml import labels
+from logscope.ml.drift import feature_drift
 from logscope.ml.features import standardized_features
 from logscope.ml.path_index import count_paths, number_paths
-from logscope.plans.shared_sql import IS_ERROR, WEB_LOGS
+from logscope.plans.shared_sql import DELIVERED_LOGS, IS_ERROR, WEB_LOGS
 from logscope.sources.tables import read_logs
 
 
@@ -66,3 +67,30 @@ BALANCED_CLASS_WEIGHTS_SQL = f"""
     SELECT log_id, label, count(*) OVER (PARTITION BY label) AS class_count,
            count(*) OVER () / (2 * nullif(class_count, count(*) OVER ())) AS weight
     FROM (SELECT log_id, {IS_ERROR}::DOUBLE AS label FROM {WEB_LOGS})"""
+
+
+def new_log_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far hours, statuses and response times of the new delivery have moved from the log's."""
+    delivery = read_logs(spark, data_dir, "new_web_logs").dropDuplicates(["log_id"])
+    return feature_drift(read_logs(spark, data_dir), delivery)
+
+
+NEW_LOG_FEATURE_DRIFT_SQL = f"""
+    WITH banded AS (
+        SELECT is_new, unnest(['hour', 'status_code', 'response_time_ms']) AS feature,
+               unnest([hour(timestamp),
+                       CASE WHEN status_code BETWEEN 100 AND 599 THEN status_code // 100 END,
+                       CASE WHEN response_time_ms <= 0 THEN 0 ELSE length(bin(response_time_ms)) END
+                      ]) AS band
+        FROM (SELECT false AS is_new, * FROM {WEB_LOGS}
+              UNION ALL SELECT true, * FROM {DELIVERED_LOGS})),
+    shares AS (
+        SELECT *, (old + 0.5) / sum(old + 0.5) OVER (PARTITION BY feature) AS old_share,
+               (new + 0.5) / sum(new + 0.5) OVER (PARTITION BY feature) AS new_share
+        FROM (SELECT feature, count(*) FILTER (NOT is_new) AS old, count(*) FILTER (is_new) AS new
+              FROM banded GROUP BY feature, band))
+    SELECT feature, sum(old)::BIGINT AS history_rows, sum(new)::BIGINT AS delivery_rows,
+           sum((new_share - old_share) * ln(new_share / old_share)) AS stability_index,
+           CASE WHEN stability_index < 0.1 THEN 'stable' WHEN stability_index < 0.25 THEN 'slight'
+                ELSE 'strong' END AS shift
+    FROM shares GROUP BY feature HAVING history_rows > 0 AND delivery_rows > 0"""

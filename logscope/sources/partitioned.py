@@ -10,7 +10,7 @@ from logscope import folders
 from logscope.errors import require_columns
 from logscope.sources.batches import BatchFolder
 
-SALTS = 16
+MAX_FILES_PER_VALUE = 20_000
 
 
 def appending(writer: DataFrameWriter) -> DataFrameWriter:
@@ -23,12 +23,9 @@ def appending(writer: DataFrameWriter) -> DataFrameWriter:
     return writer.mode("append").option("mapreduce.job.application.attempt.id", attempt)
 
 
-def append_partitioned(rows: DataFrame, folder: str, column: str, salts: int = SALTS) -> None:
-    """Add the rows to the dataset in the folder, creating it if need be.
-
-    Each value's rows are dealt into salts groups. Fewer groups make fewer files of a rare value.
-    """
-    appending(_writer(rows, column, salts)).parquet(current_folder(rows.sparkSession, folder))
+def append_partitioned(rows: DataFrame, folder: str, column: str) -> None:
+    """Add the rows to the dataset in the folder, creating it if need be."""
+    appending(_writer(rows, column)).parquet(current_folder(rows.sparkSession, folder))
 
 
 def replace_partitioned(rows: DataFrame, folder: str, column: str) -> None:
@@ -37,7 +34,7 @@ def replace_partitioned(rows: DataFrame, folder: str, column: str) -> None:
     They are written as a new numbered version, which takes over once it is complete. A failed run
     therefore leaves the earlier dataset readable, and a mistyped path destroys nothing.
     """
-    writer = _writer(rows, column, SALTS)
+    writer = _writer(rows, column)
     with BatchFolder(rows.sparkSession, folder).new_batch() as version:
         writer.parquet(version)
 
@@ -73,8 +70,10 @@ def read_partition(
     return read_dataset(spark, folder, schema).where(F.col(column).eqNullSafe(value))
 
 
-def _writer(rows: DataFrame, column: str, salts: int) -> DataFrameWriter:
-    """Gather the rows by value and salt. Rebalancing splits large groups and merges small ones."""
+def _writer(rows: DataFrame, column: str) -> DataFrameWriter:
+    """Write from the tasks that hold the rows: nothing is shuffled, and no value can be too hot.
+
+    Each task makes a file per value. For a column of many values, rebalance the rows by it first.
+    """
     require_columns(rows, column)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    return salted.hint("rebalance", column, "_salt").drop("_salt").write.partitionBy(column)
+    return rows.coalesce(MAX_FILES_PER_VALUE).write.partitionBy(column)

@@ -11,7 +11,8 @@ from logscope.sources.partitioned import appending
 
 # Tells readers that quoted fields in this folder may span lines.
 MARKER = "_REQUEST_LOG"
-DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+# Left unset, charToEscapeQuoteEscaping is NUL, which the reader would then drop from the text.
+DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 # A file whose fields may span lines is read by a single task, so files are kept small.
 LINES_PER_FILE = 1_000_000
 

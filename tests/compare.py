@@ -36,11 +36,12 @@ def assert_same_table(actual: DataFrame, expected: DataFrame | pa.Table) -> None
     assert_same_rows(rows(actual), rows(expected))
 
 
-def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
-    """Same rows in any order, with floats equal to nine digits."""
+def assert_same_rows(actual: list[tuple], expected: list[tuple], tolerance: float = 1e-9) -> None:
+    """Same rows in any order, with floats equal within the tolerance."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(sorted(actual, key=_row_order), sorted(expected, key=_row_order)):
-        assert all(map(_same_value, got, wanted)), f"{got} instead of {wanted}"
+        is_same = all(_same_value(*pair, tolerance) for pair in zip(got, wanted, strict=True))
+        assert is_same, f"{got} instead of {wanted}"
 
 
 def physical_plan(result: DataFrame) -> str:
@@ -61,7 +62,7 @@ def _row_order(row: tuple) -> list:
     return [(value is not None, value) for value in row]
 
 
-def _same_value(got: object, wanted: object) -> bool:
+def _same_value(got: object, wanted: object, tolerance: float) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)
     return got == wanted

@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import itertools
 import re
 
 import pytest
@@ -56,6 +57,15 @@ def test_a_folder_gets_the_same_verdicts_as_a_table(spark, landing, odd_dir, lim
         assert_same_table(from_folder.drop("file_id"), from_table.drop("file_id"))
 
 
+@pytest.mark.parametrize("limit", [WHOLE_FILE_BYTES, 0])
+def test_every_pair_of_short_awkward_fields_is_read_back(spark, tmp_path, limit):
+    texts = ["".join(each) for n in range(4) for each in itertools.product('a,"\\ ', repeat=n)]
+    pairs = list(itertools.product([text or None for text in texts], repeat=2))
+    path = write_csv(tmp_path / "pairs.csv", ["x", "y"], [{"x": x, "y": y} for x, y in pairs])
+    records = CsvFiles.from_paths(spark, path, limit).records(["x", "y"])
+    assert_same_rows(rows(records.select("x", "y")), pairs)
+
+
 @pytest.mark.parametrize("limit", [WHOLE_FILE_BYTES, 0])
 def test_compressed_files_and_byte_order_marks(spark, tmp_path, limit):
     content = f"{HEADER}\n{LINE}\n"

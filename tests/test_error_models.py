@@ -17,7 +17,7 @@ from logscope.sources.tables import read_logs
 from tests import brute_force
 from tests.brute_force import auc, balancing_weights, by_id, logistic_scores, typed_log
 from tests.builders import stopped_before_commit, web_log
-from tests.compare import assert_same_table, frame, rows
+from tests.compare import assert_same_rows, assert_same_table, frame, rows
 
 USABLE = ["path", "response_time_ms"]
 TIMED = ["timestamp", *USABLE]
@@ -116,6 +116,20 @@ def test_comparison_and_samples_cover_the_four_models(spark, small_dir):
     )
 
 
+def test_calibration_shows_that_class_weights_inflate_probabilities(spark, small_dir):
+    result = error_models.error_model_calibration(spark, small_dir)
+    log = typed_log(small_dir, TIMED)
+    is_test = by_id(with_split(read_logs(spark, small_dir)))["split"][log.index] == "test"
+    tests = log[is_test].assign(score=logistic_scores(log[is_test], log[~is_test], BASE_FEATURES))
+    expected = [
+        ("plain", band / 10, len(part), part["score"].mean(), part["label"].mean())
+        for band, part in tests.groupby((tests["score"] * 10).astype(int).clip(upper=9))
+    ]
+    assert_same_rows(rows(result.where("model = 'plain'")), expected, tolerance=1e-5)
+    weighted = frame(result.where("model = 'weighted' AND count > 30"))
+    assert len(weighted) and (weighted["mean_score"] > weighted["error_rate"]).all()
+
+
 def test_backtest(spark, data_dir):
     result = frame(error_models.error_model_backtest(spark, data_dir)).set_index("model")
     history = typed_log(data_dir, TIMED)

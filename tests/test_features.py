@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
+from logscope.ml.drift import feature_drift
 from logscope.ml.error_model import BASE_FEATURES
 from logscope.ml.features import Points, standardized_features
 from logscope.ml.labels import with_class_weight, with_fold, with_split
@@ -14,7 +15,7 @@ from logscope.plans.features import train_test_split
 from logscope.sources.tables import read_logs, read_table
 from tests.brute_force import by_id
 from tests.builders import web_log
-from tests.compare import assert_same_rows, assert_same_table, physical_plan, rows
+from tests.compare import assert_same_rows, assert_same_table, rows
 
 
 def test_paths_are_numbered_as_by_mllib(spark, small_dir):
@@ -24,15 +25,13 @@ def test_paths_are_numbered_as_by_mllib(spark, small_dir):
     assert_same_rows(rows(index), list(enumerate(labels)))
 
 
-def test_an_index_too_large_to_broadcast_gives_the_same_numbers(spark, odd_dir):
-    index = PathIndex.of(number_paths(count_paths(read_logs(spark, odd_dir).where("path <> ''"))))
-    delivery = read_logs(spark, odd_dir, "new_web_logs")
-    in_two_parts = index.attach(delivery, broadcast_bytes=1000)
-    assert "SortMergeJoin" in physical_plan(in_two_parts)
-    assert_same_table(in_two_parts, index.attach(delivery))
+def test_unknown_paths_share_the_next_number(spark):
+    def with_paths(*paths):
+        return web_log(spark, [{"path": path} for path in paths])
 
-    numbers = dict(rows(in_two_parts.select("path", "path_index")))
-    assert (numbers["/home"], numbers[""], numbers[None]) == (0, index.size, None)
+    index = PathIndex(number_paths(count_paths(with_paths("/b", "/b", "", None))))
+    indexed = index.attach(with_paths("", "/b", "/B", "/new", None)).select("path", "path_index")
+    assert dict(rows(indexed)) == {"/b": 0, "": 1, "/B": 2, "/new": 2, None: None}
 
 
 def test_test_rows_shape_neither_path_index_nor_scaling(spark):
@@ -82,3 +81,10 @@ def test_folds_are_about_equal(spark, small_dir):
     sizes = dict(rows(with_fold(read_logs(spark, small_dir), 5).groupBy("fold").count()))
     assert sorted(sizes) == [0, 1, 2, 3, 4]
     assert max(sizes.values()) < 1.25 * min(sizes.values())
+
+
+def test_drift_is_found_in_just_the_feature_that_moved(spark, small_dir):
+    logs = read_logs(spark, small_dir)
+    slower = logs.withColumn("response_time_ms", F.col("response_time_ms") * 4)
+    shifts = dict(rows(feature_drift(logs, slower).select("feature", "shift")))
+    assert shifts == {"hour": "stable", "status_code": "stable", "response_time_ms": "strong"}

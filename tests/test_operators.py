@@ -11,11 +11,13 @@ from logscope import folders
 from logscope.errors import InputError
 from logscope.operators import joins
 from logscope.operators.buckets import with_bucket, with_own_bucket
+from logscope.operators.lookup import Lookup
 from logscope.operators.numbering import numbered
 from logscope.operators.reuse import cached, materialize
 from logscope.operators.small_tables import small_table
 from logscope.session import session_settings
-from tests.compare import assert_same_rows, physical_plan, rows
+from logscope.sources.tables import read_logs
+from tests.compare import assert_same_rows, assert_same_table, physical_plan, rows
 
 
 @pytest.mark.parametrize("size", [0, 3, 1000])
@@ -55,6 +57,19 @@ def test_only_a_table_of_checked_size_is_broadcast(spark):
     assert "Broadcast" not in plan(joins.BROADCAST_BYTES + 1)
 
 
+@pytest.mark.parametrize("limit", [1, 2000])
+def test_a_lookup_too_large_to_broadcast_gives_the_same_values(spark, odd_dir, limit):
+    known = read_logs(spark, odd_dir).where("path <> '/pay'").groupBy("path")
+    entries = known.agg(F.count("*").alias("count"), F.min("log_id").alias("first_id"))
+    lookup = Lookup(materialize(entries), "path", "first_id")
+    delivery = read_logs(spark, odd_dir, "new_web_logs")
+    whole, in_two_parts = lookup.attach(delivery), lookup.attach(delivery, limit)
+    assert "SortMergeJoin" in physical_plan(in_two_parts)
+    assert "SortMergeJoin" not in physical_plan(whole)
+    assert_same_table(in_two_parts, whole)
+    assert set(rows(whole.where("first_id IS NULL").select("path"))) == {("/pay",), (None,)}
+
+
 def test_cache_is_released_after_a_failure(spark):
     table = spark.range(7)
     with pytest.raises(ZeroDivisionError), cached(table):

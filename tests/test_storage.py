@@ -1,8 +1,10 @@
 """Partitioned datasets, keyed tables and the appended request log."""
 
+import itertools
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from logscope.operators.small_tables import small_table
@@ -108,6 +110,16 @@ def test_appended_files_have_one_header_and_never_change(spark, small_dir, tmp_p
     assert_same_table(log.read(), calls.union(calls).replace("", None))
 
 
+def test_every_short_awkward_text_survives_the_log(spark, tmp_path):
+    letters = 'a,"\\ \t\r\n#\x00\ufeff'
+    texts = ["".join(each) for n in range(5) for each in itertools.product(letters, repeat=n)]
+    rng = random.Random(2)
+    columns = {name: rng.sample(texts, len(texts)) for name in REQUEST_LOG_FIELDS}
+    calls, log = spark.createDataFrame(pa.table(columns)), RequestLog(spark, str(tmp_path))
+    log.append(calls)
+    assert_same_table(log.read(), calls.replace("", None))
+
+
 def test_typed_calls_come_back_from_the_log(spark, odd_dir, tmp_path):
     calls = read_logs(spark, odd_dir, "request_logs")
     log = RequestLog(spark, str(tmp_path))
