@@ -1,13 +1,16 @@
 """Errors that tell the caller what is wrong with the input."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MISSING_COLUMNS = "missing needed column(s)"
+OTHER_HEADER = re.compile(r"Expected: (.*) but found: (.*)\nCSV file: (.*)")
 
 
 class InputError(ValueError):
@@ -42,7 +45,7 @@ def require_of_rows(rows: DataFrame, condition: Column, message: Column) -> Data
 
 @contextmanager
 def plain_input_errors() -> Iterator[None]:
-    """Turn a job that require_of_rows has failed into an InputError with just the message."""
+    """Turn a job that failed on require_of_rows or on a CSV header into a short InputError."""
     try:
         yield
     except SparkRuntimeException as failure:
@@ -51,3 +54,12 @@ def plain_input_errors() -> Iterator[None]:
         message = failure.getMessageParameters()["errorMessage"]
         kind = MissingColumnError if message.startswith(MISSING_COLUMNS) else InputError
         raise kind(message) from None
+    except Py4JJavaError as failure:
+        mismatch = OTHER_HEADER.search(str(failure))
+        if not mismatch:
+            raise
+        expected, found, file = mismatch.groups()
+        raise MissingColumnError(
+            f"{file} has '{found}' where other files have the column {expected}; "
+            "read files whose columns differ in order as mixed-csv"
+        ) from None

@@ -19,10 +19,9 @@ def compact_request_logs(files: CsvFiles, folder: str) -> None:
     Files whose header lacks a column are skipped. Lines that the dataset holds for the same file
     are subtracted first, so a second run adds nothing and a run after a stop adds just the rest.
     """
-    spark = files.contents.sparkSession
     typed = type_logs(files.records(REQUEST_LOG_FIELDS))
     lines = typed.select("file_id", *REQUEST_LOG_FIELDS, utc_day().alias("day"))
-    stored = read_if_present(spark, folder, SCHEMA)
+    stored = read_if_present(files.spark, folder, SCHEMA)
     if stored is not None:
         lines = lines.exceptAll(stored.join(files.ids(), "file_id", "left_semi"))
     # Rebalancing gathers a small day into one file and splits a large one over several tasks.

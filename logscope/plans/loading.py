@@ -62,7 +62,7 @@ LOG_FIELD_PROFILE_SQL = " UNION ALL ".join(
 
 def web_log_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivered CSV file, whether a strict run could read it and what is wrong."""
-    files = CsvFiles.from_table(read_table(spark, data_dir, "web_log_files"))
+    files = CsvFiles(read_table(spark, data_dir, "web_log_files"))
     return csv_load.check_csv_files(files).drop("file_name")
 
 
@@ -82,7 +82,7 @@ WEB_LOG_FILE_CHECK_SQL = f"""
 
 def web_log_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the site's CSV files; returns every stored line and whether it was accepted."""
-    files = CsvFiles.from_table(read_table(spark, data_dir, "web_log_files"))
+    files = CsvFiles(read_table(spark, data_dir, "web_log_files"))
     load = csv_load.load_csv_files(files, new_work_folder(spark, "csv-load"))
     return load.lines().select("file_id", *WEB_LOG_FIELDS, "accepted")
 
@@ -151,7 +151,7 @@ def request_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the service's CSV files into Parquet by day, and account for what went in."""
     files = read_table(spark, data_dir, "request_log_files").dropDuplicates(["file_id"])
     folder = new_work_folder(spark, "compacted")
-    compaction.compact_request_logs(CsvFiles.from_table(files), folder)
+    compaction.compact_request_logs(CsvFiles(files), folder)
     return compaction.compacted_days(spark, folder)
 
 

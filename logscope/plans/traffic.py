@@ -41,7 +41,7 @@ WEB_LOG_SQL_REPORT_SQL = WEB_LOG_REPORT_SQL
 
 def web_log_cached_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site traffic report from the delivered CSV files, which are read and parsed once."""
-    files = CsvFiles.from_table(read_table(spark, data_dir, "web_log_files"))
+    files = CsvFiles(read_table(spark, data_dir, "web_log_files"))
     return traffic.traffic_report(type_logs(files.records(WEB_LOG_FIELDS)))
 
 

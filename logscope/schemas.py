@@ -1,4 +1,4 @@
-"""Column layouts of the site's web log and the service's request log."""
+"""Column layouts and CSV dialect of the site's web log and the service's request log."""
 
 WEB_LOG_FIELDS = ("timestamp", "user_id", "path", "status_code", "response_time_ms")
 REQUEST_LOG_FIELDS = ("timestamp", "method", "path", "status_code", "response_time_ms")
@@ -13,3 +13,7 @@ WEB_LOG_SCHEMA = (
 REQUEST_LOG_SCHEMA = (
     "timestamp timestamp, method string, path string, status_code int, response_time_ms int"
 )
+
+# Quotes are doubled and a backslash is ordinary. Left unset, charToEscapeQuoteEscaping is NUL,
+# which Spark's reader would then drop from the text.
+CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}

@@ -1,15 +1,12 @@
-"""Delivered CSV files, each with its own header, from a folder or from a table of file contents.
+"""Delivered CSV files, each with its own header and so with its own order of columns.
 
 Lines end in LF or CRLF, empty lines are skipped and the first line names the columns. No field
 spans lines; request_log reads the one kind of log where fields may.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logscope.errors import require_columns
@@ -20,88 +17,30 @@ from logscope.functions.csv_text import (
     split_fields,
     split_lines,
 )
-from logscope.operators.joins import sized_for_join
-from logscope.operators.reuse import computed_once, materialize
-from logscope.session import session_settings
+from logscope.operators.reuse import computed_once
 
 FILE_KEYS = ("file_id", "file_name")
-BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-WHOLE_FILE_BYTES = 8 * 2**20
-# A file's id, a few column positions and at most the names of the needed columns.
-LAYOUT_BYTES = 128
 LINES_PER_CHUNK = 5000
-# A table of more parts per core has so many tasks that one long file holds up nobody.
+# An input of more parts per core has so many tasks that one long file holds up nobody.
 UNEVEN_PARTS_PER_CORE = 4
-ONE_FILE_PER_TASK = {
-    "spark.sql.files.maxPartitionBytes": "1t",
-    "spark.sql.files.openCostInBytes": "1t",
-    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
-}
 
 
-@dataclass(frozen=True)
 class CsvFiles:
-    """A set of CSV files.
+    """Files given as rows with file_id, file_name and content."""
 
-    contents has one row per file that is small enough to be a single value. Larger files are
-    described by large_headers, with one row each, and large_lines, which many tasks read at once.
-    With spread_lines, the lines of contents are dealt out in chunks before they are parsed.
-    on_disk tells that contents is a scan of the CSV files themselves.
-    """
-
-    contents: DataFrame
-    large_headers: DataFrame | None = None
-    large_lines: DataFrame | None = None
-    spread_lines: bool = False
-    on_disk: bool = False
-
-    @classmethod
-    def from_table(cls, files: DataFrame) -> "CsvFiles":
-        """Files given as rows with file_id, file_name and content.
-
-        Their lines are shuffled only if the table is small enough for one file to dominate it.
-        """
-        require_columns(files, *FILE_KEYS, "content")
-        cores = files.sparkSession.sparkContext.defaultParallelism
-        is_uneven = len(files.inputFiles()) <= cores * UNEVEN_PARTS_PER_CORE
-        return cls(files.select(*FILE_KEYS, "content"), spread_lines=is_uneven)
-
-    @classmethod
-    def from_paths(
-        cls, spark: SparkSession, paths: str | list[str], whole_file_bytes: int = WHOLE_FILE_BYTES
-    ) -> "CsvFiles":
-        """The files at these paths, folders or patterns. file_id is a hash of a file's path."""
-        is_large = F.col("_metadata.file_size") > whole_file_bytes
-        text = F.col("value")
-        content = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-        small = spark.read.text(paths, wholetext=True).where(~is_large)
-        contents = small.select(*file_keys(), content.alias("content"))
-        large = spark.read.text(paths, lineSep="\n").where(is_large)
-        if large.isEmpty():
-            return cls(contents, on_disk=True)
-        line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-        lines = large.where(~text.isin("", "\r")).select(
-            *file_keys(),
-            line.alias("line"),
-            (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
-        )
-        return cls(contents, _first_lines(lines), _later_lines(lines), on_disk=True)
+    def __init__(self, contents: DataFrame):
+        require_columns(contents, *FILE_KEYS, "content")
+        self.spark = contents.sparkSession
+        self._contents = contents
 
     def ids(self) -> DataFrame:
         """The file_id of every file."""
-        ids = self.contents.select("file_id")
-        if self.large_headers is None:
-            return ids
-        return ids.unionByName(self.large_headers.select("file_id"))
+        return self._contents.select("file_id")
 
     def files(self, needed: Sequence[str]) -> DataFrame:
-        """One row per file: its header, null if it has no line, and the needed columns it lacks."""
-        headers = self.contents.selectExpr(*FILE_KEYS, f"{first_line('content')} AS header")
-        if self.large_headers is not None:
-            headers = headers.unionByName(self.large_headers)
-        if self.on_disk:
-            headers = _with_zero_byte_files(headers, self.contents.inputFiles())
-        return _with_layout(headers, (), needed).select(*FILE_KEYS, "header", "missing_columns")
+        """One row per file: its header and the needed columns it lacks, both null without lines."""
+        described = with_layout(self._headers(), (), needed)
+        return described.select(*FILE_KEYS, "header", "missing_columns")
 
     def lines(self, columns: Sequence[str], needed: Sequence[str] | None = None) -> DataFrame:
         """One row per data line of every file, with its file and the given columns as text.
@@ -110,16 +49,7 @@ class CsvFiles:
         of the needed columns, by default all, the header lacks. is_ragged tells that the line has
         another number of fields than the header.
         """
-        needed = columns if needed is None else needed
-        split = self.contents.selectExpr(*FILE_KEYS, f"{split_lines('content')} AS lines")
-        files = _with_layout(split.selectExpr("*", "get(lines, 0) AS header"), columns, needed)
-        layout = files.drop("lines", "header").columns
-        lines = self._data_lines(files, layout)
-        if self.large_headers is not None:
-            layouts = _with_layout(self.large_headers, columns, needed).drop("file_name", "header")
-            layouts = sized_for_join(layouts, self.large_headers.count() * LAYOUT_BYTES)
-            lines = lines.unionByName(self.large_lines.join(layouts, "file_id"))
-
+        lines = self._lines_with_layout(columns, columns if needed is None else needed)
         picked = lines.selectExpr("*", f"{split_fields('line')} AS fields").selectExpr(
             *FILE_KEYS,
             "missing_columns",
@@ -133,71 +63,36 @@ class CsvFiles:
         usable = self.lines(columns).where(has_all_columns())
         return usable.select(*FILE_KEYS, *columns)
 
-    def _data_lines(self, files: DataFrame, layout: Sequence[str]) -> DataFrame:
+    def _headers(self) -> DataFrame:
+        return self._contents.selectExpr(*FILE_KEYS, f"{first_line('content')} AS header")
+
+    def _lines_with_layout(self, columns: Sequence[str], needed: Sequence[str]) -> DataFrame:
+        """Lines are dealt out in chunks, unless the input is too large for one file to dominate."""
+        split = self._contents.selectExpr(*FILE_KEYS, f"{split_lines('content')} AS lines")
+        files = with_layout(split.selectExpr("*", "get(lines, 0) AS header"), columns, needed)
+        layout = files.drop("lines", "header").columns
+
         starts = f"CASE WHEN size(lines) > 1 THEN sequence(2, size(lines), {LINES_PER_CHUNK}) END"
         pieces = f"transform({starts}, start -> slice(lines, start, {LINES_PER_CHUNK}))"
         chunks = files.selectExpr(*layout, f"explode({pieces}) AS chunk")
-        if self.spread_lines:
+        cores = self.spark.sparkContext.defaultParallelism
+        if len(self._contents.inputFiles()) <= cores * UNEVEN_PARTS_PER_CORE:
             chunks = chunks.hint("rebalance")
         return chunks.selectExpr(*layout, "explode(chunk) AS line")
 
 
-def file_keys() -> list[Column]:
-    """For rows of a file source: the file_id and file_name of the file that they come from."""
-    path = F.col("_metadata.file_path")
-    return [F.xxhash64(path).alias("file_id"), F.col("_metadata.file_name").alias("file_name")]
-
-
 def has_all_columns() -> Column:
-    """For rows of CsvFiles.files and CsvFiles.lines: whether the header lacks nothing."""
-    return F.col("missing_columns") == ""
+    """For rows of CsvFiles.files and CsvFiles.lines: whether there is a header that lacks none."""
+    return F.col("missing_columns").eqNullSafe("")
 
 
-def _with_layout(files: DataFrame, columns: Sequence[str], needed: Sequence[str]) -> DataFrame:
+def with_layout(files: DataFrame, columns: Sequence[str], needed: Sequence[str]) -> DataFrame:
     """Work out from each header, once per file, where the columns are and which are missing."""
     needed_names = f"array({', '.join(map(repr, needed))})"
-    named = files.selectExpr("*", f"coalesce({column_names('header')}, array()) AS names")
-    described = named.selectExpr(
+    described = files.selectExpr("*", f"{column_names('header')} AS names").selectExpr(
         *files.columns,
         "size(names) AS width",
         f"array_join(array_except({needed_names}, names), ', ') AS missing_columns",
         *(f"int(array_position(names, '{name}')) - 1 AS {name}_place" for name in columns),
     )
     return computed_once(described, "missing_columns")
-
-
-def _with_zero_byte_files(headers: DataFrame, paths: Sequence[str]) -> DataFrame:
-    """Spark's readers give no row for a file without bytes, so add those from the listing."""
-    by_name = {path.rpartition("/")[2]: path for path in paths}
-    listed = headers.sparkSession.createDataFrame(by_name.items(), "file_name string, path string")
-    file_id = F.coalesce("file_id", F.xxhash64("path")).alias("file_id")
-    return headers.join(listed, "file_name", "full").select(file_id, "file_name", "header")
-
-
-def _first_lines(lines: DataFrame) -> DataFrame:
-    """Read just the start of each file, by giving it a task that stops after one line."""
-
-    def stop_after_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.slice(0, 1)
-            return
-
-    headers = lines.selectExpr(*FILE_KEYS, "line AS header")
-    with session_settings(lines.sparkSession, ONE_FILE_PER_TASK):
-        return materialize(headers.mapInArrow(stop_after_one, headers.schema))
-
-
-def _later_lines(lines: DataFrame) -> DataFrame:
-    """Drop each file's first line. Spark's CSV reader would drop lines of spaces along with it."""
-
-    def skip_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        begun = set()
-        for batch in batches:
-            candidates = np.flatnonzero(batch["in_first_split"].to_numpy(zero_copy_only=False))
-            file_ids, firsts = np.unique(batch["file_id"].to_numpy()[candidates], return_index=True)
-            keep = np.ones(batch.num_rows, dtype=bool)
-            keep[candidates[firsts]] = [file_id in begun for file_id in file_ids]
-            begun.update(file_ids)
-            yield batch if keep.all() else batch.filter(keep)
-
-    return lines.mapInArrow(skip_headers, lines.schema).drop("in_first_split")

@@ -9,22 +9,24 @@ from pyspark.sql import functions as F
 from logscope.errors import MISSING_COLUMNS, require_columns, require_of_rows
 from logscope.operators.numbering import numbered
 from logscope.operators.reuse import materialize
-from logscope.schemas import REQUEST_LOG_FIELDS, WEB_LOG_FIELDS
-from logscope.sources.csv_files import CsvFiles, has_all_columns
+from logscope.schemas import CSV_DIALECT, REQUEST_LOG_FIELDS, WEB_LOG_FIELDS
+from logscope.sources.csv_folder import CsvFolder
 from logscope.sources.partitioned import read_dataset
 from logscope.sources.prepare import type_logs
 from logscope.sources.request_log import RequestLog
 
-FILE_FORMATS = ("csv", "parquet")
+FILE_FORMATS = ("csv", "mixed-csv", "parquet")
 
 
 @dataclass(frozen=True)
 class LogFiles:
     """A log in a file, a folder or the files that match a pattern.
 
-    Without a file_format, a path that ends in .parquet is Parquet and any other is CSV. A job on
-    the log fails, naming the file, if a needed column is missing; other absent columns are null.
-    With strict it also fails on any unreadable value, which otherwise becomes null.
+    Without a file_format, a path that ends in .parquet is Parquet and any other is CSV. All CSV
+    files must then have their columns in the same places; as mixed-csv, each has its own order.
+
+    A job on the log fails if a needed column is missing; other absent columns are null. With strict
+    it also fails on any unreadable value, which otherwise becomes null.
     """
 
     spark: SparkSession
@@ -65,23 +67,29 @@ class LogFiles:
             return type_logs(appended.read(), strict=self.strict)
         return self._typed(REQUEST_LOG_FIELDS, needed)
 
-    def csv_files(self) -> CsvFiles:
+    def csv_files(self) -> CsvFolder:
         """The files one by one, for jobs that set the unusable ones aside instead of failing."""
-        return CsvFiles.from_paths(self.spark, self.path)
+        return CsvFolder(self.spark, self.path)
 
     def untyped(self, columns: Sequence[str], needed: Sequence[str] | None = None) -> DataFrame:
         """The columns as the files have them. By default all of them are needed."""
         needed = columns if needed is None else needed
+        if self.file_format == "mixed-csv":
+            return self._from_mixed_csv(columns, needed)
         if self._is_parquet():
             stored = read_dataset(self.spark, self.path)
-            require_columns(stored, *needed)
-            absent = set(columns) - set(stored.columns)
-            raw = stored.withColumns({name: F.lit(None).cast("string") for name in absent})
         else:
-            lines = self.csv_files().lines(columns, needed)
-            lack = F.format_string(f"{MISSING_COLUMNS} in %s: %s", "file_name", "missing_columns")
-            raw = require_of_rows(lines, has_all_columns(), lack)
-        return raw.select(*columns)
+            # Without enforceSchema, Spark checks every file's header against the first one's.
+            stored = self.spark.read.csv(self.path, enforceSchema=False, **CSV_DIALECT)
+        require_columns(stored, *needed)
+        absent = {name: F.lit(None).cast("string") for name in set(columns) - set(stored.columns)}
+        return stored.withColumns(absent).select(*columns)
+
+    def _from_mixed_csv(self, columns: Sequence[str], needed: Sequence[str]) -> DataFrame:
+        missing = F.nullif("missing_columns", F.lit(""))
+        lack = F.format_string(f"{MISSING_COLUMNS} in %s: %s", "file_name", missing)
+        lines = self.csv_files().lines(columns, needed)
+        return require_of_rows(lines, missing.isNull(), lack).select(*columns)
 
     def _typed(self, columns: Sequence[str], needed: Sequence[str]) -> DataFrame:
         return type_logs(self.untyped(columns, needed), strict=self.strict)

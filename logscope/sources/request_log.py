@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from logscope import folders
 from logscope.errors import require_columns
 from logscope.functions.fields import format_timestamp
-from logscope.schemas import REQUEST_LOG_FIELDS
+from logscope.schemas import CSV_DIALECT, REQUEST_LOG_FIELDS
 from logscope.sources.partitioned import appending
 
 # Tells readers that quoted fields in this folder may span lines.
 MARKER = "_REQUEST_LOG"
-# Left unset, charToEscapeQuoteEscaping is NUL, which the reader would then drop from the text.
-DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
+DIALECT = {**CSV_DIALECT, "lineSep": "\n"}
 # A file whose fields may span lines is read by a single task, so files are kept small.
 LINES_PER_FILE = 1_000_000
 

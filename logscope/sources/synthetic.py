@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.functions.fields import format_timestamp
+from logscope.schemas import CSV_DIALECT
 
 # The demonstration shop: first request, pages, users, status mix, and response time ranges in
 # milliseconds, both ends included.
@@ -48,4 +49,4 @@ def generate_web_logs(
 def write_csv_log(logs: DataFrame, folder: str) -> None:
     """Write a typed log to a new folder as CSV files with headers."""
     as_text = logs.withColumn("timestamp", format_timestamp(F.col("timestamp")))
-    as_text.write.csv(folder, header=True, escape='"')
+    as_text.write.csv(folder, **CSV_DIALECT)

@@ -9,7 +9,8 @@ from logscope.operators.joins import unseen
 from logscope.operators.reuse import cached
 from logscope.schemas import REQUEST_LOG_FIELDS, REQUEST_LOG_SCHEMA
 from logscope.sources.batches import KeyedTable
-from logscope.sources.csv_files import CsvFiles, file_keys, has_all_columns
+from logscope.sources.csv_files import CsvFiles, has_all_columns
+from logscope.sources.csv_folder import CsvFolder, file_keys
 from logscope.sources.prepare import type_logs
 from logscope.sources.tables import FILES_PER_BATCH
 from logscope.streaming.running import start_stream
@@ -55,7 +56,7 @@ class RequestCapture:
         def load(batch: DataFrame, _number: int) -> None:
             paths = [_literal_pattern(row.path) for row in self._new_among(batch).collect()]
             if paths:
-                self._store(CsvFiles.from_paths(batch.sparkSession, paths))
+                self._store(CsvFolder(batch.sparkSession, paths))
 
         return start_stream(listing.select(*file_keys(), "path"), load, self._folder, interval)
 
@@ -64,7 +65,7 @@ class RequestCapture:
 
         def load(batch: DataFrame, _number: int) -> None:
             with cached(self._new_among(batch)) as fresh:
-                self._store(CsvFiles.from_table(fresh))
+                self._store(CsvFiles(fresh))
 
         return start_stream(files, load, self._folder, interval)
 
@@ -73,7 +74,7 @@ class RequestCapture:
 
     def _store(self, files: CsvFiles) -> None:
         calls = type_logs(files.records(REQUEST_LOG_FIELDS)).drop("file_name")
-        self._files.upsert(files.files(REQUEST_LOG_FIELDS), calls=calls)
+        self._files.upsert(files.files(REQUEST_LOG_FIELDS).hint("rebalance"), calls=calls)
 
 
 def _literal_pattern(path: str) -> str:

@@ -5,6 +5,9 @@ therefore the only memory: each batch appends the requests that it lacks, which
 repeated or half-written batch harmless and lets a stream continue a table that was bulk-loaded.
 """
 
+from collections.abc import Callable
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,12 +20,7 @@ from logscope.streaming.running import start_stream
 
 def start_status_store(logs: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Append typed requests to the status-partitioned dataset in the folder."""
-
-    def store(batch: DataFrame, _number: int) -> None:
-        with cached(batch):
-            merge_delivery(batch, folder)
-
-    return start_stream(logs, store, folder, interval)
+    return _start(logs, lambda batch: merge_delivery(batch, folder), folder, interval)
 
 
 def start_scoring(
@@ -30,9 +28,16 @@ def start_scoring(
 ) -> StreamingQuery:
     """Score typed requests with a saved model and append them to the table in the folder."""
     model = ErrorModel.load(logs.sparkSession, model_folder)
+    return _start(logs, lambda batch: store_scores(model, batch, folder), folder, interval)
 
-    def score(batch: DataFrame, _number: int) -> None:
-        with cached(batch):
-            store_scores(model, batch, folder)
 
-    return start_stream(logs, score, folder, interval)
+def _start(
+    logs: DataFrame, add_new: Callable[[DataFrame], None], folder: str, interval: str | None
+) -> StreamingQuery:
+    def on_batch(batch: DataFrame, number: int) -> None:
+        # A batch is read several times to compare it with the table. The first is the whole
+        # backlog and usually meets no table, so it is not worth holding.
+        with cached(batch) if number else nullcontext():
+            add_new(batch)
+
+    return start_stream(logs, on_batch, folder, interval)

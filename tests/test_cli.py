@@ -111,7 +111,7 @@ def test_a_stream_catches_up_and_shows_its_table(run, odd_dir, tmp_path, job, ta
     [
         ("report site_traffic {log}/absent", "Path does not exist"),
         ("report logistic {log}", "a class is missing"),
-        ("load merge_requests {log} {log}-store", "calls.csv: log_id, user_id"),
+        ("load merge_requests {log} {log}-store", "missing needed column(s): log_id, user_id"),
         ("load generate_log {log}", "already exists"),
         ("model train_errors {log} {log}-model --recipe best", "there is no recipe best"),
     ],

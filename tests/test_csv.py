@@ -11,7 +11,8 @@ from logscope.errors import InputError, MissingColumnError, plain_input_errors
 from logscope.ingest.csv_load import check_csv_files, load_csv_files
 from logscope.schemas import WEB_LOG_FIELDS
 from logscope.session import session_settings
-from logscope.sources.csv_files import WHOLE_FILE_BYTES, CsvFiles
+from logscope.sources.csv_files import CsvFiles
+from logscope.sources.csv_folder import WHOLE_FILE_BYTES, CsvFolder
 from logscope.sources.log_files import LogFiles
 from logscope.sources.tables import read_table
 from tests import odd_tables
@@ -24,6 +25,7 @@ FILES = {file["file_name"]: file["content"] or "" for file in odd_tables.build()
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"}
 # Every file read whole, only the longer ones in splits, and all in splits.
 SIZE_LIMITS = [WHOLE_FILE_BYTES, 3000, 0]
+CSV_FORMATS = ["csv", "mixed-csv"]
 
 
 @pytest.fixture(scope="module")
@@ -45,15 +47,15 @@ def plain_records():
 @pytest.mark.parametrize("limit", SIZE_LIMITS)
 def test_records_agree_with_the_csv_module(spark, landing, limit):
     with session_settings(spark, SMALL_SPLITS):
-        records = rows(CsvFiles.from_paths(spark, landing, limit).records(WEB_LOG_FIELDS))
+        records = rows(CsvFolder(spark, landing, limit).records(WEB_LOG_FIELDS))
     assert_same_rows([record[1:] for record in records], list(plain_records()))
 
 
 @pytest.mark.parametrize("limit", SIZE_LIMITS)
 def test_a_folder_gets_the_same_verdicts_as_a_table(spark, landing, odd_dir, limit):
-    from_table = check_csv_files(CsvFiles.from_table(read_table(spark, odd_dir, "web_log_files")))
+    from_table = check_csv_files(CsvFiles(read_table(spark, odd_dir, "web_log_files")))
     with session_settings(spark, SMALL_SPLITS):
-        from_folder = check_csv_files(CsvFiles.from_paths(spark, landing, limit))
+        from_folder = check_csv_files(CsvFolder(spark, landing, limit))
         assert_same_table(from_folder.drop("file_id"), from_table.drop("file_id"))
 
 
@@ -62,8 +64,9 @@ def test_every_pair_of_short_awkward_fields_is_read_back(spark, tmp_path, limit)
     texts = ["".join(each) for n in range(4) for each in itertools.product('a,"\\ ', repeat=n)]
     pairs = list(itertools.product([text or None for text in texts], repeat=2))
     path = write_csv(tmp_path / "pairs.csv", ["x", "y"], [{"x": x, "y": y} for x, y in pairs])
-    records = CsvFiles.from_paths(spark, path, limit).records(["x", "y"])
+    records = CsvFolder(spark, path, limit).records(["x", "y"])
     assert_same_rows(rows(records.select("x", "y")), pairs)
+    assert_same_rows(rows(LogFiles(spark, path).untyped(["x", "y"])), pairs)
 
 
 @pytest.mark.parametrize("limit", [WHOLE_FILE_BYTES, 0])
@@ -71,7 +74,7 @@ def test_compressed_files_and_byte_order_marks(spark, tmp_path, limit):
     content = f"{HEADER}\n{LINE}\n"
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(content.encode()))
     (tmp_path / "marked.csv").write_text(content, encoding="utf-8-sig")
-    records = CsvFiles.from_paths(spark, str(tmp_path), limit).records(WEB_LOG_FIELDS)
+    records = CsvFolder(spark, str(tmp_path), limit).records(WEB_LOG_FIELDS)
     assert rows(records.select(*WEB_LOG_FIELDS)) == [tuple(LINE.split(","))] * 2
 
 
@@ -79,7 +82,7 @@ def test_a_load_sorts_out_lines_and_files(spark, tmp_path):
     bad = USUAL_REQUEST | {"status_code": "5xx", "path": " /pay "}
     write_csv(tmp_path / "in" / "mixed.csv", WEB_LOG_FIELDS, [USUAL_REQUEST, bad, USUAL_REQUEST])
     write_csv(tmp_path / "in" / "narrow.csv", WEB_LOG_FIELDS[2:], [USUAL_REQUEST])
-    load = load_csv_files(CsvFiles.from_paths(spark, f"{tmp_path}/in"), f"{tmp_path}/out")
+    load = load_csv_files(CsvFolder(spark, f"{tmp_path}/in"), f"{tmp_path}/out")
 
     assert rows(load.accepted().select("file_name", "status_code")) == [("mixed.csv", 200)] * 2
     assert rows(load.quarantined().drop("file_id")) == [("mixed.csv", *map(str, bad.values()))]
@@ -93,12 +96,30 @@ def test_a_log_names_the_file_that_lacks_a_column(spark, tmp_path, lines):
     write_csv(tmp_path / "narrow.csv", WEB_LOG_FIELDS[:-1], [USUAL_REQUEST] * lines)
     with pytest.raises(MissingColumnError, match="narrow.csv: response_time_ms"):
         with plain_input_errors():
-            LogFiles(spark, str(tmp_path)).web_logs().count()
+            LogFiles(spark, str(tmp_path), "mixed-csv").web_logs().count()
 
 
-def test_columns_that_a_job_does_not_need_may_be_absent(spark, tmp_path):
+def test_another_column_order_is_refused_unless_it_is_announced(spark, tmp_path):
+    write_csv(tmp_path / "usual.csv", WEB_LOG_FIELDS, [USUAL_REQUEST] * 2)
+    write_csv(tmp_path / "reversed.csv", WEB_LOG_FIELDS[::-1], [USUAL_REQUEST])
+    with pytest.raises(MissingColumnError, match="reversed.csv.*mixed-csv"), plain_input_errors():
+        LogFiles(spark, str(tmp_path)).web_logs().collect()
+    mixed = LogFiles(spark, str(tmp_path), "mixed-csv").web_logs()
+    assert rows(mixed.select("user_id", "status_code")) == [("u1", 200)] * 3
+
+
+@pytest.mark.parametrize("file_format", CSV_FORMATS)
+def test_files_without_lines_do_not_stop_a_job(spark, tmp_path, file_format):
+    write_csv(tmp_path / "whole.csv", WEB_LOG_FIELDS, [USUAL_REQUEST])
+    (tmp_path / "blank.csv").write_bytes(b"\r\n\n")
+    (tmp_path / "empty.csv").touch()
+    assert LogFiles(spark, str(tmp_path), file_format).web_logs().count() == 1
+
+
+@pytest.mark.parametrize("file_format", CSV_FORMATS)
+def test_columns_that_a_job_does_not_need_may_be_absent(spark, tmp_path, file_format):
     path = write_csv(tmp_path / "log.csv", ["response_time_ms"], [USUAL_REQUEST])
-    logs = LogFiles(spark, path).web_logs(["response_time_ms"])
+    logs = LogFiles(spark, path, file_format).web_logs(["response_time_ms"])
     assert rows(logs) == [(None, None, None, None, None, 80)]
 
 
@@ -106,7 +127,7 @@ def test_lines_get_the_same_numbers_however_they_are_filed(spark, tmp_path):
     requests = [USUAL_REQUEST | {"response_time_ms": time % 7} for time in range(30)]
     write_csv(tmp_path / "one" / "all.csv", WEB_LOG_FIELDS, requests)
     for part in range(3):
-        write_csv(tmp_path / "three" / f"{part}.csv", WEB_LOG_FIELDS[::-1], requests[part::3])
+        write_csv(tmp_path / "three" / f"{part}.csv", WEB_LOG_FIELDS, requests[part::3])
     one, three = (LogFiles(spark, f"{tmp_path}/{n}").numbered_web_logs() for n in ("one", "three"))
     assert_same_table(one, three)
     assert sorted(rows(one.select("log_id"))) == list(zip(range(30)))

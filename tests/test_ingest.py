@@ -10,6 +10,7 @@ from logscope.ingest.daily_summary import DailySummary
 from logscope.plans.loading import DAILY_PATH_SUMMARY_UPSERT_SQL, REQUEST_LOG_COMPACTION_SQL
 from logscope.schemas import REQUEST_LOG_FIELDS
 from logscope.sources.csv_files import CsvFiles
+from logscope.sources.csv_folder import CsvFolder
 from logscope.sources.partitioned import append_partitioned, read_dataset
 from logscope.sources.tables import read_logs, read_table
 from tests.builders import USUAL_REQUEST, stopped_before_commit, web_log, write_csv
@@ -63,7 +64,7 @@ def test_a_summary_is_not_created_twice(spark, tmp_path):
 
 
 def test_compaction_completes_a_partial_run_and_then_adds_nothing(spark, odd_dir, tmp_path):
-    files = CsvFiles.from_table(read_table(spark, odd_dir, "request_log_files").distinct())
+    files = CsvFiles(read_table(spark, odd_dir, "request_log_files").distinct())
     whole, resumed = f"{tmp_path}/whole", f"{tmp_path}/resumed"
     compaction.compact_request_logs(files, whole)
     some_lines = read_dataset(spark, whole, compaction.SCHEMA).sample(0.5, seed=1)
@@ -78,7 +79,7 @@ def test_compaction_makes_one_file_per_day_and_files_late_lines_by_their_own(spa
     late = USUAL_REQUEST | {"timestamp": "2025-03-01T23:59:59"}
     for number in range(20):
         write_csv(tmp_path / "in" / f"{number}.csv", REQUEST_LOG_FIELDS, [USUAL_REQUEST, late])
-    compaction.compact_request_logs(CsvFiles.from_paths(spark, f"{tmp_path}/in"), f"{tmp_path}/out")
+    compaction.compact_request_logs(CsvFolder(spark, f"{tmp_path}/in"), f"{tmp_path}/out")
 
     folders = sorted(path.parent.name for path in tmp_path.rglob("*.parquet"))
     assert folders == ["day=2025-03-01", "day=2025-03-03"]

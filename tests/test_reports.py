@@ -146,7 +146,7 @@ def test_the_lower_threshold_misses_fewer_errors(log):
 )
 def test_a_missing_column_stops_a_report(spark, tmp_path, job):
     path = write_csv(tmp_path / "log.csv", REQUEST_LOG_FIELDS[:-1], [USUAL_REQUEST])
-    with pytest.raises(MissingColumnError, match="log.csv: response_time_ms"):
+    with pytest.raises(MissingColumnError, match="column.*: response_time_ms;"):
         job(LogFiles(spark, path))
 
 
