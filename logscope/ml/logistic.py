@@ -6,6 +6,7 @@ for every model. That decides the cost of comparing models; the coefficients are
 """
 
 import math
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
@@ -64,12 +65,15 @@ def fit_logistic(
         odds = points.classes().errors / points.classes().normal
         starts = [LogisticFit(math.log(odds * each.error_weight), {}) for each in problems]
     searches = [_Search(problem, points.features, at) for problem, at in zip(problems, starts)]
+    scaled = points.scaled()
     for _ in range(MAX_STEPS):
         unfinished = {number: each for number, each in enumerate(searches) if not each.finished}
         if not unfinished:
             break
-        for slopes in _slopes(points, unfinished):
+        for slopes in _slopes(scaled, points.features, unfinished):
             unfinished[slopes.search].advance(slopes)
+    else:
+        warnings.warn(f"a logistic fit was stopped after {MAX_STEPS} steps", stacklevel=2)
     return [search.fit() for search in searches]
 
 
@@ -109,10 +113,12 @@ class _Search:
         return LogisticFit(intercept, dict(zip(self.problem.features, coefficients)))
 
 
-def _slopes(points: Points, searches: Mapping[int, _Search]) -> list[Row]:
+def _slopes(
+    scaled: DataFrame, features: Sequence[str], searches: Mapping[int, _Search]
+) -> list[Row]:
     """One pass for each search's mean loss, its derivatives and each term's largest value."""
     rows = under_each(
-        points.scaled(),
+        scaled,
         [
             (number, each.position.tolist(), each.problem.error_weight, each.problem.held_out_fold)
             for number, each in searches.items()
@@ -126,7 +132,7 @@ def _slopes(points: Points, searches: Mapping[int, _Search]) -> list[Row]:
         return f"array({', '.join(f'sum(weight * {value}) / sum(weight)' for value in values)})"
 
     # SQL text, because building these terms one JVM call at a time would outlast a small pass.
-    terms = ["1D", *map(scaled_name, points.features)]
+    terms = ["1D", *map(scaled_name, features)]
     pairs = combinations_with_replacement(terms, 2)
     log_odds = " + ".join(f"position[{place}] * {term}" for place, term in enumerate(terms))
     figures = {
@@ -135,6 +141,7 @@ def _slopes(points: Points, searches: Mapping[int, _Search]) -> list[Row]:
         "curvature": means([f"spread * {one} * {other}" for one, other in pairs]),
         "reach": f"array({', '.join(f'max(abs({term}))' for term in terms)})",
     }
+    # z is the log odds. Going by way of exp(-|z|) keeps every term finite, however large z gets.
     return (
         rows.selectExpr("*", f"{log_odds} AS z", "count * if(label = 1, error_weight, 1) AS weight")
         .selectExpr("*", "exp(-abs(z)) AS tail")

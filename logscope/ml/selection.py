@@ -1,9 +1,10 @@
 """Choose between settings of the error models, and see what the chosen ones rely on."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import astuple, dataclass, replace
 from itertools import product
 from statistics import fmean
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +19,18 @@ from logscope.ml.trees import BoostedTrees, Cells
 from logscope.ml.trials import position_of_best, run_each
 from logscope.operators.small_tables import small_table
 
-# Whether the hour is a feature, the penalty, and the fold that is held out.
-type Trial = tuple[bool, float, int]
+
+class Trial(NamedTuple):
+    """A setting of the logistic model, and the fold that its fit does not get to see."""
+
+    with_hour: bool
+    penalty: float
+    fold: int | None = None
+
+    def problem(self) -> LogisticProblem:
+        """What to fit."""
+        features = HOUR_FEATURES if self.with_hour else BASE_FEATURES
+        return LogisticProblem(features, self.penalty, held_out_fold=self.fold)
 
 
 @dataclass(frozen=True)
@@ -45,17 +56,14 @@ def cross_validate_logistic(
         points.having("fold", *set(range(folds)) - {fold}).classes().require_both()
 
     settings = list(product((False, True), penalties))
-    trials = [(*setting, fold) for setting in settings for fold in range(folds)]
+    trials = [Trial(*setting, fold) for setting in settings for fold in range(folds)]
     # A fold's optimum lies a step or two from that of all rows, which is cheaper to reach.
-    overall = fit_logistic(points, [_problem(*setting) for setting in settings])
+    overall = fit_logistic(points, [Trial(*setting).problem() for setting in settings])
     starts = [fit for fit in overall for _ in range(folds)]
-    fits = fit_logistic(points, [_problem(*trial) for trial in trials], starts)
+    fits = fit_logistic(points, [trial.problem() for trial in trials], starts)
     areas = _held_out_areas(points, dict(zip(trials, fits)))
 
-    means = []
-    for setting in settings:
-        known = [area for trial, area in areas.items() if trial[:2] == setting and area is not None]
-        means.append(fmean(known) if known else None)
+    means = [_mean_of_known(areas[*setting, fold] for fold in range(folds)) for setting in settings]
     best = position_of_best(means)
     summary = [
         (*setting, classes.total, classes.errors, mean, place == best)
@@ -70,7 +78,7 @@ def cross_validate_logistic(
         ),
         folds=small_table(
             spark,
-            [(*trial, areas.get(trial)) for trial in trials],
+            [(*trial, area) for trial, area in areas.items()],
             "with_hour boolean, penalty double, fold int, auc double",
         ),
     )
@@ -121,19 +129,13 @@ def tree_feature_importance(logs: DataFrame, recipe: Recipe = RECIPES["trees"])
     return small_table(logs.sparkSession, rows, schema)
 
 
-def _problem(with_hour: bool, penalty: float, fold: int | None = None) -> LogisticProblem:
-    features = HOUR_FEATURES if with_hour else BASE_FEATURES
-    return LogisticProblem(features, penalty, held_out_fold=fold)
-
-
 def _held_out_areas(points: Points, fits: Mapping[Trial, LogisticFit]) -> dict[Trial, float | None]:
     """Score every point by each fit that did not see its fold, and measure all fits at once."""
-    keys = ["with_hour", "penalty", "fold"]
     rows = [
-        (*trial, [fit.coefficients.get(name, 0.0) for name in HOUR_FEATURES])
-        for trial, fit in fits.items()
+        (number, trial.fold, [fit.coefficients.get(name, 0.0) for name in HOUR_FEATURES])
+        for number, (trial, fit) in enumerate(fits.items())
     ]
-    schema = "with_hour boolean, penalty double, fold int, coefficients array<double>"
+    schema = "trial int, fold int, coefficients array<double>"
     one_row_per_fit = F.broadcast(small_table(points.table.sparkSession, rows, schema))
     # The area depends only on the order of the scores, so the intercept is left out.
     score = sum(
@@ -141,5 +143,11 @@ def _held_out_areas(points: Points, fits: Mapping[Trial, LogisticFit]) -> dict[T
         for place, name in enumerate(HOUR_FEATURES)
     )
     outcomes = with_outcome_counts(points.table).join(one_row_per_fit, "fold")
-    areas = area_under_roc(outcomes.withColumn("score", score), keys).select(*keys, "auc")
-    return {tuple(trial): area for *trial, area in areas.collect()}
+    measured = area_under_roc(outcomes.withColumn("score", score), ["trial"])
+    areas = dict(measured.select("trial", "auc").collect())
+    return {trial: areas.get(number) for number, trial in enumerate(fits)}
+
+
+def _mean_of_known(values: Iterable[float | None]) -> float | None:
+    known = [value for value in values if value is not None]
+    return fmean(known) if known else None

@@ -1,4 +1,8 @@
-"""Clusters of requests by path, status and response time."""
+"""Clusters of requests by path, status and response time.
+
+jobs.reports.request_clusters takes CSV files and any k; jobs.models trains and applies a saved
+clustering in separate runs.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

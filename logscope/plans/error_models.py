@@ -1,4 +1,8 @@
-"""Models that predict failing requests."""
+"""Models that predict failing requests.
+
+jobs.reports gives each model's metrics and sample rows for CSV files; jobs.models trains, tunes and
+scores in separate runs, with folders of the caller's choice.
+"""
 
 from functools import reduce
 

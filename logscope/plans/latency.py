@@ -1,4 +1,7 @@
-"""Response time rankings, moving averages and percentiles."""
+"""Response time rankings, moving averages and percentiles.
+
+jobs.reports.latency_windows gives the ordered ranking and moving average of CSV files.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

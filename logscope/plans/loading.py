@@ -1,6 +1,7 @@
 """Typing, checking and storing logs.
 
 A query that stores something runs its job in a new work folder and returns what it reads back.
+jobs.loading runs the same jobs from a folder of files into a lasting one.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,4 +1,7 @@
-"""Streaming jobs. Each query streams a table into a new work folder and returns the final table."""
+"""Streaming jobs. Each query streams a table into a new work folder and returns the final table.
+
+jobs.streams runs the same streams into a lasting folder, from where they resume after a stop.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

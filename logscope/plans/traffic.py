@@ -1,4 +1,7 @@
-"""Traffic reports and speed grades."""
+"""Traffic reports and speed grades.
+
+jobs.reports runs the same reports on CSV files, and times them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -59,6 +59,7 @@ class KeyedTable:
 
     A batch writes only the rows that changed, and a read takes each key's latest. So that a read
     needs few folders, every 8th batch stands for the last 8, every 64th for the last 64, and so on.
+    This gives plain Parquet the one thing that the jobs would otherwise need MERGE INTO for.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str]):
