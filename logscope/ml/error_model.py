@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from logscope.ml.logistic import LogisticFit, LogisticProblem, fit_logistic
 from logscope.ml.path_index import PathIndex
 from logscope.ml.saving import load_model, save_model
 from logscope.ml.trees import BoostedTrees, Cells, TreesFit
-from logscope.ml.trials import run_each
+from logscope.ml.trials import side_by_side
 from logscope.operators.small_tables import small_table
 
 BASE_FEATURES = ("path_index", "response_time_ms")
@@ -106,8 +107,11 @@ def fit_recipes(
     linear = [recipe for recipe in recipes if recipe.trees is None]
     boosted = [recipe for recipe in recipes if recipe.trees is not None]
     problems = [LogisticProblem(each.features, each.penalty, error_weight(each)) for each in linear]
-    fits = dict(zip(linear, fit_logistic(points, problems)))
-    fits.update(zip(boosted, run_each(points.table.sparkSession, boost, boosted)))
+    linear_fits, *boosted_fits = side_by_side(
+        points.table.sparkSession,
+        [partial(fit_logistic, points, problems), *(partial(boost, recipe) for recipe in boosted)],
+    )
+    fits = dict(zip(linear + boosted, linear_fits + boosted_fits))
     return [
         ErrorModel(points.paths, recipe.features, points.scaling, fits[recipe], recipe.threshold)
         for recipe in recipes

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import astuple, dataclass, replace
+from functools import partial
 from itertools import product
 from statistics import fmean
 from typing import NamedTuple
@@ -16,7 +17,7 @@ from logscope.ml.holdout import Holdout, Metrics, train_and_test, with_outcome_c
 from logscope.ml.labels import SEED, with_fold, with_label
 from logscope.ml.logistic import LogisticFit, LogisticProblem, fit_logistic
 from logscope.ml.trees import BoostedTrees, Cells
-from logscope.ml.trials import position_of_best, run_each
+from logscope.ml.trials import position_of_best, side_by_side
 from logscope.operators.small_tables import small_table
 
 
@@ -91,11 +92,11 @@ def tune_boosted_trees(
     tree_counts: Sequence[int] = (5, 10, 20, 30),
 ) -> DataFrame:
     """Measure each depth and number of trees on held-out requests; save the best by auc."""
-    holdout = Holdout(logs, BASE_FEATURES)
+    spark, holdout = logs.sparkSession, Holdout(logs, BASE_FEATURES)
     training = holdout.training
     cells = Cells(training, BASE_FEATURES)
     learners = [BoostedTrees(size=max(tree_counts), depth=depth) for depth in depths]
-    by_depth = run_each(logs.sparkSession, lambda learner: learner.fit_in_stages(cells), learners)
+    by_depth = side_by_side(spark, [partial(each.fit_in_stages, cells) for each in learners])
     fits = [stages[trees - 1] for stages in by_depth for trees in tree_counts]
     reports = holdout.test(
         [ErrorModel(training.paths, BASE_FEATURES, training.scaling, fit) for fit in fits]
@@ -107,7 +108,7 @@ def tune_boosted_trees(
         for place, (setting, report) in enumerate(zip(product(depths, tree_counts), reports))
     ]
     schema = f"depth int, trees int, {Metrics.SCHEMA}, chosen boolean"
-    return small_table(logs.sparkSession, rows, schema)
+    return small_table(spark, rows, schema)
 
 
 def tree_feature_importance(logs: DataFrame, recipe: Recipe = RECIPES["trees"]) -> DataFrame:

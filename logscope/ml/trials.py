@@ -1,24 +1,18 @@
-"""Try several settings side by side and pick the best."""
+"""Fit several models side by side and pick the best."""
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-TRIALS_AT_ONCE = 8
+FITS_AT_ONCE = 8
 
-Setting = TypeVar("Setting")
-Result = TypeVar("Result")
 
-
-def run_each(
-    spark: SparkSession, trial: Callable[[Setting], Result], settings: Iterable[Setting]
-) -> list[Result]:
-    """trial(setting) for every setting. One fit is a chain of short jobs that leaves cores idle."""
-    with ThreadPoolExecutor(TRIALS_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(trial), each) for each in settings]
+def side_by_side[Result](spark: SparkSession, fits: Iterable[Callable[[], Result]]) -> list[Result]:
+    """The results of the fits, in order. One alone is a chain of jobs that leaves cores idle."""
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(fit)) for fit in fits]
         return [future.result() for future in running]
 
 
