@@ -11,6 +11,7 @@ from logscope.ml.error_model import RECIPES, Recipe
 from logscope.ml.scoring import read_scores, store_scores
 from logscope.plans.catalog import statement
 from logscope.schemas import REQUEST_LOG_FIELDS
+from logscope.sources import batches
 from logscope.sources.tables import read_logs, stream_logs, stream_table
 from logscope.streaming import capture, feeds, monitors, moving_average, running
 from logscope.streaming.capture import RequestCapture
@@ -93,7 +94,8 @@ def calls_at(minute: int, status: int, count: int):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_batch_that_comes_again_counts_once(spark, odd_dir, tmp_path, name):
+def test_a_batch_that_comes_again_counts_once(spark, odd_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(batches, "BATCHES_PER_MERGE", 2)
     table, start, read = STREAMS[name]
     feed = Feed(spark, tmp_path, table, start)
     feed.deliver_with_a_stop()
