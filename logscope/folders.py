@@ -9,6 +9,8 @@ from logscope.errors import InputError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_own_work_folders: list[str] = []
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -58,9 +60,21 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     system, location = _locate(spark, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    _own_work_folders.append(folder)
     return folder
 
 
+def release_work_folders(spark: SparkSession) -> None:
+    """Remove the work folders that this process has made, for a session that runs many jobs.
+
+    Call it between jobs: a DataFrame that an earlier job returned may no longer be readable.
+    """
+    while _own_work_folders:
+        system, location = _locate(spark, _own_work_folders.pop())
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -19,6 +19,7 @@ from logscope.ml.features import Points, Scaling, scaled_name
 from logscope.operators.small_tables import under_each
 
 MAX_STEPS = 100
+FIRST_STEP_LENGTH = 4.0
 # Once a step moves no request's log odds by more than this, what remains is about its square.
 LAST_STEP_LOG_ODDS = 0.05
 # Mean losses that differ by less are equal but for the order in which they were summed.
@@ -87,30 +88,41 @@ class _Search:
         self.finished = False
         self._free = [0, *(1 + features.index(name) for name in problem.features)]
         self._penalties = np.array([0.0] + [problem.penalty] * len(features))
-        self._step = np.zeros_like(self.position)
-        self._best_loss = math.inf
+        self._best_position, self._best_loss = self.position, math.inf
+        self._full_step = np.zeros_like(self.position)
+        self._trusted_length = FIRST_STEP_LENGTH
 
     def advance(self, slopes: Row) -> None:
-        """Take a Newton step from the position, or half of the last one back if that overshot."""
+        """Take Newton's step from the best position so far, cut to a length that can be trusted.
+
+        That length grows while steps lower the loss, and shrinks when one overshoots.
+        """
         loss = slopes.loss + self._penalties @ self.position**2 / 2
-        if loss > self._best_loss + LOSS_NOISE:
-            self._step /= 2
-            self.position -= self._step
-            return
+        last_length = np.linalg.norm(self.position - self._best_position)
+        if loss <= self._best_loss + LOSS_NOISE:
+            self._best_position, self._best_loss = self.position, loss
+            self._trusted_length = max(self._trusted_length, 3 * last_length)
+            self._aim(slopes)
+        else:
+            self._trusted_length = last_length / 4
+        excess = max(np.linalg.norm(self._full_step) / self._trusted_length, 1)
+        self.position = self._best_position + self._full_step / excess
+
+    def fit(self) -> LogisticFit:
+        """The model at the final position, or at the best one if the search has not finished."""
+        position = self.position if self.finished else self._best_position
+        intercept, *coefficients = position[self._free].tolist()
+        return LogisticFit(intercept, dict(zip(self.problem.features, coefficients)))
 
+    def _aim(self, slopes: Row) -> None:
         free = self._free
         gradient = slopes.gradient + self._penalties * self.position
         curvature = _symmetric(slopes.curvature, len(gradient)) + np.diag(self._penalties)
-        self._step[free] = _solve(curvature[np.ix_(free, free)], -gradient[free])
-        self.position += self._step
-        self._best_loss = loss
-        is_last_step = np.abs(self._step) @ slopes.reach < LAST_STEP_LOG_ODDS
-        self.finished = is_last_step or abs(gradient @ self._step) < LOSS_NOISE
-
-    def fit(self) -> LogisticFit:
-        """The model at the position."""
-        intercept, *coefficients = self.position[self._free].tolist()
-        return LogisticFit(intercept, dict(zip(self.problem.features, coefficients)))
+        self._full_step[free] = _solve(curvature[np.ix_(free, free)], -gradient[free])
+        if abs(gradient @ self._full_step) < LOSS_NOISE:
+            # Nothing is left to gain, as when the classes are fully separated.
+            self._full_step[:] = 0
+        self.finished = np.abs(self._full_step) @ slopes.reach < LAST_STEP_LOG_ODDS
 
 
 def _slopes(

@@ -57,20 +57,21 @@ class _LargeFiles:
     def __init__(self, scan: DataFrame):
         text = F.col("value")
         line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
         filled = scan.where(~text.isin("", "\r"))
-        self._lines = filled.select(*file_keys(), line.alias("line"))
+        self._lines = filled.select(*file_keys(), line.alias("line"), "_metadata.file_block_start")
         self.headers = materialize(
-            filled.select(*file_keys(), line.alias("line"), place.alias("place"))
+            self._lines.withColumn("place_in_task", F.monotonically_increasing_id())
+            .groupBy("file_id", "file_block_start", "file_name")
+            .agg(F.min_by("line", "place_in_task").alias("first_of_split"))
             .groupBy(*FILE_KEYS)
-            .agg(F.min_by("line", "place").alias("header"))
+            .agg(F.min_by("first_of_split", "file_block_start").alias("header"))
         )
 
     def lines_with_layout(self, columns: Sequence[str], needed: Sequence[str]) -> DataFrame:
         """All lines but one of those that equal their file's header."""
         (size_in_bytes,) = self.headers.agg(F.sum(F.octet_length("header") + LAYOUT_BYTES)).first()
         layouts = with_layout(self.headers, columns, needed)
-        lines = self._lines.drop("file_name").join(
+        lines = self._lines.select("file_id", "line").join(
             sized_for_join(layouts, size_in_bytes or 0), "file_id"
         )
         first_lines = layouts.withColumn("line", F.col("header")).select(lines.columns)

@@ -84,6 +84,17 @@ def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
     assert files and all(path.startswith(shared) for path in files)
 
 
+def test_releasing_scratch_space_removes_only_the_librarys_own_folders(spark, monkeypatch):
+    monkeypatch.setattr(folders, "_own_work_folders", [])
+    shared = Path(spark.conf.get(folders.CHECKPOINT_SETTING))
+    (shared / "logscope-step-of-another-application").mkdir()
+    before = set(shared.iterdir())
+    materialize(spark.range(3))
+    assert set(shared.iterdir()) > before
+    folders.release_work_folders(spark)
+    assert set(shared.iterdir()) == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(InputError, match="spark.checkpoint.dir"):
