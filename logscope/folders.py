@@ -9,7 +9,7 @@ from logscope.errors import InputError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_own_work_folders: list[str] = []
+_own_work_folders: set[str] = set()
 
 
 def _locate(spark: SparkSession, path: str):
@@ -34,16 +34,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
-def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file. Fails if it exists."""
     system, location = _locate(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small text file. Fails if it exists."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     system, location = _locate(spark, path)
@@ -54,25 +59,33 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def new_work_folder(spark: SparkSession, purpose: str) -> str:
+def new_work_folder(spark: SparkSession, purpose: str, releasable: bool = True) -> str:
     """Make an empty folder under spark.checkpoint.dir that lasts until the application exits."""
     folder = f"{_shared_root(spark).rstrip('/')}/logscope-{purpose}-{uuid.uuid4().hex}"
     system, location = _locate(spark, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
-    _own_work_folders.append(folder)
+    if releasable:
+        _own_work_folders.add(folder)
     return folder
 
 
+def release_work_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a work folder that this process has made. Any other path is left alone."""
+    if folder in _own_work_folders:
+        _own_work_folders.discard(folder)
+        system, location = _locate(spark, folder)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+
 def release_work_folders(spark: SparkSession) -> None:
     """Remove the work folders that this process has made, for a session that runs many jobs.
 
     Call it between jobs: a DataFrame that an earlier job returned may no longer be readable.
     """
-    while _own_work_folders:
-        system, location = _locate(spark, _own_work_folders.pop())
-        system.delete(location, True)
-        system.cancelDeleteOnExit(location)
+    for folder in list(_own_work_folders):
+        release_work_folder(spark, folder)
 
 
 def _shared_root(spark: SparkSession) -> str:

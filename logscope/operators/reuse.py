@@ -2,11 +2,14 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logscope.folders import new_work_folder
+from logscope.folders import new_work_folder, release_work_folder
+
+_folders_of_scans: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -17,7 +20,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_work_folder(spark, "step")
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    scan = spark.read.schema(rows.schema).parquet(folder)
+    _folders_of_scans[scan] = folder
+    return scan
+
+
+def release(*scans: DataFrame) -> None:
+    """Free what materialize wrote for these scans, once their last reader has run."""
+    for scan in scans:
+        if folder := _folders_of_scans.pop(scan, None):
+            release_work_folder(scan.sparkSession, folder)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """A stored copy of the rows that lasts until the with block ends, even by an error."""
+    scan = materialize(rows)
+    try:
+        yield scan
+    finally:
+        release(scan)
 
 
 @contextmanager
