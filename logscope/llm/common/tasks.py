@@ -1,17 +1,20 @@
 """Run Arrow and numpy code inside Spark's tasks, on bounded amounts of data at a time."""
 
 import math
+import sys
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from logscope.llm.common.ragged import offsets_of, run_starts
 from logscope.shipping import ship_library
 
-SLICE_BYTES = 2 * 2**20
+SLICE_SIZE = 2 * 2**20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -21,24 +24,16 @@ def whole_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name), F.lit("")))
 
 
-def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Cut an array without nulls into runs of whole texts, of about so many bytes each."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    starts = np.flatnonzero(np.diff(ends // slice_bytes, prepend=-1)).tolist()
-    for start, stop in zip(starts, [*starts[1:], len(texts)]):
-        yield texts.slice(start, stop - start)
-
-
-def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, text: Column) -> Column:
-    """A column that the function computes from slices of texts, one value for each text."""
+def per_value(function: Callable[[pa.Array], pa.Array], result_type: str, values: Column) -> Column:
+    """A column that the function computes from slices of a column of texts or lists."""
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield from map(function, text_slices(texts.cast(pa.string())))
+        for batch in batches:
+            yield from map(function, _slices(batch))
 
     ship_library(SparkSession.active())
     # Declared so only to keep the optimizer from running it again for a filter on its result.
-    return F.arrow_udf(over_slices, result_type).asNondeterministic()(text)
+    return F.arrow_udf(over_slices, result_type).asNondeterministic()(values)
 
 
 def per_partition(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
@@ -47,6 +42,27 @@ def per_partition(rows: DataFrame, function: Callable[[Batches], Batches], schem
     return rows.mapInArrow(function, schema)
 
 
+def per_row_stream(
+    rows: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str
+) -> DataFrame:
+    """Stream each partition's rows, as tuples and in order, through a generator."""
+    row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+
+    def on_batches(batches: Batches) -> Batches:
+        tuples = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        held, size = [], 0
+        for row in function(tuples):
+            held.append(row)
+            size += sum(map(sys.getsizeof, row))
+            if size >= SLICE_SIZE:
+                yield pa.RecordBatch.from_struct_array(pa.array(held, row_type))
+                held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_struct_array(pa.array(held, row_type))
+
+    return per_partition(rows, on_batches, schema)
+
+
 def per_group(
     rows: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
@@ -67,3 +83,15 @@ def shard_count(rows: int, rows_per_shard: int) -> int:
 def shard_by_hash(shards: int | Column, *keys: Column | str) -> Column:
     """A shard number that depends on the keys alone, so a repeated task deals its rows alike."""
     return F.pmod(F.xxhash64(*keys), F.lit(shards))
+
+
+def _slices(values: pa.Array) -> Iterator[pa.Array]:
+    """Runs of whole values that hold about SLICE_SIZE bytes of text, or elements of lists."""
+    if pa.types.is_nested(values.type):
+        sizes = pc.list_value_length(values)
+    else:
+        values = values.cast(pa.string())
+        sizes = pc.binary_length(values)
+    starts = run_starts(offsets_of(sizes.fill_null(0).to_numpy())[1:] // SLICE_SIZE).tolist()
+    for start, stop in zip(starts, [*starts[1:], len(values)]):
+        yield values.slice(start, stop - start)

@@ -43,7 +43,7 @@ def find_exact_copies(
         raise InputError(f"fingerprint_bits must be from 1 to {MAX_FINGERPRINT_BITS}")
     docs = docs.select("doc_id", "text")
     leading = F.conv(F.substring("text_sha256", 1, MAX_FINGERPRINT_BITS // 4), 16, 10).cast("long")
-    digest = tasks.per_text(_digests, "string", F.coalesce("text", F.lit("")))
+    digest = tasks.per_value(_digests, "string", F.coalesce("text", F.lit("")))
     digests = materialize(docs.select("doc_id", digest.alias("text_sha256")))
     prints = digests.select(
         "doc_id", F.shiftright(leading, MAX_FINGERPRINT_BITS - fingerprint_bits).alias("fingerprint")
@@ -113,7 +113,7 @@ def _verify(suspects: DataFrame) -> DataFrame:
 
     The digest is then a proven name for the group, unless two groups were to share one.
     """
-    normal = tasks.per_text(_normalize, "bytes binary, sha256 string", F.coalesce("text", F.lit("")))
+    normal = tasks.per_value(_normalize, "bytes binary, sha256 string", F.coalesce("text", F.lit("")))
     groups = (
         suspects.select("doc_id", normal.alias("normal"))
         .groupBy(F.col("normal.sha256").alias("text_sha256"), "normal.bytes")

@@ -52,7 +52,7 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
     Words are cut at ASCII white space, with A-Z lower-cased. A bit is set if over half of the
     shingles' XXH64 hashes have it. A text of fewer words is one shingle; one of none gives zero.
     """
-    return tasks.per_text(partial(_fingerprints, shingle_words=shingle_words), "long", text)
+    return tasks.per_value(partial(_fingerprints, shingle_words=shingle_words), "long", text)
 
 
 def find_near_copies(

@@ -1,11 +1,19 @@
 """Each corpus operator applied to a whole table of a data folder, with production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from logscope.errors import InputError
+from logscope.llm.bpe.tokenizer import Tokenizer
 from logscope.llm.dedup.exact import find_exact_copies
 from logscope.llm.dedup.simhash import find_near_copies
+from logscope.llm.secret_scan.scanner import KNOWN_FORMS, RANDOM, find_secrets
 from logscope.sources.tables import read_table
 
+TOKENIZER_FILE = "byte_bpe_50k.json"
+
 EXACT_COPY_GROUPS_SQL = """
     WITH lowered AS (
         SELECT doc_id,
@@ -31,3 +39,43 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its SimHash fingerprint and its component of near copies."""
     return find_near_copies(read_table(spark, data_dir, "documents"))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets: counts and a digest of the known forms, and all spans as text."""
+    found = find_secrets(read_table(spark, data_dir, "documents"))
+    known = F.filter("spans", lambda span: span["kind"] != RANDOM)
+    return found.select(
+        "doc_id",
+        *(_count_of_kind(form.kind).alias(f"n_{form.kind}") for form in KNOWN_FORMS),
+        F.sha2(_listed(known), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens, with digests of its ids and of the text they decode to."""
+    coded = standard_tokenizer(spark).round_trip(read_table(spark, data_dir, "documents"))
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def standard_tokenizer(spark: SparkSession, folder: str | None = None) -> Tokenizer:
+    """The byte-level tokenizer of 50,257 ids, from the folder or else from $TOKENIZER_DIR."""
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise InputError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
+    return Tokenizer.from_file(spark, f"{folder}/{TOKENIZER_FILE}")
+
+
+def _count_of_kind(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
+
+
+def _listed(spans: Column) -> Column:
+    parts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(parts, ",")
