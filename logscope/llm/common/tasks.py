@@ -29,7 +29,7 @@ def per_value(function: Callable[[pa.Array], pa.Array], result_type: str, values
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(function, _slices(batch))
+            yield from map(function, slices(batch))
 
     ship_library(SparkSession.active())
     # Declared so only to keep the optimizer from running it again for a filter on its result.
@@ -85,7 +85,7 @@ def shard_by_hash(shards: int | Column, *keys: Column | str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(shards))
 
 
-def _slices(values: pa.Array) -> Iterator[pa.Array]:
+def slices(values: pa.Array) -> Iterator[pa.Array]:
     """Runs of whole values that hold about SLICE_SIZE bytes of text, or elements of lists."""
     if pa.types.is_nested(values.type):
         sizes = pc.list_value_length(values)

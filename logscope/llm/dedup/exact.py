@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logscope.errors import InputError, require_columns, require_of_rows
@@ -25,6 +25,11 @@ MAX_FINGERPRINT_BITS = 60
 FINGERPRINTS_PER_SHARD = 500_000
 
 
+def text_digest(text: Column) -> Column:
+    """The SHA-256, in hex, of a non-null text with A-Z lower-cased."""
+    return tasks.per_value(_digests, "string", text)
+
+
 def find_exact_copies(
     docs: DataFrame,
     fingerprint_bits: int = MAX_FINGERPRINT_BITS,
@@ -43,7 +48,7 @@ def find_exact_copies(
         raise InputError(f"fingerprint_bits must be from 1 to {MAX_FINGERPRINT_BITS}")
     docs = docs.select("doc_id", "text")
     leading = F.conv(F.substring("text_sha256", 1, MAX_FINGERPRINT_BITS // 4), 16, 10).cast("long")
-    digest = tasks.per_value(_digests, "string", F.coalesce("text", F.lit("")))
+    digest = text_digest(F.coalesce("text", F.lit("")))
     digests = materialize(docs.select("doc_id", digest.alias("text_sha256")))
     prints = digests.select(
         "doc_id", F.shiftright(leading, MAX_FINGERPRINT_BITS - fingerprint_bits).alias("fingerprint")

@@ -7,12 +7,21 @@ from pyspark.sql import functions as F
 
 from logscope.errors import InputError
 from logscope.llm.bpe.tokenizer import Tokenizer
+from logscope.llm.common.labels import predictions
 from logscope.llm.dedup.exact import find_exact_copies
 from logscope.llm.dedup.simhash import find_near_copies
+from logscope.llm.neighbours.search import nearest_neighbours
+from logscope.llm.packing.sequences import pack_documents
+from logscope.llm.quality.classifier import QUALITY_THRESHOLD, fit_quality
 from logscope.llm.secret_scan.scanner import KNOWN_FORMS, RANDOM, find_secrets
+from logscope.llm.toxicity.model import TOXICITY_THRESHOLD
+from logscope.llm.toxicity.training import fit_toxicity
+from logscope.llm.web_pages.extraction import extract_main_text
 from logscope.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+QUERY_ID_DIVISOR = 20
+NEIGHBOURS = 20
 
 EXACT_COPY_GROUPS_SQL = """
     WITH lowered AS (
@@ -64,6 +73,37 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page's article as plain text."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a grammar whose weights are fitted to the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels"))
+    return predictions(docs, model.score(), TOXICITY_THRESHOLD)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, by an additive model that is fitted to the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    classifier = fit_quality(docs, read_table(spark, data_dir, "labels"))
+    return predictions(docs, classifier.score(), QUALITY_THRESHOLD)
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document's tokens in training sequences of 2,048."""
+    return pack_documents(read_table(spark, data_dir, "documents"), standard_tokenizer(spark))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty of all others with the largest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_ID_DIVISOR == 0)
+    return nearest_neighbours(queries, vectors, NEIGHBOURS)
+
+
 def standard_tokenizer(spark: SparkSession, folder: str | None = None) -> Tokenizer:
     """The byte-level tokenizer of 50,257 ids, from the folder or else from $TOKENIZER_DIR."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
