@@ -28,8 +28,9 @@ MIN_TOXIC_SHARE = 0.6
 PATTERNS = 2 ** len(BIT_OF_FACTOR)
 
 SWEEPS = 40
-# What a new term must gain in log-likelihood for each unit of its weight.
-TERM_COST = 1.0
+# What a new term must gain in log-likelihood for each unit of its weight. The cost has halved at
+# the second figure, so that a term which has earned its place is hardly shrunk.
+TERM_COST, COST_HALVED_AT = 1.2, 0.2
 # How firmly weights are held to their priors; factors are held in their logarithms.
 TERM_STIFFNESS, BIAS_STIFFNESS, FACTOR_STIFFNESS = 0.02, 0.5, 2.0
 
@@ -107,7 +108,6 @@ class _Fit:
     def __init__(self, terms: list[str], matches: Matches, counts: np.ndarray, labels: np.ndarray):
         self._terms, self._matches, self._counts, self._labels = terms, matches, counts, labels
         self._priors = np.array([PRIOR_TERMS.get(term, 0.0) for term in terms])
-        self._costs = np.where(self._priors > 0, 0.0, TERM_COST)
         self._weights, self._bias, self._factors = self._priors.copy(), PRIOR_BIAS, dict(PRIOR_FACTORS)
         # A cell holds all matches of one term in one text. Cells are sorted by term.
         text_count = max(len(labels), 1)
@@ -129,11 +129,12 @@ class _Fit:
         values = np.bincount(self._cell_of_match, self._path_weights())
         misses = (labels - sigmoid(log_odds))[self._cell_texts]
         gains = np.bincount(self._cell_terms, values * misses, len(weights))
+        costs = np.where(self._priors > 0, 0.0, TERM_COST / (1 + weights / COST_HALVED_AT))
         borders = np.searchsorted(self._cell_terms, np.arange(len(weights) + 1))
-        for term in np.flatnonzero((weights > 0) | (gains >= self._costs)):
+        for term in np.flatnonzero((weights > 0) | (gains >= costs)):
             cells = slice(borders[term], borders[term + 1])
             texts, slopes = self._cell_texts[cells], values[cells]
-            pull = self._costs[term] + TERM_STIFFNESS * (weights[term] - self._priors[term])
+            pull = costs[term] + TERM_STIFFNESS * (weights[term] - self._priors[term])
             step = _newton_step(slopes, log_odds[texts], labels[texts], pull, TERM_STIFFNESS)
             step = max(step, -weights[term])
             weights[term] += step
