@@ -2,10 +2,12 @@
 
 import numpy as np
 
+MAX_EXPONENT = 700
+
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     """Probabilities from log-odds of any size."""
-    return np.exp(-np.logaddexp(0, -log_odds))
+    return 1 / (1 + np.exp(np.minimum(-log_odds, MAX_EXPONENT)))
 
 
 def normal_cdf(z: np.ndarray) -> np.ndarray:

@@ -21,7 +21,7 @@ class Boosting:
     bins: int = 64
     pair_bins: int = 16
     pairs: int = 8
-    cycles: int = 40
+    cycles: int = 100
     pair_cycles: int = 20
     tree_depth: int = 2
     learning_rate: float = 0.1
