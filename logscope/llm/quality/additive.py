@@ -118,16 +118,27 @@ class _Booster:
         if depth == 0 or not axes:
             leaf = histogram[0].sum() / (histogram[1].sum() + self._settings.smoothing)
             return np.full(histogram.shape[1:], leaf)
-        _, cut, axis = max((*self._best_cut(histogram, axis), axis) for axis in axes)
+        gains_of = self._quadrant_gains if len(axes) == 2 and depth > 1 else self._half_gains
+        gains = {axis: gains_of(histogram.swapaxes(1, axis)) for axis in axes}
+        axis = max(axes, key=lambda axis: gains[axis].max())
+        cut = gains[axis].argmax() + 1
         sides = [self._tree(side, depth - 1) for side in np.split(histogram, [cut], axis)]
         return np.concatenate(sides, axis - 1)
 
-    def _best_cut(self, histogram: np.ndarray, axis: int) -> tuple[float, int]:
-        others = tuple(other for other in range(1, histogram.ndim) if other != axis)
-        running = histogram.sum(axis=others).cumsum(axis=1)
-        sides = running[:, :-1], running[:, -1:] - running[:, :-1]
-        gains = sum(slope**2 / (curvature + self._settings.smoothing) for slope, curvature in sides)
-        return float(gains.max()), int(gains.argmax()) + 1
+    def _half_gains(self, histogram: np.ndarray) -> np.ndarray:
+        """The gain of each cut along the first feature."""
+        return self._split_gains(histogram.reshape(*histogram.shape[:2], -1).sum(axis=2))
+
+    def _quadrant_gains(self, histogram: np.ndarray) -> np.ndarray:
+        """The same if each half is then cut along the second: an interaction shows only then."""
+        running = histogram.cumsum(axis=1)
+        halves = running[:, :-1], running[:, -1:] - running[:, :-1]
+        return sum(self._split_gains(half).max(axis=1) for half in halves)
+
+    def _split_gains(self, histogram: np.ndarray) -> np.ndarray:
+        running = histogram.cumsum(axis=-1)
+        sides = running[..., :-1], running[..., -1:] - running[..., :-1]
+        return sum(slope**2 / (curvature + self._settings.smoothing) for slope, curvature in sides)
 
 
 def _cuts(values: np.ndarray, bins: int) -> np.ndarray:
