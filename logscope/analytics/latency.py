@@ -46,8 +46,11 @@ def latency_ranking(logs: DataFrame) -> DataFrame:
 
 
 def moving_average_series(logs: DataFrame, span: int = MOVING_AVERAGE_SPAN) -> DataFrame:
-    """Every request's time, path, response time and moving average, ordered by time."""
-    ordered = with_moving_average(logs, span).orderBy("timestamp", "log_id")
+    """Every request's time, path, response time and moving average, ordered by time.
+
+    The blocks already lie in consecutive partitions, so no further shuffle is needed.
+    """
+    ordered = with_moving_average(logs, span).sortWithinPartitions("timestamp", "log_id")
     return ordered.select("timestamp", "path", "response_time_ms", MOVING_AVERAGE)
 
 

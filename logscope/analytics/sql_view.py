@@ -7,13 +7,12 @@ from logscope.functions.requests import FIRST_ERROR_STATUS
 
 DEFAULT_VIEW = "web_logs"
 
+BY_PATH = "SELECT path, count(*) AS count FROM IDENTIFIER(:view) GROUP BY ALL"
+BY_STATUS = "SELECT status_code, count(*) AS count FROM IDENTIFIER(:view) GROUP BY ALL"
+
 STATEMENTS = {
-    "requests_by_path": """
-        SELECT path, count(*) AS count FROM IDENTIFIER(:view)
-        GROUP BY ALL ORDER BY count DESC, path""",
-    "requests_by_status_code": """
-        SELECT status_code, count(*) AS count FROM IDENTIFIER(:view)
-        GROUP BY ALL ORDER BY count DESC, status_code""",
+    "requests_by_path": f"{BY_PATH} ORDER BY count DESC, path",
+    "requests_by_status_code": f"{BY_STATUS} ORDER BY count DESC, status_code",
     "average_response_time": """
         SELECT avg(response_time_ms) AS average_response_time_ms FROM IDENTIFIER(:view)""",
     "error_rate": f"""
@@ -24,14 +23,14 @@ STATEMENTS = {
 REPORT_STATEMENT = """
     SELECT 'path' AS section, path, CAST(NULL AS INT) AS status_code, count,
            CAST(NULL AS DOUBLE) AS average_response_time, CAST(NULL AS DOUBLE) AS error_rate
-    FROM ({requests_by_path})
+    FROM ({by_path})
     UNION ALL
-    SELECT 'status_code', NULL, status_code, count, NULL, NULL FROM ({requests_by_status_code})
+    SELECT 'status_code', NULL, status_code, count, NULL, NULL FROM ({by_status})
     UNION ALL
     SELECT 'total', NULL, NULL, (SELECT count(*) FROM IDENTIFIER(:view)),
            ({average_response_time}), ({error_rate})
     ORDER BY section, count DESC, path, status_code
-""".format(**STATEMENTS)
+""".format(by_path=BY_PATH, by_status=BY_STATUS, **STATEMENTS)
 
 
 class LogView:

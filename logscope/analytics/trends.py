@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 
 from logscope.functions.clock import utc_day, utc_hour, utc_weekday
 from logscope.functions.requests import error_share
-from logscope.operators.joins import join_null_safe
+from logscope.operators.joins import sized_for_join
+from logscope.operators.reuse import materialize
 from logscope.sources.prepare import rows_with
 
+# What a day, count, rank and share take in a broadcast hash table.
+LEVEL_BYTES = 96
+
 
 def weekly_profile(logs: DataFrame) -> DataFrame:
     """Load, error rate and mean response time per weekday and hour; unknown times form one row."""
@@ -64,17 +68,20 @@ def top_paths_per_day(logs: DataFrame, top: int = 10) -> DataFrame:
     """Each day's most requested paths with rank and share of the day's traffic; ties all stay.
 
     Ranks are worked out on a day's distinct request counts. A day of n requests has fewer than
-    sqrt(2n) of those, however many paths it has.
+    sqrt(2n) of those, however many paths it has. The leading ones are broadcast, because most
+    paths of a day share the count 1.
     """
-    counts = rows_with(logs, "path", "timestamp").groupBy(utc_day().alias("day"), "path").count()
+    timed = rows_with(logs, "path", "timestamp")
+    counts = materialize(timed.groupBy(utc_day().alias("day"), "path").count())
     count, paths = F.col("count"), F.col("paths")
     day = Window.partitionBy("day")
     levels = counts.groupBy("day", "count").agg(F.count("*").alias("paths"))
-    leading = levels.select(
+    ranked_levels = levels.select(
         "day",
         "count",
         (F.sum(paths).over(day.orderBy(count.desc())) - paths + 1).alias("rank"),
         (count / F.sum(count * paths).over(day)).alias("share"),
-    ).where(F.col("rank") <= top)
-    ranked = join_null_safe(counts, leading, ["day", "count"], "inner")
+    )
+    leading = materialize(ranked_levels.where(F.col("rank") <= top))
+    ranked = counts.join(sized_for_join(leading, leading.count() * LEVEL_BYTES), ["day", "count"])
     return ranked.withColumn("rank", F.col("rank").cast("int"))

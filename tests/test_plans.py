@@ -5,6 +5,7 @@ import re
 import pytest
 
 from logscope.plans.catalog import QUERIES
+from logscope.session import session_settings
 from tests.compare import physical_plan
 
 
@@ -47,6 +48,19 @@ def test_a_window_uses_the_shuffle_into_blocks_and_adds_none(spark, small_dir, n
     assert not re.search(r"Exchange \w+\(.*path#", plan)
 
 
+@pytest.mark.parametrize(
+    "name, sorts", [("moving_average_response_time", 0), ("web_log_sql_report", 1)]
+)
+def test_rows_are_not_sorted_across_tasks_more_often_than_needed(spark, small_dir, name, sorts):
+    assert physical_plan(QUERIES[name](spark, small_dir)).count("rangepartitioning") == sorts
+
+
+def test_top_paths_are_not_shuffled_by_their_counts(spark, small_dir):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(QUERIES["daily_top_paths"](spark, small_dir))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_the_funnel_filters_in_the_scan(spark, small_dir):
     plan = physical_plan(QUERIES["purchase_funnel"](spark, small_dir))
     pushed = re.findall(r"PushedFilters: \[(.*?), ReadSchema", plan)
