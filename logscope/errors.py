@@ -25,6 +25,10 @@ class MissingClassError(InputError):
     """The training rows hold only errors, only normal requests, or nothing."""
 
 
+class NoConvergenceError(InputError):
+    """A fit has not settled on these rows within its number of steps."""
+
+
 def require_columns(table: DataFrame, *names: str) -> None:
     """Raise MissingColumnError unless the table has every named column."""
     present = table.columns

@@ -152,4 +152,4 @@ def _one_model(log: LogFiles, recipe: str) -> Report:
 
 
 def _metrics_and_samples(tested: ModelReport) -> Report:
-    return {**tested.metrics.reported(), "samples": tested.samples()}
+    return {**tested.metrics.reported(), "samples": tested.samples().drop("log_id")}

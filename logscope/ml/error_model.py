@@ -1,6 +1,7 @@
 """Models that predict whether a request fails, and the four standard recipes for them."""
 
 from collections.abc import Collection
+from contextlib import closing
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -79,7 +80,8 @@ class Recipe:
 
     def train(self, logs: DataFrame) -> ErrorModel:
         """Train on all usable requests of a typed log."""
-        (model,) = fit_recipes([self], labelled_points(logs, self.features))
+        with closing(labelled_points(logs, self.features)) as points:
+            (model,) = fit_recipes([self], points)
         return model
 
 
@@ -102,7 +104,8 @@ def fit_recipes(
         return classes.normal / classes.errors if recipe.balanced else 1.0
 
     def boost(recipe: Recipe) -> TreesFit:
-        return recipe.trees.fit(Cells(points, recipe.features, error_weight(recipe)))
+        with closing(Cells(points, recipe.features, error_weight(recipe))) as cells:
+            return recipe.trees.fit(cells)
 
     linear = [recipe for recipe in recipes if recipe.trees is None]
     boosted = [recipe for recipe in recipes if recipe.trees is not None]

@@ -67,21 +67,28 @@ def roc_curve(outcomes: DataFrame, by: Sequence[str] = BY_SCORER) -> DataFrame:
     )
 
 
-def area_under_roc(outcomes: DataFrame, by: Sequence[str] = BY_SCORER) -> DataFrame:
+def area_under_roc(
+    outcomes: DataFrame,
+    by: Sequence[str] = BY_SCORER,
+    row_count: int | None = None,
+    **summed: Column,
+) -> DataFrame:
     """The exact chance that an error outscores a normal request, a tie counting half.
 
-    Pairs are counted inside each block of scores, and between blocks from the blocks' totals.
+    Pairs are counted inside each block of scores, and between blocks from the blocks' totals. Any
+    further figures of a score's positives and negatives are summed over the same histogram.
     """
     blocks = (
-        block_sums(outcomes, _from_the_top(outcomes, by), "score", CLASSES)
+        block_sums(outcomes, _from_the_top(outcomes, by, row_count), "score", CLASSES)
+        .withColumns(summed)
         .groupBy(*by, BLOCK)
-        .agg(*_class_sums(), _pairs_won().alias("won"))
+        .agg(*_class_sums(*summed), _pairs_won().alias("won"))
     )
     higher = F.sum("positives").over(Window.partitionBy(*by).orderBy(BLOCK)) - F.col("positives")
     return (
         blocks.withColumn("won", F.col("won") + higher.cast("double") * F.col("negatives"))
         .groupBy(*by)
-        .agg(*_class_sums(), _share_of_pairs(F.sum("won")).alias("auc"))
+        .agg(*_class_sums(*summed), _share_of_pairs(F.sum("won")).alias("auc"))
     )
 
 
@@ -210,8 +217,8 @@ def _with_score(scored: DataFrame) -> DataFrame:
     return scored.where(F.col("score").isNotNull() & ~F.isnan("score"))
 
 
-def _from_the_top(outcomes: DataFrame, by: Sequence[str]) -> Blocks:
-    (by_score,) = cut_into_blocks(outcomes, Order([-F.col("score")], partition_by=by))
+def _from_the_top(outcomes: DataFrame, by: Sequence[str], row_count: int | None = None) -> Blocks:
+    (by_score,) = cut_into_blocks(outcomes, Order([-F.col("score")], by), row_count=row_count)
     return by_score
 
 
@@ -228,8 +235,8 @@ def _score_quantiles(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _class_sums() -> list[Column]:
-    return [F.sum(name).alias(name) for name in CLASSES]
+def _class_sums(*others: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in (*CLASSES, *others)]
 
 
 def _pairs_won() -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logscope.functions.clock import utc_hour
 from logscope.ml.labels import ClassCounts
 from logscope.ml.path_index import PathIndex, count_paths, number_paths
-from logscope.operators.reuse import materialize
+from logscope.operators.reuse import materialize, materialized, release
 from logscope.sources.prepare import rows_with
 
 # Each feature, always a whole number, and the log column that it is made from.
@@ -68,7 +68,7 @@ class Points:
     """The distinct combinations of feature values in a log, each with its count of requests.
 
     Training on them with count as the weight is the same problem as training on the requests. The
-    log is then read just once, and all further passes run over a far smaller stored table.
+    log is then read just once, and all further passes run over a stored table of a few numbers.
     """
 
     table: DataFrame
@@ -85,10 +85,10 @@ class Points:
         """
         is_split = "split" in parts_by
         for_learning = F.col("split") == "train" if is_split else F.lit(True)
-        by_path = materialize(count_points(rows, features, parts_by))
-        path_counts = by_path.where(for_learning).groupBy("path").agg(F.sum("count").alias("count"))
-        paths = PathIndex(number_paths(path_counts))
-        table = materialize(paths.attach(by_path).drop("path"))
+        with materialized(count_points(rows, features, parts_by)) as by_path:
+            counts = by_path.where(for_learning).groupBy("path").agg(F.sum("count").alias("count"))
+            paths = PathIndex(number_paths(counts))
+            table = materialize(paths.attach(by_path).drop("path"))
 
         parts = feature_totals(table, features, parts_by)
         learning = [part for part in parts if not is_split or part["split"] == "train"]
@@ -100,6 +100,14 @@ class Points:
         parts = [part for part in self.parts if part[name] in values]
         return replace(self, table=self.table.where(F.col(name).isin(*values)), parts=parts)
 
+    def close(self) -> None:
+        """Free the stored table, which fitted models do not need. The path index stays."""
+        release(self.table)
+
+    def size(self) -> int:
+        """The number of rows in the table."""
+        return sum(part["points"] for part in self.parts)
+
     def classes(self) -> ClassCounts:
         """The requests per class, for points that are kept apart by label."""
         return ClassCounts.of(self.parts)
@@ -131,9 +139,10 @@ def count_points(rows: DataFrame, features: Sequence[str], parts_by: Sequence[st
 
 
 def feature_totals(groups: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> list[Row]:
-    """Requests and each feature's sum over them, per value of a few small columns."""
+    """Rows, requests and each feature's sum over them, per value of a few small columns."""
     sums = (F.expr(f"sum(double({name}) * count) AS {name}") for name in features)
-    totals = groups.groupBy(*by).agg(F.sum("count").alias("count"), *sums)
+    sizes = F.count("*").alias("points"), F.sum("count").alias("count")
+    totals = groups.groupBy(*by).agg(*sizes, *sums)
     return totals.where("count > 0").collect()
 
 

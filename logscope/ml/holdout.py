@@ -1,21 +1,22 @@
 """Train error models on some requests and measure them on others."""
 
 from collections.abc import Collection, Mapping, Sequence
+from contextlib import closing
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.ml.error_model import RECIPES, ErrorModel, Recipe, fit_recipes, labelled_points
-from logscope.ml.evaluation import area_under_roc, calibration, confusion
+from logscope.ml.evaluation import area_under_roc, calibration
 from logscope.ml.features import Points, count_points, usable_rows, with_features
 from logscope.ml.labels import SEED, with_label, with_split
 from logscope.operators.joins import unseen
-from logscope.operators.reuse import materialize
+from logscope.operators.reuse import materialized
 from logscope.operators.small_tables import small_table
 
 SAMPLE_SIZE = 10
-SAMPLE_COLUMNS = ("path", "status_code", "response_time_ms", "label", "prediction")
+SAMPLE_COLUMNS = ("log_id", "path", "status_code", "response_time_ms", "label", "prediction")
 REPORTED_DECIMALS = 4
 
 
@@ -73,7 +74,7 @@ class Holdout:
 
     def __init__(self, logs: DataFrame, features: Sequence[str], seed: int = SEED):
         rows = with_split(with_label(usable_rows(logs, features)), seed=seed)
-        points = Points.of(rows, features, ["label", "split"])
+        self._points = points = Points.of(rows, features, ["label", "split"])
         self.training, self.tests = (points.having("split", side) for side in ("train", "test"))
         self.training.classes().require_both()
         self._classes = points.classes()
@@ -86,14 +87,18 @@ class Holdout:
 
     def test(self, models: Sequence[ErrorModel]) -> list[ModelReport]:
         """Measure each model on the test requests."""
-        results = measure(models, self.tests.table)
+        results = measure(models, self.tests.table, self.tests.size())
         return [ModelReport(*pair, self._requests) for pair in zip(models, results)]
 
+    def close(self) -> None:
+        """Free the stored points. Models and reports stay usable."""
+        self._points.close()
+
 
 def train_and_test(logs: DataFrame, *recipes: Recipe, seed: int = SEED) -> list[ModelReport]:
     """Train and measure the recipes on one shared holdout, so that their results compare."""
-    holdout = Holdout(logs, _all_features(recipes), seed)
-    return holdout.test(holdout.train(recipes))
+    with closing(Holdout(logs, _all_features(recipes), seed)) as holdout:
+        return holdout.test(holdout.train(recipes))
 
 
 def held_out_calibration(logs: DataFrame, recipes: Mapping[str, Recipe] = RECIPES) -> DataFrame:
@@ -108,12 +113,14 @@ def backtest(
 ) -> DataFrame:
     """Train each recipe on all of history and measure it on the later requests that are new."""
     features = _all_features(recipes.values())
-    points = labelled_points(history, features)
-    models = fit_recipes(recipes.values(), points)
+    with closing(labelled_points(history, features)) as points:
+        models = fit_recipes(recipes.values(), points)
 
     fresh = with_label(usable_rows(unseen(later, history, "log_id"), features))
-    tests = materialize(points.paths.attach(count_points(fresh, features, ["label"])).drop("path"))
-    return metrics_table(history.sparkSession, dict(zip(recipes, measure(models, tests))))
+    counted = points.paths.attach(count_points(fresh, features, ["label"])).drop("path")
+    with materialized(counted) as tests:
+        results = measure(models, tests, tests.count())
+    return metrics_table(history.sparkSession, dict(zip(recipes, results)))
 
 
 def metrics_table(spark: SparkSession, by_model: Mapping[str, Metrics]) -> DataFrame:
@@ -122,13 +129,19 @@ def metrics_table(spark: SparkSession, by_model: Mapping[str, Metrics]) -> DataF
     return small_table(spark, rows, f"model string, {Metrics.SCHEMA}")
 
 
-def measure(models: Sequence[ErrorModel], points: DataFrame) -> list[Metrics]:
-    """The exact metrics of several models on a table of labelled points, in shared passes."""
-    outcomes = model_outcomes(dict(enumerate(models)), points)
-    matrices = confusion(outcomes, ["model"], F.col("threshold"))
+def measure(models: Sequence[ErrorModel], points: DataFrame, point_count: int) -> list[Metrics]:
+    """The exact metrics of several models on labelled points, from one histogram of their scores."""
+    is_flagged = F.col("score") > F.col("threshold")
+    figures = area_under_roc(
+        model_outcomes(dict(enumerate(models)), points),
+        ["model", "threshold"],
+        point_count * len(models),
+        correct=F.when(is_flagged, F.col("positives")).otherwise(F.col("negatives")),
+        missed=F.when(is_flagged, 0).otherwise(F.col("positives")),
+    ).withColumn("total", F.col("positives") + F.col("negatives"))
     results = {
-        row.model: Metrics(row.total, row.positives, row.auc, row.accuracy, row.false_negatives)
-        for row in area_under_roc(outcomes, ["model"]).join(matrices, "model").collect()
+        row.model: Metrics(row.total, row.positives, row.auc, row.correct / row.total, row.missed)
+        for row in figures.collect()
     }
     return [results.get(number, Metrics()) for number in range(len(models))]
 

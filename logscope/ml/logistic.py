@@ -6,7 +6,6 @@ for every model. That decides the cost of comparing models; the coefficients are
 """
 
 import math
-import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
@@ -15,15 +14,21 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from logscope.errors import NoConvergenceError
 from logscope.ml.features import Points, Scaling, scaled_name
 from logscope.operators.small_tables import under_each
 
 MAX_STEPS = 100
 FIRST_STEP_LENGTH = 4.0
+STEP_GROWTH = 8
 # Once a step moves no request's log odds by more than this, what remains is about its square.
 LAST_STEP_LOG_ODDS = 0.05
 # Mean losses that differ by less are equal but for the order in which they were summed.
 LOSS_NOISE = 1e-13
+# Log odds are sums of terms that may nearly cancel, and so are off by this share of the largest.
+ROUNDING = 1e-15
+# A request whose log odds are this far on the right side no longer has any say in the fit.
+SATURATED_LOG_ODDS = 70
 
 
 @dataclass(frozen=True)
@@ -61,20 +66,22 @@ def fit_logistic(
     problems: Sequence[LogisticProblem],
     starts: Sequence[LogisticFit] | None = None,
 ) -> list[LogisticFit]:
-    """Solve the problems on labelled points. Good starts save passes but change no result."""
+    """Solve the problems on labelled points. Good starts save passes but change no result.
+
+    Raises NoConvergenceError rather than return an unfinished fit.
+    """
     if starts is None:
         odds = points.classes().errors / points.classes().normal
         starts = [LogisticFit(math.log(odds * each.error_weight), {}) for each in problems]
     searches = [_Search(problem, points.features, at) for problem, at in zip(problems, starts)]
     scaled = points.scaled()
-    for _ in range(MAX_STEPS):
-        unfinished = {number: each for number, each in enumerate(searches) if not each.finished}
-        if not unfinished:
-            break
+    steps = 0
+    while unfinished := {number: each for number, each in enumerate(searches) if not each.finished}:
+        if steps == MAX_STEPS:
+            raise NoConvergenceError(f"a logistic fit has not converged in {MAX_STEPS} steps")
+        steps += 1
         for slopes in _slopes(scaled, points.features, unfinished):
             unfinished[slopes.search].advance(slopes)
-    else:
-        warnings.warn(f"a logistic fit was stopped after {MAX_STEPS} steps", stacklevel=2)
     return [search.fit() for search in searches]
 
 
@@ -90,28 +97,33 @@ class _Search:
         self._penalties = np.array([0.0] + [problem.penalty] * len(features))
         self._best_position, self._best_loss = self.position, math.inf
         self._full_step = np.zeros_like(self.position)
-        self._trusted_length = FIRST_STEP_LENGTH
+        self._trusted_length, self._stretch = FIRST_STEP_LENGTH, 1
 
     def advance(self, slopes: Row) -> None:
         """Take Newton's step from the best position so far, cut to a length that can be trusted.
 
-        That length grows while steps lower the loss, and shrinks when one overshoots.
+        That length grows while steps lower the loss, and shrinks when one overshoots. An extreme
+        request makes Newton's method repeat one short step until that request is saturated, so a
+        step that comes again is stretched.
         """
         loss = slopes.loss + self._penalties @ self.position**2 / 2
         last_length = np.linalg.norm(self.position - self._best_position)
-        if loss <= self._best_loss + LOSS_NOISE:
+        if loss <= self._best_loss + LOSS_NOISE + ROUNDING * abs(self.position[0]):
             self._best_position, self._best_loss = self.position, loss
-            self._trusted_length = max(self._trusted_length, 3 * last_length)
+            self._trusted_length = max(self._trusted_length, STEP_GROWTH * last_length)
+            last_step = self._full_step.copy()
             self._aim(slopes)
+            change, length = map(np.linalg.norm, (self._full_step - last_step, last_step))
+            self._stretch = 2 * self._stretch if change < length / 10 else 1
         else:
-            self._trusted_length = last_length / 4
-        excess = max(np.linalg.norm(self._full_step) / self._trusted_length, 1)
-        self.position = self._best_position + self._full_step / excess
+            self._trusted_length, self._stretch = last_length / 4, 1
+        step = self._full_step * (1 if self.finished else self._stretch)
+        excess = max(np.linalg.norm(step) / self._trusted_length, 1)
+        self.position = self._best_position + step / excess
 
     def fit(self) -> LogisticFit:
-        """The model at the final position, or at the best one if the search has not finished."""
-        position = self.position if self.finished else self._best_position
-        intercept, *coefficients = position[self._free].tolist()
+        """The model at the final position."""
+        intercept, *coefficients = self.position[self._free].tolist()
         return LogisticFit(intercept, dict(zip(self.problem.features, coefficients)))
 
     def _aim(self, slopes: Row) -> None:
@@ -128,7 +140,10 @@ class _Search:
 def _slopes(
     scaled: DataFrame, features: Sequence[str], searches: Mapping[int, _Search]
 ) -> list[Row]:
-    """One pass for each search's mean loss, its derivatives and each term's largest value."""
+    """One pass for each search's mean loss, its derivatives and each term's largest value.
+
+    Saturated requests are left out of the last.
+    """
     rows = under_each(
         scaled,
         [
@@ -151,7 +166,7 @@ def _slopes(
         "loss": "sum(weight * (log1p(tail) + greatest(z, 0) - label * z)) / sum(weight)",
         "gradient": means([f"residual * {term}" for term in terms]),
         "curvature": means([f"spread * {one} * {other}" for one, other in pairs]),
-        "reach": f"array({', '.join(f'max(abs({term}))' for term in terms)})",
+        "reach": f"array({', '.join(f'max(if(is_saturated, 0, abs({term})))' for term in terms)})",
     }
     # z is the log odds. Going by way of exp(-|z|) keeps every term finite, however large z gets.
     return (
@@ -161,6 +176,7 @@ def _slopes(
             "*",
             "if(z > 0, 1, tail) / (1 + tail) - label AS residual",
             "tail / pow(1 + tail, 2) AS spread",
+            f"z * (2 * label - 1) > {SATURATED_LOG_ODDS} AS is_saturated",
         )
         .groupBy("search")
         .agg(*(F.expr(f"{figure} AS {name}") for name, figure in figures.items()))

@@ -63,6 +63,7 @@ def cross_validate_logistic(
     starts = [fit for fit in overall for _ in range(folds)]
     fits = fit_logistic(points, [trial.problem() for trial in trials], starts)
     areas = _held_out_areas(points, dict(zip(trials, fits)))
+    points.close()
 
     means = [_mean_of_known(areas[*setting, fold] for fold in range(folds)) for setting in settings]
     best = position_of_best(means)
@@ -101,6 +102,8 @@ def tune_boosted_trees(
     reports = holdout.test(
         [ErrorModel(training.paths, BASE_FEATURES, training.scaling, fit) for fit in fits]
     )
+    cells.close()
+    holdout.close()
     best = position_of_best([report.metrics.auc for report in reports])
     reports[best].model.save(model_folder)
     rows = [
@@ -144,7 +147,8 @@ def _held_out_areas(points: Points, fits: Mapping[Trial, LogisticFit]) -> dict[T
         for place, name in enumerate(HOUR_FEATURES)
     )
     outcomes = with_outcome_counts(points.table).join(one_row_per_fit, "fold")
-    measured = area_under_roc(outcomes.withColumn("score", score), ["trial"])
+    row_count = sum(points.having("fold", trial.fold).size() for trial in fits)
+    measured = area_under_roc(outcomes.withColumn("score", score), ["trial"], row_count)
     areas = dict(measured.select("trial", "auc").collect())
     return {trial: areas.get(number) for number, trial in enumerate(fits)}
 

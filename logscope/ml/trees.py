@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from logscope.functions.constants import array_constant
 from logscope.ml.features import Points, Scaling
 from logscope.ml.labels import SEED
-from logscope.operators.reuse import materialize
+from logscope.operators.blocks import Order, cut_into_blocks
+from logscope.operators.reuse import materialize, materialized, release
+from logscope.operators.windows import running_sums
 
 BINS = 32
-QUANTILE_DRAWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -35,17 +36,24 @@ class BinGrid:
     def at_quantiles(cls, points: Points, features: Sequence[str], bins: int) -> "BinGrid":
         """Cut each feature into bins with about equally many requests.
 
-        Spark's quantile sketch takes no weights, so each point is drawn in proportion to its count.
+        The quantiles are exact and cover all requests. Only the values at which the running count
+        passes a further share of the total are collected.
         """
-        rate = min(1.0, QUANTILE_DRAWS / points.classes().total)
-        dither = F.pmod(F.xxhash64(*points.table.columns), 2**32) / 2**32
-        draws = (F.col("count") * rate + dither).cast("int")
-        drawn = points.table.select(*features, F.explode(F.array_repeat(F.lit(0), draws)))
-        shares = [step / bins for step in range(1, bins)]
-        quantiles = drawn.agg(*(F.percentile(name, shares) for name in features)).first()
+        values = points.table.unpivot("count", list(features), "feature", "value")
+        counts = values.groupBy("feature", "value").agg(F.sum("count").alias("count"))
+        with materialized(counts) as histogram:
+            (ascending,) = cut_into_blocks(histogram, Order([F.col("value")], ["feature"]))
+            quantiles = (
+                running_sums(histogram, ascending, "value", ["count"])
+                .where(
+                    f"(running_count - count) * {bins} div total_count"
+                    f" < least(running_count * {bins} div total_count, {bins - 1})"
+                )
+                .collect()
+            )
         # Features are whole numbers; cutting just above a quantile gives a hot value its own bin.
-        cuts = (sorted({math.floor(value) + 0.5 for value in values}) for values in quantiles)
-        return cls(dict(zip(features, cuts)))
+        cuts = sorted((row.value + 0.5, row.feature) for row in quantiles)
+        return cls({name: [cut for cut, feature in cuts if feature == name] for name in features})
 
     @property
     def bin_counts(self) -> dict[str, int]:
@@ -103,10 +111,14 @@ class Cells:
         keys = [*self.grid.bin_counts, "label"]
         totals = self.grid.with_bins(points.table).groupBy(*keys).agg(F.sum(weight).alias("weight"))
         # At most two rows per cell, whatever the size of the log.
-        stored = materialize(totals.repartition(1).sortWithinPartitions(*keys))
+        self._stored = materialize(totals.repartition(1).sortWithinPartitions(*keys))
         assembler = VectorAssembler(inputCols=list(self.grid.bin_counts), outputCol="features")
-        self.training = assembler.transform(stored)
-        self.everywhere = assembler.transform(self.grid.all_cells(stored.sparkSession))
+        self.training = assembler.transform(self._stored)
+        self.everywhere = assembler.transform(self.grid.all_cells(totals.sparkSession))
+
+    def close(self) -> None:
+        """Free the stored cells."""
+        release(self._stored)
 
 
 @dataclass(frozen=True)

@@ -118,14 +118,15 @@ def cut_into_blocks(
     *orders: Order,
     among: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     count: int | None = None,
+    row_count: int | None = None,
 ) -> list[Blocks]:
     """The blocks of each order, from one sample of bounded size.
 
     If the blocks are meant for a filtered table, pass the unfiltered one and the filter as among:
     it is then evaluated on the sample alone. count overrides the number of blocks, which otherwise
-    follows the numbers of rows and cores.
+    follows the numbers of rows and cores. A row_count that is known already saves a pass.
     """
-    row_count = rows.count()
+    row_count = rows.count() if row_count is None else row_count
     count = count or _block_count(row_count, rows.sparkSession.sparkContext.defaultParallelism)
     fraction = min(count * SAMPLES_PER_BLOCK, MAX_SAMPLES, row_count) / max(row_count, 1)
     keys = among(rows.sample(fraction, seed=0)).select([order.key() for order in orders])

@@ -1,16 +1,19 @@
 """The error models and their metrics against brute-force versions."""
 
 import math
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from logscope.errors import InputError, MissingClassError
 from logscope.ml import selection
 from logscope.ml.error_model import BASE_FEATURES, HOUR_FEATURES, RECIPES, ErrorModel, Recipe
+from logscope.ml.features import Points
 from logscope.ml.holdout import backtest, train_and_test
 from logscope.ml.labels import with_fold, with_split
-from logscope.ml.trees import BoostedTrees
+from logscope.ml.trees import BinGrid, BoostedTrees
 from logscope.plans import error_models, streams
 from logscope.plans.shared_sql import DELIVERED_LOGS, MERGED_LOGS
 from logscope.sources.tables import read_logs
@@ -101,6 +104,27 @@ def test_a_tree_splits_response_times_at_a_threshold(spark):
     assert np.count_nonzero(np.diff(by_time)) == 1
 
 
+def test_the_bins_are_cut_at_exact_quantiles_of_all_requests(spark):
+    draw = F.pmod(F.xxhash64("id"), 10**6) / 10**6
+    time = F.when(F.col("id") % 3 == 0, 80).otherwise(draw**2 * 50_000).cast("int")
+    path = F.floor(F.pmod(F.hash("id"), 1000) ** 3 / 10**6).cast("string")
+    logs = spark.range(250_000).select(path.alias("path"), time.alias("response_time_ms"))
+    grid = BinGrid.at_quantiles(Points.of(logs, BASE_FEATURES), BASE_FEATURES, 32)
+    log = frame(logs)
+    for name, values in zip(BASE_FEATURES, brute_force.features(log, log, BASE_FEATURES).T):
+        quantiles = np.quantile(values, np.arange(1, 32) / 32, method="inverted_cdf")
+        assert grid.cuts[name] == list(np.unique(quantiles) + 0.5)
+
+
+def test_training_leaves_only_the_path_index_in_scratch_space(spark, small_dir):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    recipes = RECIPES["plain"], Recipe(trees=BoostedTrees(size=1))
+    _, report = train_and_test(read_logs(spark, small_dir), *recipes)
+    assert len(set(scratch.iterdir()) - before) == 1
+    assert report.predictions().where("probability IS NULL").count() == 0
+
+
 def test_comparison_and_samples_cover_the_four_models(spark, small_dir):
     compared = frame(error_models.error_model_comparison(spark, small_dir)).set_index("model")
     assert list(compared.index) == list(RECIPES)
@@ -108,12 +132,18 @@ def test_comparison_and_samples_cover_the_four_models(spark, small_dir):
     missed = compared["false_negatives"]
     assert missed["weighted"] < missed["plain"] and missed["hour"] < missed["plain"]
 
-    split = by_id(with_split(read_logs(spark, small_dir))).dropna(subset=TIMED)
-    first_tests = sorted(split.query("split == 'test'")["path"][:10])
+    log = typed_log(small_dir, TIMED)
+    is_test = by_id(with_split(read_logs(spark, small_dir)))["split"][log.index] == "test"
+    first_tests, training = log[is_test][:10], log[~is_test]
     samples = frame(error_models.error_model_samples(spark, small_dir))
-    assert samples.groupby("model")["path"].apply(sorted).to_dict() == dict.fromkeys(
-        RECIPES, first_tests
-    )
+    predicted = samples.pivot(index="log_id", columns="model", values="prediction")
+    assert list(predicted.index) == list(first_tests.index)
+    for name, weights in ("plain", 1.0), ("hour", 1.0), ("weighted", balancing_weights(log["label"])):
+        weights = weights[training.index] if name == "weighted" else weights
+        scores = logistic_scores(first_tests, training, RECIPES[name].features, weights)
+        assert list(predicted[name]) == list(scores > RECIPES[name].threshold)
+    (trees,) = train_and_test(read_logs(spark, small_dir).dropna(subset=TIMED), RECIPES["trees"])
+    assert list(predicted["trees"]) == list(by_id(trees.predictions())["prediction"][predicted.index])
 
 
 def test_calibration_shows_that_class_weights_inflate_probabilities(spark, small_dir):
@@ -193,7 +223,8 @@ def test_cross_validation_measures_each_fold_with_a_fit_to_the_others(spark, dat
         terms = brute_force.logistic_terms(x[~held_out], labels[~held_out], penalty=penalty)
         assert_close(area, auc(labels[held_out], x[held_out] @ terms[1:]))
 
-    settings = frame(result.settings).set_index(["with_hour", "penalty"]).sort_index()
+    query = error_models.logistic_cross_validation(spark, data_dir)
+    settings = frame(query).set_index(["with_hour", "penalty"]).sort_index()
     means = frame(result.folds).groupby(["with_hour", "penalty"])["auc"].mean()
     assert_close(settings["mean_auc"], means, 1e-12)
     assert list(settings.query("chosen")["mean_auc"]) == [settings["mean_auc"].max()]
@@ -213,6 +244,21 @@ def test_tuning_saves_the_best_of_what_separate_fits_would_give(spark, small_dir
     assert_close(saved.fit.probabilities, separate[best].model.fit.probabilities, 1e-9)
 
 
+def test_the_tuning_and_importance_queries_agree_with_the_standard_model(spark, small_dir):
+    tests = frame(error_models.error_boosted_trees_report(spark, small_dir).where("split = 'test'"))
+    expected = metrics(tests["label"], tests["probability"])
+
+    trials = frame(error_models.boosted_trees_tuning(spark, small_dir)).set_index(["depth", "trees"])
+    assert list(trials.index) == [(depth, size) for depth in (3, 5, 7) for size in (5, 10, 20, 30)]
+    assert trials.loc[(5, 20), list(expected)].to_dict() == pytest.approx(expected)
+    assert list(trials.query("chosen").index) == [trials["auc"].idxmax()]
+
+    importance = frame(error_models.boosted_trees_feature_importance(spark, small_dir))
+    path, time = importance.sort_values("feature").itertuples()
+    assert (path.auc, path.importance + time.importance) == pytest.approx((expected["auc"], 1))
+    assert time.importance > path.importance and time.auc_without < path.auc_without
+
+
 def test_importance_goes_to_the_feature_that_decides(spark):
     requests = [
         {"path": f"/{time % 7}", "response_time_ms": time % 20, "status_code": 392 + time % 20}

@@ -1,12 +1,15 @@
 """The logistic solver against MLlib, and on logs that are hard for Newton's method."""
 
 import random
+from unittest import mock
 
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from logscope.errors import NoConvergenceError
+from logscope.ml import logistic
 from logscope.ml.error_model import BASE_FEATURES, HOUR_FEATURES, RECIPES
 from logscope.ml.features import Points, scaled_name, usable_rows
 from logscope.ml.labels import with_fold, with_label
@@ -64,10 +67,27 @@ def test_separable_classes_are_told_apart_and_constant_features_get_nothing(spar
     assert model.fit.coefficients["path_index"] == model.fit.coefficients["hour"] == 0
 
 
+def test_an_unfinished_fit_is_an_error(points, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_STEPS", 2)
+    with pytest.raises(NoConvergenceError):
+        fit_logistic(points, PROBLEMS[:1])
+
+
+@pytest.mark.filterwarnings("error::UserWarning", "error::RuntimeWarning")
 def test_one_stuck_request_does_not_flatten_the_fit(spark):
     rng = random.Random(1)
     usual = [(time, rng.random() < time / 300) for time in range(300)]
-    _, log = scored(spark, [*usual, (2**31 - 1, True)])
+    with mock.patch.object(logistic, "_slopes", wraps=logistic._slopes) as passes:
+        _, log = scored(spark, [*usual, (2**31 - 1, True)])
+    assert passes.call_count <= 20
     others = log.iloc[:-1]
     expected = brute_force.logistic_scores(others, others, BASE_FEATURES)
     assert list(log["probability"]) == pytest.approx([*expected, 1], abs=1e-3)
+
+
+def test_a_stuck_request_that_succeeded_is_fitted_too(spark):
+    rng = random.Random(1)
+    usual = [(time, rng.random() < time / 300) for time in range(300)]
+    _, log = scored(spark, [*usual, (2**31 - 1, False)])
+    expected = [log["label"][:-1].mean()] * 300 + [0]
+    assert list(log["probability"]) == pytest.approx(expected, abs=1e-3)
