@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +12,8 @@ from logscope.errors import InputError
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _own_work_folders: set[str] = set()
+# For each folder that this process has published to: the entries it made, with their extents.
+_own_publications: dict[str, dict[str, tuple[int, int]]] = {}
 
 
 def _locate(spark: SparkSession, path: str):
@@ -34,6 +38,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
+def visible_names(spark: SparkSession, folder: str) -> list[str]:
+    """The entries that Spark's readers take for data."""
+    return [name for name in list_names(spark, folder) if name[0] not in "_." or "=" in name]
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file. Fails if it exists."""
     system, location = _locate(spark, path)
@@ -59,6 +68,46 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+@contextmanager
+def publication(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield a hidden folder to write to, whose entries become the folder's data if all goes well.
+
+    They replace what this process published there before. Data that it did not make is never
+    removed: a folder that holds any is refused before anything is written.
+    """
+    system, location = _locate(spark, folder)
+    own = _own_publications.setdefault(system.makeQualified(location).toString(), {})
+    staging = f"_staging-{uuid.uuid4().hex}"
+
+    def entry(name: str):
+        return _locate(spark, f"{folder}/{name}")[1]
+
+    def extent(name: str) -> tuple[int, int]:
+        summary = system.getContentSummary(entry(name))
+        return summary.getFileCount(), summary.getLength()
+
+    def require_only_own_data() -> None:
+        for name in visible_names(spark, folder):
+            if name not in own or own[name] != extent(name):
+                raise InputError(
+                    f"{folder} holds {name}, which this run did not write and will not remove; "
+                    "clear the folder or name a new one"
+                )
+
+    require_only_own_data()
+    try:
+        yield f"{folder}/{staging}"
+        require_only_own_data()
+        while own:
+            system.delete(entry(own.popitem()[0]), True)
+        for name in visible_names(spark, f"{folder}/{staging}"):
+            if not system.rename(entry(f"{staging}/{name}"), entry(name)):
+                raise OSError(f"could not move {name} into {folder}")
+            own[name] = extent(name)
+    finally:
+        system.delete(entry(staging), True)
+
+
 def new_work_folder(spark: SparkSession, purpose: str, releasable: bool = True) -> str:
     """Make an empty folder under spark.checkpoint.dir that lasts until the application exits."""
     folder = f"{_shared_root(spark).rstrip('/')}/logscope-{purpose}-{uuid.uuid4().hex}"

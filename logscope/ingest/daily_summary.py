@@ -7,7 +7,7 @@ from logscope.errors import InputError, require_columns
 from logscope.functions.clock import utc_day
 from logscope.functions.requests import error_count
 from logscope.operators.joins import among_values, join_null_safe, unseen
-from logscope.operators.reuse import materialize
+from logscope.operators.reuse import materialized
 from logscope.sources.batches import KeyedTable
 
 KEYS = ("day", "path")
@@ -43,10 +43,13 @@ class DailySummary:
 
     def apply(self, delivery: DataFrame) -> None:
         """Count the delivery's new requests, writing only the groups that they belong to."""
-        counted = self._batches.read("ids", "log_id bigint")
-        fresh = materialize(unseen(_by_day(delivery), counted, "log_id"))
-        if fresh.isEmpty():
-            return
+        with self._batches.listed_once():
+            counted = self._batches.read_all("ids", "log_id bigint")
+            with materialized(unseen(_by_day(delivery), counted, "log_id")) as fresh:
+                if not fresh.isEmpty():
+                    self._add(fresh)
+
+    def _add(self, fresh: DataFrame) -> None:
         added = _summarize(fresh).withColumn("delivered", F.col("count"))
         same_days = self._table.read().where(among_values(fresh, "day"))
         touched = join_null_safe(same_days, added.select(*KEYS), KEYS, "left_semi")

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.errors import require_columns
-from logscope.operators.joins import unseen
+from logscope.operators.reuse import materialize
 from logscope.operators.small_tables import small_table
 from logscope.schemas import WEB_LOG_FIELDS, WEB_LOG_SCHEMA
 from logscope.sources.partitioned import (
     append_partitioned,
     read_dataset,
-    read_if_present,
     read_partition,
     replace_partitioned,
 )
+from logscope.sources.seen_ids import requests_to_append
 from logscope.timing import Stopwatch
 
 PARTITION_COLUMN = "status_code"
@@ -22,13 +22,13 @@ PARTITION_COLUMN = "status_code"
 def merge_delivery(delivery: DataFrame, folder: str, has_repeats: bool = True) -> None:
     """Add the typed requests whose log_id the store in the folder lacks, once each.
 
-    Stored files are never rewritten. What is new is decided from the store itself, so a merge
-    that stopped midway, or that already succeeded, can simply be run again. has_repeats=False
-    saves a shuffle for a delivery whose ids are known to be unique, such as a first bulk load.
+    Stored files are never rewritten. A merge that stopped midway, or that already succeeded, can
+    simply be run again. has_repeats=False saves a shuffle for a delivery whose ids are known to be
+    unique, such as a first bulk load.
     """
     require_columns(delivery, "log_id", *WEB_LOG_FIELDS)
-    stored = read_if_present(delivery.sparkSession, folder, WEB_LOG_SCHEMA)
-    append_partitioned(unseen(delivery, stored, "log_id", has_repeats), folder, PARTITION_COLUMN)
+    with requests_to_append(delivery, folder, has_repeats) as fresh:
+        append_partitioned(fresh, folder, PARTITION_COLUMN)
 
 
 def read_store(spark: SparkSession, folder: str, schema: str = WEB_LOG_SCHEMA) -> DataFrame:
@@ -36,6 +36,24 @@ def read_store(spark: SparkSession, folder: str, schema: str = WEB_LOG_SCHEMA) -
     return read_dataset(spark, folder, schema)
 
 
+def publish(logs: DataFrame, folder: str, column: str = PARTITION_COLUMN) -> DataFrame:
+    """Replace the dataset in the folder, and sum up what a reader then finds in each partition.
+
+    The summary is stored, so it still holds after the next publication.
+    """
+    replace_partitioned(logs, folder, column)
+    partitions = read_dataset(logs.sparkSession, folder, logs.schema).groupBy(column)
+    return materialize(
+        partitions.agg(
+            F.count("*").alias("count"),
+            F.count_distinct("path").alias("distinct_paths"),
+            F.min("timestamp").alias("first_timestamp"),
+            F.max("timestamp").alias("last_timestamp"),
+            F.sum("response_time_ms").alias("total_response_time_ms"),
+        )
+    )
+
+
 def compare_partition_reads(
     logs: DataFrame, folder: str, column: str = PARTITION_COLUMN, value: object = 200
 ) -> DataFrame:

@@ -17,7 +17,6 @@ from logscope.ml.holdout import ModelReport, train_and_test
 from logscope.operators.reuse import cached, materialize
 from logscope.schemas import OUTCOME_FIELDS, TIMED_OUTCOME_FIELDS, WEB_LOG_FIELDS
 from logscope.sources.log_files import LogFiles
-from logscope.sources.partitioned import current_folder
 from logscope.sources.prepare import type_logs
 from logscope.timing import Stopwatch
 
@@ -99,7 +98,7 @@ def partition_reads(
     return {
         "full_read": {name: full[name] for name in ("count", "elapsed_ms")},
         "partition_read": {name: pruned[name] for name in (column, "count", "elapsed_ms")},
-        "stored_in": current_folder(log.spark, folder),
+        "stored_in": folder,
     }
 
 

@@ -6,8 +6,8 @@ from pyspark.sql.types import StructType
 from logscope.errors import require_columns
 from logscope.ml.error_model import ErrorModel
 from logscope.ml.labels import with_label
-from logscope.operators.joins import unseen
-from logscope.sources.partitioned import appending, read_dataset, read_if_present
+from logscope.sources.partitioned import appending, read_dataset
+from logscope.sources.seen_ids import requests_to_append
 
 SCHEMA = "log_id bigint, label double, path_index double, probability double, prediction double"
 
@@ -15,9 +15,9 @@ SCHEMA = "log_id bigint, label double, path_index double, probability double, pr
 def store_scores(model: ErrorModel, logs: DataFrame, folder: str) -> None:
     """Score the requests that the table in the folder lacks and append them, once per log_id."""
     require_columns(logs, "log_id")
-    fresh = unseen(logs, read_if_present(logs.sparkSession, folder, SCHEMA), "log_id")
-    scored = model.score(with_label(fresh)).select(StructType.fromDDL(SCHEMA).names)
-    appending(scored.sortWithinPartitions("log_id").write).parquet(folder)
+    with requests_to_append(logs, folder) as fresh:
+        scored = model.score(with_label(fresh)).select(StructType.fromDDL(SCHEMA).names)
+        appending(scored.sortWithinPartitions("log_id").write).parquet(folder)
 
 
 def read_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logscope import folders
 from logscope.operators.joins import join_null_safe
@@ -23,12 +24,24 @@ class BatchFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._listing: dict[int, str] | None = None
 
     def committed(self) -> dict[int, str]:
         """The folder of each finished batch, by ascending number."""
+        if self._listing is not None:
+            return self._listing
         names = folders.list_names(self.spark, f"{self.root}/_commits")
         return {int(name.split("-")[0]): f"{self.root}/{name}" for name in names}
 
+    @contextmanager
+    def listed_once(self) -> Iterator[None]:
+        """For the writer: answer from one listing of the commits until the with block ends."""
+        outer, self._listing = self._listing, self.committed()
+        try:
+            yield
+        finally:
+            self._listing = outer
+
     def latest(self) -> str | None:
         """The folder of the last finished batch, if there is one."""
         return next(reversed(self.committed().values()), None)
@@ -44,32 +57,61 @@ class BatchFolder:
         name = f"{number:012d}-{uuid.uuid4().hex[:12]}"
         yield f"{self.root}/{name}"
         folders.write_text(self.spark, f"{self.root}/_commits/{name}")
+        if self._listing is not None:
+            self._listing[number] = f"{self.root}/{name}"
 
-    def read(self, part: str, schema: str, batches: Iterable[str] | None = None) -> DataFrame:
-        """The Parquet subfolder called part of these batches, by default all finished ones."""
-        batches = self.committed().values() if batches is None else batches
+    def read(self, part: str, schema: StructType | str, batches: Iterable[str]) -> DataFrame:
+        """The Parquet subfolder called part of these batches."""
         paths = [f"{batch}/{part}" for batch in batches]
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*paths)
 
 
+class TieredBatches(BatchFolder):
+    """Batches numbered 0, 1, 2 and so on, of which a read needs only a few however many there are.
+
+    Every 8th batch stands for the last 8, every 64th for the last 64, and so on.
+    """
+
+    def covering(self, since: int = 0) -> list[str]:
+        """The fewest batches that together stand for all from that number on, oldest first."""
+        committed = self.committed()
+        needed, number = [], max(committed, default=-1)
+        while number >= since:
+            needed.append(committed[number])
+            number = _first_covered(number) - 1
+        return needed[::-1]
+
+    def read_all(self, part: str, schema: StructType | str) -> DataFrame:
+        """All rows of a part that every batch has written by way of with_absorbed."""
+        return self.read(part, schema, self.covering())
+
+    def absorbed_by_next(self) -> list[str]:
+        """The batches that the next one has to stand for. Mostly there are none."""
+        return self.covering(since=_first_covered(self.next_number()))
+
+    def with_absorbed(self, part: str, added: DataFrame) -> DataFrame:
+        """What the next batch has to write in order to add these rows to a part."""
+        earlier = self.absorbed_by_next()
+        return self.read(part, added.schema, earlier).unionByName(added) if earlier else added
+
+
 class KeyedTable:
-    """A table with one current row per key, changed by batches numbered 0, 1, 2 and so on.
+    """A table with one current row per key, and any append-only tables that change with it.
 
-    A batch writes only the rows that changed, and a read takes each key's latest. So that a read
-    needs few folders, every 8th batch stands for the last 8, every 64th for the last 64, and so on.
-    This gives plain Parquet the one thing that the jobs would otherwise need MERGE INTO for.
+    A batch writes only the rows that changed, and a read takes each key's latest. This gives plain
+    Parquet the one thing that the jobs would otherwise need MERGE INTO for.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str]):
-        self.batches = BatchFolder(spark, root)
+        self.batches = TieredBatches(spark, root)
         self.keys = list(keys)
         self._stored_schema = f"{schema}, removed boolean, batch bigint"
 
     def read(self) -> DataFrame:
         """The current rows."""
-        needed = self._needed_folders()
+        needed = self.batches.covering()
         rows = self._rows(needed[:1])
         if needed[1:]:
             # The oldest folder holds the bulk, which is not shuffled as long as the rest is small.
@@ -81,37 +123,27 @@ class KeyedTable:
     def upsert(self, changes: DataFrame, **companions: DataFrame) -> None:
         """Store the next batch of changed rows. A true in their optional removed column deletes.
 
-        Companions are further tables to commit in the same step; batches.read finds them by name.
+        Companions are rows to append in the same step; batches.read_all finds them by name.
         """
-        number = self.batches.next_number()
-        with self.batches.new_batch(number) as folder:
-            self._rows_to_store(changes, number).write.parquet(f"{folder}/rows")
-            for name, table in companions.items():
-                table.write.parquet(f"{folder}/{name}")
+        with self.batches.listed_once(), self.batches.new_batch() as folder:
+            self._rows_to_store(changes).write.parquet(f"{folder}/rows")
+            for name, added in companions.items():
+                self.batches.with_absorbed(name, added).write.parquet(f"{folder}/{name}")
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new read will open, for the owner's own housekeeping."""
-        outdated = set(self.batches.committed().values()) - set(self._needed_folders())
-        return sorted(f"{batch}/rows" for batch in outdated)
+        with self.batches.listed_once():
+            return sorted(set(self.batches.committed().values()) - set(self.batches.covering()))
 
-    def _rows_to_store(self, changes: DataFrame, number: int) -> DataFrame:
+    def _rows_to_store(self, changes: DataFrame) -> DataFrame:
+        number = self.batches.next_number()
         if "removed" not in changes.columns:
             changes = changes.withColumn("removed", F.lit(False))
         rows = changes.withColumn("batch", F.lit(number).cast("long"))
-        first = _first_covered(number)
-        if first < number:
-            rows = self._latest(self._rows(self._needed_folders(since=first)).unionByName(rows))
+        if earlier := self.batches.absorbed_by_next():
+            rows = self._latest(self._rows(earlier).unionByName(rows))
         # A deletion has to be kept as long as an older folder may still hold its key.
-        return rows if first else rows.where("NOT removed")
-
-    def _needed_folders(self, since: int = 0) -> list[str]:
-        """The fewest batches that together stand for all from that number on, oldest first."""
-        committed = self.batches.committed()
-        needed, number = [], max(committed, default=-1)
-        while number >= since:
-            needed.append(committed[number])
-            number = _first_covered(number) - 1
-        return needed[::-1]
+        return rows if _first_covered(number) else rows.where("NOT removed")
 
     def _rows(self, batches: Sequence[str]) -> DataFrame:
         return self.batches.read("rows", self._stored_schema, batches)

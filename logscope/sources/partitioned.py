@@ -8,9 +8,6 @@ from pyspark.sql.types import StructType
 
 from logscope import folders
 from logscope.errors import require_columns
-from logscope.sources.batches import BatchFolder
-
-MAX_FILES_PER_VALUE = 20_000
 
 
 def appending(writer: DataFrameWriter) -> DataFrameWriter:
@@ -25,23 +22,18 @@ def appending(writer: DataFrameWriter) -> DataFrameWriter:
 
 def append_partitioned(rows: DataFrame, folder: str, column: str) -> None:
     """Add the rows to the dataset in the folder, creating it if need be."""
-    appending(_writer(rows, column)).parquet(current_folder(rows.sparkSession, folder))
+    appending(_writer(rows, column)).parquet(folder)
 
 
 def replace_partitioned(rows: DataFrame, folder: str, column: str) -> None:
-    """Make the rows the whole content of the dataset in the folder, whatever it held before.
+    """Make the rows all that any reader of the folder finds, leaving no older version behind.
 
-    They are written as a new numbered version, which takes over once it is complete. A failed run
-    therefore leaves the earlier dataset readable, and a mistyped path destroys nothing.
+    The earlier dataset goes only once the new one is written, and only if this application wrote
+    it. Any other data in the folder raises InputError, so a mistyped path destroys nothing.
     """
     writer = _writer(rows, column)
-    with BatchFolder(rows.sparkSession, folder).new_batch() as version:
-        writer.parquet(version)
-
-
-def current_folder(spark: SparkSession, folder: str) -> str:
-    """Where the partitions are: in the latest version, or in the folder if it has no versions."""
-    return BatchFolder(spark, folder).latest() or folder
+    with folders.publication(rows.sparkSession, folder) as staging:
+        writer.parquet(staging)
 
 
 def read_dataset(
@@ -49,14 +41,12 @@ def read_dataset(
 ) -> DataFrame:
     """The whole dataset. A schema is needed if it may be empty, and saves inferring one."""
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(current_folder(spark, folder))
+    return reader.parquet(folder)
 
 
 def read_if_present(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame | None:
     """The whole dataset, or None as long as no rows have been written to it."""
-    names = folders.list_names(spark, current_folder(spark, folder))
-    has_data = any(not name.startswith(("_", ".")) for name in names)
-    return read_dataset(spark, folder, schema) if has_data else None
+    return read_dataset(spark, folder, schema) if folders.visible_names(spark, folder) else None
 
 
 def read_partition(
@@ -76,4 +66,4 @@ def _writer(rows: DataFrame, column: str) -> DataFrameWriter:
     Each task makes a file per value. For a column of many values, rebalance the rows by it first.
     """
     require_columns(rows, column)
-    return rows.coalesce(MAX_FILES_PER_VALUE).write.partitionBy(column)
+    return rows.write.partitionBy(column)

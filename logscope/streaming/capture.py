@@ -33,7 +33,7 @@ class RequestCapture:
 
     def calls(self) -> DataFrame:
         """One typed row per data line, with its file_id."""
-        return self._files.batches.read("calls", CALLS_SCHEMA)
+        return self._files.batches.read_all("calls", CALLS_SCHEMA)
 
     def files(self) -> DataFrame:
         """Every file that has arrived, with its header."""
@@ -54,9 +54,10 @@ class RequestCapture:
         listing = reader.option("maxFilesPerTrigger", files_per_batch).load(landing)
 
         def load(batch: DataFrame, _number: int) -> None:
-            paths = [_literal_pattern(row.path) for row in self._new_among(batch).collect()]
-            if paths:
-                self._store(CsvFolder(batch.sparkSession, paths))
+            with self._files.batches.listed_once():
+                paths = [_literal_pattern(row.path) for row in self._new_among(batch).collect()]
+                if paths:
+                    self._store(CsvFolder(batch.sparkSession, paths))
 
         return start_stream(listing.select(*file_keys(), "path"), load, self._folder, interval)
 
@@ -64,7 +65,7 @@ class RequestCapture:
         """Follow a stream of file_id, file_name and content in which a file may come again."""
 
         def load(batch: DataFrame, _number: int) -> None:
-            with cached(self._new_among(batch)) as fresh:
+            with self._files.batches.listed_once(), cached(self._new_among(batch)) as fresh:
                 self._store(CsvFiles(fresh))
 
         return start_stream(files, load, self._folder, interval)

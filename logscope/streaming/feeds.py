@@ -1,8 +1,8 @@
 """Store or score each request of an at-least-once web log feed exactly once.
 
-Copies may arrive any time apart, so no watermark could ever expire an id. The output table is
-therefore the only memory: each batch appends the requests that it lacks, which also makes a
-repeated or half-written batch harmless and lets a stream continue a table that was bulk-loaded.
+Copies may arrive any time apart, so no watermark could ever expire an id. The output table and the
+index of its ids are therefore the memory: each batch appends the requests that it lacks, which also
+makes a repeated or half-written batch harmless and lets a stream continue a bulk-loaded table.
 """
 
 from collections.abc import Callable

@@ -76,17 +76,17 @@ def start_error_alerts(
     table = alerts_table(calls.sparkSession, folder)
     holds = (F.col("count") >= ALERT_MIN_REQUESTS) & (F.col("error_rate") >= ALERT_MIN_ERROR_RATE)
 
-    def raised_or_withdrawn(windows: DataFrame) -> DataFrame:
+    def raise_or_withdraw(windows: DataFrame) -> None:
         standing = table.read().select(*WINDOW_KEYS, F.lit(True).alias("standing"))
         concerned = windows.join(standing, WINDOW_KEYS, "left").where(holds | F.col("standing"))
-        return concerned.withColumn("removed", ~holds).drop("standing")
+        table.upsert(concerned.withColumn("removed", ~holds).drop("standing"))
 
     figures = _by_window_and_path(rows_with(calls, "path"), "10 minutes", max_lateness).agg(
         F.count("*").alias("count"),
         error_count().alias("error_count"),
         error_share().alias("error_rate"),
     )
-    return start_upserts(_with_window_start(figures), table, interval, raised_or_withdrawn)
+    return start_upserts(_with_window_start(figures), table, interval, raise_or_withdraw)
 
 
 def _by_window_and_path(logs: DataFrame, length: str, max_lateness: str | None) -> GroupedData:

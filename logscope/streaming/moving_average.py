@@ -9,7 +9,7 @@ from logscope.operators.joins import join_null_safe
 from logscope.operators.reuse import cached
 from logscope.sources.batches import KeyedTable
 from logscope.sources.prepare import rows_with
-from logscope.streaming.running import start_stream
+from logscope.streaming.running import start_upserts
 
 REQUEST = ("timestamp", "log_id", "response_time_ms")
 SCHEMA = (
@@ -35,15 +35,14 @@ def start_moving_averages(
     """
     table = _table(logs.sparkSession, folder)
 
-    def publish(batch: DataFrame, number: int) -> None:
-        committed = table.batches.committed()
-        if not committed:
-            table.upsert(_with_figures(_by_path(batch)))
-        elif number not in committed:
+    def store(batch: DataFrame) -> None:
+        if table.batches.committed():
             _merge_into(table, _by_path(batch))
+        else:
+            table.upsert(_with_figures(_by_path(batch)))
 
     timed = rows_with(logs, "timestamp").select("path", *REQUEST)
-    return start_stream(timed, publish, folder, interval)
+    return start_upserts(timed, table, interval, store)
 
 
 def _table(spark: SparkSession, folder: str) -> KeyedTable:

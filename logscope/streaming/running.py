@@ -1,12 +1,17 @@
 """Start a stream that hands each micro-batch to a function."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from logscope import folders
+from logscope.errors import InputError
 from logscope.session import session_settings
-from logscope.sources.batches import KeyedTable
+from logscope.sources.batches import BatchFolder, KeyedTable
+
+CHECKPOINT = "_checkpoint"
 
 # State goes to disk rather than to the heap, and checkpoints hold only what a batch changed.
 STATE_SETTINGS = {
@@ -35,22 +40,50 @@ def start_stream(
     writer = rows.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
     unset = {key: value for key, value in STATE_SETTINGS.items() if not spark.conf.get(key, None)}
     with session_settings(spark, unset):
-        return writer.option("checkpointLocation", f"{folder}/_checkpoint").start()
+        return writer.option("checkpointLocation", f"{folder}/{CHECKPOINT}").start()
 
 
 def start_upserts(
     updates: DataFrame,
     table: KeyedTable,
     interval: str | None = None,
-    to_changes: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    store: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
-    """Keep a stored table in step with a streaming aggregate."""
+    """Keep a stored table in step with a stream: each micro-batch makes exactly one upsert.
+
+    By default its rows are upserted as they are; store may derive other changes from them. Raises
+    InputError if the table was made under another checkpoint, whose batch numbers mean nothing now.
+    """
+    batches, store = table.batches, store or table.upsert
+    marker = _checkpoint_marker(batches)
+    if batches.committed() and not (marker and folders.exists(batches.spark, marker)):
+        raise _out_of_step(batches)
 
     def publish(batch: DataFrame, number: int) -> None:
-        if number in table.batches.committed():
-            # The batch is stored, but Spark rebuilds its state only if every row is read.
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.upsert(to_changes(batch))
+        with batches.listed_once():
+            if number == batches.next_number() - 1:
+                # The batch is stored, but Spark rebuilds its state only if every row is read.
+                batch.write.format("noop").mode("append").save()
+                return
+            if number != batches.next_number():
+                raise _out_of_step(batches)
+            if number == 0 and not folders.exists(batches.spark, own := _checkpoint_marker(batches)):
+                folders.write_bytes(batches.spark, own, b"")
+            store(batch)
+
+    return start_stream(updates, publish, batches.root, interval)
+
+
+def _checkpoint_marker(batches: BatchFolder) -> str | None:
+    """The file that ties a table to the checkpoint in its folder, if it has a checkpoint."""
+    metadata = f"{batches.root}/{CHECKPOINT}/metadata"
+    if not folders.exists(batches.spark, metadata):
+        return None
+    return f"{batches.root}/_stream-{json.loads(folders.read_text(batches.spark, metadata))['id']}"
+
 
-    return start_stream(updates, publish, table.batches.root, interval)
+def _out_of_step(batches: BatchFolder) -> InputError:
+    return InputError(
+        f"the table in {batches.root} does not belong to its checkpoint; "
+        "restore the two together, or stream into a new folder"
+    )

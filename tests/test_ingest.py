@@ -34,6 +34,16 @@ def test_a_merge_keeps_stored_rows_and_files_and_can_be_repeated(spark, tmp_path
     assert {path: path.stat().st_mtime_ns for path in first_files} == first_files
 
 
+def test_a_merge_that_stopped_before_it_indexed_its_ids_doubles_nothing(spark, tmp_path):
+    folder, first, second = str(tmp_path), web_log(spark, [{}]), web_log(spark, [{}] * 3)
+    for _ in range(2):
+        status_store.merge_delivery(first, folder)
+    with stopped_before_commit():
+        status_store.merge_delivery(second, folder)
+    status_store.merge_delivery(second, folder)
+    assert sorted(rows(spark.read.parquet(folder).select("log_id"))) == [(0,), (1,), (2,)]
+
+
 def test_a_delivery_counts_once_despite_a_stop_and_a_repetition(spark, odd_dir, tmp_path):
     summary = DailySummary(spark, str(tmp_path))
     summary.create(read_logs(spark, odd_dir))

@@ -6,7 +6,9 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from logscope.errors import InputError
 from logscope.operators.small_tables import small_table
 from logscope.schemas import REQUEST_LOG_FIELDS
 from logscope.sources import batches, partitioned
@@ -14,7 +16,7 @@ from logscope.sources.batches import KeyedTable
 from logscope.sources.prepare import type_logs
 from logscope.sources.request_log import RequestLog
 from logscope.sources.tables import read_logs, read_table
-from tests.builders import stopped_before_commit, web_log
+from tests.builders import web_log
 from tests.compare import assert_same_rows, assert_same_table, rows
 
 
@@ -33,8 +35,7 @@ def contents(folder: Path, pattern: str):
 def test_each_typed_status_gets_a_folder(spark, tmp_path):
     logs = with_statuses(spark, 200, " 200 ", 404, None)
     partitioned.replace_partitioned(logs, str(tmp_path), "status_code")
-    current = Path(partitioned.current_folder(spark, str(tmp_path)))
-    values = {path.name.removeprefix("status_code=") for path in current.glob("*=*")}
+    values = {path.name.removeprefix("status_code=") for path in tmp_path.glob("*=*")}
     assert values == {"200", "404", "__HIVE_DEFAULT_PARTITION__"}
     assert_same_table(partitioned.read_dataset(spark, str(tmp_path)).select(logs.columns), logs)
 
@@ -49,21 +50,31 @@ def test_a_partition_is_read_without_opening_the_others(spark, tmp_path, value,
     assert len(read.collect()) == count
 
 
-def test_replacing_hides_all_earlier_rows_and_removes_no_file(spark, tmp_path):
+def test_after_replacing_any_reader_finds_just_the_new_rows(spark, tmp_path):
     folder = str(tmp_path)
-    partitioned.append_partitioned(with_statuses(spark, 301), folder, "status_code")
-    partitioned.replace_partitioned(with_statuses(spark, 200, 404), folder, "status_code")
-    before = contents(tmp_path, "*.parquet")
-    partitioned.replace_partitioned(with_statuses(spark, 200, 500), folder, "status_code")
-    partitioned.append_partitioned(with_statuses(spark, 204), folder, "status_code")
-    assert stored_statuses(spark, folder) == [200, 204, 500]
-    assert before.items() <= contents(tmp_path, "*.parquet").items()
+    partitioned.replace_partitioned(with_statuses(spark, 301), folder, "path")
+    partitioned.replace_partitioned(with_statuses(spark, 200, 404, 500), folder, "status_code")
+    from_itself = spark.read.parquet(folder).where("status_code != 404")
+    partitioned.replace_partitioned(from_itself, folder + "/", "status_code")
+    assert sorted(rows(spark.read.parquet(folder).select("status_code"))) == [(200,), (500,)]
+    assert {path.name for path in tmp_path.iterdir()} == {"status_code=200", "status_code=500"}
 
 
-def test_a_failed_replacement_leaves_the_dataset_as_it_was(spark, tmp_path):
+@pytest.mark.parametrize("foreign", ["notes.txt", "status_code=200/other.parquet"])
+def test_replacing_refuses_to_remove_what_it_did_not_write(spark, tmp_path, foreign):
     partitioned.replace_partitioned(with_statuses(spark, 200), str(tmp_path), "status_code")
-    with stopped_before_commit():
+    (tmp_path / foreign).touch()
+    before = contents(tmp_path, "*.*")
+    with pytest.raises(InputError, match="did not write"):
         partitioned.replace_partitioned(with_statuses(spark, 500), str(tmp_path), "status_code")
+    assert contents(tmp_path, "*.*") == before
+
+
+def test_a_failed_replacement_leaves_the_dataset_as_it_was(spark, tmp_path):
+    partitioned.replace_partitioned(with_statuses(spark, 200), str(tmp_path), "status_code")
+    failing = with_statuses(spark, 500).withColumn("path", F.raise_error("stopped").cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        partitioned.replace_partitioned(failing, str(tmp_path), "status_code")
     assert stored_statuses(spark, str(tmp_path)) == [200]
 
 

@@ -1,18 +1,21 @@
 """Streams reach the batch result whatever the batches, stops and restarts."""
 
+import shutil
 from pathlib import Path
 from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from logscope.errors import InputError
 from logscope.ingest.status_store import read_store
 from logscope.ml.error_model import RECIPES, Recipe
 from logscope.ml.scoring import read_scores, store_scores
 from logscope.plans.catalog import statement
 from logscope.schemas import REQUEST_LOG_FIELDS
-from logscope.sources import batches
-from logscope.sources.tables import read_logs, stream_logs, stream_table
+from logscope.sources import batches, seen_ids
+from logscope.sources.prepare import type_logs
+from logscope.sources.tables import read_logs, stream_logs, stream_parquet, stream_table
 from logscope.streaming import capture, feeds, monitors, moving_average, running
 from logscope.streaming.capture import RequestCapture
 from tests import odd_tables
@@ -72,7 +75,7 @@ class Feed:
         first, second, third = (TABLES[self._table][part::3] for part in range(3))
         self.deliver(first)
         with pytest.MonkeyPatch.context() as patch:
-            for module in (running, capture, feeds, moving_average):
+            for module in (running, capture, feeds):
                 patch.setattr(module, "start_stream", start_and_die_after_storing)
             with pytest.raises(StreamingQueryException, match="stopped by the test"):
                 self.deliver(second)
@@ -112,6 +115,51 @@ def test_a_batch_that_was_written_but_not_committed_counts_once(spark, tmp_path)
     assert rows(report.where("section = 'total'").select("count", "error_rate")) == [(4, 0.25)]
 
 
+@pytest.mark.parametrize("name", list(STREAMS)[:4])
+def test_a_table_without_its_checkpoint_is_refused(spark, tmp_path, name):
+    table, start, _ = STREAMS[name]
+    feed = Feed(spark, tmp_path, table, start)
+    feed.deliver(TABLES[table][:20])
+    without_checkpoint = shutil.ignore_patterns(running.CHECKPOINT)
+    feed.folder = shutil.copytree(feed.folder, f"{tmp_path}/copy", ignore=without_checkpoint)
+    with pytest.raises(InputError, match="does not belong to its checkpoint"):
+        feed.deliver(TABLES[table][20:40])
+
+    other_checkpoint = Path(feed.folder, running.CHECKPOINT)
+    other_checkpoint.mkdir()
+    (other_checkpoint / "metadata").write_text('{"id": "00000000-0000-0000-0000-000000000000"}')
+    with pytest.raises(InputError, match="does not belong to its checkpoint"):
+        feed.catch_up()
+
+
+def test_a_feed_opens_few_files_however_many_batches_it_has_had(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_MERGE", 3)
+    monkeypatch.setattr(seen_ids, "RANGE_BITS", 3)
+    for number in range(24):
+        odd_tables.add_file(tmp_path, "new_web_logs", [{"log_id": number}, {"log_id": 0}])
+    feed = type_logs(stream_parquet(spark, f"{tmp_path}/new_web_logs.parquet", files_per_batch=1))
+    with (
+        mock.patch.object(seen_ids, "unseen", wraps=seen_ids.unseen) as comparisons,
+        mock.patch.object(seen_ids, "read_dataset", wraps=seen_ids.read_dataset) as table_reads,
+    ):
+        feeds.start_status_store(feed, f"{tmp_path}/store").awaitTermination()
+    opened = [len(call.args[1].inputFiles()) for call in comparisons.call_args_list[1:]]
+    assert (len(opened), table_reads.call_count) == (23, 1) and max(opened) <= 9
+    assert sorted(rows(read_store(spark, f"{tmp_path}/store").select("log_id"))) == [*zip(range(24))]
+
+
+def test_captured_calls_lie_in_few_folders_however_many_batches(spark, tmp_path):
+    content = ",".join(REQUEST_LOG_FIELDS) + "\n,GET,/ping,200,1"
+    for number in range(25):
+        file = {"file_id": number, "file_name": "calls.csv", "content": content}
+        odd_tables.add_file(tmp_path, "request_log_files", [file])
+    files = stream_parquet(spark, f"{tmp_path}/request_log_files.parquet", files_per_batch=1)
+    captured = RequestCapture(spark, f"{tmp_path}/captured")
+    captured.start_from_rows(files).awaitTermination()
+    assert len({Path(path).parent for path in captured.calls().inputFiles()}) == 4
+    assert sorted(rows(captured.calls().select("file_id"))) == [*zip(range(25))]
+
+
 def test_scoring_resumes_without_training_again(spark, odd_dir, tmp_path):
     model, model_folder = RECIPES["hour"].train(read_logs(spark, odd_dir)), f"{tmp_path}/model"
     model.save(model_folder)
