@@ -20,16 +20,18 @@ from logscope.functions.csv_text import (
 from logscope.operators.reuse import computed_once
 
 FILE_KEYS = ("file_id", "file_name")
-LINES_PER_CHUNK = 5000
-# An input of more parts per core has so many tasks that one long file holds up nobody.
-UNEVEN_PARTS_PER_CORE = 4
 
 
 class CsvFiles:
-    """Files given as rows with file_id, file_name and content."""
+    """Files given as rows with file_id, file_name and content.
 
-    def __init__(self, contents: DataFrame):
-        require_columns(contents, *FILE_KEYS, "content")
+    A file is taken apart by the task that reads it, so no text is shuffled. Files too long for that
+    do not fit a table's cell either; CsvFolder spreads those. Lines keep the `carried` columns.
+    """
+
+    def __init__(self, contents: DataFrame, carried: Sequence[str] = ()):
+        self._keys = (*FILE_KEYS, *carried)
+        require_columns(contents, *self._keys, "content")
         self.spark = contents.sparkSession
         self._contents = contents
 
@@ -42,43 +44,42 @@ class CsvFiles:
         described = with_layout(self._headers(), (), needed)
         return described.select(*FILE_KEYS, "header", "missing_columns")
 
-    def lines(self, columns: Sequence[str], needed: Sequence[str] | None = None) -> DataFrame:
+    def lines(
+        self, columns: Sequence[str], needed: Sequence[str] | None = None, numbered: bool = False
+    ) -> DataFrame:
         """One row per data line of every file, with its file and the given columns as text.
 
         Fields that are empty, cut off or not in the header are null. missing_columns lists which
         of the needed columns, by default all, the header lacks. is_ragged tells that the line has
-        another number of fields than the header.
+        another number of fields than the header. numbered adds line_number, from 1 in each file.
         """
-        lines = self._lines_with_layout(columns, columns if needed is None else needed)
+        lines = self._lines_with_layout(columns, columns if needed is None else needed, numbered)
         picked = lines.selectExpr("*", f"{split_fields('line')} AS fields").selectExpr(
-            *FILE_KEYS,
+            *self._keys,
+            *(["line_number"] if numbered else []),
             "missing_columns",
             "size(fields) != width AS is_ragged",
             *(f"get(fields, {name}_place) AS {name}" for name in columns),
         )
         return picked.withColumns({name: F.expr(field_value(name)) for name in columns})
 
-    def records(self, columns: Sequence[str]) -> DataFrame:
+    def records(self, columns: Sequence[str], numbered: bool = False) -> DataFrame:
         """The data lines of those files whose header has all the columns."""
-        usable = self.lines(columns).where(has_all_columns())
-        return usable.select(*FILE_KEYS, *columns)
+        usable = self.lines(columns, numbered=numbered).where(has_all_columns())
+        return usable.drop("missing_columns", "is_ragged")
 
     def _headers(self) -> DataFrame:
         return self._contents.selectExpr(*FILE_KEYS, f"{first_line('content')} AS header")
 
-    def _lines_with_layout(self, columns: Sequence[str], needed: Sequence[str]) -> DataFrame:
-        """Lines are dealt out in chunks, unless the input is too large for one file to dominate."""
-        split = self._contents.selectExpr(*FILE_KEYS, f"{split_lines('content')} AS lines")
+    def _lines_with_layout(
+        self, columns: Sequence[str], needed: Sequence[str], numbered: bool
+    ) -> DataFrame:
+        split = self._contents.selectExpr(*self._keys, f"{split_lines('content')} AS lines")
         files = with_layout(split.selectExpr("*", "get(lines, 0) AS header"), columns, needed)
         layout = files.drop("lines", "header").columns
-
-        starts = f"CASE WHEN size(lines) > 1 THEN sequence(2, size(lines), {LINES_PER_CHUNK}) END"
-        pieces = f"transform({starts}, start -> slice(lines, start, {LINES_PER_CHUNK}))"
-        chunks = files.selectExpr(*layout, f"explode({pieces}) AS chunk")
-        cores = self.spark.sparkContext.defaultParallelism
-        if len(self._contents.inputFiles()) <= cores * UNEVEN_PARTS_PER_CORE:
-            chunks = chunks.hint("rebalance")
-        return chunks.selectExpr(*layout, "explode(chunk) AS line")
+        lines = files.selectExpr(*layout, "posexplode(lines) AS (line_number, line)")
+        data = lines.where("line_number > 0").withColumn("line_number", F.expr("bigint(line_number)"))
+        return data if numbered else data.drop("line_number")
 
 
 def has_all_columns() -> Column:

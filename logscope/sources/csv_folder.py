@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logscope.operators.joins import sized_for_join
@@ -13,13 +13,15 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 WHOLE_FILE_BYTES = 8 * 2**20
 # A file's id and name, a few column positions and at most the names of the needed columns.
 LAYOUT_BYTES = 1024
+SPLIT_KEYS = ["file_id", "file_block_start"]
 
 
 class CsvFolder(CsvFiles):
     """The files at some paths, folders or patterns. file_id is a hash of a file's path.
 
     A file of up to whole_file_bytes is read as one value. A larger one is read by many tasks at
-    once, at the price of two more light scans that find its header and any repeats of it.
+    once, at the price of two more light scans that find its header and any repeats of it. Either
+    way the end of a file ends its last line, so a CRLF that was cut off after the CR is a line end.
     """
 
     def __init__(
@@ -28,7 +30,7 @@ class CsvFolder(CsvFiles):
         is_large, text = F.col("_metadata.file_size") > whole_file_bytes, F.col("value")
         small = spark.read.text(paths, wholetext=True).where(~is_large)
         content = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-        super().__init__(small.select(*file_keys(), content.alias("content")))
+        super().__init__(small.select(*file_keys(), F.concat(content, F.lit("\n")).alias("content")))
 
         large = spark.read.text(paths, lineSep="\n").where(is_large)
         self._large = None if large.isEmpty() else _LargeFiles(large)
@@ -42,12 +44,16 @@ class CsvFolder(CsvFiles):
         headers = super()._headers()
         if self._large:
             headers = headers.unionByName(self._large.headers)
-        return _with_zero_byte_files(headers, self._contents.inputFiles())
+        # Spark's readers give no row for a file without bytes, but list it.
+        return _listed_files(self._contents).join(headers.drop("file_name"), "file_id", "left")
 
-    def _lines_with_layout(self, columns: Sequence[str], needed: Sequence[str]) -> DataFrame:
-        lines = super()._lines_with_layout(columns, needed)
+    def _lines_with_layout(
+        self, columns: Sequence[str], needed: Sequence[str], numbered: bool
+    ) -> DataFrame:
+        lines = super()._lines_with_layout(columns, needed, numbered)
         if self._large:
-            lines = lines.unionByName(self._large.lines_with_layout(columns, needed))
+            of_large = self._large.numbered_lines if numbered else self._large.lines
+            lines = lines.unionByName(of_large(columns, needed))
         return lines
 
 
@@ -59,35 +65,49 @@ class _LargeFiles:
         line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
         filled = scan.where(~text.isin("", "\r"))
         self._lines = filled.select(*file_keys(), line.alias("line"), "_metadata.file_block_start")
-        self.headers = materialize(
-            self._lines.withColumn("place_in_task", F.monotonically_increasing_id())
-            .groupBy("file_id", "file_block_start", "file_name")
-            .agg(F.min_by("line", "place_in_task").alias("first_of_split"))
-            .groupBy(*FILE_KEYS)
-            .agg(F.min_by("first_of_split", "file_block_start").alias("header"))
+        self._placed = self._lines.withColumn("place_in_task", F.monotonically_increasing_id())
+        self._splits = materialize(
+            self._placed.groupBy(*SPLIT_KEYS, "file_name").agg(
+                F.min_by("line", "place_in_task").alias("first_line"), F.count("*").alias("lines")
+            )
         )
+        header = F.min_by("first_line", "file_block_start").alias("header")
+        self.headers = self._splits.groupBy(*FILE_KEYS).agg(header)
+        (self._size,) = self._splits.agg(F.sum(F.octet_length("first_line") + LAYOUT_BYTES)).first()
 
-    def lines_with_layout(self, columns: Sequence[str], needed: Sequence[str]) -> DataFrame:
-        """All lines but one of those that equal their file's header."""
-        (size_in_bytes,) = self.headers.agg(F.sum(F.octet_length("header") + LAYOUT_BYTES)).first()
+    def lines(self, columns: Sequence[str], needed: Sequence[str]) -> DataFrame:
+        """All lines but one of those that equal their file's header. Only those are shuffled."""
         layouts = with_layout(self.headers, columns, needed)
-        lines = self._lines.select("file_id", "line").join(
-            sized_for_join(layouts, size_in_bytes or 0), "file_id"
-        )
+        lines = self._lines.select("file_id", "line").join(self._sized(layouts), "file_id")
         first_lines = layouts.withColumn("line", F.col("header")).select(lines.columns)
         repeated_headers = lines.where("line = header").exceptAll(first_lines)
         return lines.where("line != header").unionByName(repeated_headers).drop("header")
 
+    def numbered_lines(self, columns: Sequence[str], needed: Sequence[str]) -> DataFrame:
+        """The same with line_number, for which each split's lines are put in order."""
+        so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy("file_block_start"))
+        starts = self._splits.select(*SPLIT_KEYS, (so_far - F.col("lines")).alias("lines_before"))
+        in_split = F.row_number().over(Window.partitionBy(*SPLIT_KEYS).orderBy("place_in_task"))
+        lines = self._placed.join(self._sized(starts), SPLIT_KEYS).select(
+            "file_id", "line", (F.col("lines_before") + in_split - 1).alias("line_number")
+        )
+        layouts = with_layout(self.headers, columns, needed).drop("header")
+        return lines.where("line_number > 0").join(self._sized(layouts), "file_id")
+
+    def _sized(self, per_file_or_split: DataFrame) -> DataFrame:
+        return sized_for_join(per_file_or_split, self._size or 0)
+
 
-def file_keys() -> list[Column]:
-    """For rows of a file source: the file_id and file_name of the file that they come from."""
-    path = F.col("_metadata.file_path")
-    return [F.xxhash64(path).alias("file_id"), F.col("_metadata.file_name").alias("file_name")]
+def file_keys(path: str = "_metadata.file_path") -> list[Column]:
+    """The file_id and file_name for a column of URLs, by default that of a file source's rows."""
+    url = F.replace(F.col(path), F.lit(":///"), F.lit(":/"))
+    return [F.xxhash64(url).alias("file_id"), F.substring_index(url, "/", -1).alias("file_name")]
 
 
-def _with_zero_byte_files(headers: DataFrame, paths: Sequence[str]) -> DataFrame:
-    """Spark's readers give no row for a file without bytes, so add those from the listing."""
-    by_name = {path.rpartition("/")[2]: path for path in paths}
-    listed = headers.sparkSession.createDataFrame(by_name.items(), "file_name string, path string")
-    file_id = F.coalesce("file_id", F.xxhash64("path")).alias("file_id")
-    return headers.join(listed, "file_name", "full").select(file_id, "file_name", "header")
+def _listed_files(scan: DataFrame) -> DataFrame:
+    """The keys of a scan's files. The listing stays in the JVM, which holds it already."""
+    spark = scan.sparkSession
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    urls = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    listing = DataFrame(spark._jsparkSession.createDataset(urls, as_text).toDF(), spark)
+    return listing.select(*file_keys("value"))

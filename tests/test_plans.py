@@ -55,6 +55,11 @@ def test_rows_are_not_sorted_across_tasks_more_often_than_needed(spark, small_di
     assert physical_plan(QUERIES[name](spark, small_dir)).count("rangepartitioning") == sorts
 
 
+def test_delivered_files_are_aggregated_where_they_are_read(spark, small_dir):
+    plan = physical_plan(QUERIES["web_log_cached_report"](spark, small_dir))
+    assert "Exchange" not in plan[plan.rindex("partial_") :]
+
+
 def test_top_paths_are_not_shuffled_by_their_counts(spark, small_dir):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = physical_plan(QUERIES["daily_top_paths"](spark, small_dir))
