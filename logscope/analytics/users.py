@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logscope.functions.clock import time_slot, utc_day
-from logscope.functions.requests import error_count, error_share, is_error
+from logscope.functions.requests import error_count, error_share, is_error, route
+from logscope.operators.blocks import Order, cut_into_blocks
+from logscope.operators.lookup import Lookup
+from logscope.operators.reuse import materialize
+from logscope.operators.windows import with_trailing
 from logscope.sources.prepare import rows_with
 
 FUNNEL_SALTS = 256
@@ -68,6 +72,34 @@ def sessions(logs: DataFrame, max_gap_seconds: int = 1800) -> DataFrame:
     )
 
 
+def route_transitions(logs: DataFrame, max_gap_seconds: int = 1800) -> DataFrame:
+    """Where users go from each route, after a failure and otherwise; next_route is null if nowhere.
+
+    same_path_count counts the retries of the very same path, and share is among the route's
+    requests with the same outcome.
+    """
+
+    def usable(rows: DataFrame) -> DataFrame:
+        known = rows_with(rows, "user_id", "timestamp", "path")
+        return known.select("log_id", "user_id", "timestamp", "path", is_error().alias("failed"))
+
+    # Newest first, so that a request's successor is the row before it.
+    order = Order([-F.unix_seconds("timestamp"), F.bitwise_not("log_id")], ["user_id"])
+    (newest_first,) = cut_into_blocks(logs, order, among=usable)
+    successor = F.lag(F.struct("timestamp", "path"))
+    linked = with_trailing(usable(logs), newest_first, 1, lambda by: {"next": successor.over(by)})
+    gap = F.unix_seconds("next.timestamp") - F.unix_seconds("timestamp")
+    path, next_path = F.col("path"), F.when(gap <= max_gap_seconds, F.col("next.path"))
+    moves = materialize(
+        linked.groupBy(route(path).alias("route"), "failed", route(next_path).alias("next_route"))
+        .agg(F.count("*").alias("count"), F.count_if(next_path == path).alias("same_path_count"))
+        .withColumn("origin", F.concat_ws(" ", "failed", "route"))
+    )
+    totals = moves.groupBy("origin").agg(F.sum("count").alias("count"), F.sum("count").alias("total"))
+    with_totals = Lookup(totals, "origin", "total").attach(moves)
+    return with_totals.withColumn("share", F.col("count") / F.col("total")).drop("origin", "total")
+
+
 def daily_funnel(
     logs: DataFrame, catalog: str = "/catalog", basket: str = "/basket", pay: str = "/pay"
 ) -> DataFrame:

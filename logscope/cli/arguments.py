@@ -46,7 +46,8 @@ def job_arguments(options: Namespace, spark: SparkSession) -> dict[str, object]:
         if parameter.annotation is SparkSession:
             arguments[name] = spark
         elif parameter.annotation is LogFiles:
-            arguments[name] = LogFiles(spark, options.log, options.format, options.strict)
+            typing = options.strict, options.lenient_timestamps
+            arguments[name] = LogFiles(spark, options.log, options.format, *typing)
         elif name in options:
             arguments[name] = getattr(options, name)
     return arguments
@@ -74,3 +75,6 @@ def _add_log_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("log", help="a file, folder or pattern of CSV or Parquet files")
     parser.add_argument("--format", choices=FILE_FORMATS, help="default: by the path's ending")
     parser.add_argument("--strict", action="store_true", help="fail on any unreadable value")
+    parser.add_argument(
+        "--lenient-timestamps", action="store_true", help="also read spaces, fractions and zones"
+    )

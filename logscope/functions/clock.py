@@ -10,9 +10,9 @@ SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 
 
-def time_slot(seconds: int) -> Column:
+def time_slot(seconds: int, name: str = "timestamp") -> Column:
     """Number of the epoch-aligned slot of this length that holds the request."""
-    return F.floor(F.unix_seconds("timestamp") / seconds)
+    return F.floor(F.unix_seconds(name) / seconds)
 
 
 def slot_start(slot: Column, seconds: int) -> Column:
@@ -20,9 +20,9 @@ def slot_start(slot: Column, seconds: int) -> Column:
     return F.timestamp_seconds(slot * seconds)
 
 
-def utc_day() -> Column:
-    """The request's date."""
-    return F.date_from_unix_date(time_slot(SECONDS_PER_DAY).cast("int"))
+def utc_day(name: str = "timestamp") -> Column:
+    """The date of the request, or of another column of instants."""
+    return F.date_from_unix_date(time_slot(SECONDS_PER_DAY, name).cast("int"))
 
 
 def utc_hour() -> Column:

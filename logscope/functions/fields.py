@@ -9,6 +9,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTEGER_TEXT = r"\A\s*+[+-]?+\d++\s*+\z"
+# The date, hours and minutes, seconds, a fraction cut to microseconds, and the zone.
+LENIENT_TIMESTAMP = (
+    r"\A\s*+(?!0000)(\d{4}-\d\d-\d\d)(?:[T ](\d\d:\d\d)(?::(\d\d)(?:\.(\d{1,6})\d{0,3})?"
+    r"(Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))?)?)?\s*+\z"
+)
 
 
 def parse_int(name: str) -> Column:
@@ -39,6 +44,20 @@ def parse_timestamp(name: str) -> Column:
     return as_utc(F.expr(f"CASE WHEN {guard} THEN try_cast({name} AS TIMESTAMP_NTZ) END"))
 
 
+def parse_lenient_timestamp(name: str) -> Column:
+    """Also reads what other tools write: a space for the T, no seconds or no time, fractions, zones.
+
+    Missing parts are zero, no zone means UTC, and outer ASCII whitespace is ignored.
+    """
+    parts = (
+        F.coalesce(F.nullif(F.regexp_extract(name, LENIENT_TIMESTAMP, group), F.lit("")), F.lit(absent))
+        for group, absent in enumerate(["", "00:00", "00", "0", "Z"], start=1)
+    )
+    spelled_out = F.format_string("%sT%s:%s.%s%s", *parts)
+    other_form = F.when(F.col(name).rlike(LENIENT_TIMESTAMP), spelled_out.try_cast("timestamp_ltz"))
+    return F.coalesce(parse_timestamp(name), other_form)
+
+
 def as_utc(wall_clock: Column) -> Column:
     """The instant, to the second, at which a UTC clock shows this zoneless timestamp."""
     return F.timestamp_seconds(F.unix_timestamp(wall_clock))

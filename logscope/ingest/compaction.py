@@ -13,13 +13,13 @@ from logscope.sources.prepare import type_logs
 SCHEMA = f"file_id bigint, {REQUEST_LOG_SCHEMA}, day date"
 
 
-def compact_request_logs(files: CsvFiles, folder: str) -> None:
+def compact_request_logs(files: CsvFiles, folder: str, lenient_timestamps: bool = False) -> None:
     """Add the files' lines to the dataset, each under the day of its own timestamp.
 
     Files whose header lacks a column are skipped. Lines that the dataset holds for the same file
     are subtracted first, so a second run adds nothing and a run after a stop adds just the rest.
     """
-    typed = type_logs(files.records(REQUEST_LOG_FIELDS))
+    typed = type_logs(files.records(REQUEST_LOG_FIELDS), lenient_timestamps=lenient_timestamps)
     lines = typed.select("file_id", *REQUEST_LOG_FIELDS, utc_day().alias("day"))
     stored = read_if_present(files.spark, folder, SCHEMA)
     if stored is not None:

@@ -1,52 +1,101 @@
-"""Check delivered CSV files of the web log, and load them into a typed table."""
+"""Check delivered CSV files of the web log, load them, and mend their unreadable lines."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logscope.errors import require_columns
+from logscope.operators.reuse import materialized
 from logscope.schemas import WEB_LOG_FIELDS
+from logscope.sources.batches import TieredBatches
 from logscope.sources.csv_files import FILE_KEYS, CsvFiles, has_all_columns
 from logscope.sources.prepare import type_logs
 
-LINES_SCHEMA = (
-    "file_id bigint, file_name string, timestamp timestamp, user_id string, path string, "
-    "status_code int, response_time_ms int, "
-    f"raw struct<{', '.join(f'{name}: string' for name in WEB_LOG_FIELDS)}>, outcome string"
+LINE_KEYS = ["file_id", "line_number"]
+TYPED_SCHEMA = (
+    "file_id bigint, file_name string, line_number bigint, timestamp timestamp, user_id string, "
+    "path string, status_code int, response_time_ms int"
 )
+QUARANTINE_SCHEMA = f"{TYPED_SCHEMA}, raw struct<{', '.join(f'{n}: string' for n in WEB_LOG_FIELDS)}>"
 
 
 class CsvLoad:
-    """The tables that load_csv_files wrote to a folder."""
+    """The tables that load_csv_files wrote to a folder, and the replays of corrections since.
+
+    A replay commits the lines that it recovered together with the quarantine that remains.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self.folder = folder
+        self._replays = TieredBatches(spark, f"{folder}/replays")
 
     def lines(self) -> DataFrame:
-        """Every data line, typed, with its file and whether it was accepted."""
-        stored = self._spark.read.schema(LINES_SCHEMA).parquet(f"{self.folder}/lines")
-        return stored.withColumn("accepted", F.col("outcome") == "accepted").drop("outcome")
+        """Every data line, typed, with its place and its state: accepted, recovered or quarantined."""
+        with self._replays.listed_once():
+            by_state = {
+                "accepted": self._as_loaded("accepted"),
+                "recovered": self._replays.read_all("recovered", TYPED_SCHEMA),
+                "quarantined": self._quarantine(),
+            }
+        parts = (rows.drop("raw").withColumn("state", F.lit(state)) for state, rows in by_state.items())
+        return reduce(DataFrame.unionByName, parts)
 
     def accepted(self) -> DataFrame:
-        """The typed table: the lines in which every value could be read."""
-        return self.lines().where("accepted").select(*FILE_KEYS, *WEB_LOG_FIELDS)
+        """The typed table: the lines in which every value could be read, at once or by now."""
+        return self.lines().where("state != 'quarantined'").drop("state")
 
     def quarantined(self) -> DataFrame:
-        """The other lines, with their file and their values as delivered."""
-        return self.lines().where(~F.col("accepted")).select(*FILE_KEYS, "raw.*")
+        """The other lines, with their place and their values as delivered."""
+        return self._quarantine().select(*FILE_KEYS, "line_number", "raw.*")
+
+    def replay(self, corrections: DataFrame, lenient_timestamps: bool = False) -> None:
+        """Give each quarantined line all values of its earliest readable correction, if it has one.
+
+        No other line is touched and none is added, so a replay can be repeated, also after a stop.
+        """
+        require_columns(corrections, "correction_id", *LINE_KEYS, *WEB_LOG_FIELDS)
+        earliest = (
+            type_logs(corrections, count_unreadable=True, lenient_timestamps=lenient_timestamps)
+            .where("unreadable_fields = 0")
+            .groupBy(*LINE_KEYS)
+            .agg(F.min_by(F.struct(*WEB_LOG_FIELDS), "correction_id").alias("correction"))
+        )
+        with (
+            self._replays.listed_once(),
+            materialized(self._quarantine().join(earliest, LINE_KEYS, "left")) as matched,
+            self._replays.new_batch() as batch,
+        ):
+            is_mended = F.col("correction").isNotNull()
+            recovered = matched.where(is_mended).select(*FILE_KEYS, "line_number", "correction.*")
+            self._replays.with_absorbed("recovered", recovered).write.parquet(f"{batch}/recovered")
+            matched.where(~is_mended).drop("correction").write.parquet(f"{batch}/quarantine")
 
     def skipped_files(self) -> DataFrame:
         """The files that gave no lines because of their header, and what it lacks."""
         return self._spark.read.parquet(f"{self.folder}/skipped_files")
 
+    def _quarantine(self) -> DataFrame:
+        if latest := self._replays.latest():
+            return self._replays.read("quarantine", QUARANTINE_SCHEMA, [latest])
+        return self._as_loaded("quarantined")
+
+    def _as_loaded(self, outcome: str) -> DataFrame:
+        reader = self._spark.read.schema(f"{QUARANTINE_SCHEMA}, outcome string")
+        return reader.parquet(f"{self.folder}/lines").where(F.col("outcome") == outcome).drop("outcome")
+
 
-def load_csv_files(files: CsvFiles, folder: str) -> CsvLoad:
+def load_csv_files(files: CsvFiles, folder: str, lenient_timestamps: bool = False) -> CsvLoad:
     """Load web log files into a new folder, setting aside the lines and files that cannot be read.
 
     Accepted and quarantined lines are two partitions of one write, so each line is parsed once.
     """
-    records = files.records(WEB_LOG_FIELDS).withColumn("raw", F.struct(*WEB_LOG_FIELDS))
+    records = files.records(WEB_LOG_FIELDS, numbered=True)
+    records = records.withColumn("raw", F.struct(*WEB_LOG_FIELDS))
+    typed = type_logs(records, count_unreadable=True, lenient_timestamps=lenient_timestamps)
     is_bad = F.col("unreadable_fields") > 0
-    sorted_out = type_logs(records, count_unreadable=True).withColumns(
+    sorted_out = typed.withColumns(
         {
             "raw": F.when(is_bad, F.col("raw")),
             "outcome": F.when(is_bad, "quarantined").otherwise("accepted"),
@@ -58,13 +107,14 @@ def load_csv_files(files: CsvFiles, folder: str) -> CsvLoad:
     return CsvLoad(records.sparkSession, folder)
 
 
-def check_csv_files(files: CsvFiles) -> DataFrame:
+def check_csv_files(files: CsvFiles, lenient_timestamps: bool = False) -> DataFrame:
     """Per file: whether a strict run could read it, and how many lines are ragged or unreadable.
 
     The verdict is the first that applies of empty, missing_columns, bad_values and ok.
     """
+    lines = files.lines(WEB_LOG_FIELDS)
     tallies = (
-        type_logs(files.lines(WEB_LOG_FIELDS), count_unreadable=True)
+        type_logs(lines, count_unreadable=True, lenient_timestamps=lenient_timestamps)
         .groupBy(*FILE_KEYS)
         .agg(
             F.count("*").alias("data_lines"),

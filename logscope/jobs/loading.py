@@ -5,8 +5,9 @@ from pyspark.sql import SparkSession
 from logscope.errors import plain_input_errors
 from logscope.ingest import compaction, csv_load, status_store
 from logscope.ingest.daily_summary import DailySummary
+from logscope.ingest.status_store import PARTITION_COLUMN
 from logscope.jobs import Report
-from logscope.schemas import REQUEST_LOG_FIELDS
+from logscope.schemas import REQUEST_LOG_FIELDS, WEB_LOG_FIELDS
 from logscope.sources.log_files import LogFiles
 from logscope.sources.request_log import RequestLog
 from logscope.sources.synthetic import generate_web_logs, write_csv_log
@@ -14,12 +15,12 @@ from logscope.sources.synthetic import generate_web_logs, write_csv_log
 
 def check_files(log: LogFiles) -> Report:
     """Tell for each CSV file of the web log whether a strict run could read it."""
-    return {"files": csv_load.check_csv_files(log.csv_files())}
+    return {"files": csv_load.check_csv_files(log.csv_files(), log.lenient_timestamps)}
 
 
 def load_files(log: LogFiles, folder: str) -> Report:
     """Load the web log's CSV files into a new folder, setting aside what cannot be read."""
-    load = csv_load.load_csv_files(log.csv_files(), folder)
+    load = csv_load.load_csv_files(log.csv_files(), folder, log.lenient_timestamps)
     return {
         "accepted_lines": load.accepted().count(),
         "quarantined": load.quarantined(),
@@ -27,6 +28,22 @@ def load_files(log: LogFiles, folder: str) -> Report:
     }
 
 
+def replay_corrections(corrections: LogFiles, folder: str) -> Report:
+    """Mend the quarantined lines of a loaded folder with lines sent again. Safe to repeat."""
+    numbers = ("correction_id", *csv_load.LINE_KEYS)
+    sent = corrections.untyped((*numbers, *WEB_LOG_FIELDS))
+    numbered = sent.withColumns({name: sent[name].try_cast("long") for name in numbers})
+    load = csv_load.CsvLoad(corrections.spark, folder)
+    load.replay(numbered, corrections.lenient_timestamps)
+    return {"accepted_lines": load.accepted().count(), "quarantined": load.quarantined()}
+
+
+@plain_input_errors()
+def publish_requests(log: LogFiles, folder: str, column: str = PARTITION_COLUMN) -> Report:
+    """Publish the web log as a partitioned dataset that any Parquet reader can open."""
+    return {"partitions": status_store.publish(log.web_logs(), folder, column)}
+
+
 @plain_input_errors()
 def merge_requests(log: LogFiles, folder: str) -> Report:
     """Add a delivery's new requests to the web log that is stored by status. Safe to repeat."""
@@ -59,7 +76,7 @@ def append_calls(log: LogFiles, folder: str) -> Report:
 
 def compact_calls(log: LogFiles, folder: str) -> Report:
     """Compact the request log's CSV files into Parquet with a folder per day. Safe to repeat."""
-    compaction.compact_request_logs(log.csv_files(), folder)
+    compaction.compact_request_logs(log.csv_files(), folder, log.lenient_timestamps)
     return {"days": compaction.compacted_days(log.spark, folder).orderBy("day")}
 
 

@@ -17,7 +17,6 @@ from logscope.ml.holdout import ModelReport, train_and_test
 from logscope.operators.reuse import cached, materialize
 from logscope.schemas import OUTCOME_FIELDS, TIMED_OUTCOME_FIELDS, WEB_LOG_FIELDS
 from logscope.sources.log_files import LogFiles
-from logscope.sources.prepare import type_logs
 from logscope.timing import Stopwatch
 
 # The names under which the reports' readers expect each table of counts.
@@ -43,7 +42,7 @@ def delivered_traffic(log: LogFiles) -> Report:
     Each file is read and typed once for all four results, so there is no cache to hold or release.
     """
     with Stopwatch() as watch:
-        logs = type_logs(log.csv_files().records(WEB_LOG_FIELDS), strict=log.strict)
+        logs = log.typed(log.csv_files().records(WEB_LOG_FIELDS))
         report = _traffic(logs, traffic.SITE_SECTIONS)
     return {"elapsed_ms": watch.elapsed_ms, **report}
 

@@ -4,6 +4,8 @@ With an interval such as "30 seconds" a job runs until it is stopped. Without on
 has arrived since its last run, ends, and returns the table.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logscope.ingest.status_store import read_store
@@ -13,6 +15,7 @@ from logscope.sources.prepare import type_logs
 from logscope.sources.tables import stream_parquet
 from logscope.streaming import feeds, monitors, moving_average
 from logscope.streaming.capture import RequestCapture
+from logscope.streaming.daily_close import DailyClose
 
 
 def capture_calls(
@@ -24,6 +27,19 @@ def capture_calls(
     return {"calls": capture.calls(), "set_aside": capture.set_aside()}
 
 
+def close_days(
+    spark: SparkSession,
+    landing: str,
+    folder: str,
+    interval: str | None = None,
+    wait_minutes: int = 60,
+) -> Report:
+    """Publish each day's service report for good, from arriving Parquet rows of delivered files."""
+    days = DailyClose(spark, folder, timedelta(minutes=wait_minutes))
+    days.start(stream_parquet(spark, landing), interval).awaitTermination()
+    return {"days": days.report().orderBy("day"), "late_lines": days.late_lines()}
+
+
 def live_report(
     spark: SparkSession, landing: str, folder: str, interval: str | None = None
 ) -> Report:

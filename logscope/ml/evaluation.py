@@ -29,7 +29,7 @@ CURVE_SKETCH_SIZE = 16_000
 def scorer_outcomes(scored: DataFrame) -> DataFrame:
     """The outcomes of requests with scorer, status_code and score; null and NaN are no score."""
     failed = is_error().cast("int")
-    return _with_score(scored).select(
+    return with_score(scored).select(
         "scorer", "score", failed.alias("positives"), (1 - failed).alias("negatives")
     )
 
@@ -199,7 +199,7 @@ def missed_errors(
     missed_time = F.sum(time.cast("double") * missed)
     missed_with_time = F.sum(F.when(time.isNotNull(), missed))
     return (
-        _with_score(scored)
+        with_score(scored)
         .where(is_error())
         .groupBy("scorer", "log_id")
         .agg(*(tally.alias(name) for name, tally in tallies.items()))
@@ -212,7 +212,8 @@ def missed_errors(
     )
 
 
-def _with_score(scored: DataFrame) -> DataFrame:
+def with_score(scored: DataFrame) -> DataFrame:
+    """The rows whose score is neither null nor NaN."""
     require_columns(scored, "scorer", "status_code", "score")
     return scored.where(F.col("score").isNotNull() & ~F.isnan("score"))
 

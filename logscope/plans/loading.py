@@ -7,6 +7,7 @@ jobs.loading runs the same jobs from a folder of files into a lasting one.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logscope.analytics import deliveries
 from logscope.analytics.quality import field_profile
 from logscope.folders import new_work_folder
 from logscope.ingest import compaction, csv_load, status_store
@@ -19,7 +20,10 @@ from logscope.plans.shared_sql import (
     WEB_LOGS,
     as_int,
     as_timestamp,
+    closing_times,
     csv_files,
+    csv_lines,
+    typed,
 )
 from logscope.schemas import REQUEST_LOG_FIELDS, WEB_LOG_FIELDS, WEB_LOG_SCHEMA
 from logscope.sources.csv_files import CsvFiles
@@ -28,13 +32,14 @@ from logscope.sources.request_log import RequestLog
 from logscope.sources.tables import read_logs, read_table
 
 LOG_FIELDS = {"web_logs": WEB_LOG_FIELDS, "request_logs": REQUEST_LOG_FIELDS}
+FILE_TABLES = ("web_log_files", "request_log_files")
 READ_AS = {"timestamp": as_timestamp, "status_code": as_int, "response_time_ms": as_int}
 
 
 def typed_web_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The web log with timestamps and integers, and each row's number of unreadable fields."""
-    typed = type_logs(read_table(spark, data_dir, "web_logs"), count_unreadable=True)
-    return typed.select("log_id", *WEB_LOG_FIELDS, "unreadable_fields")
+    logs = type_logs(read_table(spark, data_dir, "web_logs"), count_unreadable=True)
+    return logs.select("log_id", *WEB_LOG_FIELDS, "unreadable_fields")
 
 
 TYPED_WEB_LOGS_SQL = f"SELECT * FROM {WEB_LOGS}"
@@ -85,13 +90,105 @@ def web_log_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the site's CSV files; returns every stored line and whether it was accepted."""
     files = CsvFiles(read_table(spark, data_dir, "web_log_files"))
     load = csv_load.load_csv_files(files, new_work_folder(spark, "csv-load"))
-    return load.lines().select("file_id", *WEB_LOG_FIELDS, "accepted")
+    accepted = (F.col("state") == "accepted").alias("accepted")
+    return load.lines().select("file_id", *WEB_LOG_FIELDS, accepted)
 
 
 WEB_LOG_CSV_LOAD_SQL = f"""
     SELECT * EXCLUDE (unreadable_fields), unreadable_fields = 0 AS accepted FROM {WEB_LOG_LINES}"""
 
 
+def web_log_quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the site's CSV files, then mend the quarantined lines with their corrections."""
+    folder = new_work_folder(spark, "csv-load")
+    csv_load.load_csv_files(CsvFiles(read_table(spark, data_dir, "web_log_files")), folder)
+    load = csv_load.CsvLoad(spark, folder)
+    load.replay(read_table(spark, data_dir, "web_log_corrections"))
+    return load.lines().drop("file_name")
+
+
+WEB_LOG_QUARANTINE_REPLAY_SQL = f"""
+    WITH lines AS {typed(csv_lines("web_log_files", WEB_LOG_FIELDS, "line_number,"))},
+    mended AS (
+        SELECT file_id, line_number, {", ".join(WEB_LOG_FIELDS)}, 'recovered' AS state
+        FROM {typed("web_log_corrections")}
+        SEMI JOIN (FROM lines WHERE unreadable_fields > 0) USING (file_id, line_number)
+        WHERE unreadable_fields = 0
+        QUALIFY row_number() OVER (PARTITION BY file_id, line_number ORDER BY correction_id) = 1)
+    FROM mended
+    UNION ALL
+    SELECT * EXCLUDE (unreadable_fields), if(unreadable_fields = 0, 'accepted', 'quarantined')
+    FROM lines ANTI JOIN mended USING (file_id, line_number)"""
+
+
+def lenient_log_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each correction's timestamp, read even with a space, fraction or zone, and its form."""
+    sent = read_table(spark, data_dir, "web_log_corrections").select("correction_id", "timestamp")
+    return deliveries.with_timestamp_form(sent.distinct())
+
+
+LENIENT_LOG_TIMESTAMPS_SQL = rf"""
+    WITH parts AS (
+        SELECT DISTINCT correction_id, timestamp AS text, regexp_extract(timestamp,
+            '^[\s\v]*(.{{10}})(?:[T ](\d\d:\d\d)(?:(:\d\d)(?:\.(\d{{1,9}}))?'
+            || '(?:Z|([+-])(\d\d):([0-5]\d))?)?)?[\s\v]*$',
+            ['day', 'minute', 'second', 'fraction', 'sign', 'hours', 'minutes']) AS p
+        FROM web_log_corrections),
+    instants AS (
+        SELECT *, p.day || 'T' || left(p.minute || '00:00', 5) || left(p.second || ':00', 3) AS clock,
+               (p.sign || '1')::INT * (60 * ('0' || p.hours)::INT + ('0' || p.minutes)::INT) AS zone,
+               CASE WHEN abs(zone) <= 18 * 60 THEN {as_timestamp("clock")} - to_minutes(zone)
+                    + to_microseconds(rpad(p.fraction, 6, '0')::INT) END AS timestamp
+        FROM parts)
+    SELECT correction_id, timestamp,
+           CASE WHEN text IS NULL THEN 'missing' WHEN timestamp IS NULL THEN 'unreadable'
+                WHEN text = clock THEN 'standard' ELSE 'other' END AS form
+    FROM instants"""
+
+
+def log_delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the lines of both logs take to arrive, per day of arrival."""
+    site, service = (read_table(spark, data_dir, name) for name in FILE_TABLES)
+    return deliveries.lateness(dict(zip(FILE_TABLES, [site, service.dropDuplicates(["file_id"])])))
+
+
+LOG_DELIVERY_LATENESS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS log_name, closed_at::DATE AS arrival_day, count(*) AS count,
+           count(*) FILTER (delay < 0) AS early_count,
+           count(*) FILTER (delay > 3600) AS over_hour_count,
+           count(*) FILTER (delay > 86400) AS over_day_count,
+           quantile_disc(delay, 0.50) AS p50_seconds, quantile_disc(delay, 0.95) AS p95_seconds,
+           quantile_disc(delay, 0.99) AS p99_seconds
+    FROM (SELECT closed_at, date_diff('second', {as_timestamp("timestamp")}, closed_at) AS delay
+          FROM {csv_lines(name, ["timestamp"])} JOIN {closing_times(name)} USING (file_id))
+    WHERE delay IS NOT NULL GROUP BY ALL"""
+    for name in FILE_TABLES
+)
+
+
+def web_log_dataset_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the web log, then replace it with the new one; what readers find each time."""
+    folder = new_work_folder(spark, "published")
+    first, second = (
+        status_store.publish(read_logs(spark, data_dir, name), folder).select(
+            F.lit(number).alias("publication"), "*"
+        )
+        for number, name in enumerate(("web_logs", "new_web_logs"), start=1)
+    )
+    return first.union(second)
+
+
+WEB_LOG_DATASET_REPLACE_SQL = " UNION ALL ".join(
+    f"""
+    SELECT {number} AS publication, status_code, count(*) AS count,
+           count(DISTINCT path) AS distinct_paths, min(timestamp) AS first_timestamp,
+           max(timestamp) AS last_timestamp, sum(response_time_ms)::BIGINT AS total_response_time_ms
+    FROM {typed(name)} GROUP BY ALL"""
+    for number, name in enumerate(("web_logs", "new_web_logs"), start=1)
+)
+
+
 def status_partition_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the web log by status, then count all of it and only its status 200 partition."""
     folder = new_work_folder(spark, "by-status")

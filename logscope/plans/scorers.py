@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logscope.ml import evaluation
+from logscope.ml import evaluation, significance
 from logscope.plans.shared_sql import SCORES, WEB_LOGS
 from logscope.sources.tables import read_logs, read_table
 
@@ -36,6 +36,43 @@ SCORE_AUC_SQL = f"""
     GROUP BY scorer"""
 
 
+def scorer_pair_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one scorer really beats another on the requests that both scored."""
+    return significance.compare_scorers(read_table(spark, data_dir, "scored_requests"))
+
+
+SCORER_PAIR_SIGNIFICANCE_SQL = f"""
+    WITH best AS (
+        SELECT scorer, log_id, max(score) AS score,
+               bool_or(bool_or(failed)) OVER (PARTITION BY log_id) AS failed
+        FROM {SCORES} WHERE log_id IS NOT NULL GROUP BY scorer, log_id),
+    sides AS (
+        SELECT a.scorer AS scorer_a, b.scorer AS scorer_b, log_id, a.failed,
+               unnest(['a', 'b']) AS side, unnest([a.score, b.score]) AS score
+        FROM best a JOIN best b USING (log_id) WHERE a.scorer < b.scorer),
+    placed AS (
+        SELECT *, if(failed,
+            (count(*) FILTER (NOT failed) OVER up - count(*) FILTER (NOT failed) OVER tied / 2)
+                / nullif(count(*) FILTER (NOT failed) OVER whole, 0),
+            (count(*) FILTER (failed) OVER down - count(*) FILTER (failed) OVER tied / 2)
+                / nullif(count(*) FILTER (failed) OVER whole, 0)) AS placement
+        FROM sides
+        WINDOW whole AS (PARTITION BY scorer_a, scorer_b, side),
+               tied AS (PARTITION BY scorer_a, scorer_b, side, score),
+               up AS (PARTITION BY scorer_a, scorer_b, side ORDER BY score),
+               down AS (PARTITION BY scorer_a, scorer_b, side ORDER BY score DESC))
+    SELECT scorer_a, scorer_b,
+           count(*) FILTER (failed) AS positives, count(*) FILTER (NOT failed) AS negatives,
+           avg(a) FILTER (failed) AS auc_a, avg(b) FILTER (failed) AS auc_b,
+           sqrt(var_samp(a - b) FILTER (failed) / positives
+                + var_samp(a - b) FILTER (NOT failed) / negatives) AS standard_error,
+           abs(auc_a - auc_b) > 1.96 * standard_error AS significant
+    FROM (SELECT scorer_a, scorer_b, log_id, failed, max(placement) FILTER (side = 'a') AS a,
+                 max(placement) FILTER (side = 'b') AS b
+          FROM placed GROUP BY ALL)
+    GROUP BY scorer_a, scorer_b"""
+
+
 def score_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scorer's full ROC curve, with a point at every distinct score."""
     return evaluation.roc_curve(_outcomes(spark, data_dir))

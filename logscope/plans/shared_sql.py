@@ -51,13 +51,26 @@ def csv_files(table: str, fields: Sequence[str]) -> str:
             FROM (SELECT DISTINCT file_id, content FROM {table})))"""
 
 
-def csv_records(table: str, fields: Sequence[str]) -> str:
-    """A subquery with the typed data lines of a table's usable files."""
+def csv_lines(table: str, fields: Sequence[str], also: str = "") -> str:
+    """A subquery with the data lines of a table's usable files as text; also may add line_number."""
     picked = (f"nullif(fields[list_position(names, '{name}')], '') AS {name}" for name in fields)
-    return typed(f"""(
-        SELECT file_id, {", ".join(picked)}
-        FROM (SELECT file_id, names, unnest(data_rows) AS fields
-              FROM {csv_files(table, fields)} WHERE usable))""")
+    return f"""(
+        SELECT file_id, {also} {", ".join(picked)}
+        FROM (SELECT file_id, names, unnest(data_rows) AS fields,
+                     generate_subscripts(data_rows, 1) AS line_number
+              FROM {csv_files(table, fields)} WHERE usable))"""
+
+
+def closing_times(table: str) -> str:
+    """A subquery with each distinct file's closed_at, as a UTC time in whole seconds."""
+    return f"""(SELECT DISTINCT file_id, date_trunc('second', make_timestamp(epoch_us(closed_at)))
+                       AS closed_at FROM {table})"""
+
+
+def as_route(path: str) -> str:
+    """The path with every all-digit segment replaced."""
+    return f"""array_to_string([CASE WHEN regexp_full_match(part, '[0-9]+') THEN '{{id}}' ELSE part END
+                                FOR part IN string_split({path}, '/')], '/')"""
 
 
 def site_report(source: str) -> str:
@@ -80,6 +93,6 @@ MERGED_LOGS = f"""(
     SELECT *, 'stored' AS origin FROM {WEB_LOGS}
     UNION ALL
     SELECT *, 'new' FROM {DELIVERED_LOGS} WHERE log_id NOT IN (SELECT log_id FROM web_logs))"""
-WEB_LOG_LINES = csv_records("web_log_files", WEB_LOG_FIELDS)
-REQUEST_LOG_LINES = csv_records("request_log_files", REQUEST_LOG_FIELDS)
+WEB_LOG_LINES = typed(csv_lines("web_log_files", WEB_LOG_FIELDS))
+REQUEST_LOG_LINES = typed(csv_lines("request_log_files", REQUEST_LOG_FIELDS))
 SCORES = f"(SELECT *, {IS_ERROR} AS failed FROM scored_requests WHERE NOT isnan(score))"

@@ -14,13 +14,16 @@ from logscope.plans.shared_sql import (
     ERROR_COUNT,
     ERROR_RATE,
     FIVE_MINUTES,
+    IS_ERROR,
     REQUEST_LOG_LINES,
     REQUEST_LOGS,
     WEB_LOGS,
+    closing_times,
 )
-from logscope.sources.tables import read_logs, stream_logs, stream_table
+from logscope.sources.tables import read_logs, read_table, stream_logs, stream_table
 from logscope.streaming import feeds, monitors, moving_average
 from logscope.streaming.capture import RequestCapture
+from logscope.streaming.daily_close import DailyClose
 
 
 def request_log_capture_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +53,24 @@ STREAM_REQUEST_LOG_REPORT_SQL = f"""
     HAVING count(*) > 0"""
 
 
+def stream_daily_report_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the service's files as they arrived, closing each day an hour after its end."""
+    days = DailyClose(spark, new_work_folder(spark, "daily-close"))
+    days.replay(read_table(spark, data_dir, "request_log_files"))
+    return days.report()
+
+
+STREAM_DAILY_REPORT_CLOSE_SQL = f"""
+    WITH files AS {closing_times("request_log_files")}
+    SELECT day, count(*) FILTER (in_time) AS count, count(*) FILTER (NOT in_time) AS late_count,
+           avg({IS_ERROR}::INT) FILTER (in_time) AS error_rate,
+           avg(response_time_ms) FILTER (in_time) AS average_response_time,
+           (SELECT max(closed_at) FROM files) >= day + INTERVAL 25 HOUR AS is_final
+    FROM (SELECT *, timestamp::DATE AS day, closed_at < day + INTERVAL 25 HOUR AS in_time
+          FROM {REQUEST_LOG_LINES} JOIN files USING (file_id) WHERE timestamp IS NOT NULL)
+    GROUP BY day"""
+
+
 def stream_window_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, errors, slow requests and mean response time per path and five minutes."""
     folder = new_work_folder(spark, "window-health")

@@ -16,6 +16,7 @@ from logscope.plans.shared_sql import (
     REQUEST_LOGS,
     WEB_LOG_LINES,
     WEB_LOGS,
+    as_route,
     site_report,
 )
 from logscope.schemas import WEB_LOG_FIELDS
@@ -178,8 +179,7 @@ def route_grade_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ROUTE_GRADE_MIX_SQL = f"""
-    SELECT array_to_string([CASE WHEN regexp_full_match(part, '[0-9]+') THEN '{{id}}' ELSE part END
-                            FOR part IN string_split(path, '/')], '/') AS route,
+    SELECT {as_route("path")} AS route,
            count(DISTINCT path) AS paths, count(*) AS count,
            count(*) FILTER (response_time_ms <= 50) AS fast,
            count(*) FILTER (response_time_ms BETWEEN 51 AND 150) AS normal,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logscope.analytics import sketches, users
-from logscope.plans.shared_sql import ERROR_COUNT, ERROR_RATE, IS_ERROR, WEB_LOGS
+from logscope.plans.shared_sql import ERROR_COUNT, ERROR_RATE, IS_ERROR, WEB_LOGS, as_route
 from logscope.sources.tables import read_logs
 
 
@@ -42,6 +42,24 @@ USER_SESSIONS_SQL = f"""
     FROM visits GROUP BY user_id, visit"""
 
 
+def route_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where users go next from each route, and whether an error makes them retry or leave."""
+    return users.route_transitions(read_logs(spark, data_dir))
+
+
+ROUTE_TRANSITIONS_SQL = f"""
+    WITH moves AS (
+        SELECT path, {IS_ERROR} AS failed,
+               CASE WHEN lead(timestamp) OVER in_order <= timestamp + INTERVAL 30 MINUTE
+                    THEN lead(path) OVER in_order END AS next_path
+        FROM {WEB_LOGS} WHERE user_id IS NOT NULL AND timestamp IS NOT NULL AND path IS NOT NULL
+        WINDOW in_order AS (PARTITION BY user_id ORDER BY timestamp, log_id))
+    SELECT *, count / sum(count) OVER (PARTITION BY route, failed) AS share
+    FROM (SELECT {as_route("path")} AS route, failed, {as_route("next_path")} AS next_route,
+                 count(*) AS count, count(*) FILTER (next_path = path) AS same_path_count
+          FROM moves GROUP BY ALL)"""
+
+
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users per day who get from the catalog to the basket to payment, or to a payment error."""
     return users.daily_funnel(read_logs(spark, data_dir))

@@ -26,17 +26,19 @@ class LogFiles:
     files must then have their columns in the same places; as mixed-csv, each has its own order.
 
     A job on the log fails if a needed column is missing; other absent columns are null. With strict
-    it also fails on any unreadable value, which otherwise becomes null.
+    it also fails on any unreadable value, which otherwise becomes null. lenient_timestamps also
+    reads timestamps with a space, a fraction or a zone.
     """
 
     spark: SparkSession
     path: str
     file_format: str | None = None
     strict: bool = False
+    lenient_timestamps: bool = False
 
     def web_logs(self, needed: Sequence[str] = WEB_LOG_FIELDS) -> DataFrame:
         """The typed web log. log_id is null where the files have none."""
-        logs = self._typed(("log_id", *WEB_LOG_FIELDS), needed)
+        logs = self.typed(self.untyped(("log_id", *WEB_LOG_FIELDS), needed))
         return logs.withColumn("log_id", F.col("log_id").try_cast("long"))
 
     def identified_web_logs(self) -> DataFrame:
@@ -64,13 +66,17 @@ class LogFiles:
         """The typed request log, which may also be the folder of a RequestLog."""
         appended = RequestLog(self.spark, self.path)
         if appended.exists():
-            return type_logs(appended.read(), strict=self.strict)
-        return self._typed(REQUEST_LOG_FIELDS, needed)
+            return self.typed(appended.read())
+        return self.typed(self.untyped(REQUEST_LOG_FIELDS, needed))
 
     def csv_files(self) -> CsvFolder:
         """The files one by one, for jobs that set the unusable ones aside instead of failing."""
         return CsvFolder(self.spark, self.path)
 
+    def typed(self, raw: DataFrame) -> DataFrame:
+        """Rows of this log, typed under its options."""
+        return type_logs(raw, strict=self.strict, lenient_timestamps=self.lenient_timestamps)
+
     def untyped(self, columns: Sequence[str], needed: Sequence[str] | None = None) -> DataFrame:
         """The columns as the files have them. By default all of them are needed."""
         needed = columns if needed is None else needed
@@ -91,9 +97,6 @@ class LogFiles:
         lines = self.csv_files().lines(columns, needed)
         return require_of_rows(lines, missing.isNull(), lack).select(*columns)
 
-    def _typed(self, columns: Sequence[str], needed: Sequence[str]) -> DataFrame:
-        return type_logs(self.untyped(columns, needed), strict=self.strict)
-
     def _is_parquet(self) -> bool:
         suffix = self.path.rstrip("/").rpartition(".")[2]
         return (self.file_format or suffix) == "parquet"

@@ -4,22 +4,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logscope.errors import require_columns, require_of_rows
-from logscope.functions.fields import as_utc, parse_int, parse_timestamp
+from logscope.functions.fields import as_utc, parse_int, parse_lenient_timestamp, parse_timestamp
 from logscope.operators.reuse import computed_once
 
 PARSERS = {"timestamp": parse_timestamp, "status_code": parse_int, "response_time_ms": parse_int}
 
 
-def type_logs(raw: DataFrame, *, strict: bool = False, count_unreadable: bool = False) -> DataFrame:
+def type_logs(
+    raw: DataFrame,
+    *,
+    strict: bool = False,
+    count_unreadable: bool = False,
+    lenient_timestamps: bool = False,
+) -> DataFrame:
     """Type timestamp, status_code and response_time_ms of a web or request log, batch or stream.
 
     Other columns, and fields that are typed already, pass through. Unreadable text becomes null,
     or with strict fails the job with the field and the text. count_unreadable adds
     unreadable_fields, the number of the row's fields that held text and became null.
+    lenient_timestamps also reads the forms that other tools write.
     """
     require_columns(raw, *PARSERS)
     types = dict(raw.dtypes)
     typed = {name: _typed(name, types[name]) for name in PARSERS}
+    if lenient_timestamps and types["timestamp"] == "string":
+        typed["timestamp"] = parse_lenient_timestamp("timestamp")
     if strict:
         for name, value in typed.items():
             message = F.format_string(f"unreadable {name}: '%s'", name)

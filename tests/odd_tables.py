@@ -13,7 +13,11 @@ import pyarrow.parquet as pq
 from logscope.schemas import REQUEST_LOG_FIELDS, WEB_LOG_FIELDS
 
 WEB_LOG = pa.schema([("log_id", pa.int64()), *((name, pa.string()) for name in WEB_LOG_FIELDS)])
-FILES = pa.schema([("file_id", pa.int64()), ("file_name", pa.string()), ("content", pa.string())])
+INSTANT = pa.timestamp("us", "UTC")
+FILES = pa.schema(
+    {"file_id": "int64", "file_name": "string", "closed_at": INSTANT, "content": "string"}
+)
+CORRECTION_NUMBERS = dict.fromkeys(["correction_id", "file_id", "line_number"], "int64")
 SCHEMAS = {
     "web_logs": WEB_LOG,
     "new_web_logs": WEB_LOG,
@@ -23,6 +27,7 @@ SCHEMAS = {
     ),
     "web_log_files": FILES,
     "request_log_files": FILES,
+    "web_log_corrections": pa.schema(CORRECTION_NUMBERS | dict.fromkeys(WEB_LOG_FIELDS, "string")),
 }
 
 ODD_TIMESTAMPS = [
@@ -32,6 +37,12 @@ ODD_TIMESTAMPS = [
     *("1969-12-31T23:59:59", "1970-01-01T00:00:00", "1582-10-10T12:00:00", "9999-12-30T23:59:59"),
     *("2025-03-09T02:30:00", "2025-11-02T01:30:00", "2024-02-29T00:00:00"),
 ]
+OTHER_TOOLS_TIMESTAMPS = [
+    f"{day}{time}{zone}"
+    for day in ("2025-03-09", "\x0b1969-12-31", "1582-10-10", "2025-02-29", "0000-01-01")
+    for time in ("", " 02:30", "T23:59:59.9999999", " 00:00:01", "T24:00", "t10:00", "T10:00:60")
+    for zone in ("", "Z\t", "z", "-03:30", "+18:00", "+18:01", "+0900", "999", ".")
+]
 ODD_NUMBERS = [
     *(None, "", " ", "-", "+", "NaN", "5xx", "200.0", "1e2", "2 00", "--1", "٢٠٠", "\x01200"),
     *(" 200 ", "\t404\x0b", "+500", "000087", "-1", "-0", "200\xa0"),
@@ -65,6 +76,7 @@ def build(seed: int = 7, size: int = 1200) -> dict[str, list[dict]]:
         "scored_requests": _scores(rng, ids),
         "web_log_files": _files(rng, WEB_LOG_FIELDS),
         "request_log_files": request_files + request_files[::3],
+        "web_log_corrections": _corrections(rng),
     }
 
 
@@ -105,6 +117,21 @@ def _request(rng: random.Random) -> dict:
     }
 
 
+def _corrections(rng: random.Random) -> list[dict]:
+    lines = [_request(rng) for _ in range(600)]
+    lines += [_request(rng) | {"timestamp": text} for text in OTHER_TOOLS_TIMESTAMPS]
+    rows = [
+        {
+            **line,
+            "correction_id": number,
+            "file_id": rng.choice([None, 0, 1, 2, 3, 10, 99]),
+            "line_number": rng.choice([None, *range(40)]),
+        }
+        for number, line in zip(rng.sample(range(len(lines)), len(lines)), lines)
+    ]
+    return rows + rows[::9]
+
+
 def _scores(rng: random.Random, ids: list[int]) -> list[dict]:
     scorers = {
         "fine": rng.random,
@@ -146,7 +173,11 @@ def _files(rng: random.Random, fields: tuple[str, ...]) -> list[dict]:
     contents += [None, "", "\r\n\n", ",".join(fields), body(fields, 5)]
     contents.append("\n\r\n" + line(fields, csv.QUOTE_ALL) + body(fields, 300).rstrip("\r\n"))
     contents.append(line(fields) + line(["2025-03-09T10:00:00", "x", "/home", "200", "5"]))
+    # One file closes exactly at the deadline of the day before, and one just short of it.
+    deadline = datetime(2025, 3, 9, 1)
+    closings = [deadline - timedelta(microseconds=1), deadline]
+    closings += [deadline + timedelta(hours=7 * step) for step in range(-5, 5)]
     return [
-        {"file_id": number, "file_name": f"node-{number}.csv", "content": content}
-        for number, content in enumerate(contents)
+        {"file_id": n, "file_name": f"node-{n}.csv", "closed_at": closings[n], "content": content}
+        for n, content in enumerate(contents)
     ]

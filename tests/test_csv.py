@@ -4,6 +4,7 @@ import csv
 import gzip
 import itertools
 import re
+from datetime import datetime
 
 import pytest
 
@@ -40,15 +41,34 @@ def plain_records():
     for name, content in FILES.items():
         reader = csv.DictReader(filter(None, re.split("\r?\n", content)))
         if set(WEB_LOG_FIELDS) <= set(reader.fieldnames or ()):
-            for record in reader:
-                yield (name, *(record[field] or None for field in WEB_LOG_FIELDS))
+            for number, record in enumerate(reader, start=1):
+                yield (name, number, *(record[field] or None for field in WEB_LOG_FIELDS))
 
 
+@pytest.mark.parametrize("numbered", [False, True])
 @pytest.mark.parametrize("limit", SIZE_LIMITS)
-def test_records_agree_with_the_csv_module(spark, landing, limit):
+def test_records_agree_with_the_csv_module(spark, landing, limit, numbered):
     with session_settings(spark, SMALL_SPLITS):
-        records = rows(CsvFolder(spark, landing, limit).records(WEB_LOG_FIELDS))
-    assert_same_rows([record[1:] for record in records], list(plain_records()))
+        records = rows(CsvFolder(spark, landing, limit).records(WEB_LOG_FIELDS, numbered))
+    expected = [row if numbered else (row[0], *row[2:]) for row in plain_records()]
+    assert_same_rows([record[1:] for record in records], expected)
+
+
+@pytest.mark.parametrize("limit", [WHOLE_FILE_BYTES, 0])
+def test_a_file_that_is_cut_off_after_a_carriage_return(spark, tmp_path, limit):
+    (tmp_path / "line.csv").write_bytes(b"path\r\n/x\r")
+    (tmp_path / "blank.csv").write_bytes(b"path\r\n/y\r\n\r")
+    records = CsvFolder(spark, str(tmp_path), limit).records(["path"])
+    assert sorted(rows(records.select("path"))) == [("/x",), ("/y",)]
+
+
+def test_files_of_one_name_each_get_a_verdict(spark, tmp_path):
+    write_csv(tmp_path / "node é 100%" / "access.csv", WEB_LOG_FIELDS, [USUAL_REQUEST])
+    for node in "ac":
+        (tmp_path / node).mkdir()
+        (tmp_path / node / "access.csv").touch()
+    checked = check_csv_files(CsvFolder(spark, f"{tmp_path}/*")).select("file_name", "verdict")
+    assert sorted(rows(checked)) == [("access.csv", each) for each in ("empty", "empty", "ok")]
 
 
 @pytest.mark.parametrize("limit", SIZE_LIMITS)
@@ -85,7 +105,7 @@ def test_a_load_sorts_out_lines_and_files(spark, tmp_path):
     load = load_csv_files(CsvFolder(spark, f"{tmp_path}/in"), f"{tmp_path}/out")
 
     assert rows(load.accepted().select("file_name", "status_code")) == [("mixed.csv", 200)] * 2
-    assert rows(load.quarantined().drop("file_id")) == [("mixed.csv", *map(str, bad.values()))]
+    assert rows(load.quarantined().drop("file_id")) == [("mixed.csv", 2, *map(str, bad.values()))]
     skipped = load.skipped_files().select("file_name", "missing_columns")
     assert rows(skipped) == [("narrow.csv", "timestamp, user_id")]
 
@@ -133,6 +153,15 @@ def test_lines_get_the_same_numbers_however_they_are_filed(spark, tmp_path):
     assert sorted(rows(one.select("log_id"))) == list(zip(range(30)))
 
 
+def test_other_tools_timestamps_are_read_only_on_request(spark, tmp_path):
+    request = USUAL_REQUEST | {"timestamp": "2025-03-03 19:00:00.25+09:00"}
+    path = write_csv(tmp_path / "log.csv", ["method", *WEB_LOG_FIELDS], [request])
+    for lenient, instant in (False, None), (True, datetime(2025, 3, 3, 10, 0, 0, 250_000)):
+        log = LogFiles(spark, path, lenient_timestamps=lenient)
+        for typed in (log.web_logs(), log.request_logs()):
+            assert rows(typed.select("timestamp")) == [(instant,)]
+
+
 def test_delivered_ids_are_kept(spark, tmp_path):
     requests = [USUAL_REQUEST | {"log_id": number} for number in (70, 5)]
     log = LogFiles(spark, write_csv(tmp_path / "log.csv", ["log_id", *WEB_LOG_FIELDS], requests))

@@ -5,8 +5,9 @@ from datetime import date
 import pytest
 
 from logscope.errors import InputError
-from logscope.ingest import compaction, status_store
+from logscope.ingest import compaction, csv_load, status_store
 from logscope.ingest.daily_summary import DailySummary
+from logscope.plans.catalog import statement
 from logscope.plans.loading import DAILY_PATH_SUMMARY_UPSERT_SQL, REQUEST_LOG_COMPACTION_SQL
 from logscope.schemas import REQUEST_LOG_FIELDS
 from logscope.sources.csv_files import CsvFiles
@@ -73,6 +74,22 @@ def test_a_summary_is_not_created_twice(spark, tmp_path):
         summary.create(web_log(spark, [{}]))
 
 
+def test_corrections_count_once_despite_a_stop_and_a_repetition(spark, odd_dir, tmp_path):
+    files = CsvFiles(read_table(spark, odd_dir, "web_log_files"))
+    corrections = read_table(spark, odd_dir, "web_log_corrections")
+    load = csv_load.load_csv_files(files, str(tmp_path))
+    at_first = set(rows(load.quarantined()))
+    load.replay(corrections.where("correction_id < 300"))
+    with stopped_before_commit():
+        load.replay(corrections)
+    for _ in range(2):
+        load.replay(corrections)
+    expected = duck(odd_dir, statement("web_log_quarantine_replay"))
+    assert_same_table(load.lines().drop("file_name"), expected)
+    left, recovered = set(rows(load.quarantined())), expected["state"].to_pylist().count("recovered")
+    assert left < at_first and len(left) == len(at_first) - recovered
+
+
 def test_compaction_completes_a_partial_run_and_then_adds_nothing(spark, odd_dir, tmp_path):
     files = CsvFiles(read_table(spark, odd_dir, "request_log_files").distinct())
     whole, resumed = f"{tmp_path}/whole", f"{tmp_path}/resumed"

@@ -1,6 +1,7 @@
 """Streams reach the batch result whatever the batches, stops and restarts."""
 
 import shutil
+from datetime import datetime, timedelta
 from pathlib import Path
 from unittest import mock
 
@@ -15,9 +16,10 @@ from logscope.plans.catalog import statement
 from logscope.schemas import REQUEST_LOG_FIELDS
 from logscope.sources import batches, seen_ids
 from logscope.sources.prepare import type_logs
-from logscope.sources.tables import read_logs, stream_logs, stream_parquet, stream_table
+from logscope.sources.tables import read_logs, read_table, stream_logs, stream_parquet, stream_table
 from logscope.streaming import capture, feeds, monitors, moving_average, running
 from logscope.streaming.capture import RequestCapture
+from logscope.streaming.daily_close import DailyClose
 from tests import odd_tables
 from tests.builders import USUAL_REQUEST, stopped_before_commit, write_csv
 from tests.compare import assert_same_table, duck, rows
@@ -160,6 +162,27 @@ def test_captured_calls_lie_in_few_folders_however_many_batches(spark, tmp_path)
     assert sorted(rows(captured.calls().select("file_id"))) == [*zip(range(25))]
 
 
+def test_days_close_alike_for_any_cut_and_after_a_stop(spark, odd_dir, tmp_path):
+    files, days = read_table(spark, odd_dir, "request_log_files"), DailyClose(spark, str(tmp_path))
+    days.replay(files.where("closed_at < TIMESTAMP '2025-03-09 01:00:00Z'"), batches=1)
+    with stopped_before_commit():
+        days.replay(files, batches=1)
+    days.replay(files, batches=3)
+    assert_same_table(days.report(), duck(odd_dir, statement("stream_daily_report_close")))
+    late = days.report().where("late_count > 0").selectExpr("day", "late_count AS count")
+    assert_same_table(days.late_lines().groupBy("day").count(), late)
+
+
+def test_a_final_day_stays_as_it_is_when_an_older_file_turns_up(spark, tmp_path):
+    days = DailyClose(spark, f"{tmp_path}/result", wait=timedelta(minutes=10))
+    feed = Feed(spark, tmp_path, "request_log_files", lambda files, _: days.start(files))
+    content = ",".join(REQUEST_LOG_FIELDS) + "\n2025-03-03T23:00:00,GET,/ping,200,7"
+    for minute, late, is_final in (9, 0, False), (10, 1, True), (5, 2, True):
+        closed_at = datetime(2025, 3, 4, 0, minute)
+        feed.deliver([{"file_id": minute, "closed_at": closed_at, "content": content}])
+        assert rows(days.report().drop("day")) == [(1, late, 0.0, 7.0, is_final)]
+
+
 def test_scoring_resumes_without_training_again(spark, odd_dir, tmp_path):
     model, model_folder = RECIPES["hour"].train(read_logs(spark, odd_dir)), f"{tmp_path}/model"
     model.save(model_folder)
