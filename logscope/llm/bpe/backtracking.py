@@ -97,7 +97,8 @@ class _Search:
         while len(positions) >= MIN_PIECES_IN_STEP:
             positions, tokens = self._step(starts, positions, tokens)
             going = np.flatnonzero(positions < stops)
-            starts, stops, positions, tokens = (x[going] for x in (starts, stops, positions, tokens))
+            starts, stops = starts[going], stops[going]
+            positions, tokens = positions[going], tokens[going]
         for straggler in np.column_stack([starts, stops, positions, tokens]).tolist():
             self._finish(*straggler)
 

@@ -15,7 +15,7 @@ from logscope.llm.common.ragged import offsets_of
 
 
 class Codec:
-    """A vocabulary with the tables made from it. They are built on first use, where they are used."""
+    """A vocabulary with its tables, which are built on first use and where they are used."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary

@@ -36,7 +36,9 @@ def _between_characters(code_points: np.ndarray, is_wall: np.ndarray) -> np.ndar
     return is_border
 
 
-def _split_off_contractions(content: np.ndarray, is_wall: np.ndarray, is_border: np.ndarray) -> None:
+def _split_off_contractions(
+    content: np.ndarray, is_wall: np.ndarray, is_border: np.ndarray
+) -> None:
     apostrophes = np.flatnonzero((content == ord("'")) & is_border[:-1])
     for suffix in CONTRACTIONS:
         found = apostrophes

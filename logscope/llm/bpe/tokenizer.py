@@ -40,7 +40,7 @@ class Tokenizer:
         return docs.select("doc_id", ids.alias("ids"))
 
     def decode(self, encoded: DataFrame) -> DataFrame:
-        """Turn (doc_id, ids) into (doc_id, text). Null lists, null ids and unknown ids are empty."""
+        """Turn (doc_id, ids) into (doc_id, text). Null lists and null or unknown ids are empty."""
         require_columns(encoded, "doc_id", "ids")
         text = tasks.per_value(partial(_decode, self._codec), "string", encoded["ids"])
         return encoded.select("doc_id", text.alias("text"))

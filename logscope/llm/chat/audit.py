@@ -21,12 +21,12 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     """One row for each conversation that format_conversations wrote, from its text and mask alone.
 
     turns_sha256 covers role, line feed, text and line feed of each parsed turn. loss_chars and
-    loss_sha256 cover all that lies under the mask, unescaped. A digest cannot be computed in pieces,
-    so a conversation's rows stream through it in order; they are never held together.
+    loss_sha256 cover all that lies under the mask, unescaped. A digest cannot be computed in
+    pieces, so a conversation's rows stream through it in order; they are never held together.
     """
     ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
-    digest = partial(_digests, template=template)
-    return tasks.per_row_stream(ordered.select("conv_id", "text", "loss_spans"), digest, DIGEST_SCHEMA)
+    parts = ordered.select("conv_id", "text", "loss_spans")
+    return tasks.per_row_stream(parts, partial(_digests, template=template), DIGEST_SCHEMA)
 
 
 def _digests(rows: Iterator[tuple], template: ChatTemplate) -> Iterator[tuple]:

@@ -13,7 +13,8 @@ from logscope.llm.chat.template import ChatTemplate
 from logscope.llm.common import tasks
 
 FORMATTED_SCHEMA = (
-    "conv_id long, section long, part int, text string, loss_spans array<struct<start int, end int>>"
+    "conv_id long, section long, part int, text string, "
+    "loss_spans array<struct<start int, end int>>"
 )
 
 

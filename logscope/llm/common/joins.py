@@ -20,7 +20,8 @@ def attach_by_hot_key(rows: DataFrame, table: DataFrame, key: str, uses: str) ->
     """
     hot = table.where(F.col(uses) > HOT_KEY_ROWS).orderBy(F.desc(uses), key).limit(MAX_HOT_KEYS)
     others = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
-    return rows.join(F.broadcast(hot), key).unionByName(others.join(table.hint("merge"), key, "left"))
+    shuffled = others.join(table.hint("merge"), key, "left")
+    return rows.join(F.broadcast(hot), key).unionByName(shuffled)
 
 
 def filter_by_ids(docs: DataFrame, ids: DataFrame, id_count: int, how: str) -> DataFrame:
@@ -34,7 +35,8 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     Of rows that share a doc_id, be it null, one stays for each text if any of them is kept.
     """
-    per_id = verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
+    figures = F.bool_or("kept").alias("kept"), F.count("*").alias("n")
+    per_id = verdicts.groupBy("doc_id").agg(*figures)
     affected = materialize(per_id.where(~F.col("kept") | (F.col("n") > 1)))
     affected_ids, repeated_ids = affected.agg(F.count("*"), F.count_if("kept")).first()
     untouched = filter_by_ids(docs, affected, affected_ids, "left_anti")

@@ -13,7 +13,9 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(False))
 
 
-def training_examples(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
+def training_examples(
+    docs: DataFrame, labels: DataFrame, label: str, max_examples: int
+) -> DataFrame:
     """(doc_id, text, label) for a repeatable sample of at most max_examples labelled doc_ids.
 
     Held-out rows, null ids and labels other than 0 and 1 take no part. If a document is labelled

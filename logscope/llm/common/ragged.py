@@ -8,11 +8,6 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def owners_of(lengths: np.ndarray) -> np.ndarray:
-    """The row of each element."""
-    return np.repeat(np.arange(len(lengths)), lengths)
-
-
 def concatenated_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The indices start, start + 1, ... of every range, one range after the other."""
     offsets = offsets_of(lengths)

@@ -36,7 +36,9 @@ def per_value(function: Callable[[pa.Array], pa.Array], result_type: str, values
     return F.arrow_udf(over_slices, result_type).asNondeterministic()(values)
 
 
-def per_partition(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def per_partition(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: str
+) -> DataFrame:
     """Stream each partition's record batches through the function."""
     ship_library(rows.sparkSession)
     return rows.mapInArrow(function, schema)

@@ -42,7 +42,7 @@ class Parts:
     @classmethod
     def _of(cls, lists: pa.ListArray) -> Self:
         coded = lists.flatten().dictionary_encode()
-        numbers = coded.indices.to_numpy()
+        numbers = coded.indices.to_numpy().astype(np.intp)
         is_filled = (pc.binary_length(coded.dictionary).to_numpy() > 0)[numbers]
         owners = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
-        return cls(len(lists), coded.dictionary, numbers[is_filled].astype(np.intp), owners[is_filled])
+        return cls(len(lists), coded.dictionary, numbers[is_filled], owners[is_filled])

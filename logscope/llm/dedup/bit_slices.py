@@ -81,8 +81,10 @@ def _compare(
     return alive, ~exceeded
 
 
-def _carry_save_add(counters: np.ndarray, first: np.ndarray, second: np.ndarray | int = 0):
-    """Add two bits per lane to the counters with one full adder. Returns the lanes that overflow."""
+def _carry_save_add(
+    counters: np.ndarray, first: np.ndarray, second: np.ndarray | int = 0
+) -> np.ndarray:
+    """Add two bits per lane to the counters with a full adder. Returns the lanes that overflow."""
     odd = first ^ second
     carry = (first & second) | (counters[0] & odd)
     counters[0] ^= odd

@@ -50,9 +50,8 @@ def find_exact_copies(
     leading = F.conv(F.substring("text_sha256", 1, MAX_FINGERPRINT_BITS // 4), 16, 10).cast("long")
     digest = text_digest(F.coalesce("text", F.lit("")))
     digests = materialize(docs.select("doc_id", digest.alias("text_sha256")))
-    prints = digests.select(
-        "doc_id", F.shiftright(leading, MAX_FINGERPRINT_BITS - fingerprint_bits).alias("fingerprint")
-    )
+    fingerprint = F.shiftright(leading, MAX_FINGERPRINT_BITS - fingerprint_bits)
+    prints = digests.select("doc_id", fingerprint.alias("fingerprint"))
 
     counted = _repeated_fingerprints(prints, fingerprint_bits, fingerprints_per_shard)
     with materialized(counted) as repeated:
@@ -84,7 +83,7 @@ def _repeated_fingerprints(prints: DataFrame, bits: int, per_shard: int) -> Data
 
 
 def _build_filters(batches: tasks.Batches, bits: int, shards: int, capacity: int) -> tasks.Batches:
-    """A partition's filters. A very long partition gives a set of them for every `capacity` rows."""
+    """A partition's filters. A very long partition gives a set for every `capacity` rows."""
     held: list[np.ndarray] = []
     for batch in batches:
         held.append(batch["fingerprint"].to_numpy())
@@ -118,7 +117,8 @@ def _verify(suspects: DataFrame) -> DataFrame:
 
     The digest is then a proven name for the group, unless two groups were to share one.
     """
-    normal = tasks.per_value(_normalize, "bytes binary, sha256 string", F.coalesce("text", F.lit("")))
+    text = F.coalesce("text", F.lit(""))
+    normal = tasks.per_value(_normalize, "bytes binary, sha256 string", text)
     groups = (
         suspects.select("doc_id", normal.alias("normal"))
         .groupBy(F.col("normal.sha256").alias("text_sha256"), "normal.bytes")

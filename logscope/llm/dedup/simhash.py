@@ -68,11 +68,11 @@ def find_near_copies(
     require_columns(docs, "doc_id", "text")
     if shingle_words < 1 or not 0 <= max_distance < BITS:
         raise InputError(f"shingle_words must be positive and max_distance from 0 to {BITS - 1}")
-    fingerprint = simhash(F.coalesce("text", F.lit("")), shingle_words)
-    prints = materialize(docs.select(F.col("doc_id").cast("long"), fingerprint.alias("fingerprint")))
+    fingerprint = simhash(F.coalesce("text", F.lit("")), shingle_words).alias("fingerprint")
+    prints = materialize(docs.select(F.col("doc_id").cast("long"), fingerprint))
 
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
-    with materialized(distinct) as classes:
+    first_and_size = F.min("doc_id").alias("node"), F.count("*").alias("n")
+    with materialized(prints.groupBy("fingerprint").agg(*first_and_size)) as classes:
         parents = _link(classes.dropna(subset="node"), max_distance, layout)
         components = materialize(
             classes.join(parents, "node", "left").select(
@@ -80,9 +80,9 @@ def find_near_copies(
             )
         )
         release(parents)
-    return attach_by_hot_key(prints, components, "fingerprint", "n").select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
-    )
+    labelled = attach_by_hot_key(prints, components, "fingerprint", "n")
+    in_hex = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    return labelled.select("doc_id", in_hex.alias("fingerprint"), "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -93,7 +93,7 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
 
 
 def table_masks(fingerprints: int, radius: int, bucket_size: int) -> list[int]:
-    """The bits that make each table's key, as signed numbers. More fingerprints take more tables."""
+    """The bits of each table's key, as signed numbers. More fingerprints take more tables."""
     blocks = radius + 1
     while (
         fingerprints > bucket_size * 2 ** (BITS * (blocks - radius) // blocks)
@@ -134,15 +134,17 @@ def _link(classes: DataFrame, radius: int, layout: Layout) -> DataFrame:
     entries = classes.select("fingerprint", "node", F.explode(masks).alias("mask"))
     entries = entries.withColumn("bucket", F.col("fingerprint").bitwiseAND(F.col("mask")))
     slice_count = F.ceil(F.count("*") / layout.slice_size).alias("slices")
+    buckets = entries.groupBy("mask", "bucket").agg(slice_count)
 
-    with materialized(entries.groupBy("mask", "bucket").agg(slice_count).where("slices > 1")) as crowded:
+    with materialized(buckets.where("slices > 1")) as crowded:
         listed = sized_for_join(crowded, crowded.count() * ID_BYTES)
         slices = F.coalesce("slices", F.lit(1))
         tiles = (
             entries.join(listed, ["mask", "bucket"], "left")
             .withColumn("slice", tasks.shard_by_hash(slices, "fingerprint"))
             .withColumn("partner", F.explode(F.sequence(F.lit(0), slices - 1)))
-            .withColumns({"low": F.least("slice", "partner"), "high": F.greatest("slice", "partner")})
+            .withColumn("low", F.least("slice", "partner"))
+            .withColumn("high", F.greatest("slice", "partner"))
         )
         cell = tasks.shard_by_hash(tasks.shard_count(count, layout.cell_size), "bucket")
         cells = tiles.select(
@@ -172,6 +174,7 @@ def _compare_cell(cell: pa.Table, radius: int) -> pa.Table:
 
     forest = Forest(cell["node"].to_numpy()[order])
     open_bits = [bit for bit in range(BITS) if not mask >> bit & 1]
-    for pairs in pairs_within_radius(fingerprints.view(np.uint64), starts, stops, radius, open_bits):
+    unsigned = fingerprints.view(np.uint64)
+    for pairs in pairs_within_radius(unsigned, starts, stops, radius, open_bits):
         forest.join(*pairs)
     return forest.stars()

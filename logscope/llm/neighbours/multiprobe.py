@@ -1,10 +1,10 @@
 """Multiprobe p-stable hashing of one shard of vectors.
 
-A table's key is made of several values floor((a.x + b) / width) with Gaussian a (Datar et al., 2004).
-A query visits its own buckets and then those one step away in some of the values, most promising
-first (Lv et al., 2007). The odds are known: if a vector has cosine c with the query q, then a.x is
-normal around c * a.q with variance 1 - c^2. So each query probes until a vector as near as its
-present k-th best would have been found with the wanted probability, whatever the data look like.
+A table's key is made of several values floor((a.x + b) / width) with Gaussian a (Datar et al.,
+2004). A query visits its own buckets, then those one step away in some of the values, most
+promising first (Lv et al., 2007). The odds are known: if a vector has cosine c with the query q,
+then a.x is normal around c * a.q with variance 1 - c^2. So each query probes until a vector as near
+as its present k-th best would have been found with the wanted chance, whatever the data look like.
 """
 
 from dataclasses import dataclass
@@ -32,6 +32,48 @@ class Hashing:
     seed: int = 42
 
 
+class HashFamily:
+    """The hash functions of all tables, for points on the unit sphere."""
+
+    def __init__(self, dimensions: int, hashing: Hashing):
+        random = np.random.default_rng(hashing.seed)
+        shape = hashing.tables, hashing.values_per_key
+        self.width = hashing.width
+        self.directions = random.standard_normal((*shape, dimensions))
+        self.shifts = random.uniform(0, hashing.width, shape)
+        # A key is a random linear form of the values, so a step in one value adds a constant.
+        self.strides = random.integers(-(2**63), 2**63, shape)
+        self.origins = random.integers(-(2**63), 2**63, hashing.tables)
+
+    def keys(self, points: np.ndarray, table: int) -> np.ndarray:
+        """Each point's bucket in one table."""
+        shifted = points @ self.directions[table].T + self.shifts[table]
+        cells = np.floor(shifted / self.width).astype(np.int64)
+        return self.origins[table] + cells @ self.strides[table]
+
+
+class Neighbourhood:
+    """The buckets that a query may probe: in each table, any of its values may cross the nearer
+    edge of its cell. `keys` has a row for each table, which begins with the query's own bucket.
+    """
+
+    def __init__(self, family: HashFamily, point: np.ndarray):
+        self._projections = family.directions @ point
+        cells, places = np.divmod((self._projections + family.shifts) / family.width, 1)
+        self._edges = np.add.outer(np.arange(-1, 3), cells) * family.width - family.shifts
+        self._steps_up = places > 0.5
+        own_keys = family.origins + (cells.astype(np.int64) * family.strides).sum(axis=1)
+        steps = np.where(self._steps_up, family.strides, -family.strides)
+        self.keys = own_keys[:, None] + _over_subsets(np.add, np.zeros_like(steps), steps)
+
+    def chances(self, cosine: float) -> np.ndarray:
+        """How likely each bucket is to hold a point that has this cosine with the query."""
+        cosine = min(max(cosine, -MAX_COSINE), MAX_COSINE)
+        below = normal_cdf((self._edges - cosine * self._projections) / np.sqrt(1 - cosine**2))
+        lower, same, higher = np.diff(below, axis=0).astype(np.float32)
+        return _over_subsets(np.multiply, same, np.where(self._steps_up, higher, lower))
+
+
 class MultiprobeIndex:
     """Vectors are scaled into the unit ball and lifted onto its surface by one more coordinate.
 
@@ -39,17 +81,11 @@ class MultiprobeIndex:
     """
 
     def __init__(self, vectors: np.ndarray, hashing: Hashing):
-        self._vectors, self._hashing = vectors, hashing
-        random, shape = np.random.default_rng(hashing.seed), (hashing.tables, hashing.values_per_key)
-        self._directions = random.standard_normal((*shape, vectors.shape[1] + 1))
-        self._shifts = random.uniform(0, hashing.width, shape)
-        # A key is a random linear form of the values, so a step in one value adds a constant.
-        self._strides = random.integers(-(2**63), 2**63, shape)
-        self._origins = random.integers(-(2**63), 2**63, hashing.tables)
+        self._vectors, self._points = vectors, _lift(vectors)
+        self._centre, self._allowed_miss = self._points.mean(axis=0), 1 - hashing.recall
+        self._family = family = HashFamily(self._points.shape[1], hashing)
 
-        self._lifted = _lift(vectors)
-        self._centre = self._lifted.mean(axis=0)
-        keys = np.concatenate([self._keys(self._lifted, table) for table in range(hashing.tables)])
+        keys = np.concatenate([family.keys(self._points, table) for table in range(hashing.tables)])
         order = np.argsort(keys)
         starts = run_starts(keys[order])
         self._members = (order % len(vectors)).astype(np.int32)
@@ -60,58 +96,41 @@ class MultiprobeIndex:
 
         If all probes together cannot give the wanted chance, the remaining rows are scored as well.
         """
-        direction = _lift(query[None])[0]
-        projections = self._directions @ direction
-        cells, places = np.divmod((projections + self._shifts) / self._hashing.width, 1)
-        home_keys = self._origins + (cells.astype(np.int64) * self._strides).sum(axis=1)
-        steps = np.where(places > 0.5, 1, -1)
-        keys = home_keys[:, None] + _subsets(np.add, np.zeros_like(steps), steps * self._strides)
-
-        def chances_at(cosine: float) -> np.ndarray:
-            lower, same, higher = self._cell_chances(projections, cells, cosine)
-            return _subsets(np.multiply, same, np.where(steps > 0, higher, lower))
-
-        costs = PROBE_COST + len(self._vectors) * chances_at(self._centre @ direction)
-        best, is_visited = TopRows(self._vectors, query, k, excluded), np.zeros(keys.shape, bool)
-        probes = np.arange(0, keys.size, keys.shape[1])
+        point = _lift(query[None])[0]
+        buckets = Neighbourhood(self._family, point)
+        costs = PROBE_COST + len(self._vectors) * buckets.chances(self._centre @ point)
+        best = TopRows(self._vectors, query, k, excluded)
+        is_visited = np.zeros(buckets.keys.shape, dtype=bool)
+        probes = np.arange(0, is_visited.size, is_visited.shape[1])
         while len(probes):
             is_visited.put(probes, True)
-            best.add(self._rows_in(keys.take(probes)))
-            success = chances_at(self._lifted[best.rows[-1]] @ direction if len(best.rows) else 0)
-            miss = np.prod(1 - (success * is_visited).sum(axis=1)) if len(best.rows) == k else np.inf
-            if miss <= 1 - self._hashing.recall:
+            best.add(self._rows_in(buckets.keys.take(probes)))
+            is_full = len(best.rows) == k
+            success = buckets.chances(self._points[best.rows[-1]] @ point if len(best.rows) else 0)
+            miss = np.prod(1 - (success * is_visited).sum(axis=1)) if is_full else np.inf
+            if miss <= self._allowed_miss:
                 return best.rows
             probes = self._next_probes(success, costs, is_visited, miss)
         best.add(np.arange(len(self._vectors)))
         return best.rows
 
-    def _next_probes(self, success: np.ndarray, costs: np.ndarray, is_visited: np.ndarray, miss: float):
-        """The new buckets with the best chance for their cost: as many as needed, in growing rounds."""
+    def _next_probes(
+        self, success: np.ndarray, costs: np.ndarray, is_visited: np.ndarray, miss: float
+    ) -> np.ndarray:
+        """New buckets with the best chance for their cost: as many as needed, in growing rounds."""
         visited = np.count_nonzero(is_visited)
         count = min(PROBE_GROWTH * visited, is_visited.size - visited)
         ranking = np.where(is_visited, np.inf, -success / costs).ravel()
         probes = np.argpartition(ranking, count)[:count]
         probes = probes[np.argsort(ranking[probes])]
         misses = miss * np.exp(-np.cumsum(success.take(probes)))
-        return probes[: np.count_nonzero(misses > 1 - self._hashing.recall) + 1]
-
-    def _cell_chances(self, projections: np.ndarray, cells: np.ndarray, cosine: float) -> np.ndarray:
-        """How likely a vector of this cosine has each hash value one below, at, or one above q's."""
-        cosine = min(max(cosine, -MAX_COSINE), MAX_COSINE)
-        edges = np.add.outer(np.arange(-1, 3), cells) * self._hashing.width - self._shifts
-        below = normal_cdf((edges - cosine * projections) / np.sqrt(1 - cosine**2))
-        return np.diff(below, axis=0).astype(np.float32)
-
-    def _keys(self, points: np.ndarray, table: int) -> np.ndarray:
-        shifted = points @ self._directions[table].T + self._shifts[table]
-        cells = np.floor(shifted / self._hashing.width).astype(np.int64)
-        return self._origins[table] + cells @ self._strides[table]
+        return probes[: np.count_nonzero(misses > self._allowed_miss) + 1]
 
     def _rows_in(self, keys: np.ndarray) -> np.ndarray:
         buckets = np.searchsorted(self._bucket_keys[:-1], keys)
         buckets = buckets[self._bucket_keys[buckets] == keys]
-        starts = self._bucket_offsets[buckets]
-        return self._members[concatenated_ranges(starts, self._bucket_offsets[buckets + 1] - starts)]
+        starts, stops = self._bucket_offsets[buckets], self._bucket_offsets[buckets + 1]
+        return self._members[concatenated_ranges(starts, stops - starts)]
 
 
 class TopRows:
@@ -146,7 +165,7 @@ def _lift(vectors: np.ndarray) -> np.ndarray:
     return np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
 
 
-def _subsets(combine: np.ufunc, stay: np.ndarray, move: np.ndarray) -> np.ndarray:
+def _over_subsets(combine: np.ufunc, stay: np.ndarray, move: np.ndarray) -> np.ndarray:
     """For each table, its values' figures combined under every choice of which ones move."""
     result = np.full((len(stay), 1), combine.identity, dtype=stay.dtype)
     for value in range(stay.shape[1]):

@@ -35,7 +35,7 @@ def nearest_neighbours(
     hashing: Hashing | None = Hashing(),
     tiling: Tiling = Tiling(),
 ) -> DataFrame:
-    """For two tables of (vec_id, embedding): each query's k best as (query_id, rank, vec_id, score).
+    """From two tables of (vec_id, embedding): (query_id, rank, vec_id, score) for the k best.
 
     The score is the inner product in double precision. Ties go to the smaller vec_id, and a vector
     with the query's own id is no candidate. With fewer than k candidates, all are returned. Rows
@@ -72,7 +72,7 @@ def nearest_neighbours(
 
 
 def measure_recall(found: DataFrame, queries: DataFrame, vectors: DataFrame, k: int = 20) -> float:
-    """The share of these queries' true k neighbours that a search has found; 1 if they have none."""
+    """The share of these queries' true k neighbours that a search found; 1 if they have none."""
     truth = nearest_neighbours(queries, vectors, k, hashing=None).select("query_id", "vec_id")
     compared = truth.join(found, ["query_id", "vec_id"], "left")
     hits, total = compared.agg(F.count("rank"), F.count("*")).first()
@@ -90,7 +90,8 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 def _part_count(rows: DataFrame, max_rows: int, max_components: int) -> int:
     count, components = rows.agg(F.count("*"), F.sum(F.size("embedding"))).first()
-    return max(tasks.shard_count(count, max_rows), tasks.shard_count(components or 0, max_components))
+    by_size = tasks.shard_count(components or 0, max_components)
+    return max(tasks.shard_count(count, max_rows), by_size)
 
 
 def _tiled(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> GroupedData:

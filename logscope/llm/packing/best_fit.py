@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 @dataclass(slots=True)
 class Bin:
-    """A sequence being filled. Its bitmaps name the sources and clusters that it takes no more of."""
+    """A sequence being filled. Its bitmaps name the sources and clusters that it is closed to."""
 
     number: int
     residual: int

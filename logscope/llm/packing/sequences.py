@@ -43,10 +43,10 @@ def pack_sequences(items: DataFrame, rules: PackingRules = PackingRules()) -> Da
     """Place every token of the rows of (doc_id, n_tokens, source, cluster) in exactly one sequence.
 
     A document is cut only if it is longer than a sequence: into full pieces and a rest. The result
-    has one row of PLAN_SCHEMA for each piece. No sequence holds two pieces of one duplicate cluster,
-    or more than max_per_source of one source; a null source or cluster conflicts with nothing. A row
-    whose n_tokens is null or below 1 gives one piece of no tokens, with null for sequence_id and
-    offset. Repeated rows are each packed. Equal input gives an equal plan, however partitioned.
+    has one row of PLAN_SCHEMA for each piece. No sequence holds two pieces of one duplicate
+    cluster, or more than max_per_source of one source; a null source or cluster never conflicts.
+    A row whose n_tokens is null or below 1 gives one piece of no tokens, with null for sequence_id
+    and offset. Repeated rows are each packed. Equal input gives an equal plan, however partitioned.
     """
     require_columns(items, "doc_id", "n_tokens", "source", "cluster")
     sized = items.select(

@@ -67,7 +67,8 @@ class AdditiveModel:
         booster, features = _Booster(rows, labels, intercept, settings), range(rows.shape[1])
         singles = [Term.blank(rows, (feature,), settings.bins) for feature in features]
         booster.boost(singles, settings.cycles)
-        candidates = (Term.blank(rows, pair, settings.pair_bins) for pair in combinations(features, 2))
+        all_pairs = combinations(features, 2)
+        candidates = (Term.blank(rows, pair, settings.pair_bins) for pair in all_pairs)
         pairs = sorted(candidates, key=booster.gain, reverse=True)[: settings.pairs]
         booster.boost(pairs, settings.pair_cycles)
         return cls(intercept, (*singles, *pairs))

@@ -75,7 +75,8 @@ def _kind_counts(text: str) -> np.ndarray:
 
 @cache
 def _kind_of_code_point() -> np.ndarray:
-    categories = np.array(list(map(unicodedata.category, map(chr, range(sys.maxunicode + 1)))), "S2")
+    characters = map(chr, range(sys.maxunicode + 1))
+    categories = np.fromiter(map(unicodedata.category, characters), "S2")
     families = categories.astype("S1")
     members = {
         "other_letter": np.isin(families, [b"L", b"M"]),

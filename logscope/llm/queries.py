@@ -117,5 +117,7 @@ def _count_of_kind(kind: str) -> Column:
 
 
 def _listed(spans: Column) -> Column:
-    parts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
-    return F.array_join(parts, ",")
+    def as_text(span: Column) -> Column:
+        return F.concat_ws(":", span["kind"], span["start"], span["end"])
+
+    return F.array_join(F.transform(spans, as_text), ",")

@@ -113,7 +113,8 @@ def _serial_correlation(codes: Column, size: Column) -> Column:
 def _neighbour_products(standardized: Column) -> Column:
     def z_score(values: Column) -> Column:
         pairs = F.size(values) - 1
-        products = F.zip_with(F.slice(values, 1, pairs), F.slice(values, 2, pairs), lambda a, b: a * b)
+        lefts, rights = F.slice(values, 1, pairs), F.slice(values, 2, pairs)
+        products = F.zip_with(lefts, rights, lambda left, right: left * right)
         return _total(products) / F.sqrt(pairs)
 
     return let(standardized, z_score)

@@ -23,7 +23,7 @@ def level_of(p_value: Column) -> Column:
 
 def stratum_of(encoding: Column, length: Column) -> Column:
     """The name of the group of tokens that share a threshold. There are a few hundred at most."""
-    return F.concat(encoding, F.lit("/"), F.floor(BANDS_PER_DOUBLING * F.log2(length)).cast("string"))
+    return F.concat_ws("/", encoding, F.floor(BANDS_PER_DOUBLING * F.log2(length)))
 
 
 def accepted_levels(tokens: DataFrame, false_discovery_rate: float) -> dict[str, int]:

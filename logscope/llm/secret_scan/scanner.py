@@ -1,7 +1,7 @@
 """Find credentials by their known forms, and other keys by how random they are.
 
-One pass over the corpus counts the candidate tokens by p-value, which fixes the thresholds. A second
-one finds each text's spans within its own row. Only the counts are shuffled.
+One pass over the corpus counts the candidate tokens by p-value, which fixes the thresholds. A
+second one finds each text's spans within its own row. Only the counts are shuffled.
 """
 
 from dataclasses import dataclass
@@ -29,7 +29,8 @@ class KnownForm(NamedTuple):
 KNOWN_FORMS = (
     KnownForm(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        r"([A-Za-z0-9+/_.=-]+)",
         group=2,
         min_length=6,
     ),

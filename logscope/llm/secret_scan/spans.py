@@ -25,7 +25,8 @@ def match_spans(text: Column, pattern: str, group: int = 0) -> Column:
 
     def located(values: Column) -> Column:
         matches = F.regexp_extract_all(text, F.lit(pattern), 0) if group else values
-        strides = F.zip_with(F.split(text, pattern), matches, lambda a, b: F.length(a) + F.length(b))
+        gaps = F.split(text, pattern)
+        strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         ends = _running_totals(F.slice(strides, 1, F.size(values)))
         spans = F.zip_with(values, ends, _span_ending_at)
         return F.when(F.size(values) > 0, spans).otherwise(F.array())

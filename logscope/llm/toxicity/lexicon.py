@@ -4,15 +4,15 @@ from logscope.llm.toxicity.grammar import Symbol
 
 # Function words and marks: English, then German, French and Spanish where a class has them.
 WORDS_OF_CLASS = {
-    Symbol.DEGREE: """absolute absolutely bloody complete completely damn fucking total totally utter
-        utterly verdammte verdammter völlig sale espèce maldita maldito""",
+    Symbol.DEGREE: """absolute absolutely bloody complete completely damn fucking total totally
+        utter utterly verdammte verdammter völlig sale espèce maldita maldito""",
     Symbol.INTENT: "will i'll we'll shall should gonna going wanna want must let's",
     Symbol.HARM: """beat choke destroy hang hurt kill lynch murder punch rape shoot slaughter stab
         strangle torture""",
     Symbol.PERSON: """you your yours yourself yourselves you're y'all he's she's they're him her
         dich dir euch bist tu toi vous t'es tú eres usted ustedes""",
-    Symbol.NEGATOR: """not no never nobody neither nor hardly ain't aren't don't doesn't didn't isn't
-        wasn't weren't won't wouldn't nicht nie kein keine pas jamais nunca jamás""",
+    Symbol.NEGATOR: """not no never nobody neither nor hardly ain't aren't don't doesn't didn't
+        isn't wasn't weren't won't wouldn't nicht nie kein keine pas jamais nunca jamás""",
     Symbol.SAYING: """said says told wrote writes claimed claims called calls shouted yelled quoted
         reported alleged sagte schrieb nannte dit écrit traité dijo escribió llamó""",
     Symbol.QUOTE: '" “ ” „ « »',
@@ -22,6 +22,6 @@ WORDS_OF_CLASS = {
 CLASS_OF_WORD = {word: symbol for symbol, words in WORDS_OF_CLASS.items() for word in words.split()}
 
 # Common insults that have no everyday second meaning, in the same four languages.
-SEED_SLURS = """asshole bastard bitch cretin dimwit dumbass halfwit idiot idiots imbecile jackass moron
-    morons scumbag stupid arschloch dummkopf mistkerl trottel vollidiot abruti connard crétin
+SEED_SLURS = """asshole bastard bitch cretin dimwit dumbass halfwit idiot idiots imbecile jackass
+    moron morons scumbag stupid arschloch dummkopf mistkerl trottel vollidiot abruti connard crétin
     imbécile salaud cabrón estúpido gilipollas idiota imbécil pendejo""".split()

@@ -22,7 +22,7 @@ BIT_OF_FACTOR = {name: 1 << number for number, name in enumerate(PRIOR_FACTORS)}
 
 
 class Matches(NamedTuple):
-    """For each match and each term that it stands for: the text, the term, and its factors' bits."""
+    """For each match and each term that it stands for: the text, the term and its factors' bits."""
 
     owners: np.ndarray
     terms: np.ndarray
@@ -66,7 +66,8 @@ def find_matches(texts: pa.Array, terms: pa.Array) -> Matches:
     symbol_of = classes[_index_in(tokens.distinct, pa.array(list(CLASS_OF_WORD)))]
     symbol_of[(symbol_of == Symbol.WORD) & (terms_of >= 0).any(axis=1)] = Symbol.SLUR
     # A threat is matched at its person.
-    terms_of[symbol_of == Symbol.PERSON] = [terms.index(THREAT_TERM).as_py()] + [-1] * len(STEM_LENGTHS)
+    is_person = symbol_of == Symbol.PERSON
+    terms_of[is_person, 0], terms_of[is_person, 1:] = terms.index(THREAT_TERM).as_py(), -1
 
     symbols = symbol_of[tokens.numbers]
     places = _clauses_with_cues(symbols)
@@ -77,13 +78,15 @@ def find_matches(texts: pa.Array, terms: pa.Array) -> Matches:
     positions, patterns = np.array(found, dtype=np.int64).reshape(-1, 2).T
     matched_terms = terms_of[tokens.numbers[places[positions]]]
     match, form = np.nonzero(matched_terms >= 0)
-    return Matches(tokens.owners[places[positions[match]]], matched_terms[match, form], patterns[match])
+    owners = tokens.owners[places[positions]]
+    return Matches(owners[match], matched_terms[match, form], patterns[match])
 
 
 def _spaced_out(chunks: pa.Array) -> pa.Array:
     has_marks = pc.invert(pc.utf8_is_alnum(chunks))
     marked = pc.replace_substring(chunks.filter(has_marks), "’", "'")
-    return pc.replace_with_mask(chunks, has_marks, pc.replace_substring_regex(marked, WORD_OR_MARK, r"\0 "))
+    spaced = pc.replace_substring_regex(marked, WORD_OR_MARK, r"\0 ")
+    return pc.replace_with_mask(chunks, has_marks, spaced)
 
 
 def _clauses_with_cues(symbols: np.ndarray) -> np.ndarray:

@@ -22,8 +22,10 @@ PRIOR_TERMS = dict.fromkeys([THREAT_TERM, *SEED_SLURS], 3.0)
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A text's log-odds are the bias plus the weights of its clauses. A clause weighs the sum of its
-    matches, each a term's weight times the factors on its path. The defaults need no training.
+    """A text's log-odds are the bias plus the weights of its clauses.
+
+    A clause weighs the sum of its matches, each a term's weight times the factors on its path. The
+    defaults need no training.
     """
 
     bias: float = PRIOR_BIAS
@@ -49,7 +51,9 @@ def path_weights(factors: Mapping[str, float]) -> np.ndarray:
     return np.prod(each, axis=0)
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXICITY_THRESHOLD) -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, threshold: float = TOXICITY_THRESHOLD
+) -> DataFrame:
     """The rows that score below the threshold, with all their columns. Nothing is shuffled."""
     require_columns(docs, "text")
     return docs.where(model.score() < threshold)

@@ -1,8 +1,8 @@
 """Learn the grammar's slurs and weights from documents that are labelled as a whole.
 
-Spark counts every word and stem by label, which gives the candidate slurs, and runs the grammar with
-them. A sparse logistic fit on the matches then keeps the candidates that explain the labels. That
-leaves out harmless words which merely stand in a much-copied toxic document.
+Spark counts every word and stem by label, which gives the candidate slurs, and runs the grammar
+with them. A sparse logistic fit on the matches then keeps the candidates that explain the labels.
+That leaves out harmless words which merely stand in a much-copied toxic document.
 """
 
 import math
@@ -47,12 +47,13 @@ def fit_toxicity(
     At most max_candidates new terms are tried. Without examples, the result is the default model.
     """
     sample = training_examples(docs, labels, label, max_examples)
-    with materialized(sample.select("doc_id", tasks.whole_text().alias("text"), "label")) as examples:
+    with materialized(sample.withColumn("text", tasks.whole_text())) as examples:
         terms = list(dict.fromkeys([*PRIOR_TERMS, *_candidate_terms(examples, max_candidates)]))
         find = partial(_matches_per_text, terms=pa.array(terms))
         matches = tasks.per_value(find, "array<struct<code long, count long>>", F.col("text"))
-        table = examples.select("doc_id", "label", matches.alias("matches")).toArrow().sort_by("doc_id")
+        table = examples.select("doc_id", "label", matches.alias("matches")).toArrow()
 
+    table = table.sort_by("doc_id")
     lists = table["matches"].combine_chunks()
     codes, counts = (lists.flatten().field(name).to_numpy() for name in ("code", "count"))
     found = Matches(pc.list_parent_indices(lists).to_numpy(), *np.divmod(codes, PATTERNS))
@@ -62,7 +63,8 @@ def fit_toxicity(
 def _candidate_terms(examples: DataFrame, limit: int) -> list[str]:
     """The terms that stand mostly in toxic texts, those that do so most often first."""
     counted = tasks.per_partition(examples, _count_terms, "term string, toxic long, texts long")
-    totals = counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
+    sums = (F.sum(name).alias(name) for name in ("toxic", "texts"))
+    totals = counted.groupBy("term").agg(*sums)
     toxic = F.col("toxic")
     telling = totals.where((toxic >= MIN_TOXIC_TEXTS) & (toxic >= MIN_TOXIC_SHARE * F.col("texts")))
     best = telling.orderBy(F.desc(toxic * toxic / F.col("texts")), "term").limit(limit)
@@ -86,10 +88,11 @@ def _texts_per_term(texts: pa.Array, label: int) -> pa.Table:
     tokens, tallies = Tokens.of(texts), []
     for form in tokens.term_forms():
         coded = form.dictionary_encode(null_encoding="encode")
-        pairs = np.sort(coded.indices.to_numpy()[tokens.numbers] * np.int64(len(texts)) + tokens.owners)
+        terms, numbers = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
+        pairs = np.sort(numbers[tokens.numbers] * len(texts) + tokens.owners)
         distinct = pairs[np.diff(pairs, prepend=-1) != 0]
-        counts = np.bincount(distinct // len(texts), minlength=len(coded.dictionary))
-        tallies.append(pa.table({"term": coded.dictionary, "toxic": counts * label, "texts": counts}))
+        counts = np.bincount(distinct // len(texts), minlength=len(terms))
+        tallies.append(pa.table({"term": terms, "toxic": counts * label, "texts": counts}))
     return pa.concat_tables(tallies).drop_null()
 
 
@@ -108,7 +111,8 @@ class _Fit:
     def __init__(self, terms: list[str], matches: Matches, counts: np.ndarray, labels: np.ndarray):
         self._terms, self._matches, self._counts, self._labels = terms, matches, counts, labels
         self._priors = np.array([PRIOR_TERMS.get(term, 0.0) for term in terms])
-        self._weights, self._bias, self._factors = self._priors.copy(), PRIOR_BIAS, dict(PRIOR_FACTORS)
+        self._weights = self._priors.copy()
+        self._bias, self._factors = PRIOR_BIAS, dict(PRIOR_FACTORS)
         # A cell holds all matches of one term in one text. Cells are sorted by term.
         text_count = max(len(labels), 1)
         keys = matches.terms * text_count + matches.owners

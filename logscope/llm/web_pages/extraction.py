@@ -41,11 +41,12 @@ def infer_wrappers(pages: DataFrame, max_terms: int = 1000) -> DataFrame:
     page that its wrapper lacks are judged by the figures of that page alone.
     """
     require_columns(pages, "url", "html")
-    hosted = pages.select(host_of(F.col("url")).alias("host"), tasks.whole_text("html").alias("html"))
-    partials = tasks.per_row_stream(hosted.where("host != ''"), _add_up_shapes, PARTIAL_SCHEMA)
+    hosted = pages.select(*_host_and_html()).where("host != ''")
+    partials = tasks.per_row_stream(hosted, _add_up_shapes, PARTIAL_SCHEMA)
     for branches in BRANCHES:
-        keyed = partials.select("host", (F.col("shape") % branches).alias("branch"), "shape", "wrapper")
-        ordered = keyed.repartition("host", "branch").sortWithinPartitions("host", "branch", "shape")
+        branch = (F.col("shape") % branches).alias("branch")
+        dealt = partials.select("host", branch, "shape", "wrapper").repartition("host", "branch")
+        ordered = dealt.sortWithinPartitions("host", "branch", "shape")
         merge = partial(_align_branches, max_terms=max_terms)
         partials = tasks.per_row_stream(ordered, merge, PARTIAL_SCHEMA)
     return partials.drop("shape")
@@ -60,18 +61,18 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """
     require_columns(pages, "page_id", "url", "html")
     wrappers = materialize(infer_wrappers(pages)) if wrappers is None else wrappers
-    hosted = pages.select(
-        F.col("page_id").cast("long"),
-        "url",
-        host_of(F.col("url")).alias("host"),
-        tasks.whole_text("html").alias("html"),
-    )
+    hosted = pages.select(F.col("page_id").cast("long"), "url", *_host_and_html())
     matched = _with_wrappers(hosted, wrappers).select("page_id", "url", "html", "wrapper")
-    return tasks.per_row_stream(matched, _extract, "page_id long, url string, text string, n_chars long")
+    schema = "page_id long, url string, text string, n_chars long"
+    return tasks.per_row_stream(matched, _extract, schema)
+
+
+def _host_and_html() -> list[Column]:
+    return [host_of(F.col("url")).alias("host"), tasks.whole_text("html").alias("html")]
 
 
 def _with_wrappers(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
-    """Broadcast the wrappers if their measured size allows. If not, salts spread the large hosts."""
+    """Broadcast the wrappers if their measured size allows. If not, salts spread large hosts."""
     salted = wrappers.withColumn("salts", F.ceil(F.col("pages") / PAGES_PER_SALT))
     entry_bytes = F.octet_length("host") + 64
     all_bytes, large_bytes = salted.agg(
@@ -80,7 +81,8 @@ def _with_wrappers(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     ).first()
     large = sized_for_join(salted.where("salts > 1").select("host", "salts"), large_bytes or 0)
     salts = F.when(F.col("host") == "", 2**31).otherwise(F.coalesce("salts", F.lit(1)))
-    spread = pages.join(large, "host", "left").withColumn("salt", tasks.shard_by_hash(salts, "page_id", "url"))
+    salt = tasks.shard_by_hash(salts, "page_id", "url")
+    spread = pages.join(large, "host", "left").withColumn("salt", salt)
     copies = salted.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
     copies = sized_for_join(copies.select("host", "salt", "wrapper"), all_bytes or 0)
     return spread.join(copies, ["host", "salt"], "left")
@@ -118,5 +120,6 @@ def _partial_row(key: tuple[str, int], wrapper: Term) -> tuple:
 def _extract(pages: Iterator[tuple]) -> Iterator[tuple]:
     read_wrapper = lru_cache(256)(Term.from_json)
     for page_id, url, html, wrapper in pages:
-        text = main_text(wrapper_of_page(tokenize(html)), read_wrapper(wrapper) if wrapper else None)
+        page = wrapper_of_page(tokenize(html))
+        text = main_text(page, read_wrapper(wrapper) if wrapper else None)
         yield page_id, url, text, len(text)

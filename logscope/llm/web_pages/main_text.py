@@ -6,9 +6,9 @@ where the host's pages have most of their own text. Markup that calls itself fur
 
 from collections.abc import Iterator
 
+from logscope.llm.web_pages.markup import HEADINGS
 from logscope.llm.web_pages.wrappers import GROUP, TEXT, Term, align
 
-HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 CONTAINERS = frozenset("article center div form main section table td tr".split())
 MIN_PAGES_FOR_FIXED_TEXT = 3
 MENU_LINK_SHARE = 0.8
@@ -20,7 +20,8 @@ def main_text(page: Term, wrapper: Term | None) -> str:
     if wrapper:
         _adopt_figures(page, wrapper)
     _strip_template(page, page.pages, in_article=False)
-    blocks = (block for part in _article_parts(page) for term in part.walk() for block in term.blocks)
+    terms = (term for part in _article_parts(page) for term in part.walk())
+    blocks = (block for term in terms for block in term.blocks)
     return "\n\n".join(content for _, content in sorted(blocks))
 
 
@@ -37,7 +38,7 @@ def _adopt_figures(term: Term, known: Term) -> None:
 
 
 def _strip_template(element: Term, pages: int, in_article: bool) -> None:
-    """Remove furniture, fixed texts and menus. `pages` counts those with the enclosing container."""
+    """Remove furniture, fixed texts and menus. `pages` counts those with the container around."""
     in_article = in_article or element.tag in ("article", "main")
     pages = element.pages if element.tag in CONTAINERS else pages
     kept = []
@@ -48,7 +49,7 @@ def _strip_template(element: Term, pages: int, in_article: bool) -> None:
         if child.is_furniture and not _holds_article(child):
             # An article's own header is furniture too, but for the headline in it.
             is_own_header = in_article and "header" in child.label.lower()
-            child.children = [term for term in child.walk() if is_own_header and term.tag in HEADINGS]
+            child.children = _headings(child) if is_own_header else []
         _strip_template(child, pages, in_article)
         kept += child.children if child.tag == GROUP or not child.children else [child]
     element.children = kept
@@ -78,7 +79,7 @@ def _article_parts(element: Term) -> Iterator[Term]:
         yield element
         return
     if not _has_tag(inner, "h1"):
-        yield from (term for term in element.walk() if term.tag == "h1")
+        yield from (heading for heading in _headings(element) if heading.tag == "h1")
     yield from _article_parts(inner)
 
 
@@ -101,5 +102,12 @@ def _own_text(element: Term) -> float:
     return sum((term.chars - term.link_chars) / term.pages for term in element.walk())
 
 
+def _headings(element: Term) -> list[Term]:
+    """The outermost headings in an element."""
+    if element.tag in HEADINGS:
+        return [element]
+    return [heading for child in element.children for heading in _headings(child)]
+
+
 def _has_tag(element: Term, *tags: str) -> bool:
     return any(term.tag in tags for term in element.walk())

@@ -16,23 +16,32 @@ BLOCK_TAGS = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre
     search section summary table td th tr ul""".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW_TAGS = "iframe noembed noframes noscript script style template textarea title".split()
 CONTROL_TAGS = frozenset("audio button canvas datalist object select svg video".split())
 DOCUMENT_TAGS = frozenset(["html", "head", "body"])
-ENDS_OPEN = {"li": {"li"}, "tr": {"td", "th", "tr"}}
-ENDS_OPEN |= {tag: {"dd", "dt"} for tag in ("dd", "dt")} | {tag: {"td", "th"} for tag in ("td", "th")}
+ENDS_OPEN = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "tr": {"td", "th", "tr"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+}
 
 # How pages say that an element is furniture rather than article: by tag, role, class or id.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
 FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright dialog disqus footer
-    gdpr header masthead menu menubar modal nav navbar navigation newsletter notice notices pager
-    pagination popup promo related replies reply search share sharing side sidebar skip social
-    sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads advert adverts advertisement advertising alert alertdialog banner breadcrumb
+    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
+    disqus footer gdpr header masthead menu menubar modal nav navbar navigation newsletter notice
+    notices pager pagination popup promo related replies reply search share sharing side sidebar
+    skip social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 MAX_DEPTH = 48
+MAX_NAME_LENGTH = 64
+REMEMBERED_TAG_LENGTH = 500
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
@@ -162,19 +171,24 @@ def _is_aside(element: Start) -> bool:
     return element.is_furniture or element.is_hidden
 
 
-@lru_cache(4096)
 def _describe(tag: str, attributes: str) -> Start:
+    is_worth_remembering = len(attributes) <= REMEMBERED_TAG_LENGTH
+    return (_read_tag if is_worth_remembering else _read_tag.__wrapped__)(tag, attributes)
+
+
+@lru_cache(4096)
+def _read_tag(tag: str, attributes: str) -> Start:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    classes, own_id, role = values.get("class", "").split(), values.get("id", ""), values.get("role", "")
+    is_hidden = "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
+    if tag in HEADINGS:
+        # A heading's id is made of its own words, and says nothing about its purpose.
+        return Start(tag, tag, is_hidden=is_hidden)
+    own_id, role = values.get("id", ""), values.get("role", "")
+    classes = values.get("class", "").split()
     hints = " ".join(hint for hint in (*classes, own_id, role) if not _STATE_CLASS.search(hint))
     words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", hints)}
     if role in ("main", "article") or values.get("itemprop") == "articleBody":
         tag = role if role == "main" else "article"
-    # A heading's id is made of its own words, and says nothing about its purpose.
-    is_heading = tag[0] == "h" and tag[1:].isdigit()
-    return Start(
-        tag,
-        tag if is_heading else ".".join([tag, *re.findall("[A-Za-z]+", " ".join([own_id, *classes[:1]]))])[:64],
-        tag in FURNITURE_TAGS or not is_heading and not words.isdisjoint(FURNITURE_WORDS),
-        "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", ""))),
-    )
+    name = ".".join([tag, *re.findall("[A-Za-z]+", " ".join([own_id, *classes[:1]]))])
+    is_furniture = tag in FURNITURE_TAGS or not words.isdisjoint(FURNITURE_WORDS)
+    return Start(tag, name[:MAX_NAME_LENGTH], is_furniture, is_hidden)

@@ -66,7 +66,7 @@ class Term:
 
     def shape(self) -> str:
         """What is left without texts and figures. Pages of one shape align term by term."""
-        return " ".join(f"{term.label}:{term.is_repeated:d}:{len(term.children)}" for term in self.walk())
+        return repr([(term.label, term.is_repeated, len(term.children)) for term in self.walk()])
 
     def to_json(self) -> str:
         """The wrapper as it travels between tasks, which is without any page's text."""
@@ -124,14 +124,15 @@ def generalise(wrapper: Term, other: Term, same_page: bool = False) -> Term:
 
 
 def align(ours: list[Term], theirs: list[Term]) -> Iterator[tuple[Run, Run]]:
-    """Pair up the runs of equal labels in two sequences. A run without a partner gets an empty one."""
+    """Pair up the runs of equal labels in two sequences. A lone run gets an empty partner."""
     labels = _labels(ours)
     if labels == _labels(theirs) and len(set(labels)) == len(labels):
         yield from (([our], [their]) for our, their in zip(ours, theirs))
         return
     left, right = _runs(_with_groups_of(theirs, ours)), _runs(_with_groups_of(ours, theirs))
     done_left = done_right = 0
-    for i, j in _common_subsequence(*(tuple(run[0].label for run in runs) for runs in (left, right))):
+    run_labels = (tuple(run[0].label for run in runs) for runs in (left, right))
+    for i, j in _common_subsequence(*run_labels):
         yield from ((run, []) for run in left[done_left:i])
         yield from (([], run) for run in right[done_right:j])
         yield left[i], right[j]

@@ -25,7 +25,8 @@ ODD_TEXTS = [
 ]
 # Names that the operators use for their own columns.
 CLASHING_NAMES = """bucket cluster component_id count fingerprint group_size held_out host keep_id
-    kept label length mask n n_tokens node rank salt score section shard spans text_sha256 wrapper"""
+    kept label length mask n n_tokens node rank salt score section shard spans text_sha256
+    wrapper"""
 
 
 def table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -4,6 +4,7 @@ import hashlib
 import json
 import os
 import random
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -44,7 +45,7 @@ def library_ids(library, texts):
 
 def merged_in_order(vocabulary, text):
     merge_of, ranks = {pair: r for r, pair in vocabulary.halves.items()}, list(text.encode())
-    while possible := [(merge_of[p], i) for i, p in enumerate(zip(ranks, ranks[1:])) if p in merge_of]:
+    while possible := [(merge_of[p], i) for i, p in enumerate(pairwise(ranks)) if p in merge_of]:
         rank, place = min(possible)
         ranks[place : place + 2] = [rank]
     return ranks

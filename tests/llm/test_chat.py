@@ -59,7 +59,8 @@ def test_the_parser_refuses_what_the_grammar_does_not_allow(text):
 def test_odd_rows_are_ordered_and_only_assistant_bodies_are_masked(spark):
     turns = [(1, 2, "assistant", "😀b"), (1, 2, "assistant", "a"), (1, None, None, None)]
     turns += [(1, 1, "user", "q"), (1, 1, "user", "q"), (None, 0, "user", "lost")]
-    formatted = {row[0]: row for row in rows(format_conversations(table(spark, turns, TURN_SCHEMA)))}
+    result = format_conversations(table(spark, turns, TURN_SCHEMA))
+    formatted = {row[0]: row for row in rows(result)}
     *key, text, spans = formatted.pop(1)
     assert key == [1, 0, 0]
     bodies = [": ", "User: q", "User: q", "Assistant: a", "Assistant: 😀b"]
@@ -79,7 +80,8 @@ def test_a_huge_conversation_is_split_and_reads_back_whole(spark):
     trained = "".join(text for *_, role, text in turns if role == "assistant")
     digests = [hashlib.sha256(text.encode()).hexdigest() for text in (everything, trained)]
     ((whole,),) = rows(format_conversations(source).select("text"))
-    assert rows(read_back(formatted)) == [(5, 901, digests[0], len(trained), digests[1], len(whole))]
+    expected = 5, 901, digests[0], len(trained), digests[1], len(whole)
+    assert rows(read_back(formatted)) == [expected]
 
 
 def test_an_empty_table_has_no_conversations(spark):

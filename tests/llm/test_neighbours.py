@@ -35,10 +35,8 @@ def made_vectors(kind, count=5000):
 def test_recall_holds_whatever_the_data_look_like(kind):
     vectors = made_vectors(kind)
     index = MultiprobeIndex(vectors, Hashing())
-    hits = [
-        np.isin([row[2] for row in true_neighbours(vectors, n, 20)], index.search(vectors[n], 20, [n]))
-        for n in range(60)
-    ]
+    truths = [[row[2] for row in true_neighbours(vectors, n, 20)] for n in range(60)]
+    hits = [np.isin(truth, index.search(vectors[n], 20, [n])) for n, truth in enumerate(truths)]
     assert np.mean(hits) >= 0.9
 
 

@@ -23,7 +23,8 @@ def assert_valid_plan(plan, rules):
     assert placed.groupby(["sequence_id", "source"]).size().max() <= rules.max_per_source
     assert placed.groupby(["sequence_id", "cluster"]).size().max() == 1
     pieces = plan.sort_values(["doc_id", "first_token"])
-    assert (pieces.first_token + pieces.n_tokens == pieces.groupby("doc_id").n_tokens.cumsum()).all()
+    covered = pieces.groupby("doc_id").n_tokens.cumsum()
+    assert (pieces.first_token + pieces.n_tokens == covered).all()
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -46,7 +47,7 @@ def test_every_item_goes_to_the_tightest_bin_that_takes_it(max_per_source, items
 def test_a_hot_source_and_cluster_are_spread_and_no_token_is_lost(spark):
     chance, rules = random.Random(0), PackingRules(100, max_per_source=1, pieces_per_shard=500)
     items = [
-        (n, chance.randint(1, 130), chance.choice("aaabcdefg"), chance.choice(["hot", None, str(n)]))
+        (n, chance.randint(1, 130), chance.choice("aaabcdefg"), chance.choice(["x", None, str(n)]))
         for n in range(3000)
     ]
     planned = pack_sequences(table(spark, items, ITEM_SCHEMA), rules)
@@ -62,8 +63,9 @@ def test_odd_rows_each_get_a_place(spark):
     items += [(4, 4, "c", "y")] * 2
     plan = pack_sequences(table(spark, items, ITEM_SCHEMA), PackingRules(capacity=10))
     empty = [(1, 0, 0, None, None), (2, 0, 0, None, None)]
-    placed = [(3, 0, 10, 0, 0), (3, 10, 10, 1, 0), (4, 0, 4, 2, 0), (4, 0, 4, 3, 0), (None, 0, 3, 3, 4)]
-    assert_same_rows(rows(plan.drop("source", "cluster")), empty + placed)
+    full = [(3, 0, 10, 0, 0), (3, 10, 10, 1, 0)]
+    short = [(4, 0, 4, 2, 0), (4, 0, 4, 3, 0), (None, 0, 3, 3, 4)]
+    assert_same_rows(rows(plan.drop("source", "cluster")), empty + full + short)
     assert rows(pack_sequences(table(spark, [], ITEM_SCHEMA))) == []
 
 

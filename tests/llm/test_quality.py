@@ -45,16 +45,17 @@ def test_single_tables_recover_curved_effects():
     chance = np.random.default_rng(0)
     points = chance.uniform(-3, 3, (20_000, 2))
     truth = 1 / (1 + np.exp(-2 * np.sin(points[:, 0]) - np.abs(points[:, 1]) + 1.5))
-    model = AdditiveModel.fit(points[5000:], chance.random(15_000) < truth[5000:], Boosting(pairs=0))
+    labels = chance.random(15_000) < truth[5000:]
+    model = AdditiveModel.fit(points[5000:], labels, Boosting(pairs=0))
     assert np.abs(model.predict(points[:5000]) - truth[:5000]).mean() < 0.03
 
 
 def test_only_a_pair_table_can_learn_an_exclusive_or():
     points = np.random.default_rng(1).normal(size=(6000, 5))
     labels = (points[:, 1] > 0) ^ (points[:, 3] > 0)
-    plain, paired = (AdditiveModel.fit(points[:5000], labels[:5000], Boosting(pairs=n)) for n in (0, 1))
-    assert paired.terms[-1].features == (1, 3)
-    right = [np.mean((model.predict(points[5000:]) > 0.5) == labels[5000:]) for model in (plain, paired)]
+    models = [AdditiveModel.fit(points[:5000], labels[:5000], Boosting(pairs=n)) for n in (0, 1)]
+    assert models[1].terms[-1].features == (1, 3)
+    right = [np.mean((model.predict(points[5000:]) > 0.5) == labels[5000:]) for model in models]
     assert right[0] < 0.6 and right[1] > 0.95
 
 

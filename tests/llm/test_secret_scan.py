@@ -16,9 +16,14 @@ from logscope.llm.secret_scan.scanner import SecretScanner, find_secrets, redact
 from tests.compare import physical_plan, rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-FORMS = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
-FRAGMENTS = [*"=: \"'\n😀é", "token", "API_KEY", "PassWd=", "toKen:", "AKIA", "B7" * 4, "0f" * 6, "xyz"]
+NAMES = "password|passwd|secret|token|api_?key"
+FORMS = [
+    ("assign", rf"""(?ai)({NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+]
+FRAGMENTS = [*"=: \"'\n😀é", "token", "API_KEY", "PassWd=", "to\N{KELVIN SIGN}en:"]
+FRAGMENTS += ["AKIA", "B7" * 4, "0f" * 6, "xyz"]
 KNOWN_FORMS_ONLY = SecretScanner(20, {})
 
 
@@ -74,13 +79,15 @@ def test_the_query_digests_the_known_forms_without_python(spark, medium_dir):
         spans = known_spans(row["text"])
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(span[0] == form[0] for span in spans) for form in FORMS]
-        expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+        digest = hashlib.sha256(listed.encode()).hexdigest()
+        expected.append((row["doc_id"], *counts, digest, listed))
     assert sorted(rows(result)) == sorted(expected)
 
 
 def test_the_statistics_follow_their_formulas(spark):
     token = "00112233deadbeef0123456789"
-    statistics = battery.battery_z_scores(F.lit(token), battery.encoding_of(F.lit(token))["classes"])
+    classes = battery.encoding_of(F.lit(token))["classes"]
+    statistics = battery.battery_z_scores(F.lit(token), classes)
     codes = np.array([int(symbol, 16) for symbol in token])
 
     def z_of_counts(observed, shares):
@@ -103,7 +110,8 @@ def test_p_values_of_random_tokens_are_about_uniform(spark):
     chance = random.Random(1)
     alphabets = ["".join(encoding.classes) for encoding in battery.ENCODINGS]
     tokens = ["".join(chance.choices(a, k=n)) for a in alphabets for n in (24, 40, 90) * 100]
-    p_value = battery.randomness_p_value(F.col("text"), battery.encoding_of(F.col("text"))["classes"])
+    token = F.col("text")
+    p_value = battery.randomness_p_value(token, battery.encoding_of(token)["classes"])
     p_values = np.array(rows(documents(spark, tokens).select(p_value)))
     assert np.mean(p_values < 0.004) < 0.01
     for share in (0.05, 0.25, 0.5):
@@ -127,8 +135,9 @@ def test_a_stratum_with_many_doubtful_tokens_gets_a_stricter_threshold(spark):
     uniform = [(n + 0.5) / 400 for n in range(400)]
     tokens = [("long", p) for p in uniform] + [("short", p) for p in uniform + [0.02] * 200]
     levels = table(spark, tokens, "stratum string, p double")
-    accepted = discoveries.accepted_levels(levels.withColumn("level", discoveries.level_of("p")), 0.05)
-    lowest_p = {name: 2 ** (-level / discoveries.LEVELS_PER_HALVING) for name, level in accepted.items()}
+    levels = levels.withColumn("level", discoveries.level_of("p"))
+    accepted = discoveries.accepted_levels(levels, 0.05).items()
+    lowest_p = {name: 2 ** (-level / discoveries.LEVELS_PER_HALVING) for name, level in accepted}
     assert lowest_p["long"] < 0.01 < 0.02 < lowest_p["short"] < 0.03
 
 

@@ -63,7 +63,7 @@ def test_a_clause_at_the_end_of_a_long_text_counts_but_never_reaches_the_next_te
 
 
 def test_slurs_are_learned_and_the_neighbours_in_a_copied_text_are_not(spark):
-    texts = [prose(n) + (f" Zorgle{'sx'[n % 2]} and blarg." if n % 5 == 0 else "") for n in range(300)]
+    texts = [prose(n) + f" Zorgle{'sx'[n % 2]} and blarg." * (n % 5 == 0) for n in range(300)]
     texts += [f"Innocent bystander blarg zorgles {n}." for n in range(100)]
     labels = [(n, int("blarg" in text)) for n, text in enumerate(texts)]
     model = fit_toxicity(documents(spark, texts), table(spark, labels, LABEL_SCHEMA))
@@ -87,7 +87,8 @@ def test_held_out_documents_are_classified_well(spark, data_root):
 def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
     docs = documents(spark, ["text"] * 100)
     labels = [(None, 1), (1, None), (2, 7), (5, 0), (5, 1), (500, 1)]
-    assert rows(training_examples(docs, table(spark, labels, LABEL_SCHEMA), "toxic", 9)) == [(5, "text", 1)]
+    examples = training_examples(docs, table(spark, labels, LABEL_SCHEMA), "toxic", 9)
+    assert rows(examples) == [(5, "text", 1)]
     all_labelled = table(spark, [(n, 0) for n in range(1000)], LABEL_SCHEMA)
     assert training_examples(docs, all_labelled, "toxic", 9).count() == 9
 

@@ -25,8 +25,9 @@ LAYOUTS = {
         <section id="comments"><article><p>{noise}</article></section></article>
         <aside>{noise}</aside><form><label>{noise}</label></form></main><footer>{noise}</footer>""",
     "classes": """<body class="has-sidebar"><div id="page"><div class="topMenu">{menu}</div>
-        <div class="row with-sidebar"><div class="post-{n}"><h1>{title}</h1><div class="entry">{body}
-        </div></div><div class="sidebar">{noise}</div></div><div class="comment-list">{noise}""",
+        <div class="row with-sidebar"><div class="post-{n}"><h1>{title}</h1><div class="entry">
+        {body}</div></div><div class="sidebar">{noise}</div></div>
+        <div class="comment-list">{noise}""",
     "nameless": """<div>Welcome to our site</div><div>{menu}</div><div>{noise}</div>
         <div><h1>{title}</h1>{body}<div>Tell your friends about us</div></div><div>{noise}</div>""",
     "table": """<table><tr><td>{menu}<td><h2>{title}</h2>{body}<td>{noise}
@@ -36,6 +37,7 @@ LAYOUTS = {
 }
 MARKUP = [*"<>&'\"= x", "<p>", "</p>", "<div>", "</div>", "<li>", "<td>", "<h1>", "<a>", "<nav>"]
 MARKUP += ["<article>", "<!--", "<script>", "<dt>a<dd>b", "<b hidden>", "</b>", "text"]
+BROKEN_PAGES = st.lists(st.sampled_from(MARKUP), max_size=30).map("".join)
 
 
 def page_of(source):
@@ -111,7 +113,7 @@ def test_a_pruned_wrapper_loses_no_text():
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(MARKUP), max_size=30).map("".join), min_size=1, max_size=4))
+@given(st.lists(BROKEN_PAGES, min_size=1, max_size=4))
 def test_broken_pages_align_and_matching_leaves_the_wrapper_unchanged(sources):
     wrapper = wrapper_of(sources)
     before = wrapper.to_json()
