@@ -21,8 +21,8 @@ from logscope.sources.tables import read_table
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop toxic documents, by a grammar that is fitted to the data folder's labelled ones."""
-    model = fit_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return drop_toxic(docs, model)
+    labelled, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return drop_toxic(docs, fit_toxicity(labelled, labels))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,11 +36,12 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a placeholder for every secret, and bring n_chars up to date. No document goes."""
-    redacted = redact_secrets(docs)
+    """Put a placeholder for every secret. No document goes, and n_chars changes with the text."""
     if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("long"))
+        return redact_secrets(docs)
+    n_chars, length = F.col("n_chars"), F.coalesce(F.length("text"), F.lit(0))
+    redacted = redact_secrets(docs.withColumn("n_chars", n_chars - length))
+    return redacted.withColumn("n_chars", n_chars + length)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
