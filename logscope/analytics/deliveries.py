@@ -18,13 +18,13 @@ from logscope.sources.prepare import rows_with
 ARRIVALS = ["log_name", "arrival_day"]
 
 
-def lateness(named_files: Mapping[str, DataFrame], percents: Sequence[int] = PERCENTILES) -> DataFrame:
+def lateness(by_log: Mapping[str, DataFrame], percents: Sequence[int] = PERCENTILES) -> DataFrame:
     """Per log and day of arrival: the seconds from a line's timestamp to its file's closed_at.
 
     The percentiles are exact. Wrong clocks can give a day any number of distinct delays, so the
     running counts are taken in blocks.
     """
-    per_log = (_delays(files).withColumn("log_name", F.lit(name)) for name, files in named_files.items())
+    per_log = (_delays(files).withColumn("log_name", F.lit(name)) for name, files in by_log.items())
     histogram = materialize(reduce(DataFrame.union, per_log).groupBy(*ARRIVALS, "delay").count())
     delay, reached = F.col("delay"), F.col("running_count") * 100
     (by_delay,) = cut_into_blocks(histogram, Order([delay], ARRIVALS))

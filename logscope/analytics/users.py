@@ -95,7 +95,8 @@ def route_transitions(logs: DataFrame, max_gap_seconds: int = 1800) -> DataFrame
         .agg(F.count("*").alias("count"), F.count_if(next_path == path).alias("same_path_count"))
         .withColumn("origin", F.concat_ws(" ", "failed", "route"))
     )
-    totals = moves.groupBy("origin").agg(F.sum("count").alias("count"), F.sum("count").alias("total"))
+    requests = F.sum("count")
+    totals = moves.groupBy("origin").agg(requests.alias("count"), requests.alias("total"))
     with_totals = Lookup(totals, "origin", "total").attach(moves)
     return with_totals.withColumn("share", F.col("count") / F.col("total")).drop("origin", "total")
 

@@ -45,14 +45,16 @@ def parse_timestamp(name: str) -> Column:
 
 
 def parse_lenient_timestamp(name: str) -> Column:
-    """Also reads what other tools write: a space for the T, no seconds or no time, fractions, zones.
+    """Also reads what other tools write: a space for the T, no seconds or time, fractions, zones.
 
     Missing parts are zero, no zone means UTC, and outer ASCII whitespace is ignored.
     """
-    parts = (
-        F.coalesce(F.nullif(F.regexp_extract(name, LENIENT_TIMESTAMP, group), F.lit("")), F.lit(absent))
-        for group, absent in enumerate(["", "00:00", "00", "0", "Z"], start=1)
-    )
+
+    def part(group: int, if_absent: str) -> Column:
+        found = F.regexp_extract(name, LENIENT_TIMESTAMP, group)
+        return F.coalesce(F.nullif(found, F.lit("")), F.lit(if_absent))
+
+    parts = part(1, ""), part(2, "00:00"), part(3, "00"), part(4, "0"), part(5, "Z")
     spelled_out = F.format_string("%sT%s:%s.%s%s", *parts)
     other_form = F.when(F.col(name).rlike(LENIENT_TIMESTAMP), spelled_out.try_cast("timestamp_ltz"))
     return F.coalesce(parse_timestamp(name), other_form)

@@ -17,7 +17,8 @@ TYPED_SCHEMA = (
     "file_id bigint, file_name string, line_number bigint, timestamp timestamp, user_id string, "
     "path string, status_code int, response_time_ms int"
 )
-QUARANTINE_SCHEMA = f"{TYPED_SCHEMA}, raw struct<{', '.join(f'{n}: string' for n in WEB_LOG_FIELDS)}>"
+RAW_TYPE = f"struct<{', '.join(f'{name}: string' for name in WEB_LOG_FIELDS)}>"
+QUARANTINE_SCHEMA = f"{TYPED_SCHEMA}, raw {RAW_TYPE}"
 
 
 class CsvLoad:
@@ -32,15 +33,15 @@ class CsvLoad:
         self._replays = TieredBatches(spark, f"{folder}/replays")
 
     def lines(self) -> DataFrame:
-        """Every data line, typed, with its place and its state: accepted, recovered or quarantined."""
+        """Every data line, typed, with its place and state: accepted, recovered or quarantined."""
         with self._replays.listed_once():
             by_state = {
                 "accepted": self._as_loaded("accepted"),
                 "recovered": self._replays.read_all("recovered", TYPED_SCHEMA),
                 "quarantined": self._quarantine(),
             }
-        parts = (rows.drop("raw").withColumn("state", F.lit(state)) for state, rows in by_state.items())
-        return reduce(DataFrame.unionByName, parts)
+        parts = (rows.withColumn("state", F.lit(state)) for state, rows in by_state.items())
+        return reduce(DataFrame.unionByName, (part.drop("raw") for part in parts))
 
     def accepted(self) -> DataFrame:
         """The typed table: the lines in which every value could be read, at once or by now."""
@@ -83,7 +84,8 @@ class CsvLoad:
 
     def _as_loaded(self, outcome: str) -> DataFrame:
         reader = self._spark.read.schema(f"{QUARANTINE_SCHEMA}, outcome string")
-        return reader.parquet(f"{self.folder}/lines").where(F.col("outcome") == outcome).drop("outcome")
+        stored = reader.parquet(f"{self.folder}/lines")
+        return stored.where(F.col("outcome") == outcome).drop("outcome")
 
 
 def load_csv_files(files: CsvFiles, folder: str, lenient_timestamps: bool = False) -> CsvLoad:

@@ -130,7 +130,7 @@ def metrics_table(spark: SparkSession, by_model: Mapping[str, Metrics]) -> DataF
 
 
 def measure(models: Sequence[ErrorModel], points: DataFrame, point_count: int) -> list[Metrics]:
-    """The exact metrics of several models on labelled points, from one histogram of their scores."""
+    """The exact metrics of several models on labelled points, from one histogram of scores."""
     is_flagged = F.col("score") > F.col("threshold")
     figures = area_under_roc(
         model_outcomes(dict(enumerate(models)), points),

@@ -39,16 +39,17 @@ def compare_scorers(scored: DataFrame, critical_z: float = CRITICAL_Z) -> DataFr
     variance = variance_of_mean(*CLASSES) + variance_of_mean(*reversed(CLASSES))
     error = F.when(F.least(positives, negatives) >= 2, F.sqrt(variance)).alias("standard_error")
     is_significant = F.abs(F.col("auc_a") - F.col("auc_b")) > critical_z * F.col("standard_error")
+    sizes = positives.alias("positives"), negatives.alias("negatives")
     return (
         _with_counts_below(materialize(_score_pairs(scored)))
         .groupBy(*PAIR)
-        .agg(positives.alias("positives"), negatives.alias("negatives"), area("a"), area("b"), error)
+        .agg(*sizes, area("a"), area("b"), error)
         .withColumn("significant", is_significant)
     )
 
 
 def _score_pairs(scored: DataFrame) -> DataFrame:
-    """The errors and normal requests for each two scorers and each two scores, a and b, of theirs."""
+    """The errors and normal requests for each two scorers and each two of their scores, a and b."""
     requests = (
         rows_with(with_score(scored), "log_id")
         .groupBy("log_id", "scorer")
@@ -60,12 +61,13 @@ def _score_pairs(scored: DataFrame) -> DataFrame:
         )
     )
     later = F.slice("by_scorer", F.col("place") + 2, F.size("by_scorer"))
+    tallies = F.count_if("failed"), F.count_if(~F.col("failed"))
     return (
         requests.select("*", F.posexplode("by_scorer").alias("place", "first"))
         .select("failed", "first.*", F.inline(later))
         .toDF("failed", "scorer_a", "a", "scorer_b", "b")
         .groupBy(*PAIR, F.struct("a", "b").alias("scores"))
-        .agg(F.count_if("failed").alias("positives"), F.count_if(~F.col("failed")).alias("negatives"))
+        .agg(*(tally.alias(name) for name, tally in zip(CLASSES, tallies)))
     )
 
 

@@ -135,8 +135,9 @@ LENIENT_LOG_TIMESTAMPS_SQL = rf"""
             ['day', 'minute', 'second', 'fraction', 'sign', 'hours', 'minutes']) AS p
         FROM web_log_corrections),
     instants AS (
-        SELECT *, p.day || 'T' || left(p.minute || '00:00', 5) || left(p.second || ':00', 3) AS clock,
-               (p.sign || '1')::INT * (60 * ('0' || p.hours)::INT + ('0' || p.minutes)::INT) AS zone,
+        SELECT *,
+               p.day || 'T' || left(p.minute || '00:00', 5) || left(p.second || ':00', 3) AS clock,
+               (p.sign || '0' || p.hours)::INT * 60 + (p.sign || '0' || p.minutes)::INT AS zone,
                CASE WHEN abs(zone) <= 18 * 60 THEN {as_timestamp("clock")} - to_minutes(zone)
                     + to_microseconds(rpad(p.fraction, 6, '0')::INT) END AS timestamp
         FROM parts)

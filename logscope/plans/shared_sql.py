@@ -52,7 +52,7 @@ def csv_files(table: str, fields: Sequence[str]) -> str:
 
 
 def csv_lines(table: str, fields: Sequence[str], also: str = "") -> str:
-    """A subquery with the data lines of a table's usable files as text; also may add line_number."""
+    """A subquery with the untyped data lines of the usable files; also may add line_number."""
     picked = (f"nullif(fields[list_position(names, '{name}')], '') AS {name}" for name in fields)
     return f"""(
         SELECT file_id, {also} {", ".join(picked)}
@@ -69,7 +69,7 @@ def closing_times(table: str) -> str:
 
 def as_route(path: str) -> str:
     """The path with every all-digit segment replaced."""
-    return f"""array_to_string([CASE WHEN regexp_full_match(part, '[0-9]+') THEN '{{id}}' ELSE part END
+    return f"""array_to_string([if(regexp_full_match(part, '[0-9]+'), '{{id}}', part)
                                 FOR part IN string_split({path}, '/')], '/')"""
 
 

@@ -14,7 +14,7 @@ _supplied_contexts: WeakSet[SparkContext] = WeakSet()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Add the library's sources to the application, once. Executors that join later get them too."""
+    """Add the library's sources to the application, once. Later executors get them too."""
     context = spark.sparkContext
     if context in _supplied_contexts:
         return

@@ -78,7 +78,8 @@ class CsvFiles:
         files = with_layout(split.selectExpr("*", "get(lines, 0) AS header"), columns, needed)
         layout = files.drop("lines", "header").columns
         lines = files.selectExpr(*layout, "posexplode(lines) AS (line_number, line)")
-        data = lines.where("line_number > 0").withColumn("line_number", F.expr("bigint(line_number)"))
+        number = F.col("line_number")
+        data = lines.where(number > 0).withColumn("line_number", number.cast("long"))
         return data if numbered else data.drop("line_number")
 
 

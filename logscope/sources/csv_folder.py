@@ -30,7 +30,8 @@ class CsvFolder(CsvFiles):
         is_large, text = F.col("_metadata.file_size") > whole_file_bytes, F.col("value")
         small = spark.read.text(paths, wholetext=True).where(~is_large)
         content = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-        super().__init__(small.select(*file_keys(), F.concat(content, F.lit("\n")).alias("content")))
+        ended = F.concat(content, F.lit("\n"))
+        super().__init__(small.select(*file_keys(), ended.alias("content")))
 
         large = spark.read.text(paths, lineSep="\n").where(is_large)
         self._large = None if large.isEmpty() else _LargeFiles(large)

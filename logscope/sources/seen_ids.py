@@ -18,7 +18,9 @@ RANGES = 4096
 
 
 @contextmanager
-def requests_to_append(logs: DataFrame, folder: str, has_repeats: bool = True) -> Iterator[DataFrame]:
+def requests_to_append(
+    logs: DataFrame, folder: str, has_repeats: bool = True
+) -> Iterator[DataFrame]:
     """Yield one row for each log_id that the table in the folder lacks, for the block to append.
 
     The table remains the truth. Its index is drawn from it when first needed, and again after an
@@ -66,7 +68,8 @@ class _IdIndex(TieredBatches):
         return self._ids_in([path for path in paths if path.rpartition("/")[2] in touched])
 
     def _range_folders(self, batches: list[str]) -> list[str]:
-        return [f"{each}/{name}" for each in batches for name in folders.visible_names(self.spark, each)]
+        listings = {batch: folders.visible_names(self.spark, batch) for batch in batches}
+        return [f"{batch}/{name}" for batch, names in listings.items() for name in names]
 
     def _ids_in(self, paths: list[str]) -> DataFrame | None:
         return self.spark.read.schema(ID_SCHEMA).parquet(*paths) if paths else None

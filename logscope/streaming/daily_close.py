@@ -1,7 +1,7 @@
 """Publish each day's report on the service once and for good, and set late lines aside.
 
-Time is told by the files' closed_at. A day becomes final when a file closed at or after its deadline
-has arrived; from then on its lines are late, even those of an older file that was held up.
+Time is told by the files' closed_at. A day becomes final when a file closed at or after its
+deadline has arrived; from then on its lines are late, even those of an older file that was held up.
 """
 
 from datetime import timedelta
@@ -24,7 +24,8 @@ from logscope.streaming.running import start_stream
 
 TALLIES = ("count", "late_count", "error_count", "timed_count", "total_response_time_ms")
 DAYS_SCHEMA = f"day date, {', '.join(f'{name} bigint' for name in TALLIES)}"
-LATE_SCHEMA = f"file_id bigint, file_name string, closed_at timestamp, {REQUEST_LOG_SCHEMA}, day date"
+FILE_SCHEMA = "file_id bigint, file_name string, closed_at timestamp"
+LATE_SCHEMA = f"{FILE_SCHEMA}, {REQUEST_LOG_SCHEMA}, day date"
 CLOSED_SCHEMA = "last_final_day bigint"
 NO_DAY = -(2**31)
 
@@ -41,14 +42,15 @@ class DailyClose:
         self._wait_seconds = int(wait.total_seconds())
 
     def report(self) -> DataFrame:
-        """Per day: the lines that came in time, their error rate and mean time, and the late ones."""
+        """Per day: the lines that came in time, their error rate and mean time, and late ones."""
+        mean_time = F.try_divide("total_response_time_ms", "timed_count")
         with self._batches.listed_once():
             return self._days.read().select(
                 "day",
                 "count",
                 "late_count",
                 F.try_divide("error_count", "count").alias("error_rate"),
-                F.try_divide("total_response_time_ms", "timed_count").alias("average_response_time"),
+                mean_time.alias("average_response_time"),
                 (F.unix_date("day") <= self._last_final_day()).alias("is_final"),
             )
 
@@ -61,7 +63,7 @@ class DailyClose:
         return start_stream(files, lambda batch, _: self.take(batch), self._batches.root, interval)
 
     def replay(self, files: DataFrame, batches: int = 4) -> None:
-        """Take a stored table of files in the order of closed_at, in batches of about equal size."""
+        """Take a stored table of files in the order of closed_at, in batches of similar size."""
         second = F.unix_seconds("closed_at")
         shares = [number / batches for number in range(batches + 1)]
         quantiles = files.select(second.alias("second")).approxQuantile("second", shares, 0.001)
@@ -73,7 +75,9 @@ class DailyClose:
     def take(self, files: DataFrame) -> None:
         """Count one batch of files, and close the days whose deadline it reaches."""
         with self._batches.listed_once():
-            seen = self._batches.read_all("files", "file_id bigint") if self._batches.latest() else None
+            seen = None
+            if self._batches.committed():
+                seen = self._batches.read_all("files", "file_id bigint")
             with cached(unseen(files, seen, "file_id")) as fresh:
                 (reached,) = fresh.agg(F.max(self._day_closed_by_file())).first()
                 if reached is not None:
@@ -82,16 +86,23 @@ class DailyClose:
     def _commit(self, files: DataFrame, last_final_day: int, reached: int) -> None:
         records = CsvFiles(files, carried=["closed_at"]).records(REQUEST_LOG_FIELDS)
         lines = rows_with(type_logs(records), "timestamp").withColumn("day", utc_day())
-        is_late = F.unix_date("day") <= F.greatest(self._day_closed_by_file(), F.lit(last_final_day))
+        closed_before = F.greatest(self._day_closed_by_file(), F.lit(last_final_day))
+        is_late = F.unix_date("day") <= closed_before
         time = F.when(~is_late, F.col("response_time_ms"))
-        shares = ~is_late, is_late, ~is_late & is_error(), time.isNotNull(), F.coalesce(time, F.lit(0))
-        added = lines.select("day", *(x.cast("long").alias(n) for n, x in zip(TALLIES, shares)))
+        added = lines.groupBy("day").agg(
+            F.count_if(~is_late).alias("count"),
+            F.count_if(is_late).alias("late_count"),
+            F.count_if(~is_late & is_error()).alias("error_count"),
+            F.count(time).alias("timed_count"),
+            F.sum(time).alias("total_response_time_ms"),
+        )
         sums = (F.sum(name).alias(name) for name in TALLIES)
+        closed = small_table(files.sparkSession, [(max(last_final_day, reached),)], CLOSED_SCHEMA)
         self._days.upsert(
             added.unionByName(self._days.read()).groupBy("day").agg(*sums),
             late=lines.where(is_late),
             files=files.select("file_id"),
-            closed=small_table(files.sparkSession, [(max(last_final_day, reached),)], CLOSED_SCHEMA),
+            closed=closed,
         )
 
     def _day_closed_by_file(self) -> Column:

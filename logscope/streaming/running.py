@@ -55,8 +55,7 @@ def start_upserts(
     InputError if the table was made under another checkpoint, whose batch numbers mean nothing now.
     """
     batches, store = table.batches, store or table.upsert
-    marker = _checkpoint_marker(batches)
-    if batches.committed() and not (marker and folders.exists(batches.spark, marker)):
+    if batches.committed() and not _is_marked(batches):
         raise _out_of_step(batches)
 
     def publish(batch: DataFrame, number: int) -> None:
@@ -67,13 +66,18 @@ def start_upserts(
                 return
             if number != batches.next_number():
                 raise _out_of_step(batches)
-            if number == 0 and not folders.exists(batches.spark, own := _checkpoint_marker(batches)):
-                folders.write_bytes(batches.spark, own, b"")
+            if number == 0 and not _is_marked(batches):
+                folders.write_bytes(batches.spark, _checkpoint_marker(batches), b"")
             store(batch)
 
     return start_stream(updates, publish, batches.root, interval)
 
 
+def _is_marked(batches: BatchFolder) -> bool:
+    marker = _checkpoint_marker(batches)
+    return marker is not None and folders.exists(batches.spark, marker)
+
+
 def _checkpoint_marker(batches: BatchFolder) -> str | None:
     """The file that ties a table to the checkpoint in its folder, if it has a checkpoint."""
     metadata = f"{batches.root}/{CHECKPOINT}/metadata"

@@ -138,12 +138,13 @@ def test_comparison_and_samples_cover_the_four_models(spark, small_dir):
     samples = frame(error_models.error_model_samples(spark, small_dir))
     predicted = samples.pivot(index="log_id", columns="model", values="prediction")
     assert list(predicted.index) == list(first_tests.index)
-    for name, weights in ("plain", 1.0), ("hour", 1.0), ("weighted", balancing_weights(log["label"])):
-        weights = weights[training.index] if name == "weighted" else weights
+    balanced = balancing_weights(log["label"])[training.index]
+    for name, weights in {"plain": 1.0, "hour": 1.0, "weighted": balanced}.items():
         scores = logistic_scores(first_tests, training, RECIPES[name].features, weights)
         assert list(predicted[name]) == list(scores > RECIPES[name].threshold)
     (trees,) = train_and_test(read_logs(spark, small_dir).dropna(subset=TIMED), RECIPES["trees"])
-    assert list(predicted["trees"]) == list(by_id(trees.predictions())["prediction"][predicted.index])
+    by_trees = by_id(trees.predictions())["prediction"]
+    assert list(predicted["trees"]) == list(by_trees[predicted.index])
 
 
 def test_calibration_shows_that_class_weights_inflate_probabilities(spark, small_dir):
@@ -248,7 +249,8 @@ def test_the_tuning_and_importance_queries_agree_with_the_standard_model(spark,
     tests = frame(error_models.error_boosted_trees_report(spark, small_dir).where("split = 'test'"))
     expected = metrics(tests["label"], tests["probability"])
 
-    trials = frame(error_models.boosted_trees_tuning(spark, small_dir)).set_index(["depth", "trees"])
+    trials = frame(error_models.boosted_trees_tuning(spark, small_dir))
+    trials = trials.set_index(["depth", "trees"])
     assert list(trials.index) == [(depth, size) for depth in (3, 5, 7) for size in (5, 10, 20, 30)]
     assert trials.loc[(5, 20), list(expected)].to_dict() == pytest.approx(expected)
     assert list(trials.query("chosen").index) == [trials["auc"].idxmax()]

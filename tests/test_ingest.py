@@ -86,7 +86,8 @@ def test_corrections_count_once_despite_a_stop_and_a_repetition(spark, odd_dir,
         load.replay(corrections)
     expected = duck(odd_dir, statement("web_log_quarantine_replay"))
     assert_same_table(load.lines().drop("file_name"), expected)
-    left, recovered = set(rows(load.quarantined())), expected["state"].to_pylist().count("recovered")
+    left = set(rows(load.quarantined()))
+    recovered = expected["state"].to_pylist().count("recovered")
     assert left < at_first and len(left) == len(at_first) - recovered
 
 

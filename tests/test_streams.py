@@ -147,7 +147,8 @@ def test_a_feed_opens_few_files_however_many_batches_it_has_had(spark, tmp_path,
         feeds.start_status_store(feed, f"{tmp_path}/store").awaitTermination()
     opened = [len(call.args[1].inputFiles()) for call in comparisons.call_args_list[1:]]
     assert (len(opened), table_reads.call_count) == (23, 1) and max(opened) <= 9
-    assert sorted(rows(read_store(spark, f"{tmp_path}/store").select("log_id"))) == [*zip(range(24))]
+    stored = read_store(spark, f"{tmp_path}/store")
+    assert sorted(rows(stored.select("log_id"))) == [*zip(range(24))]
 
 
 def test_captured_calls_lie_in_few_folders_however_many_batches(spark, tmp_path):
