@@ -109,6 +109,6 @@ def _listed_files(scan: DataFrame) -> DataFrame:
     """The keys of a scan's files. The listing stays in the JVM, which holds it already."""
     spark = scan.sparkSession
     as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    urls = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    urls = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
     listing = DataFrame(spark._jsparkSession.createDataset(urls, as_text).toDF(), spark)
     return listing.select(*file_keys("value"))
