@@ -51,6 +51,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _STATE_CLASS = re.compile(r"(?:^|[-_])(?:has|no|with|without)[-_]|^(?:tag|category)-")
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -103,7 +104,7 @@ class _Stream:
 
     def add_text(self, text: str) -> None:
         if not self._muting:
-            self._pieces.append(unescape(text))
+            self._pieces.append(_decoded(text) if "&" in text else text)
             if self._open_count["a"]:
                 self._link_chars += len(self._pieces[-1].strip())
 
@@ -167,6 +168,11 @@ class _Stream:
             self._pieces, self._link_chars = [], 0
 
 
+def _decoded(text: str) -> str:
+    # Python refuses numbers of thousands of digits, and eight are already beyond Unicode.
+    return unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text))
+
+
 def _is_aside(element: Start) -> bool:
     return element.is_furniture or element.is_hidden
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache, reduce
+from functools import lru_cache
 from itertools import groupby
 from operator import attrgetter
 from zlib import crc32
@@ -157,13 +157,19 @@ def _resolve(ours: Run, theirs: Run, same_page: bool) -> Run:
             term.is_optional = True
         return ours or theirs
     if len(ours) != len(theirs):
-        ours, theirs = [repetition_of(ours)], [repetition_of(theirs)]
+        ours, theirs = [_repetition_of(ours)], [_repetition_of(theirs)]
     return [generalise(our, their, same_page) for our, their in zip(ours, theirs)]
 
 
-def repetition_of(run: Run) -> Term:
-    """The repeated term that stands for siblings of one label. It uses them up."""
-    term = reduce(lambda first, second: generalise(first, second, same_page=True), run)
+def _repetition_of(run: Run) -> Term:
+    """The repeated term that stands for siblings of one label. It uses them up.
+
+    Going by halves keeps thousands of unlike siblings from each meeting the sum of all before.
+    """
+    term, middle = run[0], len(run) // 2
+    if middle:
+        halves = _repetition_of(run[:middle]), _repetition_of(run[middle:])
+        term = generalise(*halves, same_page=True)
     term.is_repeated = True
     return term
 
@@ -187,7 +193,7 @@ def _fold_runs(terms: list[Term]) -> list[Term]:
     folded = []
     for run in _runs(terms):
         is_layout = ">" in run[0].label and len(run) <= MAX_LAYOUT_RUN
-        folded += run if is_layout or len(run) == 1 else [repetition_of(run)]
+        folded += run if is_layout or len(run) == 1 else [_repetition_of(run)]
     return folded
 
 
@@ -201,7 +207,7 @@ def _fold_squares(terms: list[Term]) -> list[Term]:
                 stop += length
             if stop > start + length:
                 copies = [_group(terms[at : at + length]) for at in range(start, stop, length)]
-                folded.append(repetition_of(copies))
+                folded.append(_repetition_of(copies))
                 start = stop
                 break
         else:

@@ -3,6 +3,7 @@
 import html
 import re
 from functools import reduce
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -85,8 +86,9 @@ def test_mismatches_become_slots_options_and_repetitions(sources, expression):
         ('<article><h2 id="menu">a</h2><pre><i class="comment">b</i></pre></article>c', "a\n\nb"),
         ("<article>" + "<div>" * 3000 + "a<nav>n</nav><p>b", "a\n\nb"),
         ("<nav>only a menu", ""),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\N{REPLACEMENT CHARACTER}"),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_markup_is_read_as_a_browser_would(source, text):
     assert main_text(page_of(source), None) == text
@@ -105,6 +107,12 @@ def test_fixed_text_is_known_only_from_different_pages():
         assert main_text(page_of(source), wrapper) == article + "\n\nTell your friends about us"
 
 
+def test_thousands_of_unlike_sections_are_all_kept():
+    names = ["".join(letters) for letters in product("klmnopqr", repeat=4)]
+    source = "".join(f'<section><p class="{name}">{name}</section>' for name in names)
+    assert main_text(page_of(source), prune(wrapper_of([source]), 100)) == "\n\n".join(names)
+
+
 def test_a_pruned_wrapper_loses_no_text():
     sources, articles = zip(*site("semantic", 8))
     wrapper = prune(wrapper_of(sources), 6)
