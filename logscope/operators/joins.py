@@ -10,9 +10,9 @@ RANGE_SLICES = 64
 MAX_LISTED_VALUES = 1000
 
 
-def sized_for_join(table: DataFrame, size_in_bytes: int) -> DataFrame:
+def sized_for_join(table: DataFrame, size_in_bytes: int, otherwise: str = "merge") -> DataFrame:
     """The table marked for a broadcast if its measured size allows one, or else for a shuffle."""
-    return table.hint("broadcast" if size_in_bytes <= BROADCAST_BYTES else "merge")
+    return table.hint("broadcast" if size_in_bytes <= BROADCAST_BYTES else otherwise)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
