@@ -25,8 +25,11 @@ def attach_by_hot_key(rows: DataFrame, table: DataFrame, key: str, uses: str) ->
 
 
 def filter_by_ids(docs: DataFrame, ids: DataFrame, id_count: int, how: str) -> DataFrame:
-    """A semi or anti join on doc_id. If the counted ids are few, the texts are not shuffled."""
-    listed = sized_for_join(ids.select("doc_id"), id_count * ID_BYTES)
+    """A semi or anti join on doc_id. If the counted ids are few, the texts are not shuffled.
+
+    Otherwise they are dealt evenly by id and streamed past a hash table, but never sorted.
+    """
+    listed = sized_for_join(ids.select("doc_id"), id_count * ID_BYTES, otherwise="shuffle_hash")
     return join_null_safe(docs, listed, ["doc_id"], how)
 
 

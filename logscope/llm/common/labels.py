@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from logscope.errors import require_columns
 
 FOLDS = 5
+SPARE_DRAWS = 1000
 
 
 def is_held_out() -> Column:
@@ -24,14 +25,16 @@ def training_examples(
     require_columns(docs, "doc_id", "text")
     require_columns(labels, "doc_id", label)
     usable = labels.select("doc_id", F.col(label).cast("int").alias("label"))
-    sample = (
+    labelled = (
         usable.where(F.col("label").isin(0, 1) & ~is_held_out())
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
     )
+    # The lowest draws win. Only those that have a chance are sent to the task that picks them.
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / 2.0**63
+    share = (2 * max_examples + SPARE_DRAWS) / max(labelled.count(), 1)
+    sample = labelled.where(draw <= share).orderBy(draw, "doc_id").limit(max_examples)
     return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
 
