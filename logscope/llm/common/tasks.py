@@ -15,23 +15,37 @@ from logscope.llm.common.ragged import offsets_of, run_starts
 from logscope.shipping import ship_library
 
 SLICE_SIZE = 2 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the executors and, unless the session has a limit, keep batches small.
+
+    The JVM and a worker each hold several copies of a batch outside the heap, and keep that memory.
+    The limit stays set, because it is read only when a result is computed.
+    """
+    ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_SIZE)
+
+
 def whole_text(name: str = "text") -> Column:
     """A text column with null as the empty text and U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(F.col(name), F.lit("")))
 
 
 def per_value(function: Callable[[pa.Array], pa.Array], result_type: str, values: Column) -> Column:
-    """A column that the function computes from slices of a column of texts or lists."""
+    """A column that the function computes from slices of a column of texts or lists.
+
+    Several such columns in one select share a Python worker, which iterator UDFs would not.
+    """
 
-    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield from map(function, slices(batch))
+    def over_slices(batch: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(part) for part in slices(batch)])
 
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     # Declared so only to keep the optimizer from running it again for a filter on its result.
     return F.arrow_udf(over_slices, result_type).asNondeterministic()(values)
 
@@ -40,7 +54,7 @@ def per_partition(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: str
 ) -> DataFrame:
     """Stream each partition's record batches through the function."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -73,7 +87,7 @@ def per_group(
     def on_table(table: pa.Table) -> pa.Table:
         return function(table)
 
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(on_table, schema)
 
 
@@ -94,6 +108,6 @@ def slices(values: pa.Array) -> Iterator[pa.Array]:
     else:
         values = values.cast(pa.string())
         sizes = pc.binary_length(values)
-    starts = run_starts(offsets_of(sizes.fill_null(0).to_numpy())[1:] // SLICE_SIZE).tolist()
+    starts = run_starts(offsets_of(sizes.fill_null(0).to_numpy())[:-1] // SLICE_SIZE).tolist()
     for start, stop in zip(starts, [*starts[1:], len(values)]):
         yield values.slice(start, stop - start)

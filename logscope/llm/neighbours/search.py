@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from logscope.errors import InputError, require_columns
 from logscope.llm.common import tasks
 from logscope.llm.neighbours.multiprobe import Hashing, MultiprobeIndex, TopRows
-from logscope.shipping import ship_library
 
 
 @dataclass(frozen=True)
@@ -56,7 +55,7 @@ def nearest_neighbours(
         columns = map(np.concatenate, zip(nothing, *found))
         return pa.table(list(columns), names=["query_id", "vec_id", "score"])
 
-    ship_library(vectors.sparkSession)
+    tasks.prepare_workers(vectors.sparkSession)
     tiles = _tiled(queries, "block", blocks, "shard", shards).cogroup(
         _tiled(vectors, "shard", shards, "block", blocks)
     )

@@ -7,6 +7,7 @@ That leaves out harmless words which merely stand in a much-copied toxic documen
 
 import math
 from functools import partial
+from itertools import batched, product
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from logscope.llm.toxicity.matching import BIT_OF_FACTOR, Matches, Tokens, find_
 from logscope.llm.toxicity.model import PRIOR_BIAS, PRIOR_TERMS, ToxicityModel, path_weights
 from logscope.operators.reuse import materialized
 
+BATCHES_PER_TALLY = 4
 MIN_TOXIC_TEXTS = 2
 MIN_TOXIC_SHARE = 0.6
 PATTERNS = 2 ** len(BIT_OF_FACTOR)
@@ -72,11 +74,11 @@ def _candidate_terms(examples: DataFrame, limit: int) -> list[str]:
 
 
 def _count_terms(batches: tasks.Batches) -> tasks.Batches:
-    """In how many texts of each batch, and in how many toxic ones, each term stands."""
-    for batch in batches:
+    """In how many texts, and in how many toxic ones, each term stands, for some batches at once."""
+    for some in batched(batches, BATCHES_PER_TALLY):
         tallies = [
             _texts_per_term(texts, label)
-            for label in (0, 1)
+            for batch, label in product(some, (0, 1))
             for texts in tasks.slices(batch["text"].filter(pc.equal(batch["label"], label)))
         ]
         sums = [("toxic", "sum"), ("texts", "sum")]
