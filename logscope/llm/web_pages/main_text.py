@@ -29,8 +29,8 @@ def _adopt_figures(term: Term, known: Term) -> None:
     """Give a page's terms the figures that their counterparts have over the whole host."""
     term.pages, term.chars, term.link_chars = known.pages, known.chars, known.link_chars
     term.wording = term.wording if term.wording == known.wording else None
-    term.page = known.page
-    for ours, theirs in align(term.children, known.children):
+    term.page, term.is_repeated = known.page, term.is_repeated or known.is_repeated
+    for theirs, ours in align(known.children, term.children):
         counterparts = theirs * len(ours) if len(theirs) == 1 else theirs
         if len(counterparts) == len(ours):
             for child, counterpart in zip(ours, counterparts):
@@ -87,7 +87,8 @@ def _container_of_article(element: Term) -> Term | None:
     if element.tag == "article" or not element.children:
         return None
     marked = [child for child in element.children if _has_tag(child, "article", "main")]
-    titled = [child for child in marked if _has_tag(child, "h1")]
+    with_prose = marked or [child for child in element.children if _has_paragraphs(child)]
+    titled = [child for child in with_prose if _has_tag(child, "h1")]
     rivals = titled or marked or element.children
     best = max(rivals, key=_own_text)
     has_twin = sum(child.label == best.label for child in rivals) > 1 and not titled
@@ -109,5 +110,9 @@ def _headings(element: Term) -> list[Term]:
     return [heading for child in element.children for heading in _headings(child)]
 
 
+def _has_paragraphs(element: Term) -> bool:
+    return any(term.tag == "p" and term.is_repeated for term in element.walk())
+
+
 def _has_tag(element: Term, *tags: str) -> bool:
     return any(term.tag in tags for term in element.walk())

@@ -50,13 +50,15 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Digits tell col1 from col2, but in post-17 or p4711 they only number a page.
+_NAME_PART = re.compile(r"[A-Za-z]+(?:[0-9]{1,2}(?![0-9]))?")
 _STATE_CLASS = re.compile(r"(?:^|[-_])(?:has|no|with|without)[-_]|^(?:tag|category)-")
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class Start(NamedTuple):
-    """An element begins. Its name is the tag with the letters of its id and first class."""
+    """An element begins. Its name is the tag with the words of its id and first class."""
 
     tag: str
     name: str
@@ -195,6 +197,6 @@ def _read_tag(tag: str, attributes: str) -> Start:
     words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", hints)}
     if role in ("main", "article") or values.get("itemprop") == "articleBody":
         tag = role if role == "main" else "article"
-    name = ".".join([tag, *re.findall("[A-Za-z]+", " ".join([own_id, *classes[:1]]))])
+    name = ".".join([tag, *_NAME_PART.findall(" ".join([own_id, *classes[:1]]))])
     is_furniture = tag in FURNITURE_TAGS or not words.isdisjoint(FURNITURE_WORDS)
     return Start(tag, name[:MAX_NAME_LENGTH], is_furniture, is_hidden)

@@ -124,7 +124,10 @@ def generalise(wrapper: Term, other: Term, same_page: bool = False) -> Term:
 
 
 def align(ours: list[Term], theirs: list[Term]) -> Iterator[tuple[Run, Run]]:
-    """Pair up the runs of equal labels in two sequences. A lone run gets an empty partner."""
+    """Pair up the runs of equal labels in two sequences. A lone run gets an empty partner.
+
+    Where there is a choice, the earliest of our runs is taken.
+    """
     labels = _labels(ours)
     if labels == _labels(theirs) and len(set(labels)) == len(labels):
         yield from (([our], [their]) for our, their in zip(ours, theirs))

@@ -33,6 +33,9 @@ LAYOUTS = {
         <div><h1>{title}</h1>{body}<div>Tell your friends about us</div></div><div>{noise}</div>""",
     "table": """<table><tr><td>{menu}<td><h2>{title}</h2>{body}<td>{noise}
         <tr><td colspan=3>All rights reserved</table>""",
+    "long discussion": """<div class="c1">{menu}</div><div class="c2"><h1>{title}</h1>{body}</div>
+        <div class="c3">"""
+    + "<div><p>{noise}</div>" * 40,
     "framing form": """<form id="page"><div class="x1">{menu}</div><div class="y"><h1>{title}</h1>
         {body}</div><div class="z">{noise}</div></form>""",
 }
@@ -154,7 +157,7 @@ def test_a_hot_host_with_several_layouts_and_odd_rows(spark, monkeypatch):
 
     first, second = (sorted(rows(extraction.infer_wrappers(pages.repartition(n)))) for n in (1, 5))
     assert first == second
-    assert [row[:2] for row in first] == [("b.example", 1), ("c.example", 1), ("hot.example", 62)]
+    assert [row[:2] for row in first] == [("b.example", 1), ("c.example", 1), ("hot.example", 74)]
 
 
 def test_an_empty_table_has_no_texts(spark):
