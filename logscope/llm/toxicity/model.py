@@ -16,8 +16,8 @@ from logscope.llm.toxicity.matching import BIT_OF_FACTOR, THREAT_TERM, find_matc
 
 TOXICITY_THRESHOLD = 0.5
 # With these, one bare insult stays below the threshold, and an aimed insult or a threat passes it.
-PRIOR_BIAS = -4.0
-PRIOR_TERMS = dict.fromkeys([THREAT_TERM, *SEED_SLURS], 3.0)
+PRIOR_BIAS, PRIOR_TERM_WEIGHT = -4.0, 3.0
+PRIOR_TERMS = dict.fromkeys([THREAT_TERM, *SEED_SLURS], PRIOR_TERM_WEIGHT)
 
 
 @dataclass(frozen=True)

@@ -5,23 +5,21 @@ with them. A sparse logistic fit on the matches then keeps the candidates that e
 That leaves out harmless words which merely stand in a much-copied toxic document.
 """
 
-import math
 from functools import partial
 from itertools import batched, product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logscope.llm.common import tasks
 from logscope.llm.common.labels import training_examples
-from logscope.llm.common.numbers import sigmoid
 from logscope.llm.common.ragged import offsets_of
-from logscope.llm.toxicity.grammar import PRIOR_FACTORS
 from logscope.llm.toxicity.matching import BIT_OF_FACTOR, Matches, Tokens, find_matches
-from logscope.llm.toxicity.model import PRIOR_BIAS, PRIOR_TERMS, ToxicityModel, path_weights
+from logscope.llm.toxicity.model import PRIOR_TERMS, ToxicityModel
+from logscope.llm.toxicity.weights import WeightFit
 from logscope.operators.reuse import materialized
 
 BATCHES_PER_TALLY = 4
@@ -29,13 +27,6 @@ MIN_TOXIC_TEXTS = 2
 MIN_TOXIC_SHARE = 0.6
 PATTERNS = 2 ** len(BIT_OF_FACTOR)
 
-SWEEPS = 40
-# What a new term must gain in log-likelihood for each unit of its weight. The cost has halved at
-# the second figure, so that a term which has earned its place is hardly shrunk.
-TERM_COST, COST_HALVED_AT = 1.2, 0.2
-# How firmly weights are held to their priors; factors are held in their logarithms.
-TERM_STIFFNESS, BIAS_STIFFNESS, FACTOR_STIFFNESS = 0.02, 0.5, 2.0
-
 
 def fit_toxicity(
     docs: DataFrame,
@@ -53,13 +44,23 @@ def fit_toxicity(
         terms = list(dict.fromkeys([*PRIOR_TERMS, *_candidate_terms(examples, max_candidates)]))
         find = partial(_matches_per_text, terms=pa.array(terms))
         matches = tasks.per_value(find, "array<struct<code long, count long>>", F.col("text"))
-        table = examples.select("doc_id", "label", matches.alias("matches")).toArrow()
+        family = F.when(F.col("label") == 1, _family()).otherwise(0).alias("family")
+        table = examples.select("doc_id", "label", family, matches.alias("matches")).toArrow()
 
     table = table.sort_by("doc_id")
     lists = table["matches"].combine_chunks()
     codes, counts = (lists.flatten().field(name).to_numpy() for name in ("code", "count"))
     found = Matches(pc.list_parent_indices(lists).to_numpy(), *np.divmod(codes, PATTERNS))
-    return _Fit(terms, found, counts, table["label"].to_numpy()).run()
+    fit = WeightFit(terms, found, counts, table["label"].to_numpy())
+    fit.trust_attested_terms(table["family"].to_numpy())
+    return fit.run()
+
+
+def _family() -> Column:
+    """A number that near copies of a text mostly share: the least hash of two adjacent words."""
+    words = F.split("text", r"\s+")
+    pairs = F.zip_with(words, F.array_prepend(words, ""), lambda a, b: F.xxhash64(a, b))
+    return F.array_min(pairs)
 
 
 def _candidate_terms(examples: DataFrame, limit: int) -> list[str]:
@@ -105,68 +106,3 @@ def _matches_per_text(texts: pa.Array, terms: pa.Array) -> pa.Array:
     entries = pa.StructArray.from_arrays([keys % code_count, counts], ["code", "count"])
     offsets = offsets_of(np.bincount(keys // code_count, minlength=len(texts)))
     return pa.ListArray.from_arrays(offsets.astype(np.int32), entries)
-
-
-class _Fit:
-    """Coordinate descent on the logistic loss, with term weights that cannot be negative."""
-
-    def __init__(self, terms: list[str], matches: Matches, counts: np.ndarray, labels: np.ndarray):
-        self._terms, self._matches, self._counts, self._labels = terms, matches, counts, labels
-        self._priors = np.array([PRIOR_TERMS.get(term, 0.0) for term in terms])
-        self._weights = self._priors.copy()
-        self._bias, self._factors = PRIOR_BIAS, dict(PRIOR_FACTORS)
-        # A cell holds all matches of one term in one text. Cells are sorted by term.
-        text_count = max(len(labels), 1)
-        keys = matches.terms * text_count + matches.owners
-        cells, self._cell_of_match = np.unique(keys, return_inverse=True)
-        self._cell_terms, self._cell_texts = np.divmod(cells, text_count)
-
-    def run(self) -> ToxicityModel:
-        for _ in range(SWEEPS):
-            self._improve_terms()
-            self._improve_factors()
-            pull = BIAS_STIFFNESS * (self._bias - PRIOR_BIAS)
-            self._bias += _newton_step(1.0, self._log_odds(), self._labels, pull, BIAS_STIFFNESS)
-        terms = {term: w for term, w in zip(self._terms, self._weights.tolist()) if w > 0}
-        return ToxicityModel(self._bias, terms, self._factors)
-
-    def _improve_terms(self) -> None:
-        log_odds, labels, weights = self._log_odds(), self._labels, self._weights
-        values = np.bincount(self._cell_of_match, self._path_weights())
-        misses = (labels - sigmoid(log_odds))[self._cell_texts]
-        gains = np.bincount(self._cell_terms, values * misses, len(weights))
-        costs = np.where(self._priors > 0, 0.0, TERM_COST / (1 + weights / COST_HALVED_AT))
-        borders = np.searchsorted(self._cell_terms, np.arange(len(weights) + 1))
-        for term in np.flatnonzero((weights > 0) | (gains >= costs)):
-            cells = slice(borders[term], borders[term + 1])
-            texts, slopes = self._cell_texts[cells], values[cells]
-            pull = costs[term] + TERM_STIFFNESS * (weights[term] - self._priors[term])
-            step = _newton_step(slopes, log_odds[texts], labels[texts], pull, TERM_STIFFNESS)
-            step = max(step, -weights[term])
-            weights[term] += step
-            log_odds[texts] += step * slopes
-
-    def _improve_factors(self) -> None:
-        for name, bit in BIT_OF_FACTOR.items():
-            slopes = self._evidence(self._matches.patterns & bit > 0)
-            pull = FACTOR_STIFFNESS * math.log(self._factors[name] / PRIOR_FACTORS[name])
-            step = _newton_step(slopes, self._log_odds(), self._labels, pull, FACTOR_STIFFNESS)
-            self._factors[name] *= math.exp(step / 2)
-
-    def _path_weights(self) -> np.ndarray:
-        return self._counts * path_weights(self._factors)[self._matches.patterns]
-
-    def _evidence(self, is_included: np.ndarray | bool = True) -> np.ndarray:
-        weights = self._weights[self._matches.terms] * self._path_weights() * is_included
-        return np.bincount(self._matches.owners, weights, len(self._labels))
-
-    def _log_odds(self) -> np.ndarray:
-        return self._bias + self._evidence()
-
-
-def _newton_step(slopes, log_odds: np.ndarray, labels: np.ndarray, pull: float, stiffness: float):
-    """The step, of length one at most, for a parameter that moves the log-odds by these slopes."""
-    chances = sigmoid(log_odds)
-    gradient = np.sum(slopes * (labels - chances)) - pull
-    curvature = np.sum(slopes * slopes * chances * (1 - chances)) + stiffness
-    return float(np.clip(gradient / curvature, -1, 1))

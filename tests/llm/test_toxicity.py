@@ -68,6 +68,7 @@ def test_slurs_are_learned_and_the_neighbours_in_a_copied_text_are_not(spark):
     labels = [(n, int("blarg" in text)) for n, text in enumerate(texts)]
     model = fit_toxicity(documents(spark, texts), table(spark, labels, LABEL_SCHEMA))
     assert score("Innocent bystander.", model) < 0.1 < 0.9 < score("blarg zorglex", model)
+    assert {"blarg", "zorglex"} <= model.terms.keys()
 
     flipped = [(n, toxic ^ (zlib.crc32(b"%d" % n) % 5 == 0)) for n, toxic in labels]
     reshuffled = documents(spark, texts).repartition(5)
