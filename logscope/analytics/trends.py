@@ -84,4 +84,4 @@ def top_paths_per_day(logs: DataFrame, top: int = 10) -> DataFrame:
     )
     leading = materialize(ranked_levels.where(F.col("rank") <= top))
     ranked = counts.join(sized_for_join(leading, leading.count() * LEVEL_BYTES), ["day", "count"])
-    return ranked.withColumn("rank", F.col("rank").cast("int"))
+    return ranked.select(*counts.columns, F.col("rank").cast("int"), "share")

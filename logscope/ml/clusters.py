@@ -109,7 +109,8 @@ def compare_cluster_counts(
     With a and b as a request's squared distances to its nearest and second-nearest centre, cost is
     the sum of a and separation the mean of 1 - a / b: a silhouette that needs no pairs of requests.
     """
-    kmeans = KMeans(_points(logs))
+    points = _points(logs)
+    kmeans = KMeans(points)
     fits = {len(centres): _fastest_first(centres) for centres in kmeans.fit(counts, seed)}
     judged = (
         kmeans.nearest(fits)
@@ -121,6 +122,7 @@ def compare_cluster_counts(
         )
     )
     figures = {k: rest for k, *rest in judged.collect()}
+    points.close()
     results = []
     for k, centres in sorted(fits.items()):
         size, cost, separation = figures.get(k, (0, 0.0, None))
@@ -139,10 +141,12 @@ def clusters_from_grades(logs: DataFrame, max_iterations: int = MAX_ITERATIONS)
 
     Returns the size and unstandardized means of each cluster that has not run empty.
     """
-    kmeans = KMeans(_points(logs))
+    points = _points(logs)
+    kmeans = KMeans(points)
     grades = kmeans.group(STANDARD_SCALE.level(F.col("response_time_ms")))
     start = centres_of(grades, len(STANDARD_SCALE.names))
     (clusters,) = kmeans.iterate([start], max_iterations, tolerance=0.0)
+    points.close()
     schema = ", ".join(["cluster int, count bigint", *(f"avg_{name} double" for name in FEATURES)])
     rows = [(cluster.number, cluster.size, *cluster.means) for cluster in clusters]
     return small_table(logs.sparkSession, rows, schema)

@@ -85,7 +85,7 @@ def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
 
 
 def test_releasing_scratch_space_removes_only_the_librarys_own_folders(spark, monkeypatch):
-    monkeypatch.setattr(folders, "_own_work_folders", [])
+    monkeypatch.setattr(folders, "_own_work_folders", set())
     shared = Path(spark.conf.get(folders.CHECKPOINT_SETTING))
     (shared / "logscope-step-of-another-application").mkdir()
     before = set(shared.iterdir())
