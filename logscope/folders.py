@@ -87,8 +87,9 @@ def publication(spark: SparkSession, folder: str) -> Iterator[str]:
         return summary.getFileCount(), summary.getLength()
 
     def require_only_own_data() -> None:
-        for name in visible_names(spark, folder):
-            if name not in own or own[name] != extent(name):
+        for name in list_names(spark, folder):
+            is_bookkeeping = name.startswith((".", "_SUCCESS", "_staging-"))
+            if not is_bookkeeping and (name not in own or own[name] != extent(name)):
                 raise InputError(
                     f"{folder} holds {name}, which this run did not write and will not remove; "
                     "clear the folder or name a new one"

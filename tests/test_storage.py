@@ -60,7 +60,7 @@ def test_after_replacing_any_reader_finds_just_the_new_rows(spark, tmp_path):
     assert {path.name for path in tmp_path.iterdir()} == {"status_code=200", "status_code=500"}
 
 
-@pytest.mark.parametrize("foreign", ["notes.txt", "status_code=200/other.parquet"])
+@pytest.mark.parametrize("foreign", ["notes.txt", "_ids", "status_code=200/other.parquet"])
 def test_replacing_refuses_to_remove_what_it_did_not_write(spark, tmp_path, foreign):
     partitioned.replace_partitioned(with_statuses(spark, 200), str(tmp_path), "status_code")
     (tmp_path / foreign).touch()
