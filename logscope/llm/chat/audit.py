@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from logscope.llm.chat.template import ChatTemplate
 from logscope.llm.common import tasks
 
+READING_ORDER = ("conv_id", "section", "part")
 DIGEST_SCHEMA = (
     "conv_id long, n_turns long, turns_sha256 string, "
     "loss_chars long, loss_sha256 string, formatted_chars long"
@@ -22,11 +23,15 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
 
     turns_sha256 covers role, line feed, text and line feed of each parsed turn. loss_chars and
     loss_sha256 cover all that lies under the mask, unescaped. A digest cannot be computed in
-    pieces, so a conversation's rows stream through it in order; they are never held together.
+    pieces, so the rows of a split conversation stream through it in order, one at a time.
     """
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
-    parts = ordered.select("conv_id", "text", "loss_spans")
-    return tasks.per_row_stream(parts, partial(_digests, template=template), DIGEST_SCHEMA)
+    split = formatted.where("NOT is_whole").repartition("conv_id")
+    digest = partial(_digests, template=template)
+    of_whole, of_split = (
+        tasks.per_row_stream(rows.select("conv_id", "text", "loss_spans"), digest, DIGEST_SCHEMA)
+        for rows in (formatted.where("is_whole"), split.sortWithinPartitions(*READING_ORDER))
+    )
+    return of_whole.union(of_split)
 
 
 def _digests(rows: Iterator[tuple], template: ChatTemplate) -> Iterator[tuple]:

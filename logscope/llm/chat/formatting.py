@@ -13,7 +13,7 @@ from logscope.llm.chat.template import ChatTemplate
 from logscope.llm.common import tasks
 
 FORMATTED_SCHEMA = (
-    "conv_id long, section long, part int, text string, "
+    "conv_id long, section long, part int, is_whole boolean, text string, "
     "loss_spans array<struct<start int, end int>>"
 )
 
@@ -25,26 +25,29 @@ def format_conversations(
     turns_per_section: int = 4096,
     part_chars: int = 2**22,
 ) -> DataFrame:
-    """Turn rows of (conv_id, turn, role, text) into (conv_id, section, part, text, loss_spans).
+    """Turn rows of (conv_id, turn, role, text) into rows of FORMATTED_SCHEMA.
 
-    The spans, in code points, cover the bodies of the trained roles' turns. A conversation is
-    normally one row, with section and part 0. So that none can overload a task, its turn numbers
-    are cut into sections, and a section starts a new part after part_chars characters. Its rows in
-    the order of (section, part) then join up to the whole.
+    The loss spans, in code points, cover the bodies of the trained roles' turns. A conversation is
+    normally one row, marked is_whole. So that none can overload a task, its turn numbers are cut
+    into sections, and a section starts a new part after part_chars characters. Its rows in the
+    order of (section, part) then join up to the whole.
 
     A null role or text is empty, and a null turn comes first. Rows with the same turn number all
     count, in the order of role and text. Rows without a conv_id form one conversation.
     """
     require_columns(turns, "conv_id", "turn", "role", "text")
     section = F.floor(F.greatest("turn", F.lit(0)) / turns_per_section)
+    rows = turns.select(
+        F.col("conv_id").cast("long"),
+        section.alias("section"),
+        "turn",
+        tasks.whole_text("role").alias("role"),
+        tasks.whole_text().alias("text"),
+    )
+    # A row without a role tells a conversation's first section that there are others.
+    continued = rows.where("section > 0").select("conv_id", F.lit(0).alias("section")).distinct()
     ordered = (
-        turns.select(
-            F.col("conv_id").cast("long"),
-            section.alias("section"),
-            "turn",
-            tasks.whole_text("role").alias("role"),
-            tasks.whole_text().alias("text"),
-        )
+        rows.unionByName(continued, allowMissingColumns=True)
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
     )
@@ -55,15 +58,20 @@ def format_conversations(
 def _join_turns(
     rows: Iterator[tuple], template: ChatTemplate, trained_roles: Collection[str], limit: int
 ) -> Iterator[tuple]:
-    for key, turns in groupby(rows, itemgetter(0, 1)):
+    for (conv_id, section), turns in groupby(rows, itemgetter(0, 1)):
         part, pieces, spans, length = 0, [], [], 0
+        is_only_section = section == 0
         for *_, role, text in turns:
+            if role is None:
+                is_only_section = False
+                continue
             if length >= limit:
-                yield *key, part, "".join(pieces), spans
+                yield conv_id, section, part, False, "".join(pieces), spans
                 part, pieces, spans, length = part + 1, [], [], 0
             rendered, turn = template.render(role, text)
             if role in trained_roles:
                 spans.append((length + turn.start, length + turn.end))
             pieces.append(rendered)
             length += len(rendered)
-        yield *key, part, "".join(pieces), spans
+        if pieces:
+            yield conv_id, section, part, is_only_section and part == 0, "".join(pieces), spans

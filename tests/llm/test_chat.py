@@ -62,11 +62,11 @@ def test_odd_rows_are_ordered_and_only_assistant_bodies_are_masked(spark):
     result = format_conversations(table(spark, turns, TURN_SCHEMA))
     formatted = {row[0]: row for row in rows(result)}
     *key, text, spans = formatted.pop(1)
-    assert key == [1, 0, 0]
+    assert key == [1, 0, 0, True]
     bodies = [": ", "User: q", "User: q", "Assistant: a", "Assistant: 😀b"]
     assert text == "".join(f"### {body}</turn>\n" for body in bodies)
     assert [text[span["start"] : span["end"]] for span in spans] == ["a", "😀b"]
-    assert formatted == {None: (None, 0, 0, "### User: lost</turn>\n", [])}
+    assert formatted == {None: (None, 0, 0, True, "### User: lost</turn>\n", [])}
 
 
 def test_a_huge_conversation_is_split_and_reads_back_whole(spark):
@@ -84,5 +84,12 @@ def test_a_huge_conversation_is_split_and_reads_back_whole(spark):
     assert rows(read_back(formatted)) == [expected]
 
 
+def test_far_apart_turn_numbers_still_read_back_as_one_conversation(spark):
+    numbers = {1: [0, 1], 2: [-5, 10**12], 3: [10**6, 10**6 + 1]}
+    turns = [(id_, n, "user", text) for id_, ns in numbers.items() for n, text in zip(ns, "ba")]
+    digests = rows(read_back(format_conversations(table(spark, turns, TURN_SCHEMA))))
+    assert len(digests) == 3 and len({row[1:] for row in digests}) == 1
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert rows(read_back(format_conversations(table(spark, [], TURN_SCHEMA)))) == []
