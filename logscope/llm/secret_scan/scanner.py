@@ -44,7 +44,10 @@ PLACEHOLDER = "[REDACTED]"
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """Thresholds that were set on a corpus, and the scan that applies them to any text."""
+    """Thresholds that were set on a corpus, and the scan that applies them.
+
+    Tokens of an encoding and length that the corpus lacked have no threshold and are not reported.
+    """
 
     min_token_length: int
     accepted_levels: dict[str, int]
