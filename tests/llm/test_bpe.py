@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import tokenizers
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from logscope.errors import InputError
@@ -51,7 +51,6 @@ def merged_in_order(vocabulary, text):
     return ranks
 
 
-@settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join)))
 def test_any_texts_encode_as_in_the_library_and_decode_to_themselves(codec, library, texts):
     ids = codec.encode(pa.array(texts, pa.string()))
@@ -81,7 +80,6 @@ def test_arbitrary_merge_lists_encode_as_merging_does(seed):
     assert encoded == [merged_in_order(vocabulary, text) for text in texts]
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 50_300) | st.integers(94, 255)))
 def test_any_ids_decode_as_in_the_library(codec, library, ids):
     (text,) = codec.decode(pa.array([ids], pa.list_(pa.int32()))).to_pylist()

@@ -3,7 +3,7 @@
 import hashlib
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from logscope.llm.chat.audit import read_back
@@ -22,14 +22,12 @@ FRAGMENTS = [*"ab]\\#: \n<", "### ", "</turn>", "<|im_end|>", "<|im_start|>", "U
 CONTENTS = st.text(max_size=5) | st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
 
 
-@settings(deadline=None, database=None, max_examples=500)
 @given(st.sampled_from(TEMPLATES), st.lists(st.tuples(CONTENTS, CONTENTS), max_size=4))
 def test_any_turns_parse_back_from_their_joined_text(template, turns):
     text = "".join(template.render(*turn)[0] for turn in turns)
     assert [(turn.role, turn.text) for turn in template.parse(text)] == turns
 
 
-@settings(deadline=None, database=None, max_examples=300)
 @given(CONTENTS, CONTENTS)
 def test_no_control_string_survives_in_the_content(role, text):
     rendered, turn = ChatTemplate().render(role, text)

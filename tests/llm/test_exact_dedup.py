@@ -4,7 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from logscope.llm import queries
@@ -21,7 +21,6 @@ def groups_by_bytes(texts):
     return [(n, last[key], sizes[key], n == last[key]) for n, key in enumerate(keys)]
 
 
-@settings(deadline=None, database=None)
 @given(st.sampled_from([1, 5, 12, 60]), st.lists(st.lists(st.integers(0, 2**60 - 1)), min_size=1))
 def test_filters_of_any_sizes_merge_without_loss(bits, parts):
     parts = [[value % 2**bits for value in part] for part in parts]

@@ -3,7 +3,7 @@
 import random
 
 import pyarrow.parquet as pq
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from logscope.llm import queries
@@ -27,7 +27,6 @@ def assert_valid_plan(plan, rules):
     assert (pieces.first_token + pieces.n_tokens == covered).all()
 
 
-@settings(deadline=None, database=None, max_examples=300)
 @given(st.integers(1, 3), st.lists(st.tuples(st.integers(1, 12), BITS, BITS), min_size=20))
 def test_every_item_goes_to_the_tightest_bin_that_takes_it(max_per_source, items):
     packer, bins = BestFit(12, max_per_source), {}

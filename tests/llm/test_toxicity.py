@@ -4,7 +4,7 @@ import zlib
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from logscope.llm import queries
@@ -23,7 +23,6 @@ def score(text, model=ToxicityModel()):
     return model.score_texts(pa.array([text]))[0].as_py()
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from(list(Symbol)[:-2]), max_size=30))
 def test_the_composed_machine_equals_the_transducers_run_in_turn(symbols):
     tape = [(symbol, ()) for symbol in symbols]

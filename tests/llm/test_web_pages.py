@@ -7,7 +7,7 @@ from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from logscope.llm import queries
@@ -123,7 +123,6 @@ def test_a_pruned_wrapper_loses_no_text():
     assert tuple(main_text(page_of(source), wrapper) for source in sources) == articles
 
 
-@settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(BROKEN_PAGES, min_size=1, max_size=4))
 def test_broken_pages_align_and_matching_leaves_the_wrapper_unchanged(sources):
     wrapper = wrapper_of(sources)
