@@ -21,7 +21,8 @@ def main_text(page: Term, wrapper: Term | None) -> str:
         _adopt_figures(page, wrapper)
     _strip_template(page, page.pages, in_article=False)
     terms = (term for part in _article_parts(page) for term in part.walk())
-    blocks = (block for term in terms for block in term.blocks)
+    # A set, because a headline that is never closed holds the article as well.
+    blocks = {block for term in terms for block in term.blocks}
     return "\n\n".join(content for _, content in sorted(blocks))
 
 

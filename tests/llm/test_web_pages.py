@@ -88,10 +88,11 @@ def test_mismatches_become_slots_options_and_repetitions(sources, expression):
         ('<p hidden>a</p><p style="display: none">b<p><a href="x">c</a>', "c"),
         ('<article><h2 id="menu">a</h2><pre><i class="comment">b</i></pre></article>c', "a\n\nb"),
         ("<article>" + "<div>" * 3000 + "a<nav>n</nav><p>b", "a\n\nb"),
+        ("<h1>a<article><p>b<p>b", "a\n\nb\n\nb"),
         ("<nav>only a menu", ""),
         (f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\N{REPLACEMENT CHARACTER}"),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_markup_is_read_as_a_browser_would(source, text):
     assert main_text(page_of(source), None) == text
