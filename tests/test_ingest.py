@@ -7,11 +7,13 @@ import pytest
 from logscope.errors import InputError
 from logscope.ingest import compaction, csv_load, status_store
 from logscope.ingest.daily_summary import DailySummary
+from logscope.jobs import loading, streams
 from logscope.plans.catalog import statement
 from logscope.plans.loading import DAILY_PATH_SUMMARY_UPSERT_SQL, REQUEST_LOG_COMPACTION_SQL
-from logscope.schemas import REQUEST_LOG_FIELDS
+from logscope.schemas import REQUEST_LOG_FIELDS, WEB_LOG_FIELDS
 from logscope.sources.csv_files import CsvFiles
 from logscope.sources.csv_folder import CsvFolder
+from logscope.sources.log_files import LogFiles
 from logscope.sources.partitioned import append_partitioned, read_dataset
 from logscope.sources.tables import read_logs, read_table
 from tests.builders import USUAL_REQUEST, stopped_before_commit, web_log, write_csv
@@ -91,6 +93,21 @@ def test_corrections_count_once_despite_a_stop_and_a_repetition(spark, odd_dir,
     assert left < at_first and len(left) == len(at_first) - recovered
 
 
+def test_a_file_of_corrections_mends_a_loaded_folder(spark, tmp_path):
+    damaged = USUAL_REQUEST | {"status_code": "5xx"}
+    log = LogFiles(spark, write_csv(tmp_path / "log.csv", WEB_LOG_FIELDS, [USUAL_REQUEST, damaged]))
+    line = loading.load_files(log, f"{tmp_path}/loaded")["quarantined"].first().asDict()
+    mended = line | {"correction_id": 1, "status_code": 500}
+    corrections = LogFiles(spark, write_csv(tmp_path / "mended.csv", list(mended), [mended]))
+    report = loading.replay_corrections(corrections, f"{tmp_path}/loaded")
+    assert (report["accepted_lines"], rows(report["quarantined"])) == (2, [])
+
+
+def test_the_job_that_closes_days_follows_a_landing_folder(spark, odd_dir, tmp_path):
+    report = streams.close_days(spark, f"{odd_dir}/request_log_files.parquet", str(tmp_path))
+    assert_same_table(report["days"], duck(odd_dir, statement("stream_daily_report_close")))
+
+
 def test_compaction_completes_a_partial_run_and_then_adds_nothing(spark, odd_dir, tmp_path):
     files = CsvFiles(read_table(spark, odd_dir, "request_log_files").distinct())
     whole, resumed = f"{tmp_path}/whole", f"{tmp_path}/resumed"
