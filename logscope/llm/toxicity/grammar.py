@@ -19,7 +19,10 @@ class Symbol(IntEnum):
     DEGREE = auto()
     INTENT = auto()
     HARM = auto()
+    HARM_AFTER_OBJECT = auto()
+    HARM_WITH_OBJECT = auto()
     PERSON = auto()
+    SPEAKER = auto()
     NEGATOR = auto()
     SAYING = auto()
     QUOTE = auto()
@@ -33,6 +36,18 @@ MATCHES = (Symbol.INSULT, Symbol.THREAT)
 BREAKS = (Symbol.PAUSE, Symbol.END)
 REACH = 4
 
+THREAT_ORDERS = (
+    (Symbol.INTENT, Symbol.HARM, Symbol.PERSON),
+    (Symbol.INTENT, Symbol.PERSON, Symbol.HARM, Symbol.PERSON),
+    (Symbol.INTENT, Symbol.PERSON, Symbol.HARM_AFTER_OBJECT),
+    (Symbol.PERSON, Symbol.INTENT, Symbol.HARM_AFTER_OBJECT),
+    (Symbol.INTENT, Symbol.HARM_WITH_OBJECT),
+)
+THREAT_BEGINNINGS = {order[:length] for order in THREAT_ORDERS for length in range(1, len(order))}
+THREAT_ENDS = [order[-1] for order in THREAT_ORDERS]
+# A clause without one of these cannot hold a match.
+CUES = (Symbol.SLUR, Symbol.HARM, Symbol.HARM_AFTER_OBJECT, Symbol.HARM_WITH_OBJECT)
+
 # What each factor is worth until labelled examples say otherwise.
 PRIOR_FACTORS = {"stressed": 1.5, "aimed": 2.0, "negated": 0.1, "reported": 0.3}
 
@@ -44,17 +59,17 @@ def _insult(is_stressed: bool, symbol: int) -> Arc:
     return Arc(symbol == Symbol.DEGREE, symbol)
 
 
-def _threat(state: tuple[int, int], symbol: int) -> Arc:
-    """INTENT, then HARM, then PERSON, each within reach of the one before."""
-    awaited, words_left = state
-    idle = Symbol.INTENT, 0
-    if symbol == Symbol.INTENT:
-        return Arc((Symbol.HARM, REACH), symbol)
-    if symbol == awaited == Symbol.HARM:
-        return Arc((Symbol.PERSON, REACH - 1), symbol)
-    if symbol == awaited == Symbol.PERSON:
-        return Arc(idle, Symbol.THREAT)
-    return Arc(idle if symbol in BREAKS or words_left <= 1 else (awaited, words_left - 1), symbol)
+def _threat(state: tuple[tuple[int, ...], int], symbol: int) -> Arc:
+    """One of THREAT_ORDERS, each part within reach of the one before."""
+    seen, words_left = state
+    idle = (), 0
+    for dropped in range(len(seen) + 1):
+        parts = *seen[dropped:], symbol
+        if parts in THREAT_ORDERS:
+            return Arc(idle, Symbol.THREAT)
+        if parts in THREAT_BEGINNINGS:
+            return Arc((parts, REACH - 1 if symbol == Symbol.HARM else REACH), symbol)
+    return Arc(idle if symbol in BREAKS or words_left <= 1 else (seen, words_left - 1), symbol)
 
 
 def _target(has_person: bool, symbol: int) -> Arc:
@@ -72,28 +87,32 @@ def _negation(words_left: int, symbol: int) -> Arc:
     return Arc(0 if symbol in BREAKS else max(words_left - 1, 0), symbol, factors)
 
 
-def _reported_speech(state: tuple[bool, bool], symbol: int) -> Arc:
-    """What stands in quotes, or follows a verb of saying, up to the end of the clause."""
-    is_said, is_quoted = state
+def _reported_speech(state: tuple[bool, bool, bool], symbol: int) -> Arc:
+    """What stands in quotes, over any number of clauses, or follows a verb of saying in its own.
+
+    Speakers who say something themselves do not report it.
+    """
+    follows_speaker, is_said, is_quoted = state
     if symbol == Symbol.END:
-        return Arc((False, False), symbol)
+        return Arc((False, False, is_quoted), symbol)
     factors = ("reported",) if (is_said or is_quoted) and symbol in MATCHES else ()
-    state = is_said or symbol == Symbol.SAYING, is_quoted != (symbol == Symbol.QUOTE)
+    is_said = is_said or symbol == Symbol.SAYING and not follows_speaker
+    state = symbol == Symbol.SPEAKER, is_said, is_quoted != (symbol == Symbol.QUOTE)
     return Arc(state, symbol, factors)
 
 
 CASCADE = (
     Transducer(False, _insult),
-    Transducer((Symbol.INTENT, 0), _threat),
+    Transducer(((), 0), _threat),
     Transducer(False, _target),
     Transducer(0, _negation),
-    Transducer((False, False), _reported_speech),
+    Transducer((False, False, False), _reported_speech),
 )
 
 
 @cache
 def composed_table() -> list[list[Arc]]:
-    """The whole cascade as one machine. END always leads back to its start state."""
+    """The whole cascade as one machine. Outside quotes, END leads back to its start state."""
     return reduce(Transducer.compose, CASCADE).table(Symbol)
 
 

@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 
 from logscope.llm.common.ragged import concatenated_ranges, offsets_of
 from logscope.llm.common.words import Parts
-from logscope.llm.toxicity.grammar import PRIOR_FACTORS, Symbol, weighted_matches
-from logscope.llm.toxicity.lexicon import CLASS_OF_WORD
+from logscope.llm.toxicity.grammar import CUES, PRIOR_FACTORS, THREAT_ENDS, Symbol, weighted_matches
+from logscope.llm.toxicity.lexicon import CLASS_OF_WORD, LINE_END
 
 THREAT_TERM = "<threat>"
 STEM_LENGTHS = (5, 7)
@@ -31,13 +31,13 @@ class Matches(NamedTuple):
 
 @dataclass(frozen=True)
 class Tokens(Parts):
-    """Lower-cased words and single marks. Every line ends with a full stop."""
+    """Lower-cased words and single marks. Every line ends with LINE_END."""
 
     @classmethod
     def of(cls, texts: pa.Array) -> Self:
         """Texts are cut at white space first, so only their distinct chunks meet the pattern."""
-        closed = pc.binary_join_element_wise(pc.replace_substring(texts, "\n", " . "), ".", " ")
-        chunks = Parts.words(closed)
+        marked = pc.replace_substring(texts, "\n", f" {LINE_END} ")
+        chunks = Parts.words(pc.binary_join_element_wise(marked, LINE_END, " "))
         inner = Parts.words(_spaced_out(pc.utf8_lower(chunks.distinct)))
         sizes = inner.counts()
         places = concatenated_ranges(offsets_of(sizes)[chunks.numbers], sizes[chunks.numbers])
@@ -65,12 +65,16 @@ def find_matches(texts: pa.Array, terms: pa.Array) -> Matches:
     classes = np.array([*CLASS_OF_WORD.values(), Symbol.WORD], dtype=np.int8)
     symbol_of = classes[_index_in(tokens.distinct, pa.array(list(CLASS_OF_WORD)))]
     symbol_of[(symbol_of == Symbol.WORD) & (terms_of >= 0).any(axis=1)] = Symbol.SLUR
-    # A threat is matched at its person.
-    is_person = symbol_of == Symbol.PERSON
-    terms_of[is_person, 0], terms_of[is_person, 1:] = terms.index(THREAT_TERM).as_py(), -1
+    # A threat is matched at its last word.
+    ends_threat = np.isin(symbol_of, THREAT_ENDS)
+    terms_of[ends_threat, 0], terms_of[ends_threat, 1:] = terms.index(THREAT_TERM).as_py(), -1
 
     symbols = symbol_of[tokens.numbers]
-    places = _clauses_with_cues(symbols)
+    line_ends = np.flatnonzero(tokens.numbers == tokens.distinct.index(LINE_END).as_py())
+    symbols[_stray_quotes(symbols, line_ends)] = Symbol.WORD
+    cues = np.flatnonzero(np.isin(symbol_of, CUES)[tokens.numbers])
+    # Of a skipped clause, only the quotation marks bear on the clauses after it.
+    places = np.union1d(_clauses_around(cues, symbols), np.flatnonzero(symbols == Symbol.QUOTE))
     found = [
         (position, sum(map(BIT_OF_FACTOR.get, factors)))
         for position, factors in weighted_matches(symbols[places].tolist())
@@ -89,9 +93,15 @@ def _spaced_out(chunks: pa.Array) -> pa.Array:
     return pc.replace_with_mask(chunks, has_marks, spaced)
 
 
-def _clauses_with_cues(symbols: np.ndarray) -> np.ndarray:
+def _stray_quotes(symbols: np.ndarray, line_ends: np.ndarray) -> np.ndarray:
+    """The quotation marks of lines that have an odd number of them, and so excuse nothing."""
+    quotes = np.flatnonzero(symbols == Symbol.QUOTE)
+    lines = np.searchsorted(line_ends, quotes)
+    return quotes[np.bincount(lines)[lines] % 2 == 1]
+
+
+def _clauses_around(cues: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     borders = np.concatenate([[0], np.flatnonzero(symbols == Symbol.END) + 1])
-    cues = np.flatnonzero((symbols == Symbol.SLUR) | (symbols == Symbol.HARM))
     clauses = np.unique(np.searchsorted(borders, cues, "right")) - 1
     return concatenated_ranges(borders[clauses], np.diff(borders)[clauses])
 

@@ -35,7 +35,9 @@ def test_the_composed_machine_equals_the_transducers_run_in_turn(symbols):
     for symbol, expected in zip(symbols, tape):
         state, *written = composed_table()[state][symbol]
         assert tuple(written) == expected
-    assert composed_table()[state][Symbol.END].state == 0
+    is_quoted = symbols.count(Symbol.QUOTE) % 2
+    resting = composed_table()[0][Symbol.QUOTE].state if is_quoted else 0
+    assert composed_table()[state][Symbol.END].state == resting
 
 
 @pytest.mark.parametrize(
@@ -49,6 +51,15 @@ def test_the_composed_machine_equals_the_transducers_run_in_turn(symbols):
         ('"Fine" is wrong, you imbecile', "The sign read “you imbecile” in red."),
         ("Du bist ein Vollidiot", "Du bist kein Vollidiot"),
         ("you stupid\nthing", "you\nstupid thing"),
+        ('"Fine." You idiot.', '"Go away. You idiot. Leave," the letter ran.'),
+        ('It is 5" long you idiot', '"It is long you idiot"'),
+        ('An open " mark\nYou idiot\nand another " one', '"Hello." "You idiot."'),
+        ("I said you are an idiot.", "They said you are an idiot."),
+        ("I will find you and kill you", "I will find you and kill the process"),
+        ("Ich werde dich töten.", "Ich werde dich nicht töten."),
+        ("Je vais te tuer.", "Je vais tuer le temps avec toi."),
+        ("Te voy a matar.", "No te voy a matar."),
+        ("Voy a matarte.", "Fumar puede matarte."),
     ],
 )
 def test_the_clause_decides_and_not_the_word(toxic, harmless):
