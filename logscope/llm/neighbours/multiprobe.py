@@ -81,7 +81,7 @@ class MultiprobeIndex:
     """
 
     def __init__(self, vectors: np.ndarray, hashing: Hashing):
-        self._vectors, self._points = vectors, _lift(vectors)
+        self._vectors, (self._points, self._radius) = vectors, _lift(vectors)
         self._centre, self._allowed_miss = self._points.mean(axis=0), 1 - hashing.recall
         self._family = family = HashFamily(self._points.shape[1], hashing)
 
@@ -91,12 +91,16 @@ class MultiprobeIndex:
         self._members = (order % len(vectors)).astype(np.int32)
         self._bucket_keys, self._bucket_offsets = keys[order[starts]], np.append(starts, len(keys))
 
-    def search(self, query: np.ndarray, k: int, excluded: np.ndarray) -> np.ndarray:
+    def search(
+        self, query: np.ndarray, k: int, excluded: np.ndarray, floor: float = -np.inf
+    ) -> np.ndarray:
         """The rows of the k best candidates. Every candidate is scored by its exact inner product.
 
-        If all probes together cannot give the wanted chance, the remaining rows are scored as well.
+        No probe is spent on finding rows that score below the floor. If all probes together cannot
+        give the wanted chance, the remaining rows are scored as well.
         """
-        point = _lift(query[None])[0]
+        (point,), length = _lift(query[None])
+        least_cosine = floor / length / self._radius
         buckets = Neighbourhood(self._family, point)
         costs = PROBE_COST + len(self._vectors) * buckets.chances(self._centre @ point)
         best = TopRows(self._vectors, query, k, excluded)
@@ -105,9 +109,11 @@ class MultiprobeIndex:
         while len(probes):
             is_visited.put(probes, True)
             best.add(self._rows_in(buckets.keys.take(probes)))
-            is_full = len(best.rows) == k
-            success = buckets.chances(self._points[best.rows[-1]] @ point if len(best.rows) else 0)
-            miss = np.prod(1 - (success * is_visited).sum(axis=1)) if is_full else np.inf
+            kth_cosine = self._points[best.rows[-1]] @ point if len(best.rows) == k else -np.inf
+            to_beat = np.fmax(kth_cosine, least_cosine)
+            is_known = to_beat > -np.inf
+            success = buckets.chances(to_beat if is_known else 0)
+            miss = np.prod(1 - (success * is_visited).sum(axis=1)) if is_known else np.inf
             if miss <= self._allowed_miss:
                 return best.rows
             probes = self._next_probes(success, costs, is_visited, miss)
@@ -159,10 +165,13 @@ class TopRows:
         self.rows, self._scores = rows[order], scores[order]
 
 
-def _lift(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max()
+def _lift(vectors: np.ndarray) -> tuple[np.ndarray, float]:
+    """The points on the unit sphere, and the length of the longest vector."""
+    largest = np.abs(vectors).max()
+    scaled = vectors / largest
     squares = np.einsum("ij,ij->i", scaled, scaled)
-    return np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
+    radius = np.sqrt(squares.max())
+    return np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / radius, largest * radius
 
 
 def _over_subsets(combine: np.ufunc, stay: np.ndarray, move: np.ndarray) -> np.ndarray:

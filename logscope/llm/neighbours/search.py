@@ -3,6 +3,10 @@
 Vectors are dealt to shards by their ids, which also splits any crowded bucket, and queries to
 blocks. Each block probes each shard's hash tables in a task of its own, and the shards' best are
 merged. No task's memory depends on the size of either table.
+
+The shards are searched in waves of growing size, and a query takes its k-th best score so far into
+the next wave as a floor. Nothing below it can be a neighbour, so later shards need fewer probes and
+send on few rows: about k times the growth for a whole wave, rather than k for each shard.
 """
 
 from collections.abc import Iterator
@@ -16,15 +20,29 @@ from pyspark.sql import functions as F
 from logscope.errors import InputError, require_columns
 from logscope.llm.common import tasks
 from logscope.llm.neighbours.multiprobe import Hashing, MultiprobeIndex, TopRows
+from logscope.operators.reuse import materialize, release
+
+WAVE_GROWTH = 8
 
 
 @dataclass(frozen=True)
 class Tiling:
-    """How many vectors and queries meet in one task. Long vectors get smaller shards."""
+    """How many vectors and queries meet in one task. Long vectors get smaller shards.
+
+    Tiles that are square shuffle the fewest rows for the pairs that they cover.
+    """
 
     vectors_per_shard: int = 60_000
-    queries_per_block: int = 10_000
+    queries_per_block: int = 60_000
     components_per_side: int = 4_000_000
+    shards_in_first_wave: int = 4
+
+    def waves(self, shards: int) -> list[range]:
+        """The numbers of each wave's shards."""
+        waves = [range(min(max(self.shards_in_first_wave, 1), shards))]
+        while (done := waves[-1].stop) < shards:
+            waves.append(range(done, min(WAVE_GROWTH * done, shards)))
+        return waves
 
 
 def nearest_neighbours(
@@ -45,29 +63,26 @@ def nearest_neighbours(
     """
     if k < 1:
         raise InputError("k must be positive")
+    tasks.prepare_workers(vectors.sparkSession)
     queries, vectors = _usable(queries), _usable(vectors)
     blocks = _part_count(queries, tiling.queries_per_block, tiling.components_per_side)
     shards = _part_count(vectors, tiling.vectors_per_shard, tiling.components_per_side)
+    queries, vectors = _dealt(queries, "block", blocks), _dealt(vectors, "shard", shards)
 
-    def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
-        found = list(_search(block, shard.sort_by("vec_id"), k, hashing))
-        nothing = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-        columns = map(np.concatenate, zip(nothing, *found))
-        return pa.table(list(columns), names=["query_id", "vec_id", "score"])
+    def search_wave(asked: DataFrame, wave: range) -> DataFrame:
+        offered = vectors.where(F.col("shard").between(wave[0], wave[-1]))
+        sides = _tiled(asked, "shard", wave), _tiled(offered, "block", range(blocks))
+        return _search_tiles(*sides, k, hashing)
 
-    tasks.prepare_workers(vectors.sparkSession)
-    tiles = _tiled(queries, "block", blocks, "shard", shards).cogroup(
-        _tiled(vectors, "shard", shards, "block", blocks)
-    )
-    found = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return (
-        found.repartition("query_id")
-        .groupBy("query_id", "vec_id")
-        .agg(F.max("score").alias("score"))
-        .select("query_id", rank.alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    first, *later = tiling.waves(shards)
+    best = _best(search_wave(queries.withColumn("floor", F.lit(-np.inf)), first), k)
+    stored = best
+    for wave in later:
+        previous, stored = stored, materialize(best)
+        release(previous)
+        found = search_wave(_with_floors(queries, stored, k), wave)
+        best = _best(found.unionByName(stored.drop("rank")), k)
+    return best
 
 
 def measure_recall(found: DataFrame, queries: DataFrame, vectors: DataFrame, k: int = 20) -> float:
@@ -93,16 +108,48 @@ def _part_count(rows: DataFrame, max_rows: int, max_components: int) -> int:
     return max(tasks.shard_count(count, max_rows), by_size)
 
 
-def _tiled(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> GroupedData:
-    """Each row in one part of its own side, once for every part of the other side."""
+def _dealt(rows: DataFrame, name: str, parts: int) -> DataFrame:
+    return rows.withColumn(name, tasks.shard_by_hash(parts, "vec_id").cast("int"))
+
+
+def _tiled(rows: DataFrame, other: str, parts: range) -> GroupedData:
+    """Each row once for each of these parts of the other side."""
     return (
-        rows.withColumn(own, tasks.shard_by_hash(own_count, "vec_id").cast("int"))
-        .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
+        rows.withColumn(other, F.explode(F.sequence(F.lit(parts[0]), F.lit(parts[-1]))))
         .withColumn("length", F.size("embedding"))
         .groupBy("length", "block", "shard")
     )
 
 
+def _with_floors(queries: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    last = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+    return queries.join(last.hint("merge"), "vec_id", "left").fillna({"floor": -np.inf})
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return (
+        found.repartition("query_id")
+        .groupBy("query_id", "vec_id")
+        .agg(F.max("score").alias("score"))
+        .select("query_id", rank.alias("rank"), "vec_id", "score")
+        .where(F.col("rank") <= k)
+    )
+
+
+def _search_tiles(
+    blocks: GroupedData, shards: GroupedData, k: int, hashing: Hashing | None
+) -> DataFrame:
+    def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
+        found = list(_search(block, shard.sort_by("vec_id"), k, hashing))
+        nothing = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        columns = map(np.concatenate, zip(nothing, *found))
+        return pa.table(list(columns), names=["query_id", "vec_id", "score"])
+
+    schema = "query_id long, vec_id long, score double"
+    return blocks.cogroup(shards).applyInArrow(search_tile, schema)
+
+
 def _search(block: pa.Table, shard: pa.Table, k: int, hashing: Hashing | None) -> Iterator[tuple]:
     if not len(block) or not len(shard):
         return
@@ -110,12 +157,14 @@ def _search(block: pa.Table, shard: pa.Table, k: int, hashing: Hashing | None) -
     # Rows that repeat an id must not crowd other ids out.
     k += int(np.sort(np.unique(ids, return_counts=True)[1] - 1)[-k:].sum())
     index = MultiprobeIndex(vectors, hashing) if hashing else None
-    for query_id, query in zip(block["vec_id"].to_numpy(), _matrix(block)):
+    query_ids, floors = block["vec_id"].to_numpy(), block["floor"].to_numpy()
+    for query_id, query, floor in zip(query_ids, _matrix(block), floors):
         own = np.arange(ids.searchsorted(query_id), ids.searchsorted(query_id, "right"))
-        rows = index.search(query, k, own) if index else _exhaustive(vectors, query, k, own)
+        rows = index.search(query, k, own, floor) if index else _exhaustive(vectors, query, k, own)
         # Summed from left to right, so that a score does not depend on the processor.
-        scores = np.cumsum(vectors[rows] * query, axis=1)[:, -1].copy()
-        yield np.full(len(rows), query_id), ids[rows], scores
+        scores = np.cumsum(vectors[rows] * query, axis=1)[:, -1]
+        kept = np.flatnonzero(~(scores < floor))
+        yield np.full(len(kept), query_id), ids[rows[kept]], scores[kept]
 
 
 def _exhaustive(vectors: np.ndarray, query: np.ndarray, k: int, excluded: np.ndarray) -> np.ndarray:

@@ -47,6 +47,25 @@ def test_clustered_vectors_are_found_by_scoring_few(monkeypatch):
     assert 20 <= len(offered) < 0.1 * len(vectors)
 
 
+def test_a_floor_saves_probes_and_loses_no_recall_above_it(monkeypatch):
+    vectors, offered, add = made_vectors("isotropic"), set(), TopRows.add
+    monkeypatch.setattr(TopRows, "add", lambda best, rows: (offered.update(rows), add(best, rows)))
+    index, hits, scored = MultiprobeIndex(vectors, Hashing()), [], []
+    for n in range(100):
+        truth = true_neighbours(vectors, n, 2)
+        for floor in (-np.inf, truth[-1][3]):
+            offered.clear()
+            found = index.search(vectors[n], 20, [n], floor)
+            scored.append(len(offered))
+        hits.append(np.isin([row[2] for row in truth], found))
+    assert np.mean(hits) >= 0.9 and sum(scored[1::2]) < 0.8 * sum(scored[::2])
+
+
+def test_waves_grow_and_cover_every_shard_once():
+    assert Tiling().waves(3) == [range(3)]
+    assert Tiling().waves(300) == [range(4), range(4, 32), range(32, 256), range(256, 300)]
+
+
 def test_the_query_finds_nine_in_ten_with_exact_scores(spark, data_root):
     stored = pq.read_table(data_root / "sf0.1/embeddings.parquet").sort_by("vec_id")
     vectors = np.array(stored["embedding"].to_pylist())
@@ -60,11 +79,16 @@ def test_the_query_finds_nine_in_ten_with_exact_scores(spark, data_root):
     assert len({row[::2] for row in found} & {row[::2] for row in truth}) >= 0.9 * len(truth)
 
 
-def test_tiles_merge_to_the_whole_and_ties_go_to_smaller_ids(spark):
+@pytest.mark.parametrize(
+    "tiling",
+    [Tiling(150, 5), Tiling(30, 5, shards_in_first_wave=1), Tiling(3, shards_in_first_wave=1)],
+    ids=["one wave", "three waves", "fewer than k in the first wave"],
+)
+def test_tiles_merge_to_the_whole_and_ties_go_to_smaller_ids(spark, tiling):
     vectors = made_vectors("clustered", 600)
     vectors[::3] = vectors[0]
     everything = table(spark, enumerate(vectors.tolist()), SCHEMA)
-    asked, tiling = everything.where("vec_id < 12"), Tiling(150, 5)
+    asked = everything.where("vec_id < 12")
     truth = [row for n in range(12) for row in true_neighbours(vectors, n, 5)]
     assert sorted(rows(nearest_neighbours(asked, everything, 5, None, tiling))) == truth
     found = nearest_neighbours(asked, everything, 5, tiling=tiling)
