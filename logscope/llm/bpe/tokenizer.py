@@ -36,8 +36,7 @@ class Tokenizer:
     def encode(self, docs: DataFrame) -> DataFrame:
         """Turn (doc_id, text) into (doc_id, ids)."""
         require_columns(docs, "doc_id", "text")
-        ids = tasks.per_value(partial(_encode, self._codec), "array<int>", tasks.whole_text())
-        return docs.select("doc_id", ids.alias("ids"))
+        return docs.select("doc_id", self.token_ids().alias("ids"))
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Turn (doc_id, ids) into (doc_id, text). Null lists and null or unknown ids are empty."""
@@ -52,6 +51,10 @@ class Tokenizer:
         both = tasks.per_value(partial(_round_trip, self._codec), schema, tasks.whole_text())
         return docs.select("doc_id", both.alias("both")).select("doc_id", "both.*")
 
+    def token_ids(self, name: str = "text") -> Column:
+        """The ids that a text column encodes to."""
+        return tasks.per_value(partial(_encode, self._codec), "array<int>", tasks.whole_text(name))
+
     def token_count(self, name: str = "text") -> Column:
         """How many tokens a text column encodes to."""
         return tasks.per_value(partial(_count, self._codec), "int", tasks.whole_text(name))

@@ -1,20 +1,24 @@
 """Plan training sequences that waste little room, mix their sources and never repeat themselves.
 
-Only lengths travel, never texts. Pieces are dealt to shards by a hash of their own ids, so a hot
-source or cluster is spread evenly, and each shard is packed by best fit, longest piece first.
+Pieces are dealt to shards by a hash of their own ids, so a hot source or cluster is spread evenly,
+and each shard is packed by best fit, longest piece first. For a plan only lengths travel; for the
+sequences themselves the tokens travel with them, once.
 """
 
 from collections import Counter
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logscope.errors import InputError, require_columns
 from logscope.llm.bpe.tokenizer import Tokenizer
 from logscope.llm.common import tasks
+from logscope.llm.common.ragged import offsets_of, run_starts
 from logscope.llm.dedup.exact import text_digest
 from logscope.llm.packing.best_fit import BestFit
 from logscope.operators.reuse import materialize
@@ -23,12 +27,20 @@ PLAN_SCHEMA = (
     "doc_id long, first_token long, n_tokens long, source string, cluster string, "
     "sequence_id long, offset long"
 )
+SEQUENCE_SCHEMA = (
+    "sequence_id long, ids array<int>, "
+    "pieces array<struct<doc_id long, first_token long, n_tokens long>>"
+)
+PIECE_COLUMNS = ("doc_id", "first_token", "n_tokens", "source", "cluster")
 SEQUENCES_PER_SHARD = 2**32
 
 
 @dataclass(frozen=True)
 class PackingRules:
-    """What a sequence may hold. Larger shards pack slightly tighter and take more memory."""
+    """What a sequence may hold. Larger shards pack slightly tighter and take more memory.
+
+    Raise max_per_source for short documents from few sources, or their sequences stay half empty.
+    """
 
     capacity: int = 2048
     max_per_source: int = 2
@@ -49,21 +61,7 @@ def pack_sequences(items: DataFrame, rules: PackingRules = PackingRules()) -> Da
     and offset. Repeated rows are each packed. Equal input gives an equal plan, however partitioned.
     """
     require_columns(items, "doc_id", "n_tokens", "source", "cluster")
-    sized = items.select(
-        F.col("doc_id").cast("long"),
-        F.greatest("n_tokens", F.lit(0)).cast("long").alias("total"),
-        F.col("source").cast("string"),
-        F.col("cluster").cast("string"),
-    )
-    firsts = F.sequence(F.lit(0), F.greatest(F.col("total") - 1, F.lit(0)), F.lit(rules.capacity))
-    size = F.least(F.col("total") - F.col("first_token"), F.lit(rules.capacity))
-    pieces = materialize(
-        sized.withColumn("first_token", F.explode(firsts)).select(
-            "doc_id", "first_token", size.alias("n_tokens"), "source", "cluster"
-        )
-    )
-    shards = tasks.shard_count(pieces.count(), rules.pieces_per_shard)
-    dealt = pieces.withColumn("shard", tasks.shard_by_hash(shards, *pieces.columns))
+    dealt = _dealt_pieces(items.select("doc_id", "n_tokens", "source", "cluster"), rules)
     return tasks.per_group(dealt, ["shard"], partial(_pack_shard, rules=rules), PLAN_SCHEMA)
 
 
@@ -77,6 +75,65 @@ def pack_documents(
     return pack_sequences(items, rules)
 
 
+def fill_sequences(
+    docs: DataFrame, tokenizer: Tokenizer, rules: PackingRules = PackingRules()
+) -> DataFrame:
+    """The sequences that pack_documents plans, with their tokens, as rows of SEQUENCE_SCHEMA.
+
+    Nothing is padded. The pieces are listed in order, so that a trainer can keep attention within
+    each. Null and empty texts have no tokens and are in no sequence. A task holds one shard, which
+    is at most capacity tokens for each of about pieces_per_shard pieces.
+    """
+    require_columns(docs, "doc_id", "text", "source")
+    ids, cluster = tokenizer.token_ids(), text_digest(tasks.whole_text())
+    items = docs.select("doc_id", "source", ids.alias("ids"), cluster.alias("cluster"))
+    own_ids = F.slice("ids", F.col("first_token").cast("int") + 1, rules.capacity)
+    # The hash orders pieces that differ in nothing but their tokens.
+    cargo = F.xxhash64(own_ids).alias("ids_hash"), own_ids.alias("ids")
+    dealt = _dealt_pieces(items.withColumn("n_tokens", F.size("ids")), rules, *cargo)
+    return tasks.per_group(dealt, ["shard"], partial(_fill_shard, rules=rules), SEQUENCE_SCHEMA)
+
+
+def _dealt_pieces(items: DataFrame, rules: PackingRules, *cargo: Column) -> DataFrame:
+    """The items' pieces as a stored table of PIECE_COLUMNS and the cargo, each with its shard."""
+    total = F.greatest("n_tokens", F.lit(0)).cast("long")
+    firsts = F.sequence(F.lit(0), F.greatest(total - 1, F.lit(0)), F.lit(rules.capacity))
+    pieces = materialize(
+        items.withColumn("first_token", F.explode(firsts)).select(
+            F.col("doc_id").cast("long"),
+            "first_token",
+            F.least(total - F.col("first_token"), F.lit(rules.capacity)).alias("n_tokens"),
+            F.col("source").cast("string"),
+            F.col("cluster").cast("string"),
+            *cargo,
+        )
+    )
+    shards = tasks.shard_count(pieces.count(), rules.pieces_per_shard)
+    return pieces.withColumn("shard", tasks.shard_by_hash(shards, *PIECE_COLUMNS))
+
+
+def _fill_shard(shard: pa.Table, rules: PackingRules) -> pa.Table:
+    # Packed by row number, so that the tokens are copied only once.
+    rows = shard.drop_columns("ids").append_column("row", pa.array(np.arange(len(shard))))
+    placed = _pack_shard(rows, rules).filter(pc.field("n_tokens") > 0)
+    placed = placed.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
+    numbers = placed["sequence_id"].to_numpy()
+    borders = np.append(run_starts(numbers), len(placed)).astype(np.int32)
+    token_borders = offsets_of(placed["n_tokens"].to_numpy())[borders].astype(np.int32)
+    tokens = shard["ids"].take(placed["row"]).combine_chunks().flatten()
+    names = ["doc_id", "first_token", "n_tokens"]
+    pieces = pa.StructArray.from_arrays([placed[name].combine_chunks() for name in names], names)
+    sequences = pa.table(
+        {
+            "sequence_id": numbers[borders[:-1]],
+            "ids": pa.ListArray.from_arrays(token_borders, tokens),
+            "pieces": pa.ListArray.from_arrays(borders, pieces),
+        }
+    )
+    rows_per_batch = max(1, tasks.SLICE_SIZE // rules.capacity)
+    return pa.Table.from_batches(sequences.to_batches(rows_per_batch), sequences.schema)
+
+
 def _pack_shard(shard: pa.Table, rules: PackingRules) -> pa.Table:
     first_id = shard["shard"][0].as_py() * SEQUENCES_PER_SHARD
     pieces = shard.drop_columns("shard")

@@ -8,11 +8,17 @@ from hypothesis import strategies as st
 
 from logscope.llm import queries
 from logscope.llm.packing.best_fit import BestFit
-from logscope.llm.packing.sequences import PackingRules, pack_sequences
+from logscope.llm.packing.sequences import (
+    PackingRules,
+    fill_sequences,
+    pack_documents,
+    pack_sequences,
+)
 from tests.compare import assert_same_rows, frame, rows
-from tests.llm.corpus import table
+from tests.llm.corpus import ODD_TEXTS, prose, table
 
 ITEM_SCHEMA = "doc_id long, n_tokens long, source string, cluster string"
+DOC_SCHEMA = "doc_id long, text string, source string"
 BITS = st.sampled_from([0, 1, 2, 4])
 
 
@@ -68,6 +74,27 @@ def test_odd_rows_each_get_a_place(spark):
     assert rows(pack_sequences(table(spark, [], ITEM_SCHEMA))) == []
 
 
+def test_filled_sequences_hold_the_tokens_where_the_plan_puts_them(spark):
+    texts = [*ODD_TEXTS, *(prose(n, 3 + n) for n in range(60))]
+    given = [(n, text, "abc"[n % 3]) for n, text in enumerate(texts)]
+    docs = table(spark, [*given, given[-1], (None, "no id", None)], DOC_SCHEMA)
+    tokenizer, rules = queries.standard_tokenizer(spark), PackingRules(64, pieces_per_shard=80)
+    ids_of, expected = dict(rows(tokenizer.encode(docs))), {}
+    plan = pack_documents(docs, tokenizer, rules).drop("source", "cluster").where("n_tokens > 0")
+    for doc_id, first, size, sequence, _ in rows(plan.orderBy("offset")):
+        ids, pieces = expected.setdefault(sequence, ([], []))
+        ids += ids_of[doc_id][first : first + size]
+        pieces.append({"doc_id": doc_id, "first_token": first, "n_tokens": size})
+    filled = rows(fill_sequences(docs, tokenizer, rules))
+    assert sorted(filled) == [(number, *expected[number]) for number in sorted(expected)]
+
+
+def test_texts_without_tokens_fill_no_sequence(spark):
+    tokenizer = queries.standard_tokenizer(spark)
+    for docs in ([], [(1, None, "a"), (2, "", "a")]):
+        assert rows(fill_sequences(table(spark, docs, DOC_SCHEMA), tokenizer)) == []
+
+
 def test_the_query_packs_every_token_tightly(spark, medium_dir):
     plan = frame(queries.best_fit_packing(spark, medium_dir))
     assert_valid_plan(plan, PackingRules())
