@@ -5,17 +5,22 @@ columns that they were given. A null text counts as empty, so of all null and em
 repeated rows are exact copies; an empty table passes through every stage.
 """
 
+import argparse
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.llm.dedup.exact import drop_exact_copies
 from logscope.llm.dedup.simhash import drop_near_copies
-from logscope.llm.packing.sequences import pack_documents
+from logscope.llm.packing.sequences import fill_sequences, pack_documents
 from logscope.llm.queries import standard_tokenizer
 from logscope.llm.secret_scan.scanner import redact_secrets
+from logscope.llm.stages import StoredStage, run_resumably
 from logscope.llm.toxicity.model import drop_toxic
 from logscope.llm.toxicity.training import fit_toxicity
 from logscope.operators.reuse import materialize, release
+from logscope.session import build_session
 from logscope.sources.tables import read_table
 
 
@@ -49,6 +54,11 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return pack_documents(docs, standard_tokenizer(spark))
 
 
+def fill(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Carry the same plan out: one row for each training sequence, with its tokens."""
+    return fill_sequences(docs, standard_tokenizer(spark))
+
+
 STAGES = [
     ("toxicity", remove_toxic),
     ("exact_dedup", remove_exact_copies),
@@ -69,3 +79,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         previous, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(previous)
     return docs
+
+
+def build(spark: SparkSession, data_dir: str, folder: str) -> list[StoredStage]:
+    """Write the documents after each stage, and then the sequences with their tokens, to a folder.
+
+    After a stop, the same call goes on with the first stage that had not finished.
+    """
+    return run_resumably(spark, [*STAGES[:-1], ("sequences", fill)], data_dir, folder)
+
+
+def main() -> None:
+    """Build from the command line, and print each stage's folder and number of rows as JSON."""
+    parser = argparse.ArgumentParser(description=build.__doc__)
+    parser.add_argument("data_dir", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("folder", help="a new folder, or that of a build to go on with")
+    arguments = parser.parse_args()
+    stored = build(build_session(), arguments.data_dir, arguments.folder)
+    print(json.dumps([stage._asdict() for stage in stored], indent=2))
+
+
+if __name__ == "__main__":
+    main()

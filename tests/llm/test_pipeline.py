@@ -1,10 +1,13 @@
 """The corpus pipeline. The insult and the password in its documents are made up."""
 
+import json
+
 import pytest
 from pyspark import TaskContext
 
 import corpus_pipeline
 from logscope.llm.common import tasks
+from logscope.llm.queries import standard_tokenizer
 from logscope.operators.reuse import materialize
 from tests.compare import assert_same_rows, rows
 from tests.llm.corpus import prose, table
@@ -72,5 +75,27 @@ def test_a_run_in_which_every_python_task_fails_once_gives_the_same_plan(
     assert_same_rows(rows(corpus_pipeline.run(spark, planted_dir)), undisturbed)
 
 
+def test_the_built_sequences_decode_to_the_cleaned_documents(
+    spark, planted_dir, tmp_path, monkeypatch, capsys
+):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", planted_dir, str(tmp_path)])
+    corpus_pipeline.main()
+    *cleaning, sequences = json.loads(capsys.readouterr().out)
+    assert [stage["rows"] for stage in cleaning] == [*map(len, KEPT_AFTER.values())]
+
+    pieces, ids_of = [], {}
+    for _, ids, listed in rows(spark.read.parquet(sequences["path"])):
+        for doc_id, first, size in map(dict.values, listed):
+            pieces.append((first, doc_id, ids[:size]))
+            ids = ids[size:]
+    for _, doc_id, ids in sorted(pieces, key=lambda piece: piece[0]):
+        ids_of.setdefault(doc_id, []).extend(ids)
+    encoded = table(spark, ids_of.items(), "doc_id long, ids array<int>")
+    kept = [n for n in KEPT_AFTER["secret_scan"] if TEXTS[n]]
+    expected = {n: TEXTS[n].replace("hunter22", "[REDACTED]") for n in kept}
+    assert dict(rows(standard_tokenizer(spark).decode(encoded))) == expected
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, data_folder(spark, tmp_path, []))) == []
