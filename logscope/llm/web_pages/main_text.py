@@ -4,21 +4,33 @@ The wrapper tells which texts are fixed parts of the template, which slots are l
 where the host's pages have most of their own text. Markup that calls itself furniture is believed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 from logscope.llm.web_pages.markup import HEADINGS
-from logscope.llm.web_pages.wrappers import GROUP, TEXT, Term, align
+from logscope.llm.web_pages.wrappers import GROUP, PAGE, TEXT, Term, align
 
 CONTAINERS = frozenset("article center div form main section table td tr".split())
+NEVER_FRAMES = frozenset("aside dialog footer menu nav".split())
+ARTICLE_WORDS = ("article", "entry", "post", "story")
+SUBHEADINGS = HEADINGS - {"h1"}
 MIN_PAGES_FOR_FIXED_TEXT = 3
 MENU_LINK_SHARE = 0.8
 DOMINANT_SHARE = 0.6
 
 
+class _Region(NamedTuple):
+    """The terms that lie within the same pieces of furniture, and those pieces."""
+
+    terms: list[Term]
+    furniture: tuple[Term, ...]
+
+
 def main_text(page: Term, wrapper: Term | None) -> str:
     """The article's blocks in page order, joined by empty lines."""
     if wrapper:
         _adopt_figures(page, wrapper)
+    _open_frames(page)
     _strip_template(page, page.pages, in_article=False)
     terms = (term for part in _article_parts(page) for term in part.walk())
     # A set, because a headline that is never closed holds the article as well.
@@ -38,8 +50,55 @@ def _adopt_figures(term: Term, known: Term) -> None:
                 _adopt_figures(child, counterpart)
 
 
+def _open_frames(page: Term) -> None:
+    """Unmark supposed furniture that really frames the article, as forms and layouts may."""
+    outside, *enclosed = _regions(page)
+    around_main = [r for r in enclosed if any(term.tag == "main" for term in r.terms)]
+    if around_main:
+        _unmark(*around_main)
+        outside, *enclosed = _regions(page)
+    rivals = [region for region in enclosed if _could_be_article(region, outside)]
+    is_titled_prose = {"h1", "p"} <= {term.tag for term in outside.terms}
+    if rivals and (is_titled_prose or _has_titled(outside, "article")):
+        rivals.insert(0, outside)
+    _unmark(max(rivals, key=lambda region: _text_of(region.terms), default=outside))
+
+
+def _regions(element: Term, furniture: tuple[Term, ...] = ()) -> Iterator[_Region]:
+    terms, inner = [element], []
+    for term in terms:
+        for child in term.children:
+            (inner if child.is_furniture else terms).append(child)
+    yield _Region(terms, furniture)
+    for piece in inner:
+        yield from _regions(piece, (*furniture, piece))
+
+
+def _unmark(*regions: _Region) -> None:
+    for region in regions:
+        for piece in region.furniture:
+            piece.is_furniture = False
+
+
+def _could_be_article(region: _Region, outside: _Region) -> bool:
+    if any(piece.tag in NEVER_FRAMES for piece in region.furniture):
+        return False
+    if _has_titled(region, "article", "form"):
+        return True
+    if not {"h1", "p"} <= {term.tag for term in region.terms} or _is_header(region.terms[0]):
+        return False
+    return _text_of(region.terms) >= DOMINANT_SHARE * _text_of(region.terms + outside.terms)
+
+
+def _has_titled(region: _Region, *tags: str) -> bool:
+    return any(term.tag in tags and _has_tag(term, "h1") for term in region.terms)
+
+
 def _strip_template(element: Term, pages: int, in_article: bool) -> None:
-    """Remove furniture, fixed texts and menus. `pages` counts those with the container around."""
+    """Remove furniture, fixed texts and menus. `pages` counts those with the container around.
+
+    A fixed subheading, such as the Ingredients of every recipe, stays if it leads on to more text.
+    """
     in_article = in_article or element.tag in ("article", "main")
     pages = element.pages if element.tag in CONTAINERS else pages
     kept = []
@@ -47,30 +106,49 @@ def _strip_template(element: Term, pages: int, in_article: bool) -> None:
         if child.tag == TEXT:
             kept += [] if _is_template_text(child, element, pages, in_article) else [child]
             continue
-        if child.is_furniture and not _holds_article(child):
-            # An article's own header is furniture too, but for the headline in it.
-            is_own_header = in_article and "header" in child.label.lower()
-            child.children = _headings(child) if is_own_header else []
+        if child.is_furniture:
+            child.children = _headline_in(child, element, in_article) if _is_header(child) else []
         _strip_template(child, pages, in_article)
-        kept += child.children if child.tag == GROUP or not child.children else [child]
+        if kept or in_article or not _is_fixed_subheading(child, pages):
+            kept += child.children if child.tag == GROUP or not child.children else [child]
+    while kept and _is_fixed_subheading(kept[-1], pages):
+        kept.pop()
     element.children = kept
 
 
+def _is_header(furniture: Term) -> bool:
+    return "header" in furniture.label.lower()
+
+
+def _headline_in(header: Term, parent: Term, in_article: bool) -> list[Term]:
+    """The headings of an article's own header, or of any other an h1 that varies by page."""
+    is_named = any(word in (header.label + parent.label).lower() for word in ARTICLE_WORDS)
+    is_among_prose = parent.tag != PAGE and any(child.tag == "p" for child in parent.children)
+    if in_article or is_named or is_among_prose:
+        return _headings(header)
+    return [
+        heading
+        for heading in _headings(header)
+        if heading.tag == "h1"
+        and any(term.tag == TEXT and term.wording is None for term in heading.walk())
+    ]
+
+
 def _is_template_text(text: Term, parent: Term, pages: int, in_article: bool) -> bool:
     is_prose = parent.tag in HEADINGS or parent.label == "p"
     is_menu = text.link_chars > MENU_LINK_SHARE * text.chars
-    # Copies of a single page agree everywhere, and so prove nothing.
-    is_fixed = text.wording is not None and text.page is None
-    is_fixed &= text.pages >= max(MIN_PAGES_FOR_FIXED_TEXT, pages / 2)
-    return is_menu and not is_prose or is_fixed and not (in_article and parent.tag == "h1")
+    is_caption = parent.tag in SUBHEADINGS or in_article and parent.tag in ("dt", "h1", "th")
+    return is_menu and not is_prose or _is_fixed(text, pages) and not is_caption
+
+
+def _is_fixed_subheading(term: Term, pages: int) -> bool:
+    return term.tag in SUBHEADINGS and all(_is_fixed(child, pages) for child in term.children)
 
 
-def _holds_article(element: Term) -> bool:
-    """Whether supposed furniture is really a frame around the page, as some forms are."""
-    return any(
-        term.tag == "main" or term.tag in ("article", "form") and _has_tag(term, "h1")
-        for term in element.walk()
-    )
+def _is_fixed(text: Term, pages: int) -> bool:
+    # Copies of a single page agree everywhere, and so prove nothing.
+    is_constant = text.wording is not None and text.page is None
+    return is_constant and text.pages >= max(MIN_PAGES_FOR_FIXED_TEXT, pages / 2)
 
 
 def _article_parts(element: Term) -> Iterator[Term]:
@@ -88,7 +166,13 @@ def _container_of_article(element: Term) -> Term | None:
     if element.tag == "article" or not element.children:
         return None
     marked = [child for child in element.children if _has_tag(child, "article", "main")]
-    with_prose = marked or [child for child in element.children if _has_paragraphs(child)]
+    if not marked:
+        with_prose = [child for child in element.children if _has_repeated(child, "p")]
+    elif all(_has_repeated(child, "article") and not _has_tag(child, "h1") for child in marked):
+        # Untitled articles in a row are comments or teasers if a titled text stands beside them.
+        with_prose = [child for child in element.children if _has_tag(child, "p")]
+    else:
+        with_prose = marked
     titled = [child for child in with_prose if _has_tag(child, "h1")]
     rivals = titled or marked or element.children
     best = max(rivals, key=_own_text)
@@ -101,7 +185,11 @@ def _container_of_article(element: Term) -> Term | None:
 
 def _own_text(element: Term) -> float:
     """How many characters outside links the element's slots hold on an average page."""
-    return sum((term.chars - term.link_chars) / term.pages for term in element.walk())
+    return _text_of(element.walk())
+
+
+def _text_of(terms: Iterable[Term]) -> float:
+    return sum((term.chars - term.link_chars) / term.pages for term in terms)
 
 
 def _headings(element: Term) -> list[Term]:
@@ -111,8 +199,8 @@ def _headings(element: Term) -> list[Term]:
     return [heading for child in element.children for heading in _headings(child)]
 
 
-def _has_paragraphs(element: Term) -> bool:
-    return any(term.tag == "p" and term.is_repeated for term in element.walk())
+def _has_repeated(element: Term, tag: str) -> bool:
+    return any(term.tag == tag and term.is_repeated for term in element.walk())
 
 
 def _has_tag(element: Term, *tags: str) -> bool:

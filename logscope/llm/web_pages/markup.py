@@ -33,12 +33,15 @@ ENDS_OPEN = {
 # How pages say that an element is furniture rather than article: by tag, role, class or id.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
 FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert alertdialog banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
-    disqus footer gdpr header masthead menu menubar modal nav navbar navigation newsletter notice
-    notices pager pagination popup promo related replies reply search share sharing side sidebar
-    skip social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsbygoogle adsense advert adverts advertisement advertising alert alertdialog banner
+    breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
+    copyright dialog disqus footer gdpr header masthead menu menubar modal nav navbar navigation
+    newsletter notice notices pager pagination popup promo related replies reply respond search
+    share sharing side sidebar skip social sponsor sponsored subscribe toolbar topbar
+    widget""".split()
 )
+# A section's id is often made from its heading, where these words are as likely to name a subject.
+EVERYDAY_WORDS = frozenset("alert cookie cookies header menu search share side skip social".split())
 MAX_DEPTH = 48
 MAX_NAME_LENGTH = 64
 REMEMBERED_TAG_LENGTH = 500
@@ -53,6 +56,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 # Digits tell col1 from col2, but in post-17 or p4711 they only number a page.
 _NAME_PART = re.compile(r"[A-Za-z]+(?:[0-9]{1,2}(?![0-9]))?")
 _STATE_CLASS = re.compile(r"(?:^|[-_])(?:has|no|with|without)[-_]|^(?:tag|category)-")
+_STATE_ENDING = re.compile(r"[-_](?:closed|disabled|enabled|free|open)$")
+_LAYOUT_ENDING = re.compile(r"(?:area|block|box|container|list|slot|unit|wrap|wrapper)$")
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -118,10 +123,12 @@ class _Stream:
         elif tag == "hr":
             self._flush()
         elif tag not in VOID_TAGS and tag not in DOCUMENT_TAGS:
-            is_plain = not attributes or tag == "a" and attributes.count(" ") == 1
+            is_plain = not (attributes or "-" in tag) or tag == "a" and attributes.count(" ") == 1
             mutes = tag in CONTROL_TAGS or not is_plain and _is_aside(_describe(tag, attributes))
             is_code = self._open_count["pre"] or self._open_count["code"] if mutes else False
-            self._push(tag, False, mutes and not is_code and not attributes.endswith("/"))
+            is_anchor = tag == "a" and not mutes and "href" not in attributes.lower()
+            if not is_anchor:
+                self._push(tag, False, mutes and not is_code and not attributes.endswith("/"))
 
     def end(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
@@ -139,6 +146,9 @@ class _Stream:
         self.end("p")
         while (parent := self._innermost_block(tag)) in ENDS_OPEN.get(tag, ()):
             self.end(parent)
+        # Inline furniture that was left open does not take the article with it.
+        while tag in ("article", "main") and self._muting and self._open[-1][0] not in BLOCK_TAGS:
+            self._pop()
         is_shown = self._depth < MAX_DEPTH and not element.is_hidden and not self._muting
         if is_shown:
             self._tokens.append(element)
@@ -188,15 +198,25 @@ def _describe(tag: str, attributes: str) -> Start:
 def _read_tag(tag: str, attributes: str) -> Start:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     is_hidden = "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
+    is_hidden |= values.get("aria-hidden") == "true" and tag in BLOCK_TAGS
     if tag in HEADINGS:
         # A heading's id is made of its own words, and says nothing about its purpose.
         return Start(tag, tag, is_hidden=is_hidden)
     own_id, role = values.get("id", ""), values.get("role", "")
     classes = values.get("class", "").split()
-    hints = " ".join(hint for hint in (*classes, own_id, role) if not _STATE_CLASS.search(hint))
-    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", hints)}
+    words, id_words = _hint_words(*classes, role, tag * ("-" in tag)), _hint_words(own_id)
+    words |= id_words - EVERYDAY_WORDS if tag == "section" and len(id_words) > 1 else id_words
+    if len(spoken_name := values.get("aria-label", "").split()) <= 2 and tag in BLOCK_TAGS:
+        words |= _hint_words(*spoken_name)
     if role in ("main", "article") or values.get("itemprop") == "articleBody":
         tag = role if role == "main" else "article"
     name = ".".join([tag, *_NAME_PART.findall(" ".join([own_id, *classes[:1]]))])
     is_furniture = tag in FURNITURE_TAGS or not words.isdisjoint(FURNITURE_WORDS)
     return Start(tag, name[:MAX_NAME_LENGTH], is_furniture, is_hidden)
+
+
+def _hint_words(*hints: str) -> set[str]:
+    """The words of those hints that say what an element is, rather than what state it is in."""
+    telling = (h for h in hints if not (_STATE_CLASS.search(h) or _STATE_ENDING.search(h)))
+    words = re.findall("[A-Z]?[a-z]+|[A-Z]+", " ".join(telling))
+    return {_LAYOUT_ENDING.sub("", word.lower()) for word in words} - {""}

@@ -10,6 +10,7 @@ pages of one host.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -17,13 +18,18 @@ from itertools import groupby
 from operator import attrgetter
 from zlib import crc32
 
-from logscope.llm.web_pages.markup import END, Start, Text, Token
+from logscope.llm.web_pages.markup import END, HEADINGS, Start, Text, Token
 
 TEXT, GROUP, PAGE = "#text", "#group", "#page"
 # Unnamed elements of these kinds lay a page out, so a few in a row are told apart by position.
 LAYOUT_TAGS = frozenset(["div", "section", "table", "td", "tr"])
 MAX_LAYOUT_RUN = 6
 MAX_GROUP_LENGTH = 4
+# Headings by which an unnamed section shows that it is furniture.
+FURNITURE_HEADING = re.compile(
+    r"(?i)\d+ (?:comments?|repl(?:y|ies)|responses?)|(?:reader )?comments(?: \(\d+\))?"
+    r"|leave a (?:comment|reply)|related (?:articles|posts|stories)|advertisement"
+)
 
 
 @dataclass(slots=True)
@@ -88,7 +94,7 @@ Run = list[Term]
 
 def wrapper_of_page(tokens: list[Token]) -> Term:
     """The expression of a single page. Its text terms hold the page's numbered blocks."""
-    stack, texts, page = [Term(PAGE, PAGE)], [], 0
+    stack, texts, own_hash, furniture_hash = [Term(PAGE, PAGE)], [], 0, 0
     for token in tokens:
         if token is END:
             element = stack.pop()
@@ -99,9 +105,13 @@ def wrapper_of_page(tokens: list[Token]) -> Term:
         else:
             texts.append(_text_term(token, len(texts)))
             stack[-1].children.append(texts[-1])
-            page = crc32(texts[-1].wording.to_bytes(4), page)
+            if any(element.is_furniture for element in stack):
+                furniture_hash = crc32(texts[-1].wording.to_bytes(4), furniture_hash)
+            else:
+                own_hash = crc32(texts[-1].wording.to_bytes(4), own_hash)
+    # Pages that differ only in their furniture count as one.
     for text in texts:
-        text.page = page
+        text.page = own_hash or furniture_hash
     return _closed(stack[0])
 
 
@@ -188,10 +198,19 @@ def _closed(element: Term) -> Term:
     children = [child for child in element.children if child.children or child.tag == TEXT]
     if children and element.label in LAYOUT_TAGS:
         element.label += f">{children[0].tag}"
+    if element.tag == "article" and any(t.tag == "h1" for c in children for t in c.walk()):
+        element.label += "+h1"
+    elif element.tag in ("div", "section") and children and _heads_furniture(children[0]):
+        element.label, element.is_furniture = element.label.rstrip("!") + "!", True
     element.children = _fold_squares(_fold_runs(children)) if len(children) > 1 else children
     return element
 
 
+def _heads_furniture(first: Term) -> bool:
+    blocks = first.children[0].blocks if first.tag in HEADINGS and first.tag != "h1" else ()
+    return any(FURNITURE_HEADING.fullmatch(content) for _, content in blocks)
+
+
 def _fold_runs(terms: list[Term]) -> list[Term]:
     folded = []
     for run in _runs(terms):

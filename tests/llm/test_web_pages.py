@@ -38,6 +38,25 @@ LAYOUTS = {
     + "<div><p>{noise}</div>" * 40,
     "framing form": """<form id="page"><div class="x1">{menu}</div><div class="y"><h1>{title}</h1>
         {body}</div><div class="z">{noise}</div></form>""",
+    "frame named for its sidebar": """<div class="header"><h1>Site</h1><p>{noise}</div>
+        <div class="layout-sidebar"><div><h1>{title}</h1>{body}</div>
+        <div class="sidebar">{noise}</div></div>""",
+    "open for comments": """<article class="post comments-open"><h2>{title}</h2>{body}</article>
+        <div class="commentlist"><article><p>{noise}<p>{noise}</article></div>""",
+    "header of a post": """<header><h1>Site</h1>{menu}</header><div class="post">
+        <div class="post-header"><h1>{title}</h1>{noise}</div><div>{body}</div></div>""",
+    "header beside the prose": "<div><header><h1>{title}</h1></header>{body}</div>",
+    "titled teaser": """<div><h1>{title}</h1>{body}</div>
+        <aside><article><h1>{noise}</h1><p>{noise}</article></aside>""",
+    "replies beside the article": "<main><article><h1>{title}</h1>{body}</article>"
+    + "<article><p>{noise}</article>" * 2,
+    "only replies are articles": '<div><h1>{title}</h1>{body}</div><div class="talk">'
+    + "<article><p>{noise}</article>" * 2,
+    "furniture within": """<article><h1>{title}</h1>{body}<amp-ad>{noise}</amp-ad>
+        <div aria-label="Advertisement">{noise}</div><div aria-hidden="true">{noise}</div>
+        <div class="adslot">{noise}</div><section><h3>3 Comments</h3><p>{noise}</section>""",
+    "unclosed advert": '<span class="ad">{noise}<article><h1>{title}</h1>{body}</article>',
+    "unclosed anchor": '<a name="top"><div><h1>{title}</h1>{body}</div>',
 }
 MARKUP = [*"<>&'\"= x", "<p>", "</p>", "<div>", "</div>", "<li>", "<td>", "<h1>", "<a>", "<nav>"]
 MARKUP += ["<article>", "<!--", "<script>", "<dt>a<dd>b", "<b hidden>", "</b>", "text"]
@@ -111,6 +130,19 @@ def test_fixed_text_is_known_only_from_different_pages():
         assert main_text(page_of(source), wrapper) == article + "\n\nTell your friends about us"
 
 
+def test_copies_of_an_article_under_different_adverts_keep_their_text():
+    sources = [f'<div class="ad">{n}</div><article><h1>Title</h1><p>Body' for n in range(4)]
+    assert main_text(page_of(sources[0]), wrapper_of(sources)) == "Title\n\nBody"
+
+
+def test_fixed_captions_stay_only_where_they_lead_on_to_text():
+    layout = """<article><h1>Soup {0}</h1><section id="side-dishes"><h2>Side dishes</h2><p>Rice {0}
+        </section><table><tr><th>Minutes<tr><td>{0}</table><h3>Tell others</h3><a href="/">Post"""
+    sources = [layout.format(n) for n in range(4)]
+    blocks = main_text(page_of(sources[0]), wrapper_of(sources)).split("\n\n")
+    assert blocks == ["Soup 0", "Side dishes", "Rice 0", "Minutes", "0"]
+
+
 def test_thousands_of_unlike_sections_are_all_kept():
     names = ["".join(letters) for letters in product("klmnopqr", repeat=4)]
     source = "".join(f'<section><p class="{name}">{name}</section>' for name in names)
@@ -157,7 +189,8 @@ def test_a_hot_host_with_several_layouts_and_odd_rows(spark, monkeypatch):
 
     first, second = (sorted(rows(extraction.infer_wrappers(pages.repartition(n)))) for n in (1, 5))
     assert first == second
-    assert [row[:2] for row in first] == [("b.example", 1), ("c.example", 1), ("hot.example", 74)]
+    counts = {"b.example": 1, "c.example": 1, "hot.example": 12 * len(LAYOUTS) + 2}
+    assert [row[:2] for row in first] == list(counts.items())
 
 
 def test_an_empty_table_has_no_texts(spark):
