@@ -1,10 +1,11 @@
 """Joins for corpora, in which one key may hold a third of all rows and texts are costly to move."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from logscope.operators.joins import join_null_safe, sized_for_join
-from logscope.operators.reuse import materialize
+from logscope.operators.joins import sized_for_join
+from logscope.operators.reuse import materialize, materialized
 
 # What one id takes in a broadcast hash table.
 ID_BYTES = 64
@@ -24,13 +25,18 @@ def attach_by_hot_key(rows: DataFrame, table: DataFrame, key: str, uses: str) ->
     return rows.join(F.broadcast(hot), key).unionByName(shuffled)
 
 
-def filter_by_ids(docs: DataFrame, ids: DataFrame, id_count: int, how: str) -> DataFrame:
-    """A semi or anti join on doc_id. If the counted ids are few, the texts are not shuffled.
+def filter_by_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on doc_id, against a stored bitmap with a row for every 64 ids in use.
 
-    Otherwise they are dealt evenly by id and streamed past a hash table, but never sorted.
+    If the bitmap's measured size allows, it is broadcast and no text is shuffled: that holds for
+    any subset of 64 million consecutive ids, and for a million scattered ones. Otherwise the texts
+    are dealt evenly by id and streamed past a hash table, but never sorted.
     """
-    listed = sized_for_join(ids.select("doc_id"), id_count * ID_BYTES, otherwise="shuffle_hash")
-    return join_null_safe(docs, listed, ["doc_id"], how)
+    word, bit = _word_and_bit(docs)
+    bitmap = materialize(ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    bitmap = sized_for_join(bitmap, bitmap.count() * ID_BYTES, otherwise="shuffle_hash")
+    is_listed = word.eqNullSafe(bitmap["word"]) & (bitmap["bits"].bitwiseAND(bit) != 0)
+    return docs.join(bitmap, is_listed, how)
 
 
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -40,10 +46,16 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """
     figures = F.bool_or("kept").alias("kept"), F.count("*").alias("n")
     per_id = verdicts.groupBy("doc_id").agg(*figures)
-    affected = materialize(per_id.where(~F.col("kept") | (F.col("n") > 1)))
-    affected_ids, repeated_ids = affected.agg(F.count("*"), F.count_if("kept")).first()
-    untouched = filter_by_ids(docs, affected, affected_ids, "left_anti")
-    if not repeated_ids:
-        return untouched
-    repeated = filter_by_ids(docs, affected.where("kept"), repeated_ids, "left_semi")
+    with materialized(per_id.where(~F.col("kept") | (F.col("n") > 1))) as affected:
+        untouched = filter_by_ids(docs, affected, "left_anti")
+        if not affected.where("kept").count():
+            return untouched
+        repeated = filter_by_ids(docs, affected.where("kept"), "left_semi")
     return untouched.union(repeated.dropDuplicates(["doc_id", "text"]))
+
+
+def _word_and_bit(docs: DataFrame) -> tuple[Column, Column]:
+    """A doc_id's place in a bitmap. A null id, or one that is no integer, has a word to itself."""
+    if not isinstance(docs.schema["doc_id"].dataType, IntegralType):
+        return F.col("doc_id"), F.lit(1)
+    return F.shiftright("doc_id", 6), F.expr("shiftleft(1L, int(coalesce(doc_id, 0) & 63))")

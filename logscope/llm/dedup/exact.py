@@ -55,9 +55,8 @@ def find_exact_copies(
 
     counted = _repeated_fingerprints(prints, fingerprint_bits, fingerprints_per_shard)
     with materialized(counted) as repeated:
-        suspect_count = repeated.agg(F.sum("count")).first()[0] or 0
         suspects = attach_by_hot_key(prints, repeated, "fingerprint", "count").where("count > 1")
-        groups = materialize(_verify(filter_by_ids(docs, suspects, suspect_count, "left_semi")))
+        groups = materialize(_verify(filter_by_ids(docs, suspects, "left_semi")))
 
     keep_id = F.coalesce("keep_id", "doc_id")
     return attach_by_hot_key(digests, groups, "text_sha256", "group_size").select(
