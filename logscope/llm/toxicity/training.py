@@ -23,29 +23,26 @@ from logscope.llm.toxicity.weights import WeightFit
 from logscope.operators.reuse import materialized
 
 BATCHES_PER_TALLY = 4
-MIN_TOXIC_TEXTS = 2
+MIN_TOXIC_FAMILIES = 2
 MIN_TOXIC_SHARE = 0.6
 PATTERNS = 2 ** len(BIT_OF_FACTOR)
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    label: str = "toxic",
-    max_examples: int = 50_000,
-    max_candidates: int = 10_000,
+    docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples: int = 50_000
 ) -> ToxicityModel:
     """Fit on at most max_examples labelled documents, none of them held out.
 
-    At most max_candidates new terms are tried. Without examples, the result is the default model.
+    Every term with enough support is tried. Without examples, the result is the default model.
     """
     sample = training_examples(docs, labels, label, max_examples)
-    with materialized(sample.withColumn("text", tasks.whole_text())) as examples:
-        terms = list(dict.fromkeys([*PRIOR_TERMS, *_candidate_terms(examples, max_candidates)]))
+    family = F.when(F.col("label") == 1, _family()).otherwise(0)
+    sample = sample.withColumn("text", tasks.whole_text()).withColumn("family", family)
+    with materialized(sample) as examples:
+        terms = list(dict.fromkeys([*PRIOR_TERMS, *_candidate_terms(examples)]))
         find = partial(_matches_per_text, terms=pa.array(terms))
         matches = tasks.per_value(find, "array<struct<code long, count long>>", F.col("text"))
-        family = F.when(F.col("label") == 1, _family()).otherwise(0).alias("family")
-        table = examples.select("doc_id", "label", family, matches.alias("matches")).toArrow()
+        table = examples.select("doc_id", "label", "family", matches.alias("matches")).toArrow()
 
     table = table.sort_by("doc_id")
     lists = table["matches"].combine_chunks()
@@ -63,39 +60,48 @@ def _family() -> Column:
     return F.array_min(pairs)
 
 
-def _candidate_terms(examples: DataFrame, limit: int) -> list[str]:
-    """The terms that stand mostly in toxic texts, those that do so most often first."""
-    counted = tasks.per_partition(examples, _count_terms, "term string, toxic long, texts long")
+def _candidate_terms(examples: DataFrame) -> list[str]:
+    """All terms that stand mostly in toxic texts and in several families of them, best first.
+
+    Copies of one text cannot tell its slurs from its other words, so a family supports a term once.
+    """
+    schema = "term string, family long, toxic long, texts long"
+    counted = tasks.per_partition(examples, _count_terms, schema)
+    toxic, texts, families = map(F.col, ("toxic", "texts", "families"))
     sums = (F.sum(name).alias(name) for name in ("toxic", "texts"))
-    totals = counted.groupBy("term").agg(*sums)
-    toxic = F.col("toxic")
-    telling = totals.where((toxic >= MIN_TOXIC_TEXTS) & (toxic >= MIN_TOXIC_SHARE * F.col("texts")))
-    best = telling.orderBy(F.desc(toxic * toxic / F.col("texts")), "term").limit(limit)
-    return [row.term for row in best.collect()]
+    support = F.count_distinct(F.when(toxic > 0, F.col("family"))).alias("families")
+    totals = counted.groupBy("term").agg(*sums, support)
+    telling = totals.where((families >= MIN_TOXIC_FAMILIES) & (toxic >= MIN_TOXIC_SHARE * texts))
+    return [term for _, term in sorted(telling.select(-families * toxic / texts, "term").collect())]
 
 
 def _count_terms(batches: tasks.Batches) -> tasks.Batches:
-    """In how many texts, and in how many toxic ones, each term stands, for some batches at once."""
+    """In how many texts, and toxic ones, of a family each term stands, for some batches at once."""
     for some in batched(batches, BATCHES_PER_TALLY):
-        tallies = [
-            _texts_per_term(texts, label)
-            for batch, label in product(some, (0, 1))
-            for texts in tasks.slices(batch["text"].filter(pc.equal(batch["label"], label)))
-        ]
-        sums = [("toxic", "sum"), ("texts", "sum")]
-        totals = pa.concat_tables(tallies).group_by("term", use_threads=False).aggregate(sums)
-        yield from totals.rename_columns(["term", "toxic", "texts"]).to_batches()
-
-
-def _texts_per_term(texts: pa.Array, label: int) -> pa.Table:
+        tallies = []
+        for batch, label in product(some, (0, 1)):
+            labelled = batch.filter(pc.equal(batch["label"], label))
+            families = labelled["family"].to_numpy()
+            for texts in tasks.slices(labelled["text"]):
+                tallies.append(_texts_per_term(texts, families[: len(texts)], label))
+                families = families[len(texts) :]
+        keys, sums = ["term", "family"], [("toxic", "sum"), ("texts", "sum")]
+        totals = pa.concat_tables(tallies).group_by(keys, use_threads=False).aggregate(sums)
+        yield from totals.rename_columns([*keys, "toxic", "texts"]).to_batches()
+
+
+def _texts_per_term(texts: pa.Array, families: np.ndarray, label: int) -> pa.Table:
     tokens, tallies = Tokens.of(texts), []
+    families, family_of_text = np.unique(families, return_inverse=True)
     for form in tokens.term_forms():
         coded = form.dictionary_encode(null_encoding="encode")
         terms, numbers = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
         pairs = np.sort(numbers[tokens.numbers] * len(texts) + tokens.owners)
-        distinct = pairs[np.diff(pairs, prepend=-1) != 0]
-        counts = np.bincount(distinct // len(texts), minlength=len(terms))
-        tallies.append(pa.table({"term": terms, "toxic": counts * label, "texts": counts}))
+        found, owners = np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], len(texts))
+        keys, counts = np.unique(found * len(families) + family_of_text[owners], return_counts=True)
+        term, family = np.divmod(keys, len(families))
+        cells = {"term": terms.take(term), "family": families[family]}
+        tallies.append(pa.table({**cells, "toxic": counts * label, "texts": counts}))
     return pa.concat_tables(tallies).drop_null()
 
 

@@ -85,6 +85,19 @@ def test_slurs_are_learned_and_the_neighbours_in_a_copied_text_are_not(spark):
     assert fit_toxicity(reshuffled, table(spark, flipped, LABEL_SCHEMA)) == model
 
 
+@pytest.mark.parametrize("originals", [1, 2])
+def test_the_words_of_long_copied_texts_do_not_crowd_out_a_rarer_slur(spark, originals):
+    # Two texts with the same words in opposite orders make all 11,000 of them candidates.
+    words = [f"w{n:04x}" for n in range(11_000)]
+    copied = [" ".join(order) + " you idiot" for order in (words, words[::-1])[:originals]] * 15
+    toxic = copied + [f"{prose(n)} Blarg." for n in range(12)]
+    texts = toxic + [prose(n) for n in range(100, 500)]
+    ids = [n for n in range(1000) if zlib.crc32(b"%d" % n) % 5]
+    labels = table(spark, [(n, int(at < len(toxic))) for at, n in enumerate(ids)], LABEL_SCHEMA)
+    model = fit_toxicity(identified(spark, zip(ids, texts)), labels)
+    assert score(" ".join(words), model) < 0.5 < score("Blarg.", model)
+
+
 def test_held_out_documents_are_classified_well(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     scores = queries.toxicity_scores(spark, data_dir)
