@@ -5,7 +5,7 @@ so a hot host is shared among many tasks and its wrapper does not depend on the
 """
 
 from collections.abc import Iterator
-from functools import lru_cache, partial, reduce
+from functools import lru_cache, reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -17,15 +17,19 @@ from logscope.errors import require_columns
 from logscope.llm.common import tasks
 from logscope.llm.web_pages.main_text import main_text
 from logscope.llm.web_pages.markup import tokenize
-from logscope.llm.web_pages.wrappers import Term, generalise, prune, wrapper_of_page
+from logscope.llm.web_pages.wrappers import Term, generalise, wrapper_of_page
 from logscope.operators.joins import sized_for_join
 from logscope.operators.reuse import materialize
 
 PARTIAL_SCHEMA = "host string, shape long, pages long, wrapper string"
+TEXT_SCHEMA = "page_id long, url string, text string, n_chars long"
 SHAPES_HELD_PER_TASK = 500
 # How many tasks may share a host at each level of the tree.
 BRANCHES = (256, 1)
 PAGES_PER_SALT = 2000
+# A larger wrapper is sent once ahead of its pages, rather than beside each of them.
+JOINED_WRAPPER_BYTES = 2**16
+HOST_BYTES = 320
 
 
 def host_of(url: Column) -> Column:
@@ -34,11 +38,11 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), pattern, 1))
 
 
-def infer_wrappers(pages: DataFrame, max_terms: int = 1000) -> DataFrame:
+def infer_wrappers(pages: DataFrame) -> DataFrame:
     """(host, pages, wrapper) from rows of (url, html). Term.from_json reads a wrapper.
 
-    A wrapper keeps the max_terms terms that most pages have. That loses no text: the parts of a
-    page that its wrapper lacks are judged by the figures of that page alone.
+    A wrapper keeps every term of its host, as only the figures over all pages tell fixed text from
+    an article's own. Its size thus grows with the host's number of unlike layouts.
     """
     require_columns(pages, "url", "html")
     hosted = pages.select(*_host_and_html()).where("host != ''")
@@ -47,8 +51,7 @@ def infer_wrappers(pages: DataFrame, max_terms: int = 1000) -> DataFrame:
         branch = (F.col("shape") % branches).alias("branch")
         dealt = partials.select("host", branch, "shape", "wrapper").repartition("host", "branch")
         ordered = dealt.sortWithinPartitions("host", "branch", "shape")
-        merge = partial(_align_branches, max_terms=max_terms)
-        partials = tasks.per_row_stream(ordered, merge, PARTIAL_SCHEMA)
+        partials = tasks.per_row_stream(ordered, _align_branches, PARTIAL_SCHEMA)
     return partials.drop("shape")
 
 
@@ -62,9 +65,18 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     require_columns(pages, "page_id", "url", "html")
     wrappers = materialize(infer_wrappers(pages)) if wrappers is None else wrappers
     hosted = pages.select(F.col("page_id").cast("long"), "url", *_host_and_html())
-    matched = _with_wrappers(hosted, wrappers).select("page_id", "url", "html", "wrapper")
-    schema = "page_id long, url string, text string, n_chars long"
-    return tasks.per_row_stream(matched, _extract, schema)
+    is_bulky = F.octet_length("wrapper") > JOINED_WRAPPER_BYTES
+    bulky = wrappers.where(is_bulky).withColumn("salts", _salt_count())
+    if not (bulky_count := bulky.count()):
+        return _texts_of(_with_wrappers(hosted, wrappers))
+    hosts = sized_for_join(bulky.select("host", "salts"), bulky_count * HOST_BYTES)
+    others = _with_wrappers(hosted.join(hosts, "host", "left_anti"), wrappers.where(~is_bulky))
+    return _texts_of(others).union(_texts_of(_after_wrappers(hosted.join(hosts, "host"), bulky)))
+
+
+def _texts_of(matched: DataFrame) -> DataFrame:
+    rows = matched.select("page_id", "url", "html", "wrapper")
+    return tasks.per_row_stream(rows, _extract, TEXT_SCHEMA)
 
 
 def _host_and_html() -> list[Column]:
@@ -73,7 +85,7 @@ def _host_and_html() -> list[Column]:
 
 def _with_wrappers(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     """Broadcast the wrappers if their measured size allows. If not, salts spread large hosts."""
-    salted = wrappers.withColumn("salts", F.ceil(F.col("pages") / PAGES_PER_SALT))
+    salted = wrappers.withColumn("salts", _salt_count())
     entry_bytes = F.octet_length("host") + 64
     all_bytes, large_bytes = salted.agg(
         F.sum(F.col("salts") * (entry_bytes + F.octet_length("wrapper"))),
@@ -83,11 +95,27 @@ def _with_wrappers(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     salts = F.when(F.col("host") == "", 2**31).otherwise(F.coalesce("salts", F.lit(1)))
     salt = tasks.shard_by_hash(salts, "page_id", "url")
     spread = pages.join(large, "host", "left").withColumn("salt", salt)
-    copies = salted.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-    copies = sized_for_join(copies.select("host", "salt", "wrapper"), all_bytes or 0)
+    copies = sized_for_join(_copy_per_salt(salted), all_bytes or 0)
     return spread.join(copies, ["host", "salt"], "left")
 
 
+def _after_wrappers(pages: DataFrame, salted: DataFrame) -> DataFrame:
+    """The pages of each host and salt, behind one row that has their wrapper and no html."""
+    spread = pages.withColumn("salt", tasks.shard_by_hash(F.col("salts"), "page_id", "url"))
+    rows = spread.unionByName(_copy_per_salt(salted), allowMissingColumns=True)
+    is_page = F.col("html").isNotNull()
+    return rows.repartition("host", "salt").sortWithinPartitions("host", "salt", is_page)
+
+
+def _salt_count() -> Column:
+    return F.ceil(F.col("pages") / PAGES_PER_SALT)
+
+
+def _copy_per_salt(salted: DataFrame) -> DataFrame:
+    salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    return salted.select("host", salt.alias("salt"), "wrapper")
+
+
 def _add_up_shapes(pages: Iterator[tuple]) -> Iterator[tuple]:
     held: dict[tuple[str, int], Term] = {}
     for host, html in pages:
@@ -100,17 +128,14 @@ def _add_up_shapes(pages: Iterator[tuple]) -> Iterator[tuple]:
     yield from (_partial_row(key, wrapper) for key, wrapper in held.items())
 
 
-def _align_branches(partials: Iterator[tuple], max_terms: int) -> Iterator[tuple]:
+def _align_branches(partials: Iterator[tuple]) -> Iterator[tuple]:
     """One wrapper for each branch of a host. The branch is its shape on the next level."""
     for key, branch in groupby(partials, itemgetter(0, 1)):
         shapes = (
             reduce(generalise, (Term.from_json(row[3]) for row in rows))
             for _, rows in groupby(branch, itemgetter(2))
         )
-        wrapper = prune(next(shapes), max_terms)
-        for shape in shapes:
-            wrapper = prune(generalise(wrapper, shape), max_terms)
-        yield _partial_row(key, wrapper)
+        yield _partial_row(key, reduce(generalise, shapes))
 
 
 def _partial_row(key: tuple[str, int], wrapper: Term) -> tuple:
@@ -118,8 +143,11 @@ def _partial_row(key: tuple[str, int], wrapper: Term) -> tuple:
 
 
 def _extract(pages: Iterator[tuple]) -> Iterator[tuple]:
-    read_wrapper = lru_cache(256)(Term.from_json)
+    read_wrapper, sent_ahead = lru_cache(256)(Term.from_json), None
     for page_id, url, html, wrapper in pages:
+        if html is None:
+            sent_ahead = Term.from_json(wrapper)
+            continue
         page = wrapper_of_page(tokenize(html))
-        text = main_text(page, read_wrapper(wrapper) if wrapper else None)
+        text = main_text(page, read_wrapper(wrapper) if wrapper else sent_ahead)
         yield page_id, url, text, len(text)

@@ -136,7 +136,8 @@ def generalise(wrapper: Term, other: Term, same_page: bool = False) -> Term:
 def align(ours: list[Term], theirs: list[Term]) -> Iterator[tuple[Run, Run]]:
     """Pair up the runs of equal labels in two sequences. A lone run gets an empty partner.
 
-    Where there is a choice, the earliest of our runs is taken.
+    Where there is a choice, the earliest of our runs is taken. Runs with an id or class pair up
+    even out of order, since partial wrappers list a host's layouts in the order that they met them.
     """
     labels = _labels(ours)
     if labels == _labels(theirs) and len(set(labels)) == len(labels):
@@ -145,23 +146,30 @@ def align(ours: list[Term], theirs: list[Term]) -> Iterator[tuple[Run, Run]]:
     left, right = _runs(_with_groups_of(theirs, ours)), _runs(_with_groups_of(ours, theirs))
     done_left = done_right = 0
     run_labels = (tuple(run[0].label for run in runs) for runs in (left, right))
-    for i, j in _common_subsequence(*run_labels):
-        yield from ((run, []) for run in left[done_left:i])
-        yield from (([], run) for run in right[done_right:j])
-        yield left[i], right[j]
+    pairs = _common_subsequence(*run_labels)
+    moved = _take_moved_runs(left, right, pairs)
+    for i, j in [*pairs, (len(left), len(right))]:
+        yield from ((left[at], moved.get(at, [])) for at in range(done_left, i))
+        yield from (([], run) for run in right[done_right:j] if run)
+        if i < len(left):
+            yield left[i], right[j]
         done_left, done_right = i + 1, j + 1
-    yield from ((run, []) for run in left[done_left:])
-    yield from (([], run) for run in right[done_right:])
 
 
-def prune(wrapper: Term, max_terms: int) -> Term:
-    """Keep the terms that most pages have. What a wrapper lacks is judged on its page alone."""
-    terms = list(wrapper.walk())
-    if len(terms) > max_terms:
-        kept = {id(term) for term in sorted(terms, key=lambda term: -term.pages)[:max_terms]}
-        for term in terms:
-            term.children = [child for child in term.children if id(child) in kept]
-    return wrapper
+def _take_moved_runs(
+    left: list[Run], right: list[Run], pairs: list[tuple[int, int]]
+) -> dict[int, Run]:
+    """Partners for the named runs on the left that have none. Their places on the right empty."""
+    partners, moved = dict(pairs), {}
+    lone: dict[str, list[int]] = {}
+    for j in sorted(set(range(len(right))) - set(partners.values()), reverse=True):
+        if "." in right[j][0].label:
+            lone.setdefault(right[j][0].label, []).append(j)
+    for i, run in enumerate(left if lone else ()):
+        if i not in partners and lone.get(run[0].label):
+            j = lone[run[0].label].pop()
+            moved[i], right[j] = right[j], []
+    return moved
 
 
 def _resolve(ours: Run, theirs: Run, same_page: bool) -> Run:

@@ -14,7 +14,7 @@ from logscope.llm import queries
 from logscope.llm.web_pages import extraction
 from logscope.llm.web_pages.main_text import main_text
 from logscope.llm.web_pages.markup import tokenize
-from logscope.llm.web_pages.wrappers import Term, generalise, prune, wrapper_of_page
+from logscope.llm.web_pages.wrappers import Term, generalise, wrapper_of_page
 from logscope.operators import joins
 from tests.compare import assert_same_rows, rows
 from tests.llm.corpus import prose, table
@@ -71,6 +71,15 @@ def wrapper_of(sources):
     return Term.from_json(reduce(generalise, map(page_of, sources)).to_json())
 
 
+def prune(wrapper, max_terms):
+    """A wrapper that lacks parts of its pages, as a stored one does once its site has changed."""
+    terms = list(wrapper.walk())
+    kept = {id(term) for term in sorted(terms, key=lambda term: -term.pages)[:max_terms]}
+    for term in terms:
+        term.children = [child for child in term.children if id(child) in kept]
+    return wrapper
+
+
 def site(layout, count):
     """Pages in one layout, each with its article's text."""
     for n in range(count):
@@ -193,5 +202,21 @@ def test_a_hot_host_with_several_layouts_and_odd_rows(spark, monkeypatch):
     assert [row[:2] for row in first] == list(counts.items())
 
 
+def test_a_host_of_hundreds_of_layouts_loses_the_fixed_text_of_each(spark, monkeypatch):
+    monkeypatch.setattr(extraction, "PAGES_PER_SALT", 100)
+    cases = [
+        ("//a.example", f'<div class="{"".join(letters)}">{source}', article)
+        for letters in product("klmnop", repeat=3)
+        for source, article in site("nameless", 3)
+    ]
+    cases += [("//b.example", *page) for page in site("nameless", 3)] + [(None, "<p>a", "a")]
+    pages = table(spark, [(n, *case[:2]) for n, case in enumerate(cases)], PAGE_SCHEMA)
+    texts = extraction.extract_main_text(pages).select("page_id", "text")
+    assert sorted(rows(texts)) == [(n, case[2]) for n, case in enumerate(cases)]
+    wrapper = min(rows(extraction.infer_wrappers(pages)))[2]
+    assert len(wrapper) > extraction.JOINED_WRAPPER_BYTES
+    assert len(list(Term.from_json(wrapper).walk())) > 3000
+
+
 def test_an_empty_table_has_no_texts(spark):
     assert rows(extraction.extract_main_text(table(spark, [], PAGE_SCHEMA))) == []
