@@ -5,7 +5,8 @@ where the host's pages have most of their own text. Markup that calls itself fur
 """
 
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from dataclasses import dataclass
+from typing import NamedTuple, Self
 
 from logscope.llm.web_pages.markup import HEADINGS
 from logscope.llm.web_pages.wrappers import GROUP, PAGE, TEXT, Term, align
@@ -19,11 +20,24 @@ MENU_LINK_SHARE = 0.8
 DOMINANT_SHARE = 0.6
 
 
-class _Region(NamedTuple):
-    """The terms that lie within the same pieces of furniture, and those pieces."""
+@dataclass(slots=True)
+class _Region:
+    """The terms that lie within the same pieces of furniture, beginning with the innermost piece.
+
+    `outer` is the region around that piece; `may_frame`, whether all the pieces could be frames.
+    """
 
     terms: list[Term]
-    furniture: tuple[Term, ...]
+    outer: Self | None
+    may_frame: bool
+
+
+class _Contents(NamedTuple):
+    """What a term holds at any depth: tags, repeated tags, and characters as in _text_of."""
+
+    tags: set[str]
+    repeated: set[str]
+    text: float
 
 
 def main_text(page: Term, wrapper: Term | None) -> str:
@@ -31,23 +45,24 @@ def main_text(page: Term, wrapper: Term | None) -> str:
     if wrapper:
         _adopt_figures(page, wrapper)
     _open_frames(page)
-    _strip_template(page, page.pages, in_article=False)
+    _strip_template(page)
     terms = (term for part in _article_parts(page) for term in part.walk())
     # A set, because a headline that is never closed holds the article as well.
     blocks = {block for term in terms for block in term.blocks}
     return "\n\n".join(content for _, content in sorted(blocks))
 
 
-def _adopt_figures(term: Term, known: Term) -> None:
+def _adopt_figures(page: Term, wrapper: Term) -> None:
     """Give a page's terms the figures that their counterparts have over the whole host."""
-    term.pages, term.chars, term.link_chars = known.pages, known.chars, known.link_chars
-    term.wording = term.wording if term.wording == known.wording else None
-    term.page, term.is_repeated = known.page, term.is_repeated or known.is_repeated
-    for theirs, ours in align(known.children, term.children):
-        counterparts = theirs * len(ours) if len(theirs) == 1 else theirs
-        if len(counterparts) == len(ours):
-            for child, counterpart in zip(ours, counterparts):
-                _adopt_figures(child, counterpart)
+    pairs = [(page, wrapper)]
+    for term, known in pairs:
+        term.pages, term.chars, term.link_chars = known.pages, known.chars, known.link_chars
+        term.wording = term.wording if term.wording == known.wording else None
+        term.page, term.is_repeated = known.page, term.is_repeated or known.is_repeated
+        for theirs, ours in align(known.children, term.children) if term.children else ():
+            counterparts = theirs * len(ours) if len(theirs) == 1 else theirs
+            if len(counterparts) == len(ours):
+                pairs.extend(zip(ours, counterparts))
 
 
 def _open_frames(page: Term) -> None:
@@ -57,59 +72,82 @@ def _open_frames(page: Term) -> None:
     if around_main:
         _unmark(*around_main)
         outside, *enclosed = _regions(page)
-    rivals = [region for region in enclosed if _could_be_article(region, outside)]
+    titled = _titled_terms(page)
+    rivals = [region for region in enclosed if _could_be_article(region, outside, titled)]
     is_titled_prose = {"h1", "p"} <= {term.tag for term in outside.terms}
-    if rivals and (is_titled_prose or _has_titled(outside, "article")):
+    if rivals and (is_titled_prose or _has_titled(outside, titled, "article")):
         rivals.insert(0, outside)
     _unmark(max(rivals, key=lambda region: _text_of(region.terms), default=outside))
 
 
-def _regions(element: Term, furniture: tuple[Term, ...] = ()) -> Iterator[_Region]:
-    terms, inner = [element], []
-    for term in terms:
-        for child in term.children:
-            (inner if child.is_furniture else terms).append(child)
-    yield _Region(terms, furniture)
-    for piece in inner:
-        yield from _regions(piece, (*furniture, piece))
+def _regions(page: Term) -> Iterator[_Region]:
+    pending = [_Region([page], None, True)]
+    while pending:
+        region, inner = pending.pop(), []
+        for term in region.terms:
+            for child in term.children:
+                (inner if child.is_furniture else region.terms).append(child)
+        yield region
+        for piece in reversed(inner):
+            may_frame = region.may_frame and piece.tag not in NEVER_FRAMES
+            pending.append(_Region([piece], region, may_frame))
 
 
 def _unmark(*regions: _Region) -> None:
     for region in regions:
-        for piece in region.furniture:
-            piece.is_furniture = False
+        while region.terms[0].is_furniture:
+            region.terms[0].is_furniture = False
+            region = region.outer
 
 
-def _could_be_article(region: _Region, outside: _Region) -> bool:
-    if any(piece.tag in NEVER_FRAMES for piece in region.furniture):
+def _could_be_article(region: _Region, outside: _Region, titled: set[int]) -> bool:
+    if not region.may_frame:
         return False
-    if _has_titled(region, "article", "form"):
+    if _has_titled(region, titled, "article", "form"):
         return True
     if not {"h1", "p"} <= {term.tag for term in region.terms} or _is_header(region.terms[0]):
         return False
     return _text_of(region.terms) >= DOMINANT_SHARE * _text_of(region.terms + outside.terms)
 
 
-def _has_titled(region: _Region, *tags: str) -> bool:
-    return any(term.tag in tags and _has_tag(term, "h1") for term in region.terms)
+def _titled_terms(page: Term) -> set[int]:
+    """The ids of the terms that are or hold an h1."""
+    titled = set()
+    for term in reversed(list(page.walk())):
+        if term.tag == "h1" or not titled.isdisjoint(map(id, term.children)):
+            titled.add(id(term))
+    return titled
+
+
+def _has_titled(region: _Region, titled: set[int], *tags: str) -> bool:
+    return any(term.tag in tags and id(term) in titled for term in region.terms)
 
 
-def _strip_template(element: Term, pages: int, in_article: bool) -> None:
-    """Remove furniture, fixed texts and menus. `pages` counts those with the container around.
+def _strip_template(page: Term) -> None:
+    """Remove furniture from the top down, and then fixed texts and menus from the bottom up."""
+    elements = [(page, page.pages, False)]
+    for element, pages, in_article in elements:
+        for child in element.children:
+            if child.is_furniture:
+                is_header = _is_header(child)
+                child.children = _headline_in(child, element, in_article) if is_header else []
+            if child.children:
+                around = child.pages if child.tag in CONTAINERS else pages
+                elements.append((child, around, in_article or child.tag in ("article", "main")))
+    for element, pages, in_article in reversed(elements):
+        _strip_children(element, pages, in_article)
+
+
+def _strip_children(element: Term, pages: int, in_article: bool) -> None:
+    """Remove an element's fixed texts and menus. `pages` counts those with the container around.
 
     A fixed subheading, such as the Ingredients of every recipe, stays if it leads on to more text.
     """
-    in_article = in_article or element.tag in ("article", "main")
-    pages = element.pages if element.tag in CONTAINERS else pages
     kept = []
     for child in element.children:
         if child.tag == TEXT:
             kept += [] if _is_template_text(child, element, pages, in_article) else [child]
-            continue
-        if child.is_furniture:
-            child.children = _headline_in(child, element, in_article) if _is_header(child) else []
-        _strip_template(child, pages, in_article)
-        if kept or in_article or not _is_fixed_subheading(child, pages):
+        elif kept or in_article or not _is_fixed_subheading(child, pages):
             kept += child.children if child.tag == GROUP or not child.children else [child]
     while kept and _is_fixed_subheading(kept[-1], pages):
         kept.pop()
@@ -153,55 +191,65 @@ def _is_fixed(text: Term, pages: int) -> bool:
 
 def _article_parts(element: Term) -> Iterator[Term]:
     """Descend while one container has the article, keeping any headline that is passed."""
-    inner = _container_of_article(element)
-    if inner is None:
-        yield element
-        return
-    if not _has_tag(inner, "h1"):
-        yield from (heading for heading in _headings(element) if heading.tag == "h1")
-    yield from _article_parts(inner)
+    contents = _contents_by_id(element)
+    while inner := _container_of_article(element, contents):
+        if "h1" in contents[id(element)].tags - contents[id(inner)].tags:
+            yield from (heading for heading in _headings(element) if heading.tag == "h1")
+        element = inner
+    yield element
 
 
-def _container_of_article(element: Term) -> Term | None:
+def _container_of_article(element: Term, contents: dict[int, _Contents]) -> Term | None:
+    def held(term: Term) -> _Contents:
+        return contents[id(term)]
+
     if element.tag == "article" or not element.children:
         return None
-    marked = [child for child in element.children if _has_tag(child, "article", "main")]
+    marked = [child for child in element.children if held(child).tags & {"article", "main"}]
     if not marked:
-        with_prose = [child for child in element.children if _has_repeated(child, "p")]
-    elif all(_has_repeated(child, "article") and not _has_tag(child, "h1") for child in marked):
+        with_prose = [child for child in element.children if "p" in held(child).repeated]
+    elif all("article" in each.repeated and "h1" not in each.tags for each in map(held, marked)):
         # Untitled articles in a row are comments or teasers if a titled text stands beside them.
-        with_prose = [child for child in element.children if _has_tag(child, "p")]
+        with_prose = [child for child in element.children if "p" in held(child).tags]
     else:
         with_prose = marked
-    titled = [child for child in with_prose if _has_tag(child, "h1")]
+    titled = [child for child in with_prose if "h1" in held(child).tags]
     rivals = titled or marked or element.children
-    best = max(rivals, key=_own_text)
+    best = max(rivals, key=lambda child: held(child).text)
     has_twin = sum(child.label == best.label for child in rivals) > 1 and not titled
-    is_dominant = _own_text(best) >= DOMINANT_SHARE * sum(map(_own_text, rivals))
+    is_dominant = held(best).text >= DOMINANT_SHARE * sum(held(child).text for child in rivals)
     is_among_prose = {"h1", "p"} <= {child.tag for child in rivals}
     is_clear = is_dominant and not has_twin and not is_among_prose
     return best if is_clear and (marked or best.tag in CONTAINERS) else None
 
 
-def _own_text(element: Term) -> float:
-    """How many characters outside links the element's slots hold on an average page."""
-    return _text_of(element.walk())
+def _contents_by_id(element: Term) -> dict[int, _Contents]:
+    """The contents of every term in one pass, so that descending a deep page takes linear time."""
+    contents = {}
+    for term in reversed(list(element.walk())):
+        tags, text = {term.tag}, _text_of([term])
+        repeated = {term.tag} if term.is_repeated else set()
+        for child in term.children:
+            below = contents[id(child)]
+            tags |= below.tags
+            repeated |= below.repeated
+            text += below.text
+        contents[id(term)] = _Contents(tags, repeated, text)
+    return contents
 
 
 def _text_of(terms: Iterable[Term]) -> float:
+    """How many characters outside links these terms hold on an average page."""
     return sum((term.chars - term.link_chars) / term.pages for term in terms)
 
 
 def _headings(element: Term) -> list[Term]:
     """The outermost headings in an element."""
-    if element.tag in HEADINGS:
-        return [element]
-    return [heading for child in element.children for heading in _headings(child)]
-
-
-def _has_repeated(element: Term, tag: str) -> bool:
-    return any(term.tag == tag and term.is_repeated for term in element.walk())
-
-
-def _has_tag(element: Term, *tags: str) -> bool:
-    return any(term.tag in tags for term in element.walk())
+    headings, pending = [], [element]
+    while pending:
+        term = pending.pop()
+        if term.tag in HEADINGS:
+            headings.append(term)
+        else:
+            pending += reversed(term.children)
+    return headings

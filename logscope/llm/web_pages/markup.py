@@ -42,7 +42,6 @@ FURNITURE_WORDS = frozenset(
 )
 # A section's id is often made from its heading, where these words are as likely to name a subject.
 EVERYDAY_WORDS = frozenset("alert cookie cookies header menu search share side skip social".split())
-MAX_DEPTH = 48
 MAX_NAME_LENGTH = 64
 REMEMBERED_TAG_LENGTH = 500
 
@@ -97,14 +96,12 @@ def tokenize(html: str) -> list[Token]:
 
 
 class _Stream:
-    """Supplies the end tags that a page leaves out, and ignores those that close nothing.
-
-    Blocks nested deeper than MAX_DEPTH still divide texts, but get no tokens of their own.
-    """
+    """Supplies the end tags that a page leaves out, and ignores those that close nothing."""
 
     def __init__(self):
         self._tokens: list[Token] = []
         self._open: list[tuple[str, bool, bool]] = []
+        self._open_blocks: list[str] = []
         self._open_count = Counter(a=0, p=0)
         self._pieces: list[str] = []
         self._link_chars = self._depth = self._muting = 0
@@ -144,28 +141,28 @@ class _Stream:
 
     def _start_block(self, tag: str, element: Start) -> None:
         self.end("p")
-        while (parent := self._innermost_block(tag)) in ENDS_OPEN.get(tag, ()):
-            self.end(parent)
+        while self._open_blocks and self._open_blocks[-1] in ENDS_OPEN.get(tag, ()):
+            self.end(self._open_blocks[-1])
         # Inline furniture that was left open does not take the article with it.
         while tag in ("article", "main") and self._muting and self._open[-1][0] not in BLOCK_TAGS:
             self._pop()
-        is_shown = self._depth < MAX_DEPTH and not element.is_hidden and not self._muting
+        is_shown = not element.is_hidden and not self._muting
         if is_shown:
             self._tokens.append(element)
         self._push(tag, is_shown, not is_shown and _is_aside(element))
 
-    def _innermost_block(self, new_tag: str) -> str | None:
-        nearby = self._open[: -MAX_DEPTH : -1] if new_tag in ENDS_OPEN else ()
-        return next((tag for tag, *_ in nearby if tag in BLOCK_TAGS), None)
-
     def _push(self, tag: str, is_shown: bool, mutes: bool) -> None:
         self._open.append((tag, is_shown, mutes))
+        if tag in BLOCK_TAGS:
+            self._open_blocks.append(tag)
         self._open_count[tag] += 1
         self._depth += is_shown
         self._muting += mutes
 
     def _pop(self) -> str:
         tag, is_shown, mutes = self._open.pop()
+        if tag in BLOCK_TAGS:
+            self._open_blocks.pop()
         self._open_count[tag] -= 1
         self._depth -= is_shown
         self._muting -= mutes

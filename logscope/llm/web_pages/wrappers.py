@@ -4,7 +4,7 @@ A wrapper starts as one page and is generalised by aligning it with others (Cres
 "RoadRunner: Towards Automatic Data Extraction from Large Web Sites", 2001). Where texts differ, a
 slot arises; where one side repeats something more often, a repeated group; where only one side has
 something, an optional one. Two wrappers align in the same way, so any number of tasks can share the
-pages of one host.
+pages of one host. Pages nest to any depth, so no walk over their terms is recursive.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import groupby
+from itertools import groupby, islice
 from operator import attrgetter
 from zlib import crc32
 
@@ -55,13 +55,16 @@ class Term:
 
     def __str__(self) -> str:
         """The expression, with TEXT for a fixed text and SLOT for one that varies."""
-        inner = " ".join(map(str, self.children))
-        if self.tag == TEXT:
-            inner = "SLOT" if self.wording is None else "TEXT"
-        elif self.tag not in (GROUP, PAGE):
-            inner = f"<{self.tag}>{inner}</{self.tag}>"
-        suffix = ("", "?", "+", "*")[self.is_optional + 2 * self.is_repeated]
-        return f"({inner}){suffix}" if suffix else inner
+        written: dict[int, str] = {}
+        for term in reversed(list(self.walk())):
+            inner = " ".join(written.pop(id(child)) for child in term.children)
+            if term.tag == TEXT:
+                inner = "SLOT" if term.wording is None else "TEXT"
+            elif term.tag not in (GROUP, PAGE):
+                inner = f"<{term.tag}>{inner}</{term.tag}>"
+            suffix = ("", "?", "+", "*")[term.is_optional + 2 * term.is_repeated]
+            written[id(term)] = f"({inner}){suffix}" if suffix else inner
+        return written[id(self)]
 
     def walk(self) -> Iterator[Term]:
         """This term and all below it, level by level."""
@@ -76,60 +79,60 @@ class Term:
 
     def to_json(self) -> str:
         """The wrapper as it travels between tasks, which is without any page's text."""
-        return json.dumps(self, default=_STORED_FIELDS, separators=(",", ":"))
+        rows = [(*_STORED_FIELDS(term), len(term.children)) for term in self.walk()]
+        return json.dumps(rows, separators=(",", ":"))
 
     @classmethod
     def from_json(cls, content: str) -> Term:
         """The inverse of to_json."""
+        rows = json.loads(content)
+        terms = [cls(*row[:-1]) for row in rows]
+        below = iter(terms[1:])
+        for term, row in zip(terms, rows):
+            term.children = list(islice(below, row[-1]))
+        return terms[0]
 
-        def build(fields: list) -> Term:
-            return cls(*fields[:-1], [build(child) for child in fields[-1]])
 
-        return build(json.loads(content))
-
-
-_STORED_FIELDS = attrgetter(*Term.__slots__[:-1])
+_STORED_FIELDS = attrgetter(*Term.__slots__[:-2])
 Run = list[Term]
+# A term, the one that it takes in, and whether both are from the same page.
+Merge = tuple[Term, Term, bool]
 
 
 def wrapper_of_page(tokens: list[Token]) -> Term:
     """The expression of a single page. Its text terms hold the page's numbered blocks."""
     stack, texts, own_hash, furniture_hash = [Term(PAGE, PAGE)], [], 0, 0
+    # How many of the open elements are furniture, and how many of the outermost hold an h1.
+    open_furniture = titled = 0
     for token in tokens:
         if token is END:
             element = stack.pop()
-            stack[-1].children.append(_closed(element))
+            open_furniture -= element.is_furniture
+            stack[-1].children.append(_closed(element, is_titled=titled > len(stack)))
+            if titled > len(stack) or element.tag == "h1" and element.children:
+                titled = len(stack)
         elif isinstance(token, Start):
             label = token.name + "!" * token.is_furniture
             stack.append(Term(label, token.tag, token.is_furniture))
+            open_furniture += token.is_furniture
         else:
             texts.append(_text_term(token, len(texts)))
             stack[-1].children.append(texts[-1])
-            if any(element.is_furniture for element in stack):
+            if open_furniture:
                 furniture_hash = crc32(texts[-1].wording.to_bytes(4), furniture_hash)
             else:
                 own_hash = crc32(texts[-1].wording.to_bytes(4), own_hash)
     # Pages that differ only in their furniture count as one.
     for text in texts:
         text.page = own_hash or furniture_hash
-    return _closed(stack[0])
+    return _closed(stack[0], is_titled=titled > 0)
 
 
 def generalise(wrapper: Term, other: Term, same_page: bool = False) -> Term:
     """A wrapper that matches all that either of two with one label does. It uses both up."""
-    if not same_page:
-        wrapper.pages += other.pages
-    wrapper.is_optional |= other.is_optional
-    wrapper.is_repeated |= other.is_repeated
-    if wrapper.tag == TEXT:
-        wrapper.chars += other.chars
-        wrapper.link_chars += other.link_chars
-        wrapper.wording = wrapper.wording if wrapper.wording == other.wording else None
-        wrapper.page = wrapper.page if wrapper.page == other.page else None
-        wrapper.blocks += other.blocks if same_page else []
-        return wrapper
-    aligned = list(align(wrapper.children, other.children))
-    wrapper.children = [term for runs in aligned for term in _resolve(*runs, same_page)]
+    pending = [(wrapper, other, same_page)]
+    while pending:
+        pending += reversed(_merge(*pending.pop()))
     return wrapper
 
 
@@ -172,27 +175,50 @@ def _take_moved_runs(
     return moved
 
 
-def _resolve(ours: Run, theirs: Run, same_page: bool) -> Run:
-    if not ours or not theirs:
-        for term in ours or theirs:
-            term.is_optional = True
-        return ours or theirs
-    if len(ours) != len(theirs):
-        ours, theirs = [_repetition_of(ours)], [_repetition_of(theirs)]
-    return [generalise(our, their, same_page) for our, their in zip(ours, theirs)]
+def _merge(wrapper: Term, other: Term, same_page: bool) -> list[Merge]:
+    """Merge two terms themselves, and return in order the merges that are left below them."""
+    if not same_page:
+        wrapper.pages += other.pages
+    wrapper.is_optional |= other.is_optional
+    wrapper.is_repeated |= other.is_repeated
+    if wrapper.tag == TEXT:
+        wrapper.chars += other.chars
+        wrapper.link_chars += other.link_chars
+        wrapper.wording = wrapper.wording if wrapper.wording == other.wording else None
+        wrapper.page = wrapper.page if wrapper.page == other.page else None
+        wrapper.blocks += other.blocks if same_page else []
+        return []
+    children, merges = [], []
+    for ours, theirs in align(wrapper.children, other.children):
+        if not ours or not theirs:
+            for term in ours or theirs:
+                term.is_optional = True
+        elif len(ours) == len(theirs):
+            merges += [(our, their, same_page) for our, their in zip(ours, theirs)]
+        else:
+            merges += [*_repeat(ours), *_repeat(theirs), (ours[0], theirs[0], same_page)]
+            ours = ours[:1]
+        children += ours or theirs
+    wrapper.children = children
+    return merges
 
 
 def _repetition_of(run: Run) -> Term:
-    """The repeated term that stands for siblings of one label. It uses them up.
+    """The repeated term that stands for siblings of one label. It uses them up."""
+    for merge in _repeat(run):
+        generalise(*merge)
+    return run[0]
+
+
+def _repeat(run: Run) -> list[Merge]:
+    """Mark siblings of one label as repeated, and return the merges that fold them into the first.
 
     Going by halves keeps thousands of unlike siblings from each meeting the sum of all before.
     """
-    term, middle = run[0], len(run) // 2
-    if middle:
-        halves = _repetition_of(run[:middle]), _repetition_of(run[middle:])
-        term = generalise(*halves, same_page=True)
-    term.is_repeated = True
-    return term
+    run[0].is_repeated, middle = True, len(run) // 2
+    if not middle:
+        return []
+    return [*_repeat(run[:middle]), *_repeat(run[middle:]), (run[0], run[middle], True)]
 
 
 def _text_term(text: Text, number: int) -> Term:
@@ -201,12 +227,12 @@ def _text_term(text: Text, number: int) -> Term:
     return term
 
 
-def _closed(element: Term) -> Term:
+def _closed(element: Term, is_titled: bool) -> Term:
     """Drop children without text, fold repetitions, and name a layout element by how it begins."""
     children = [child for child in element.children if child.children or child.tag == TEXT]
     if children and element.label in LAYOUT_TAGS:
         element.label += f">{children[0].tag}"
-    if element.tag == "article" and any(t.tag == "h1" for c in children for t in c.walk()):
+    if element.tag == "article" and is_titled:
         element.label += "+h1"
     elif element.tag in ("div", "section") and children and _heads_furniture(children[0]):
         element.label, element.is_furniture = element.label.rstrip("!") + "!", True

@@ -133,6 +133,20 @@ def test_the_article_is_found_in_any_layout(layout):
     assert tuple(main_text(page_of(source), wrapper) for source in sources) == articles
 
 
+@pytest.mark.parametrize("depth", [60, 3000])
+@pytest.mark.parametrize("layout", ["semantic", "framing form", "frame named for its sidebar"])
+def test_a_framed_article_is_found_at_any_depth(layout, depth):
+    sources, articles = zip(*(("<div>" * depth + page, text) for page, text in site(layout, 4)))
+    wrapper = wrapper_of(sources)
+    assert tuple(main_text(page_of(source), wrapper) for source in sources) == articles
+
+
+@pytest.mark.parametrize("frame", ["<form>", '<div class="layout-sidebar">', "<main>", "<article>"])
+def test_thousands_of_nested_frames_keep_their_article(frame):
+    source = frame * 3000 + "<article><header><h1>Title</h1></header><p>Body<nav>Menu"
+    assert main_text(page_of(source), wrapper_of([source] * 2)) == "Title\n\nBody"
+
+
 def test_fixed_text_is_known_only_from_different_pages():
     source, article = next(site("nameless", 1))
     for wrapper in (None, wrapper_of([source] * 5)):
