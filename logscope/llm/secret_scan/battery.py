@@ -79,7 +79,18 @@ def randomness_p_value(token: Column, classes: Column) -> Column:
         return -BROWN_SCALE * sum(map(F.ln, one_sided + two_sided))
 
     half = let(battery_z_scores(token, classes), half_statistic)
-    return let(half, lambda x: F.exp(-x) * (1 + x + x * x / 2))
+    combined = let(half, lambda x: F.exp(-x) * (1 + x + x * x / 2))
+    return F.least(combined, _chance_of_one_class(token, classes))
+
+
+def _chance_of_one_class(token: Column, classes: Column) -> Column:
+    """If all symbols after the first are of one class, the exact chance of that; otherwise null.
+
+    Words and numbers are like this, and short ones would now and then pass the approximate tests.
+    """
+    size, rest = F.length(F.array_join(classes, "")), F.substr(token, F.lit(2))
+    chances = F.transform(classes, lambda members: (F.length(members) / size) ** F.length(rest))
+    return F.when(F.exists(classes, lambda members: F.btrim(rest, members) == ""), _total(chances))
 
 
 def _symbol_uniformity(codes: Column, size: Column) -> Column:

@@ -14,7 +14,7 @@ from logscope.errors import InputError, require_columns
 from logscope.functions.constants import records_constant
 from logscope.llm.secret_scan import discoveries
 from logscope.llm.secret_scan.battery import encoding_of, randomness_p_value
-from logscope.llm.secret_scan.spans import let, match_spans, replace_spans
+from logscope.llm.secret_scan.spans import let, match_spans, merge_spans, replace_spans
 
 
 class KnownForm(NamedTuple):
@@ -39,6 +39,8 @@ KNOWN_FORMS = (
 )
 RANDOM = "random"
 TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
+# No encoding has both kinds of separator, so a key in a run with both has one kind or neither.
+PART_CHARACTERS = ("[A-Za-z0-9+/]", "[A-Za-z0-9_-]", "[A-Za-z0-9]")
 PLACEHOLDER = "[REDACTED]"
 
 
@@ -54,7 +56,7 @@ class SecretScanner:
 
     @classmethod
     def calibrate(
-        cls, docs: DataFrame, false_discovery_rate: float = 0.05, min_token_length: int = 20
+        cls, docs: DataFrame, false_discovery_rate: float = 0.05, min_token_length: int = 16
     ) -> Self:
         """Set the thresholds from every token of every text."""
         require_columns(docs, "text")
@@ -66,8 +68,8 @@ class SecretScanner:
     def spans(self, text: Column) -> Column:
         """A text's secrets as (kind, start, end), by start and then in the order of KNOWN_FORMS.
 
-        Known forms are all reported, even where they overlap. A random token is left out if the
-        span before it covers it. A null text has no spans.
+        Known forms are all reported, even where they overlap. Random tokens that overlap make one
+        span, which is left out if the span before it covers it. A null text has no spans.
         """
         kinds = [*(form.kind for form in KNOWN_FORMS), RANDOM]
         found = [*(_known_spans(text, form) for form in KNOWN_FORMS), self._random_spans(text)]
@@ -83,7 +85,8 @@ class SecretScanner:
         limits = records_constant(self.accepted_levels.items(), "stratum string, level long")
         limit_of = F.map_from_entries(limits)
         tokens = _tested_tokens(text, self.min_token_length)
-        return F.filter(tokens, lambda token: token["level"] <= limit_of[token["stratum"]])
+        accepted = F.filter(tokens, lambda token: token["level"] <= limit_of[token["stratum"]])
+        return merge_spans(accepted)
 
 
 def find_secrets(docs: DataFrame, scanner: SecretScanner | None = None) -> DataFrame:
@@ -112,7 +115,14 @@ def _known_spans(text: Column, form: KnownForm) -> Column:
 
 
 def _tested_tokens(text: Column, min_length: int) -> Column:
-    """Every long run of key characters, as its start, end, stratum and level."""
+    """Every long run of key characters, as its start, end, stratum and level.
+
+    A run that fits no encoding, such as a path or a prefix with a key, is tested in parts.
+    """
+
+    def tokens_in(run: Column) -> Column:
+        fits_none = encoding_of(run["value"]).isNull()
+        return F.when(fits_none, _parts_of(run, min_length)).otherwise(F.array(run))
 
     def tested(span: Column) -> Column:
         token = span["value"]
@@ -126,8 +136,27 @@ def _tested_tokens(text: Column, min_length: int) -> Column:
             ),
         )
 
-    pattern = f"(?<!{TOKEN_CHARACTER}){TOKEN_CHARACTER}{{{min_length},}}"
-    return F.transform(match_spans(text, pattern), tested)
+    runs = _long_runs(text, TOKEN_CHARACTER, min_length)
+    return F.transform(F.flatten(F.transform(runs, tokens_in)), tested)
+
+
+def _long_runs(text: Column, character: str, min_length: int) -> Column:
+    return match_spans(text, f"(?<!{character}){character}{{{min_length},}}")
+
+
+def _parts_of(run: Column, min_length: int) -> Column:
+    """The long parts of a run when it is cut at either kind of separator, and at both."""
+
+    def placed(part: Column) -> Column:
+        borders = ((run["start"] + part[name]).alias(name) for name in ("start", "end"))
+        return F.struct(*borders, part["value"].alias("value"))
+
+    cuts = (_long_runs(run["value"], character, min_length) for character in PART_CHARACTERS)
+
+    def without_repeats(parts: Column) -> Column:
+        return F.filter(parts, lambda part, number: ~part.eqNullSafe(F.get(parts, number - 1)))
+
+    return F.transform(let(F.sort_array(F.concat(*cuts)), without_repeats), placed)
 
 
 def _ranked(spans: Column, rank: int) -> Column:

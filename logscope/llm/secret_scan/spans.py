@@ -34,6 +34,27 @@ def match_spans(text: Column, pattern: str, group: int = 0) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), group), located)
 
 
+def merge_spans(spans: Column) -> Column:
+    """One span for each run of spans that overlap or touch, in order."""
+
+    def sorted_apart(given: Column) -> Column:
+        return F.struct(*(F.sort_array(given[name]).alias(name) for name in ("start", "end")))
+
+    def merged(borders: Column) -> Column:
+        starts, ends = borders["start"], borders["end"]
+
+        def is_gap_before(number: Column) -> Column:
+            return F.coalesce(F.get(ends, number - 1) < F.get(starts, number), F.lit(True))
+
+        return F.zip_with(
+            F.filter(starts, lambda _, number: is_gap_before(number)),
+            F.filter(ends, lambda _, number: is_gap_before(number + 1)),
+            lambda start, end: F.struct(start.alias("start"), end.alias("end")),
+        )
+
+    return let(let(spans, sorted_apart), merged)
+
+
 def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
     """The text with the replacement once for each run of spans that overlap or touch."""
     # With starts and ends sorted apart, the text is uncovered from an end up to the next start.

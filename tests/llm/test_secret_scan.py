@@ -131,6 +131,35 @@ def test_random_keys_are_reported_and_long_words_are_not(spark):
     assert sum(map(bool, found[len(keys) :])) <= 0.1 * caught
 
 
+@pytest.mark.parametrize(
+    "prefix, separator, length",
+    [
+        ("example.com/api-v2/", "", 32),
+        ("example.com/api-v2/", "_", 28),
+        ("sk_live_", "/", 28),
+        ("", "", 16),
+        ("", "", 19),
+    ],
+)
+def test_short_keys_and_keys_within_mixed_runs_are_redacted(spark, prefix, separator, length):
+    chance = random.Random(3)
+    drawn = ["".join(chance.choices(ascii_letters + digits, k=length)) for _ in range(100)]
+    keys = [key[:14] + separator + key[14:] for key in drawn]
+    harmless = ["example.com/user-guide/getting_started/configuration", "internationalization"] * 20
+    docs = documents(spark, [f"é {prefix}{key} end" for key in keys] + harmless)
+    scanner = SecretScanner.calibrate(docs)
+    redacted = redact_secrets(docs.withColumn("spans", scanner.spans(F.col("text"))), scanner, "#")
+    _, texts, counts = zip(*sorted(rows(redacted.select("doc_id", "text", F.size("spans")))))
+    keyless = {f"é {prefix[:kept]}# end" for kept in range(len(prefix) + 1)}
+    assert sum(text in keyless for text in texts) >= 0.9 * len(keys)
+    assert list(texts[len(keys) :]) == harmless and max(counts) == 1
+
+
+def test_words_and_numbers_as_long_as_a_short_key_are_not_reported(spark):
+    texts = ["Underlichungkeit", "Enbepfschverungtz", "4185071859736308"]
+    assert spans_of(find_secrets(documents(spark, texts))) == [[], [], []]
+
+
 def test_a_stratum_with_many_doubtful_tokens_gets_a_stricter_threshold(spark):
     uniform = [(n + 0.5) / 400 for n in range(400)]
     tokens = [("long", p) for p in uniform] + [("short", p) for p in uniform + [0.02] * 200]
