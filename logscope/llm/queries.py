@@ -52,7 +52,7 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets: counts and a digest of the known forms, and all spans as text."""
-    found = find_secrets(read_table(spark, data_dir, "documents"))
+    found = find_secrets(read_table(spark, data_dir, "documents"), whole_matches=True)
     known = F.filter("spans", lambda span: span["kind"] != RANDOM)
     return found.select(
         "doc_id",

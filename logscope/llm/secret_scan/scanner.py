@@ -65,14 +65,16 @@ class SecretScanner:
         tokens = docs.select(F.inline(_tested_tokens(F.col("text"), min_token_length)))
         return cls(min_token_length, discoveries.accepted_levels(tokens, false_discovery_rate))
 
-    def spans(self, text: Column) -> Column:
+    def spans(self, text: Column, whole_matches: bool = False) -> Column:
         """A text's secrets as (kind, start, end), by start and then in the order of KNOWN_FORMS.
 
         Known forms are all reported, even where they overlap. Random tokens that overlap make one
         span, which is left out if the span before it covers it. A null text has no spans.
+        An assignment's span is its value, or with whole_matches its name through its value.
         """
         kinds = [*(form.kind for form in KNOWN_FORMS), RANDOM]
-        found = [*(_known_spans(text, form) for form in KNOWN_FORMS), self._random_spans(text)]
+        known = (_known_spans(text, form, whole_matches) for form in KNOWN_FORMS)
+        found = [*known, self._random_spans(text)]
         ranked = F.sort_array(F.concat(*(_ranked(spans, rank) for rank, spans in enumerate(found))))
 
         def named(span: Column) -> Column:
@@ -89,11 +91,13 @@ class SecretScanner:
         return merge_spans(accepted)
 
 
-def find_secrets(docs: DataFrame, scanner: SecretScanner | None = None) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, scanner: SecretScanner | None = None, whole_matches: bool = False
+) -> DataFrame:
     """Turn each row of (doc_id, text) into (doc_id, spans). Repeated rows each get their result."""
     require_columns(docs, "doc_id", "text")
     scanner = scanner or SecretScanner.calibrate(docs)
-    return docs.select("doc_id", scanner.spans(F.col("text")).alias("spans"))
+    return docs.select("doc_id", scanner.spans(F.col("text"), whole_matches).alias("spans"))
 
 
 def redact_secrets(
@@ -109,9 +113,15 @@ def redact_secrets(
     return docs.withColumn("text", let(scanner.spans(text), redacted))
 
 
-def _known_spans(text: Column, form: KnownForm) -> Column:
-    matches = match_spans(text, form.pattern, form.group)
-    return F.filter(matches, lambda span: span["end"] - span["start"] >= form.min_length)
+def _known_spans(text: Column, form: KnownForm, whole_matches: bool) -> Column:
+    group = 0 if whole_matches else form.group
+
+    def is_long_enough(span: Column) -> Column:
+        value = span["value"]
+        secret = value if group == form.group else F.regexp_extract(value, form.pattern, form.group)
+        return F.length(secret) >= form.min_length
+
+    return F.filter(match_spans(text, form.pattern, group), is_long_enough)
 
 
 def _tested_tokens(text: Column, min_length: int) -> Column:

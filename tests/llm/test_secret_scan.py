@@ -27,9 +27,9 @@ FRAGMENTS += ["AKIA", "B7" * 4, "0f" * 6, "xyz"]
 KNOWN_FORMS_ONLY = SecretScanner(20, {})
 
 
-def known_spans(text):
+def known_spans(text, whole_matches=False):
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(0 if whole_matches else group), rank, kind, match.end(group))
         for rank, (kind, pattern, group, least) in enumerate(FORMS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -76,7 +76,7 @@ def test_the_query_digests_the_known_forms_without_python(spark, medium_dir):
     assert not re.search("Python|Arrow|Pandas|Exchange", physical_plan(result))
     expected = []
     for row in pq.read_table(f"{medium_dir}/documents.parquet").to_pylist():
-        spans = known_spans(row["text"])
+        spans = known_spans(row["text"], whole_matches=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(span[0] == form[0] for span in spans) for form in FORMS]
         digest = hashlib.sha256(listed.encode()).hexdigest()
@@ -84,6 +84,21 @@ def test_the_query_digests_the_known_forms_without_python(spark, medium_dir):
     assert sorted(rows(result)) == sorted(expected)
 
 
+def test_the_query_reports_an_assignment_from_its_name(spark, tmp_path):
+    texts = ["😀 PassWord': 'hunter22'", "token=" + "0f" * 12, "password = short", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(1, 0, "assign:2:22"), (1, 1, "assign:0:30,hex:6:30"), (0, 0, ""), (0, 0, "")]
+    assert [row[1:] for row in sorted(rows(queries.secret_scan(spark, str(tmp_path))))] == [
+        (n_assign, 0, n_hex, hashlib.sha256(listed.encode()).hexdigest(), listed)
+        for n_assign, n_hex, listed in expected
+    ]
+
+
+def test_whole_matches_are_found_as_by_plain_patterns(spark, awkward_texts):
+    found = find_secrets(documents(spark, awkward_texts), KNOWN_FORMS_ONLY, whole_matches=True)
+    assert spans_of(found) == [known_spans(text, whole_matches=True) for text in awkward_texts]
+
+
 def test_the_statistics_follow_their_formulas(spark):
     token = "00112233deadbeef0123456789"
     classes = battery.encoding_of(F.lit(token))["classes"]
