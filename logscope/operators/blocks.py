@@ -9,6 +9,7 @@ row, retried tasks agree with each other, and the sample affects the balance but
 """
 
 import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -19,7 +20,8 @@ from pyspark.sql.types import StructType
 from logscope.functions.constants import array_constant, records_constant
 from logscope.operators.buckets import with_bucket
 
-ROWS_PER_BLOCK = 4_000_000
+# A task sorts or sums one block in memory, at about 100 bytes a row for each such step.
+ROWS_PER_BLOCK = 1_000_000
 MAX_BLOCKS = 30_000
 SAMPLES_PER_BLOCK = 400
 MAX_SAMPLES = 1_000_000
@@ -59,12 +61,21 @@ class Blocks:
     key_type: StructType
     sample: Sequence[tuple]
     step: int
+    sampled_share: float
 
     @property
     def cuts(self) -> Sequence[tuple]:
         """The first key of every block but the first."""
         return self.sample[self.step :: self.step]
 
+    def has_few_keys(self) -> bool:
+        """Whether the distinct keys of all rows would about fit into one block.
+
+        The keys that were sampled just once tell how many rows have a key that the sample missed.
+        """
+        times_sampled = Counter(map(_sort_place, self.sample)).values()
+        return sum(times == 1 for times in times_sampled) <= self.sampled_share * ROWS_PER_BLOCK
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add KEY and BLOCK."""
         cuts = [dict(zip(self.key_type.names, cut)) for cut in self.cuts]
@@ -132,9 +143,10 @@ def cut_into_blocks(
     keys = among(rows.sample(fraction, seed=0)).select([order.key() for order in orders])
     drawn = keys.collect()
     step = max(math.ceil(len(drawn) / count), 1)
+    samples = (sorted((row[at] for row in drawn), key=_sort_place) for at in range(len(orders)))
     return [
-        Blocks(order, field.dataType, sorted((row[at] for row in drawn), key=_sort_place), step)
-        for at, (order, field) in enumerate(zip(orders, keys.schema))
+        Blocks(order, field.dataType, sample, step, fraction)
+        for order, field, sample in zip(orders, keys.schema, samples)
     ]
 
 

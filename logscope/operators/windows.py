@@ -62,7 +62,7 @@ def block_sums(rows: DataFrame, blocks: Blocks, value: str, measures: Sequence[s
     It has the value's BLOCK, each integer measure's sum at the value, and running_<measure>, its
     sum through the value from the start of the block.
     """
-    return _run_through_blocks(_histogram(rows, blocks, value, measures), blocks, measures)
+    return _run_through_blocks(_partial_sums(rows, blocks, value, measures), blocks, measures)
 
 
 def running_sums(rows: DataFrame, blocks: Blocks, value: str, measures: Sequence[str]) -> DataFrame:
@@ -76,20 +76,39 @@ def running_sums(rows: DataFrame, blocks: Blocks, value: str, measures: Sequence
         results.append((F.col(before) + F.col(f"running_{name}")).alias(f"running_{name}"))
         results.append((F.col(outside) + own.over(whole_block)).alias(f"total_{name}"))
 
-    marked = _histogram(rows, blocks, value, measures).withColumn(GROUP, blocks.cut_group())
+    marked = _partial_sums(rows, blocks, value, measures).withColumn(GROUP, blocks.cut_group())
     local = _run_through_blocks(_with_carry(marked, [GROUP], carry), blocks, measures)
     return local.select(*blocks.order.partition_by, value, *measures, *results)
 
 
-def _histogram(rows: DataFrame, blocks: Blocks, value: str, measures: Sequence[str]) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in measures)
-    return blocks.assign(rows.groupBy(*blocks.order.partition_by, value).agg(*sums))
+def _partial_sums(
+    rows: DataFrame, blocks: Blocks, value: str, measures: Sequence[str]
+) -> DataFrame:
+    """Assigned rows, summed by value as far as the tasks that read them have room for.
+
+    Such a task would hold every distinct value that it meets. Where there are many, only the values
+    on a cut are summed here, as only they can overfill a block; the others wait for their block.
+    """
+    columns = [*blocks.order.partition_by, value, *measures]
+    if blocks.has_few_keys():
+        return blocks.assign(_summed(rows.select(columns), measures))
+    assigned, is_on_cut = blocks.assign(rows.select(columns)), blocks.cut_tie() != UNCUT
+    on_cuts = _summed(assigned.where(is_on_cut).select(columns), measures)
+    return assigned.where(~is_on_cut).unionByName(blocks.assign(on_cuts))
 
 
-def _run_through_blocks(histogram: DataFrame, blocks: Blocks, measures: Sequence[str]) -> DataFrame:
+def _run_through_blocks(assigned: DataFrame, blocks: Blocks, measures: Sequence[str]) -> DataFrame:
     so_far = blocks.window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {f"running_{name}": F.sum(name).over(so_far) for name in measures}
-    return blocks.one_per_task(histogram.drop(KEY)).withColumns(running)
+    in_blocks = blocks.one_per_task(assigned.drop(KEY))
+    histogram = in_blocks if blocks.has_few_keys() else _summed(in_blocks, measures)
+    return histogram.withColumns(running)
+
+
+def _summed(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """One row for each combination of the other columns."""
+    others = [name for name in rows.columns if name not in measures]
+    return rows.groupBy(others).agg(*(F.sum(name).alias(name) for name in measures))
 
 
 def _with_carry(marked: DataFrame, marks: Sequence[str], carry: Mapping[str, Column]) -> DataFrame:

@@ -8,6 +8,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from logscope.session import session_settings
+
 
 def duck(data_dir: str | Path, statement: str) -> pa.Table:
     """The result of a statement over a data folder's tables."""
@@ -49,6 +51,20 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def most_groups_per_task(result: DataFrame) -> float:
+    """Run the plan, and tell how many groups a task holds on average in its fullest aggregation."""
+    with session_settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        steps = [result._jdf.queryExecution().executedPlan()]
+        steps[0].execute().count()
+    for step in steps:
+        steps.extend(step.children().apply(place) for place in range(step.children().size()))
+    return max(
+        step.metrics().apply("numOutputRows").value() / step.execute().getNumPartitions()
+        for step in steps
+        if step.nodeName().endswith("Aggregate")
+    )
+
+
 def _arrow(result: DataFrame | pa.Table) -> pa.Table:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     zoneless = [

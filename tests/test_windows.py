@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from logscope.operators.blocks import BLOCK, Order, cut_into_blocks
 from logscope.operators.reuse import materialize
-from logscope.operators.windows import running_sums, with_rank, with_trailing
-from tests.compare import assert_same_table
+from logscope.operators.windows import block_sums, running_sums, with_rank, with_trailing
+from tests.compare import assert_same_table, most_groups_per_task
 
 # From a single block to more blocks than rows.
 BLOCK_COUNTS = [1, 7, 400]
@@ -69,6 +69,36 @@ def test_running_sums(table, count):
     assert_same_table(running_sums(table, blocks, "value", ["id"]), expected)
 
 
+@pytest.mark.parametrize("count", BLOCK_COUNTS)
+def test_running_sums_of_more_values_than_fit_into_a_block(table, count, monkeypatch):
+    with_nan = table.replace(2.5, math.nan, "value")
+    (blocks,) = cut_into_blocks(with_nan, Order([F.col("value")], ["group"]), count=count)
+    per_group = Window.partitionBy("group")
+    histogram = with_nan.groupBy("group", "value").agg(F.sum("id").alias("id"))
+    expected = histogram.withColumns(
+        {
+            "running_id": F.sum("id").over(per_group.orderBy("value")),
+            "total_id": F.sum("id").over(per_group),
+        }
+    )
+    assert blocks.has_few_keys()
+    monkeypatch.setattr("logscope.operators.blocks.ROWS_PER_BLOCK", 2)
+    assert not blocks.has_few_keys()
+    actual = running_sums(with_nan, blocks, "value", ["id"])
+    as_text = {"value": F.col("value").cast("string")}
+    assert_same_table(actual.withColumns(as_text), expected.withColumns(as_text))
+
+
+def test_no_task_sums_more_than_a_block_of_values(spark, monkeypatch):
+    size, block_size = 120_000, 5000
+    monkeypatch.setattr("logscope.operators.blocks.ROWS_PER_BLOCK", block_size)
+    values = spark.range(size, numPartitions=1).selectExpr("id", "id * (id % 2) AS value")
+    (blocks,) = cut_into_blocks(values, Order([F.col("value")]))
+    sums = block_sums(values, blocks, "value", ["id"])
+    assert most_groups_per_task(sums) <= block_size
+    assert tuple(sums.agg(F.count("*"), F.sum("id")).first()) == (size // 2 + 1, sum(range(size)))
+
+
 def test_blocks_stay_even_when_most_rows_tie_in_one_group(spark):
     size, count = 200_000, 20
     rare = F.when(F.col("id") % 3 == 0, F.col("id"))
