@@ -28,9 +28,12 @@ def with_latency_rank(logs: DataFrame) -> DataFrame:
 
 
 def with_moving_average(logs: DataFrame, span: int = MOVING_AVERAGE_SPAN) -> DataFrame:
-    """Add the mean known response time of each request and the span - 1 before it in the log."""
+    """Add the mean known response time of each request and the span - 1 before it in the log.
+
+    The requests come ordered by time and log_id.
+    """
     (by_time,) = cut_into_blocks(logs, _oldest_first(logs))
-    return _with_average(logs, by_time, span)
+    return _with_average(logs, by_time, span, in_order=True)
 
 
 def with_rank_and_moving_average(logs: DataFrame, span: int = MOVING_AVERAGE_SPAN) -> DataFrame:
@@ -48,9 +51,9 @@ def latency_ranking(logs: DataFrame) -> DataFrame:
 def moving_average_series(logs: DataFrame, span: int = MOVING_AVERAGE_SPAN) -> DataFrame:
     """Every request's time, path, response time and moving average, ordered by time.
 
-    The blocks already lie in consecutive partitions, so no further shuffle is needed.
+    The blocks already lie in consecutive partitions, so no further shuffle or sort is needed.
     """
-    ordered = with_moving_average(logs, span).sortWithinPartitions("timestamp", "log_id")
+    ordered = with_moving_average(logs, span)
     return ordered.select("timestamp", "path", "response_time_ms", MOVING_AVERAGE)
 
 
@@ -143,8 +146,8 @@ def _oldest_first(logs: DataFrame, *partition_by: str) -> Order:
     return Order([F.unix_micros("timestamp"), F.col("log_id")], partition_by)
 
 
-def _with_average(logs: DataFrame, by_time: Blocks, span: int) -> DataFrame:
+def _with_average(logs: DataFrame, by_time: Blocks, span: int, in_order: bool = False) -> DataFrame:
     def average(window: WindowSpec) -> dict[str, Column]:
         return {MOVING_AVERAGE: F.avg("response_time_ms").over(window.rowsBetween(1 - span, 0))}
 
-    return with_trailing(logs, by_time, span - 1, average)
+    return with_trailing(logs, by_time, span - 1, average, in_order)

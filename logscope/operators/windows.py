@@ -38,11 +38,13 @@ def with_trailing(
     blocks: Blocks,
     lookback: int,
     columns: Callable[[WindowSpec], Mapping[str, Column]],
+    in_order: bool = False,
 ) -> DataFrame:
     """Add columns(window), whose frames reach back at most lookback rows and never ahead.
 
     Each block borrows the end of the block before it, starting lookback sampled rows before the
     cut. So the order must be unique, and the rows must be those that the blocks were cut from.
+    With in_order, an order without groups is also that of the result, from the window's own sort.
     """
     blocks = replace(blocks, step=max(blocks.step, lookback))
     kept_and_lent, kept = F.expr("array(false, true)"), F.expr("array(false)")
@@ -52,8 +54,13 @@ def with_trailing(
         .withColumn("_borrowed", F.explode(copies))
         .withColumn(BLOCK, F.expr(f"{BLOCK} + int(_borrowed)"))
     )
-    windowed = blocks.one_per_task(overlapping).withColumns(dict(columns(blocks.window())))
-    return windowed.where("NOT _borrowed").drop(KEY, BLOCK, "_borrowed")
+    # Spark sees that a second sort repeats the window's only if both name the same columns.
+    places = {f"_place{number}": part for number, part in enumerate(blocks.order.order_by)}
+    placed = blocks.one_per_task(overlapping).withColumns(places)
+    windowed = placed.withColumns(dict(columns(blocks.window().orderBy(*places))))
+    if in_order:
+        windowed = windowed.sortWithinPartitions(BLOCK, *places)
+    return windowed.where("NOT _borrowed").drop(KEY, BLOCK, "_borrowed", *places)
 
 
 def block_sums(rows: DataFrame, blocks: Blocks, value: str, measures: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from logscope.plans.catalog import QUERIES
 from logscope.session import session_settings
-from tests.compare import physical_plan
+from tests.compare import physical_plan, rows
 
 
 def scanned_columns(plan: str) -> list[set[str]]:
@@ -55,6 +55,14 @@ def test_rows_are_not_sorted_across_tasks_more_often_than_needed(spark, small_di
     assert physical_plan(QUERIES[name](spark, small_dir)).count("rangepartitioning") == sorts
 
 
+def test_the_moving_average_sorts_each_block_once_and_stays_in_order(spark, small_dir):
+    series = QUERIES["moving_average_response_time"](spark, small_dir)
+    for result in (series, series.select("timestamp")):
+        assert physical_plan(result).count("Sort [") == 1
+        times = [(row[0] is not None, row[0]) for row in rows(result)]
+        assert times == sorted(times)
+
+
 def test_delivered_files_are_aggregated_where_they_are_read(spark, small_dir):
     plan = physical_plan(QUERIES["web_log_cached_report"](spark, small_dir))
     assert "Exchange" not in plan[plan.rindex("partial_") :]

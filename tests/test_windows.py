@@ -2,6 +2,7 @@
 
 import math
 import random
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -109,3 +110,10 @@ def test_blocks_stay_even_when_most_rows_tie_in_one_group(spark):
     loads = tasks.agg(F.count("*").alias("rows"), F.count_distinct(BLOCK).alias("blocks")).collect()
     assert [load.blocks for load in loads] == [1] * count
     assert max(load.rows for load in loads) < 1.3 * size / count
+
+
+@pytest.mark.parametrize("size", [30_000_000, 240_000_000])
+def test_larger_tables_get_more_blocks_and_not_larger_ones(spark, size):
+    (blocks,) = cut_into_blocks(spark.range(size), Order([F.col("id")]), row_count=size)
+    borders = [0, *(first for (first,) in blocks.cuts), size]
+    assert max(end - start for start, end in pairwise(borders)) < 1_300_000
