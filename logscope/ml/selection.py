@@ -18,6 +18,7 @@ from logscope.ml.labels import SEED, with_fold, with_label
 from logscope.ml.logistic import LogisticFit, LogisticProblem, fit_logistic
 from logscope.ml.trees import BoostedTrees, Cells
 from logscope.ml.trials import position_of_best, side_by_side
+from logscope.operators.blocks import ROWS_PER_BLOCK
 from logscope.operators.small_tables import small_table
 
 
@@ -146,8 +147,10 @@ def _held_out_areas(points: Points, fits: Mapping[Trial, LogisticFit]) -> dict[T
         points.scaling.scaled(name) * F.col("coefficients")[place]
         for place, name in enumerate(HOUR_FEATURES)
     )
-    outcomes = with_outcome_counts(points.table).join(one_row_per_fit, "fold")
     row_count = sum(points.having("fold", trial.fold).size() for trial in fits)
+    # Stored points are so compact that a task would otherwise buffer many blocks of their scores.
+    spread = points.table.repartition(row_count // ROWS_PER_BLOCK + 1, *HOUR_FEATURES)
+    outcomes = with_outcome_counts(spread).join(one_row_per_fit, "fold")
     measured = area_under_roc(outcomes.withColumn("score", score), ["trial"], row_count)
     areas = dict(measured.select("trial", "auc").collect())
     return {trial: areas.get(number) for number, trial in enumerate(fits)}

@@ -232,6 +232,19 @@ def test_cross_validation_measures_each_fold_with_a_fit_to_the_others(spark, dat
     assert settings[["row_count", "error_count"]].values.tolist() == [[len(log), labels.sum()]] * 6
 
 
+def test_cross_validation_scores_about_a_block_in_each_task(spark, small_dir, monkeypatch):
+    loads, measure = [], selection.area_under_roc
+
+    def counting(outcomes, *rest):
+        loads.extend(rows(outcomes.groupBy(F.spark_partition_id()).count()))
+        return measure(outcomes, *rest)
+
+    monkeypatch.setattr(selection, "ROWS_PER_BLOCK", 2000)
+    monkeypatch.setattr(selection, "area_under_roc", counting)
+    selection.cross_validate_logistic(read_logs(spark, small_dir))
+    assert max(load for _, load in loads) < 3000
+
+
 def test_tuning_saves_the_best_of_what_separate_fits_would_give(spark, small_dir, tmp_path):
     logs = read_logs(spark, small_dir)
     trials = frame(selection.tune_boosted_trees(logs, str(tmp_path), (1, 3), (2, 4)))
