scorer_pair_significance: pair scores in one shuffle

Symptom: Comparing scorers on 16 MB of scores wrote 73 MB of shuffle and read 84 MB.
Evidence: Every score was shuffled by request and scorer (20 MB), which removed under 2% of the rows, and then again by request (22 MB).
Fix: Shuffle once by request, and pick the highest scores and form the pairs from one sort. Much-repeated request ids, found by one more scan of the id column, are still reduced before that shuffle, so they cannot fill a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 381 -> 287 s, shuffle 0.65 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.27 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 436 -> 138 MB; at 6 GB of input CPU 951 -> 625 s, shuffle 3.81 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.59 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 772 -> 419 MB; with hot keys, at 1 GB of input CPU 317 -> 247 s, shuffle 0.65 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.27 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 403 -> 138 MB.

@@ -5,12 +5,13 @@ request's the share of errors that score higher; ties count half. The area under
 placement, and the variance of a difference of areas follows from the differences of placements.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logscope.functions.requests import is_error
 from logscope.ml.evaluation import CLASSES, with_score
 from logscope.operators.blocks import Order, cut_into_blocks
+from logscope.operators.hot_keys import has_hot_key
 from logscope.operators.reuse import materialize
 from logscope.operators.small_tables import under_each
 from logscope.operators.windows import running_sums
@@ -18,6 +19,7 @@ from logscope.sources.prepare import rows_with
 
 PAIR = ["scorer_a", "scorer_b"]
 CRITICAL_Z = 1.96
+ALL_ROWS = Window.unboundedPreceding, Window.unboundedFollowing
 
 
 def compare_scorers(scored: DataFrame, critical_z: float = CRITICAL_Z) -> DataFrame:
@@ -50,27 +52,46 @@ def compare_scorers(scored: DataFrame, critical_z: float = CRITICAL_Z) -> DataFr
 
 def _score_pairs(scored: DataFrame) -> DataFrame:
     """The errors and normal requests for each two scorers and each two of their scores, a and b."""
-    requests = (
-        rows_with(with_score(scored), "log_id")
-        .groupBy("log_id", "scorer")
-        .agg(F.max("score").alias("score"), F.bool_or(is_error()).alias("failed"))
-        .groupBy("log_id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("scorer", "score"))).alias("by_scorer"),
-            F.bool_or("failed").alias("failed"),
-        )
-    )
-    later = F.slice("by_scorer", F.col("place") + 2, F.size("by_scorer"))
+    request = Window.partitionBy("log_id").orderBy("scorer")
+    failed = F.bool_or("failed").over(request.rowsBetween(*ALL_ROWS))
+    before = request.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.collect_list(F.struct("scorer", "score")).over(before)
     tallies = F.count_if("failed"), F.count_if(~F.col("failed"))
     return (
-        requests.select("*", F.posexplode("by_scorer").alias("place", "first"))
-        .select("failed", "first.*", F.inline(later))
+        _highest_scores(scored)
+        .withColumns({"failed": failed, "earlier": earlier})
+        .select("failed", F.inline("earlier"), "scorer", "score")
         .toDF("failed", "scorer_a", "a", "scorer_b", "b")
         .groupBy(*PAIR, F.struct("a", "b").alias("scores"))
         .agg(*(tally.alias(name) for name, tally in zip(CLASSES, tallies)))
     )
 
 
+def _highest_scores(scored: DataFrame) -> DataFrame:
+    """Each scorer's highest score for a request and whether it saw an error, in tasks by request.
+
+    Few scores repeat, so only those of much-repeated requests are reduced before that shuffle.
+    """
+    known = rows_with(with_score(scored), "log_id")
+    scores = known.select("log_id", "scorer", "score", is_error().alias("failed"))
+    is_hot = has_hot_key(rows_with(scored, "log_id"), "log_id")
+    reduced = (
+        scores.where(is_hot)
+        .groupBy("log_id", "scorer")
+        .agg(F.max("score").alias("score"), F.bool_or("failed").alias("failed"))
+    )
+    repeats = Window.partitionBy("log_id", "scorer").orderBy(F.desc("score"))
+    failed = F.bool_or("failed").over(repeats.rowsBetween(*ALL_ROWS))
+    return (
+        scores.where(~is_hot)
+        .unionByName(reduced)
+        .repartition("log_id")
+        .withColumns({"failed": failed, "place": F.row_number().over(repeats)})
+        .where("place = 1")
+        .drop("place")
+    )
+
+
 def _with_counts_below(cells: DataFrame) -> DataFrame:
     """Add how many requests of each class score lower under each side, ties counting half.
 

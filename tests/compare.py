@@ -1,6 +1,7 @@
 """Run SQL in DuckDB and compare tables."""
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -53,16 +54,29 @@ def physical_plan(result: DataFrame) -> str:
 
 def most_groups_per_task(result: DataFrame) -> float:
     """Run the plan, and tell how many groups a task holds on average in its fullest aggregation."""
+    return max(
+        step.metrics().apply("numOutputRows").value() / step.execute().getNumPartitions()
+        for step in _executed_steps(result)
+        if step.nodeName().endswith("Aggregate")
+    )
+
+
+def shuffled_rows(result: DataFrame, by: str = "") -> int:
+    """Run the plan, and count the rows of all shuffles whose partitioning matches the pattern."""
+    return sum(
+        step.metrics().apply("shuffleRecordsWritten").value()
+        for step in _executed_steps(result)
+        if step.nodeName() == "Exchange" and re.search(by, step.outputPartitioning().toString())
+    )
+
+
+def _executed_steps(result: DataFrame) -> list:
     with session_settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
         steps = [result._jdf.queryExecution().executedPlan()]
         steps[0].execute().count()
     for step in steps:
         steps.extend(step.children().apply(place) for place in range(step.children().size()))
-    return max(
-        step.metrics().apply("numOutputRows").value() / step.execute().getNumPartitions()
-        for step in steps
-        if step.nodeName().endswith("Aggregate")
-    )
+    return steps
 
 
 def _arrow(result: DataFrame | pa.Table) -> pa.Table:

@@ -11,6 +11,7 @@ from logscope import folders
 from logscope.errors import InputError
 from logscope.operators import joins
 from logscope.operators.buckets import with_bucket, with_own_bucket
+from logscope.operators.hot_keys import has_hot_key
 from logscope.operators.lookup import Lookup
 from logscope.operators.numbering import numbered
 from logscope.operators.reuse import cached, materialize
@@ -108,3 +109,20 @@ def test_listing_keeps_awkward_names(spark, tmp_path):
         (tmp_path / name).mkdir()
     assert folders.list_names(spark, str(tmp_path)) == names
     assert folders.list_names(spark, str(tmp_path / "absent")) == []
+
+
+@pytest.mark.parametrize("hot", [None, "", "it's"])
+def test_a_hot_key_is_told_from_the_others(spark, hot):
+    key = F.when(F.col("id") % 5 == 0, hot).otherwise((F.col("id") % 1000).cast("string"))
+    table = spark.range(400_000).select(key.alias("key"))
+    split = table.groupBy(has_hot_key(table, "key")).count()
+    assert dict(rows(split)) == {True: 80_000, False: 320_000}
+
+
+def test_the_list_of_hot_keys_stays_short_and_misses_none(spark, monkeypatch):
+    monkeypatch.setattr("logscope.operators.hot_keys.HOT_ROWS", 20)
+    monkeypatch.setattr("logscope.operators.hot_keys.SLOTS", 8)
+    table = spark.range(20_000).selectExpr("id % 1000 AS key")
+    is_hot = has_hot_key(table, "key")
+    assert len(str(is_hot)) < 100
+    assert table.where(is_hot).count() == 20_000
