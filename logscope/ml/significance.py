scorer_pair_significance: sort score pairs once per scorer

Symptom: Placing 2 MB of score pairs among each scorer's scores wrote 29 MB of shuffle, more than pairing all the scores does.
Evidence: To count ties half, each pair was copied for both scorers in both sort directions. These 436,444 rows crossed three shuffles, the first of which summed rows that were already distinct and was read twice.
Fix: running_sums now counts a tie half itself, also across blocks, and takes distinct rows as they are. Each pair is copied once per scorer, and 218,222 rows enter two shuffles. A common score is still spread over many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 381 -> 287 s, shuffle 0.65 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.27 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 436 -> 138 MB; at 6 GB of input CPU 951 -> 625 s, shuffle 3.81 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.59 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 772 -> 419 MB; with hot keys, at 1 GB of input CPU 317 -> 247 s, shuffle 0.65 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.27 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 403 -> 138 MB.

@@ -95,22 +95,22 @@ def _highest_scores(scored: DataFrame) -> DataFrame:
 def _with_counts_below(cells: DataFrame) -> DataFrame:
     """Add how many requests of each class score lower under each side, ties counting half.
 
-    Joining a histogram back would send all ties of a common score to one task. Instead the other
-    side's score breaks the ties, once in each direction, and the two running counts are averaged.
+    Joining a histogram back would send all ties of a common score to one task. Instead the cells
+    are sorted once for each side, and the other side's score spreads the ties over the blocks.
     """
-    passes = [(side, direction) for side in "ab" for direction in (1, -1)]
-    copies = under_each(cells, passes, "side string, direction int")
+    sides = [("a",), ("b",)]
+    copies = under_each(cells, sides, "side string")
     is_a, a, b = F.col("side") == "a", F.col("scores.a"), F.col("scores.b")
-    keys = [F.when(is_a, a).otherwise(b), F.when(is_a, b).otherwise(a) * F.col("direction")]
-    order = Order(keys, [*PAIR, "side", "direction"])
-    (ascending,) = cut_into_blocks(copies, order, row_count=len(passes) * cells.count())
+    own, other = F.when(is_a, a).otherwise(b), F.when(is_a, b).otherwise(a)
+    order = Order([own], [*PAIR, "side"], spread_ties_by=[other])
+    (ascending,) = cut_into_blocks(copies, order, row_count=len(sides) * cells.count())
 
     def below(name: str, side: str) -> Column:
-        before_middle = F.col(f"running_{name}") - F.col(name) / 2
-        return F.avg(F.when(F.col("side") == side, before_middle)).alias(f"{name}_below_{side}")
+        on_side = F.when(F.col("side") == side, F.col(f"below_{name}"))
+        return F.max(on_side).alias(f"{name}_below_{side}")
 
     return (
-        running_sums(copies, ascending, "scores", CLASSES)
+        running_sums(copies, ascending, "scores", CLASSES, has_repeats=False)
         .groupBy(*PAIR, "scores", *CLASSES)
         .agg(*(below(name, side) for name in CLASSES for side in "ab"))
     )

@@ -5,6 +5,7 @@ runs on one core. These functions evaluate the window inside each block and add
 it. Only a group that a cut runs through needs anything from another block.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
@@ -72,19 +73,39 @@ def block_sums(rows: DataFrame, blocks: Blocks, value: str, measures: Sequence[s
     return _run_through_blocks(_partial_sums(rows, blocks, value, measures), blocks, measures)
 
 
-def running_sums(rows: DataFrame, blocks: Blocks, value: str, measures: Sequence[str]) -> DataFrame:
-    """Like block_sums, but running from the start of the group, and with total_<measure>."""
+def running_sums(
+    rows: DataFrame, blocks: Blocks, value: str, measures: Sequence[str], has_repeats: bool = True
+) -> DataFrame:
+    """Like block_sums, but running from the start of the group, and with total_<measure>.
+
+    If the order spreads its ties, different values may tie in it, and there is below_<measure> as
+    well: the sum over the values that sort earlier, plus half of that over all values of the tie.
+    Rows that are one per group and value already need no summing; pass has_repeats=False.
+    """
+    has_ties = bool(blocks.order.spread_ties_by)
+    if has_ties:
+        # A task holds the rows of a tie once more, and these may fill its block.
+        blocks = replace(blocks, step=math.ceil(blocks.step / 2))
     whole_block = blocks.window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    tie = blocks.window().rangeBetween(Window.currentRow, Window.currentRow)
     carry, results = {}, []
     for name in measures:
         own, before, outside = F.sum(name), f"_{name}_before", f"_{name}_outside"
         carry[before] = _in_earlier_blocks(own, GROUP)
-        carry[outside] = F.sum(own).over(Window.partitionBy(GROUP)) - own
+        carry[outside] = _in_other_blocks(own, GROUP)
         results.append((F.col(before) + F.col(f"running_{name}")).alias(f"running_{name}"))
         results.append((F.col(outside) + own.over(whole_block)).alias(f"total_{name}"))
-
-    marked = _partial_sums(rows, blocks, value, measures).withColumn(GROUP, blocks.cut_group())
-    local = _run_through_blocks(_with_carry(marked, [GROUP], carry), blocks, measures)
+        if has_ties:
+            halved = _in_other_blocks(own, TIE) / 2 - _in_earlier_blocks(own, TIE)
+            below = f"_{name}_below"
+            carry[below] = carry[before] + F.when(F.col(TIE) != UNCUT, halved).otherwise(0)
+            in_block = own.over(blocks.window()) - own.over(tie) / 2
+            results.append((F.col(below) + in_block).alias(f"below_{name}"))
+
+    marks = {GROUP: blocks.cut_group()} | ({TIE: blocks.cut_tie()} if has_ties else {})
+    assigned = _partial_sums(rows, blocks, value, measures) if has_repeats else blocks.assign(rows)
+    carried = _with_carry(assigned.withColumns(marks), list(marks), carry)
+    local = _run_through_blocks(carried, blocks, measures, has_repeats)
     return local.select(*blocks.order.partition_by, value, *measures, *results)
 
 
@@ -104,11 +125,14 @@ def _partial_sums(
     return assigned.where(~is_on_cut).unionByName(blocks.assign(on_cuts))
 
 
-def _run_through_blocks(assigned: DataFrame, blocks: Blocks, measures: Sequence[str]) -> DataFrame:
+def _run_through_blocks(
+    assigned: DataFrame, blocks: Blocks, measures: Sequence[str], has_repeats: bool = True
+) -> DataFrame:
     so_far = blocks.window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {f"running_{name}": F.sum(name).over(so_far) for name in measures}
     in_blocks = blocks.one_per_task(assigned.drop(KEY))
-    histogram = in_blocks if blocks.has_few_keys() else _summed(in_blocks, measures)
+    is_summed = not has_repeats or blocks.has_few_keys()
+    histogram = in_blocks if is_summed else _summed(in_blocks, measures)
     return histogram.withColumns(running)
 
 
@@ -133,3 +157,10 @@ def _in_earlier_blocks(per_block: Column, mark: str) -> Column:
     """The sum of an aggregate over the blocks before this one, among rows with the same mark."""
     earlier = Window.partitionBy(mark).orderBy(BLOCK).rangeBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(per_block).over(earlier), F.lit(0))
+
+
+def _in_other_blocks(per_block: Column, mark: str) -> Column:
+    """The same over all blocks but this one."""
+    everywhere = Window.partitionBy(mark)
+    here = everywhere.orderBy(BLOCK).rangeBetween(Window.currentRow, Window.currentRow)
+    return F.sum(per_block).over(everywhere) - F.sum(per_block).over(here)

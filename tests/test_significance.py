@@ -51,3 +51,10 @@ def test_scores_are_shuffled_and_sorted_once_to_be_paired(spark):
 def test_a_much_repeated_request_is_reduced_before_it_meets_in_one_task(spark):
     scored = scores(spark, 100_000, log_id="if(id < 2000, id div 2, -1)")
     assert shuffled_rows(significance._score_pairs(scored), by="log_id") < 2100
+
+
+def test_each_pair_of_scores_is_sorted_once_for_each_scorer(spark):
+    pairs = 1000
+    comparison = significance.compare_scorers(scores(spark, 2 * pairs))
+    into_blocks_and_back = 2 * 2 * pairs
+    assert shuffled_rows(comparison) < 1.25 * into_blocks_and_back

@@ -90,6 +90,21 @@ def test_running_sums_of_more_values_than_fit_into_a_block(table, count, monkeyp
     assert_same_table(actual.withColumns(as_text), expected.withColumns(as_text))
 
 
+@pytest.mark.parametrize("count", BLOCK_COUNTS)
+@pytest.mark.parametrize("has_repeats", [False, True])
+def test_running_sums_count_a_tie_half_wherever_it_is_cut(table, count, has_repeats):
+    points = table.select("group", F.struct("value", "id").alias("point"), "id")
+    order = Order([F.col("point.value")], ["group"], [F.col("point.id")])
+    (blocks,) = cut_into_blocks(points, order, count=count)
+    group = Window.partitionBy("group")
+    tied = F.sum("id").over(Window.partitionBy("group", "value"))
+    below = F.sum("id").over(group.orderBy("value")) - tied / 2
+    total = F.sum("id").over(group)
+    expected = table.select("id", total.alias("total_id"), below.alias("below_id"))
+    actual = running_sums(points, blocks, "point", ["id"], has_repeats)
+    assert_same_table(actual.select(expected.columns), expected)
+
+
 def test_no_task_sums_more_than_a_block_of_values(spark, monkeypatch):
     size, block_size = 120_000, 5000
     monkeypatch.setattr("logscope.operators.blocks.ROWS_PER_BLOCK", block_size)
