user_activity: shuffle one row per user and task

Symptom: Summarizing the users of a 46 MB log wrote and read 112 MB of shuffle.
Evidence: The two distinct counts expanded every request into three rows. 4.0 million rows (88 MB) entered the first shuffle, about one per request, and 1.3 million (24 MB) the second.
Fix: Count a user's paths and days as sets in one shuffle. Users with over about 20,000 requests keep the two-shuffle count, so no set grows with a crawler. So does a log that starts out full of repeats, where sorting for the sets would take more memory.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 314 -> 349 s, shuffle 1.18 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.70 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 671 -> 36 MB; at 6 GB of input CPU 1784 -> 1118 s, shuffle 7.72 -> 4.14 GB, spill 4.98 -> 0.00 GB, read 1.85 -> 4.21 GB, longest task 36 -> 22 s, peak JVM execution memory of a task 973 -> 42 MB; with hot keys, at 1 GB of input CPU 317 -> 304 s, shuffle 1.00 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.67 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 604 -> 38 MB.

@@ -3,35 +3,54 @@
 A crawler can hold a large share of the log, so no step gathers one user's requests in one task.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logscope.functions.clock import time_slot, utc_day
 from logscope.functions.requests import error_count, error_share, is_error, route
 from logscope.operators.blocks import Order, cut_into_blocks
+from logscope.operators.hot_keys import has_hot_key
 from logscope.operators.lookup import Lookup
 from logscope.operators.reuse import materialize
 from logscope.operators.windows import with_trailing
 from logscope.sources.prepare import rows_with
 
 FUNNEL_SALTS = 256
+# With more repeats than this, a task's distinct values take less memory than its requests.
+MAX_REPEATED_SHARE = 1 / 3
+PROBED_REQUESTS = 50_000
 
 
 def activity_by_user(logs: DataFrame) -> DataFrame:
-    """Per known user: requests, error rate, distinct paths and days, mean time, first and last."""
-    return (
-        rows_with(logs, "user_id")
-        .groupBy("user_id")
-        .agg(
+    """Per known user: requests, error rate, distinct paths and days, mean time, first and last.
+
+    As sets, a user's paths and days cross one shuffle, in one row from each task. A crawler's set
+    could outgrow a task, so the busiest users take two shuffles with a row for each value instead.
+    So does a log that is full of repeats, because a task sorts all its requests to build the sets.
+    """
+
+    def activity(requests: DataFrame, count_distinct: Callable[[Column], Column]) -> DataFrame:
+        return requests.groupBy("user_id").agg(
             F.count("*").alias("count"),
             error_share().alias("error_rate"),
-            F.count_distinct("path").alias("distinct_paths"),
-            F.count_distinct(utc_day()).alias("active_days"),
+            count_distinct(F.col("path")).alias("distinct_paths"),
+            count_distinct(utc_day()).alias("active_days"),
             F.avg("response_time_ms").alias("avg_response_time_ms"),
             F.min("timestamp").alias("first_seen"),
             F.max("timestamp").alias("last_seen"),
         )
-    )
+
+    def size_of_set(values: Column) -> Column:
+        return F.size(F.collect_set(values)).cast("long")
+
+    known = rows_with(logs, "user_id")
+    is_busy = has_hot_key(known, "user_id")
+    usual, busy = known.where(~is_busy), known.where(is_busy)
+    if _repeated_share(usual) > MAX_REPEATED_SHARE:
+        return activity(known, F.count_distinct)
+    return activity(usual, size_of_set).unionByName(activity(busy, F.count_distinct))
 
 
 def sessions(logs: DataFrame, max_gap_seconds: int = 1800) -> DataFrame:
@@ -145,3 +164,9 @@ def daily_funnel(
         .groupBy("day")
         .agg(F.count("*").alias("browse_users"), *(F.count_if(name).alias(name) for name in stages))
     )
+
+
+def _repeated_share(requests: DataFrame) -> float:
+    """The share of the first requests that repeat the user and path of an earlier one."""
+    pairs = requests.select(F.xxhash64("user_id", "path")).take(PROBED_REQUESTS)
+    return (len(pairs) - len(set(pairs))) / max(len(pairs), 1)
